@@ -1,0 +1,130 @@
+"""Tables of relational databases, read by many tasks at once."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
+from hearthlake.errors import SourceError
+from hearthlake.files import Location
+
+ROWS_PER_TASK = 500_000
+ROWS_PER_BATCH = 20_000
+
+# Words in a SQLite column's declared type, in the order in which SQLite tries them, and the matching Spark type.
+_AFFINITIES = (
+    (("INT",), LongType()),
+    (("CHAR", "CLOB", "TEXT"), StringType()),
+    (("BLOB",), BinaryType()),
+    (("REAL", "FLOA", "DOUB"), DoubleType()),
+)
+
+
+def read_jdbc_table(
+    spark: SparkSession, url: str, table: str, split_by: str, n_tasks: int | None = None, **options: str
+) -> DataFrame:
+    """Read a table over JDBC in ranges of the integer column ``split_by``. The database's jar must be loaded."""
+    settings = {"url": url, "dbtable": table, **options}
+    whole = spark.read.format("jdbc").options(**settings).load()
+    low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
+    if not isinstance(low, int):
+        return whole
+    n_tasks = n_tasks or spark.sparkContext.defaultParallelism
+    ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": n_tasks}
+    return spark.read.format("jdbc").options(**settings, **ranges).load()
+
+
+def read_sqlite_table(spark: SparkSession, path: str, table: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Read a table of a SQLite file without a JDBC jar. Columns of no fixed type arrive as text.
+
+    Each task opens the file read-only and reads one range of the table's own index. The ranges hold equal numbers
+    of rows however sparse the ids are. A file that is not on a shared mount is copied to the executors by Spark.
+    """
+    mounted_path, shipped_name = _reach(spark, path)
+
+    def connect() -> closing[sqlite3.Connection]:
+        file = Path(mounted_path or SparkFiles.get(shipped_name)).absolute()
+        return closing(sqlite3.connect(f"{file.as_uri()}?mode=ro", uri=True))
+
+    try:
+        with connect() as database:
+            schema, queries = _plan_reads(database, table, rows_per_task)
+    except sqlite3.Error as error:
+        raise SourceError(f"cannot read table {table} of {path}: {error}") from error
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_ranges(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with connect() as database:
+            for number in (number for batch in numbers for number in batch["id"].to_pylist()):
+                cursor = database.execute(*queries[number])
+                while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                    # The checked cast refuses a stray 1.5 in an integer column, which SQLite allows.
+                    columns = [pa.array(values).cast(field.type) for values, field in zip(zip(*rows), arrow_schema)]
+                    yield pa.record_batch(columns, schema=arrow_schema)
+
+    return spark.range(len(queries), numPartitions=len(queries)).mapInArrow(read_ranges, schema)
+
+
+def _reach(spark: SparkSession, path: str) -> tuple[str | None, str | None]:
+    location = Location(spark, path)
+    if not location.exists():
+        raise SourceError(f"there is no database file {path}")
+    qualified = location.qualified()
+    if qualified.startswith("file:"):
+        return qualified.removeprefix("file:"), None
+    spark.sparkContext.addFile(qualified)
+    return None, location.name
+
+
+def _plan_reads(database: sqlite3.Connection, table: str, rows_per_task: int) -> tuple[StructType, list[tuple]]:
+    columns = database.execute("SELECT name, type, pk FROM pragma_table_info(?)", [table]).fetchall()
+    if not columns:
+        raise sqlite3.OperationalError("no such table")
+    types = {name: _spark_type(declared) for name, declared, _ in columns}
+    selected = ", ".join(_quoted(name) if known else f"CAST({_quoted(name)} AS TEXT)" for name, known in types.items())
+    schema = StructType([StructField(name, known or StringType()) for name, known in types.items()])
+    select = f"SELECT {selected} FROM {_quoted(table)}"
+
+    key = _index_key(database, table, columns)
+    starts = _range_starts(database, table, key, rows_per_task) if key else []
+    if not starts:
+        return schema, [(select,)]
+    closed = [(f"{select} WHERE {key} >= ? AND {key} < ?", ends) for ends in zip(starts, starts[1:])]
+    return schema, [*closed, (f"{select} WHERE {key} >= ?", starts[-1:])]
+
+
+def _index_key(database: sqlite3.Connection, table: str, columns: list[tuple]) -> str | None:
+    """The never-null column by which SQLite stores the table; a view has none."""
+    kind, without_rowid = database.execute("SELECT type, wr FROM pragma_table_list(?)", [table]).fetchone()
+    if kind != "table":
+        return None
+    if without_rowid:
+        return next(_quoted(name) for name, _, position in columns if position == 1)
+    taken = {name.lower() for name, _, _ in columns}
+    return next((alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken), None)
+
+
+def _range_starts(database: sqlite3.Connection, table: str, key: str, rows_per_task: int) -> list:
+    keys = f"SELECT {key} FROM {_quoted(table)}"
+    starts = []
+    found = database.execute(f"{keys} ORDER BY 1 LIMIT 1").fetchone()
+    while found:
+        starts.append(found[0])
+        further = f"{keys} WHERE {key} > ? ORDER BY 1 LIMIT 1 OFFSET ?"
+        found = database.execute(further, [found[0], rows_per_task - 1]).fetchone()
+    return starts
+
+
+def _spark_type(declared: str) -> DataType | None:
+    return next((known for words, known in _AFFINITIES if any(word in declared.upper() for word in words)), None)
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
