@@ -11,12 +11,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 STRING_MARK = "s"
+CORRUPT = "_corrupt"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
 _STRING_AFTER_QUOTE = r'"((?:[^"\\]++|\\.)*+")'
 
 
+def parse_strictly(text: Column, fields: str) -> Column:
+    """``from_json`` for standard JSON only. The extra field ``CORRUPT`` is set if anything could not be read."""
+    return F.from_json(text, f"{fields}, {CORRUPT} string", _STRICT)
+
+
 def marked_fields(line: Column, keys: Iterable[str]) -> Column:
     """A struct with the marked text of each key's last value; null unless the line is exactly one object."""
     fields = "".join(f"`{STRING_MARK}{key}`: string, " for key in keys)
@@ -54,9 +60,13 @@ def typed_value_sql(text: str, declared: str) -> str:
 
 
 def _only_object(line: Column, object_type: str) -> Column:
+    def first_if_closed(parsed: Column) -> Column:
+        closed = F.get(parsed["elements"], 1)["closed"]
+        return F.when(parsed[CORRUPT].isNull() & closed.isNotNull(), F.get(parsed["elements"], 0))
+
     marked = F.regexp_replace(line, _STRING_AFTER_QUOTE, f'"{STRING_MARK}$1')
-    elements = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"closed":1}]')), f"array<{object_type}>", STRICT_JSON)
-    return _once(elements, lambda parsed: F.when(F.get(parsed, 1)["closed"].isNotNull(), F.get(parsed, 0)))
+    wrapped = F.concat(F.lit('{"elements":['), marked, F.lit(',{"closed":1}]}'))
+    return _once(parse_strictly(wrapped, f"elements array<{object_type}>"), first_if_closed)
 
 
 def _once(value: Column, use) -> Column:

@@ -65,6 +65,6 @@ def _trend(history: Stored) -> Column:
     """The weighted least-squares line through all countries' days, kept above zero."""
     mean = history.measures
     if (mean["n_days"] or 0) < MIN_DAYS_FOR_TREND or not mean["y"]:
-        return F.lit(1.0)
+        return F.lit(mean["y"] or 1.0)
     slope = (mean["ty"] - mean["t"] * mean["y"]) / (mean["tt"] - mean["t"] ** 2)
-    return F.greatest(1 + slope / mean["y"] * (F.col("t") - mean["t"]), F.lit(0.1))
+    return F.greatest(mean["y"] + slope * (F.col("t") - mean["t"]), F.lit(mean["y"] / 10))

@@ -28,7 +28,10 @@ def segment_visitors(spark: SparkSession, folder: str, n_segments: int = 5, seed
     )
     described = visitors.rows.withColumn("features", array_to_vector("shares"))
     if visitors.n_rows:
-        k_means = KMeans(k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
+        # The block solver fails when all visitors are alike.
+        k_means = KMeans(
+            k=n_segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="segment"
+        )
         segmented = k_means.fit(described).transform(described)
     else:
         segmented = described.withColumn("segment", F.lit(0))

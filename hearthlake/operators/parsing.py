@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dict_literals import read_dict_literal, respell_plain_dict
-from hearthlake.functions.json_text import STRICT_JSON, STRING_MARK, marked_fields, typed_value_sql
+from hearthlake.functions.json_text import CORRUPT, STRING_MARK, marked_fields, parse_strictly, typed_value_sql
 from hearthlake.schema import LOG_KEY_TYPES, SEARCH_FIELDS
 
 NOT_AN_OBJECT = "not exactly one JSON object"
@@ -35,10 +35,9 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
     string field) or too harsh (a bad value that a repeated key replaces) is the line read again, exactly.
     """
     line = F.col(column)
-    typed_schema = "".join(f"{key} {declared}, " for key, declared in LOG_KEY_TYPES.items()) + "_corrupt string"
-    typed = F.from_json(line, typed_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
+    typed = parse_strictly(line, ", ".join(f"{key} {declared}" for key, declared in LOG_KEY_TYPES.items()))
 
-    doubtful = F.expr(f"_typed IS NULL OR _typed._corrupt IS NOT NULL OR instr({column}, '}}') < length({column})")
+    doubtful = F.expr(f"_typed IS NULL OR _typed.{CORRUPT} IS NOT NULL OR instr({column}, '}}') < length({column})")
     for key in (key for key, declared in LOG_KEY_TYPES.items() if declared == "string"):
         doubtful |= F.col(f"_typed.{key}").rlike(_MAYBE_NOT_A_STRING)
 
@@ -54,7 +53,7 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
         lines.withColumn("_typed", typed)
         .withColumn("_doubtful", doubtful)
         .withColumn("_texts", F.when(F.col("_doubtful"), marked_fields(line, LOG_KEY_TYPES)))
-        .withColumn("_record", F.expr(f"if(_doubtful, struct({exact}, string(NULL) AS _corrupt), _typed)"))
+        .withColumn("_record", F.expr(f"if(_doubtful, struct({exact}, string(NULL) AS {CORRUPT}), _typed)"))
         .withColumn("problem", F.expr(f"if(_doubtful, {problem}, NULL)"))
         .withColumn("_record", F.expr("if(problem IS NULL, _record, NULL)"))
         .selectExpr(*lines.columns, _computed_once(*fields, "problem"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.files import Location
+from hearthlake.sources.log_files import read_lines
 
 _NUMBERED_JSON = """'{"_line_id": ' || line_id || if(json_line = '{}', '', ', ') || substr(json_line, 2)"""
 _NUMBER = r'\A\{"_line_id": (-?\d+)(?:, )?'
@@ -45,14 +46,14 @@ class ConvertedLogs:
 
         Set ``numbered`` to get back the ``line_id`` with which the lines were written.
         """
-        accepted = self.spark.read.schema("value string, source_file string").text(self.accepted.path)
+        accepted = read_lines(self.spark, self.accepted.path)
         rejected = self.spark.read.schema(_REJECTED_SCHEMA).json(self.rejected.path)
         keys = ["source_file"]
         if numbered:
             keys.insert(0, "line_id")
-            line_id = F.regexp_extract("value", _NUMBER, 1).cast("bigint")
-            accepted = accepted.withColumns({"line_id": line_id, "value": F.regexp_replace("value", _NUMBER, "{")})
-        return accepted.selectExpr(*keys, "value AS json_line").unionByName(
+            line_id = F.regexp_extract("line", _NUMBER, 1).cast("bigint")
+            accepted = accepted.withColumns({"line_id": line_id, "line": F.regexp_replace("line", _NUMBER, "{")})
+        return accepted.selectExpr(*keys, "line AS json_line").unionByName(
             rejected.selectExpr(*keys, "line AS rejected_line", "reason"), allowMissingColumns=True
         )
 

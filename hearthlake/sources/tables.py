@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.schema import TABLE_SCHEMAS
+from hearthlake.errors import SourceError
+from hearthlake.files import Location
+from hearthlake.schema import FIELD_TYPES, TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -10,6 +12,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read a delivery of typed log records, refusing one in which a search field is missing or has another type."""
+    if not Location(spark, path).exists():
+        raise SourceError(f"there are no records at {path}")
+    records = spark.read.parquet(path)
+    types = {name.lower(): found for name, found in records.dtypes}
+    misfits = [field for field, declared in FIELD_TYPES.items() if types.get(field) != declared]
+    if misfits:
+        raise SourceError(f"in {path} these fields are missing or of another type: {', '.join(misfits)}")
+    return records
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a table's rows from the Parquet files that appear anywhere below ``inbox``."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
