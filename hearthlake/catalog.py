@@ -32,7 +32,9 @@ REPORTS: dict[str, Report] = {
         geography.geography_paths,
         geography.geography_ancestor_closure,
         geography.geography_defects,
+        geography.geography_change_impact,
         quality.search_field_profile,
+        quality.raw_log_health,
         quality.log_schema_drift,
         quality.duplicate_search_report,
         quality.unresolved_area_report,

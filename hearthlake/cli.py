@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.catalog import REPORTS
-from hearthlake.errors import HearthlakeError, SetupError
+from hearthlake.errors import DataError, HearthlakeError, SetupError
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.plans import load, maintenance, merge, preprocess
 from hearthlake.session import build_session
@@ -67,16 +67,16 @@ def _parser() -> ArgumentParser:
     modes.add_argument("--strict", action="store_true", help="fail on any unreadable line")
     modes.add_argument("--resume", action="store_true", help="convert only files that no earlier run finished")
     command(_gather, "raw", "output")
-    command(_load, "logs", "geography", "lake").add_argument(
-        "--audit", action="store_true", help="also count the rows after each cleaning rule"
-    )
-    command(_load_raw, "raw", "geography", "lake")
+    for sub in (command(_load, "logs", "geography", "lake"), command(_load_raw, "raw", "geography", "lake")):
+        sub.add_argument("--mergeable", action="store_true", help="also store what later merges need")
     command(_load_clean, "logs", "lake")
     command(_merge, "records", "geography", "lake")
+    command(_recover, "geography", "lake")
     for sub in (command(_reload, "records", "geography", "lake"), command(_extract, "lake", "output")):
         sub.add_argument("countries", nargs="+", type=lambda name: name or None, help="'' stands for no country")
     command(_compact, "lake").add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
     command(_reenrich, "geography", "lake")
+    command(_verify, "geography", "lake")
     command(_report, "tables", names=list(REPORTS)).add_argument("--output", help="new Parquet folder for the result")
     stream = command(_stream, "inbox", "output", names=_STREAMS)
     stream.add_argument("--geography", help=_PATHS["geography"])
@@ -99,12 +99,12 @@ def _gather(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Replace the clean and the enriched dataset from JSON logs."""
-    load.load_logs(spark, options.logs, options.geography, options.lake, options.audit)
+    load.load_logs(spark, options.logs, options.geography, options.lake, options.mergeable)
 
 
 def _load_raw(spark: SparkSession, options: Namespace) -> None:
     """Convert raw logs and load them."""
-    load.load_raw_logs(spark, options.raw, options.geography, options.lake)
+    load.load_raw_logs(spark, options.raw, options.geography, options.lake, options.mergeable)
 
 
 def _load_clean(spark: SparkSession, options: Namespace) -> None:
@@ -118,6 +118,11 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     logger.info("%s", merge.merge_delivery(delivery, _places(spark, options), Lake(spark, options.lake)))
 
 
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Merge the quarantined lines that only lacked their conversion."""
+    logger.info("%s", merge.recover_unconverted(_places(spark, options), Lake(spark, options.lake)))
+
+
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Backfill some countries of the enriched dataset."""
     log = read_records(spark, options.records)
@@ -139,6 +144,14 @@ def _reenrich(spark: SparkSession, options: Namespace) -> None:
     maintenance.reenrich(Lake(spark, options.lake), _places(spark, options)).show(truncate=False)
 
 
+def _verify(spark: SparkSession, options: Namespace) -> None:
+    """Fail if the enriched dataset does not follow from the clean one and the geography."""
+    checked = maintenance.verify(Lake(spark, options.lake), _places(spark, options))
+    # One row per partition folder.
+    if wrong := checked.where("n_missing + n_stale > 0").collect():
+        raise DataError("; ".join(f"{row.country}: {row.n_missing} missing, {row.n_stale} stale" for row in wrong))
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report or model, and store its result or show the first rows."""
     result = REPORTS[options.name](spark, options.tables)

@@ -1,9 +1,12 @@
 """Exact reading of a JSON object with Spark's own parser.
 
 ``from_json`` alone is too forgiving: it ignores text after the object and reads ``5`` and ``"5"`` into the same
-string. Putting a mark at the start of every JSON string, keys included, solves both. A value's text then tells
-its type, and an unmarked key in a closing element, which no line can forge, proves that the line ended where its
-object did.
+string. Putting a mark at the start of every JSON string, keys included, solves both::
+
+    {"a": 5, "b": "5"}   is parsed as   {"elements": [{"sa": 5, "sb": "s5"}, {"closed": 1}]}
+
+A value's text then tells its type, and the unmarked key of the closing element, which no line can forge, proves that
+the line ended where its object did.
 """
 
 from collections.abc import Iterable
@@ -29,29 +32,33 @@ def marked_fields(line: Column, keys: Iterable[str]) -> Column:
     return _only_object(line, f"struct<{fields}closed: string>")
 
 
-def value_types(line: Column) -> Column:
-    """An array of (json_key, json_type) for the top-level keys; null unless the line is exactly one object.
+def marked_entries(line: Column) -> Column:
+    """A map of the marked top-level keys and texts, with repeated keys; null unless the line is exactly one object."""
+    return _only_object(line, "map<string, string>")
 
-    A repeated key is listed once, with the type of its last value.
-    """
 
-    def last_of_each_key(entries: Column) -> Column:
-        return F.filter(entries, lambda entry, i: ~entry["key"].eqNullSafe(F.get(entries, i + 1)["key"]))
+def unmarked(text: Column) -> Column:
+    """The content of a marked key or string."""
+    return F.substr(text, F.lit(len(STRING_MARK) + 1))
 
-    def describe(entry: Column) -> Column:
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("json_key"), _type_of(entry["text"]).alias("json_type"))
 
-    def numbered(entry: Column, position: Column) -> Column:
-        return F.struct(entry["key"].alias("key"), position.alias("position"), entry["value"].alias("text"))
-
-    by_key = F.sort_array(F.transform(F.map_entries(_only_object(line, "map<string, string>")), numbered))
-    return F.transform(_once(by_key, last_of_each_key), describe)
+def json_type(text: Column) -> Column:
+    """The name of the JSON type of a marked text. A number is an integer if it has no fraction or exponent."""
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.startswith(STRING_MARK), "string")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
+        .when(text.rlike(r"\A-?[0-9]++\z"), "integer")
+        .otherwise("float")
+    )
 
 
 def typed_value_sql(text: str, declared: str) -> str:
     """SQL for the value of a marked text if it has the declared type as written, otherwise for null."""
     if declared == "string":
-        return f"if(startswith({text}, '{STRING_MARK}'), substr({text}, 2), NULL)"
+        return f"if(startswith({text}, '{STRING_MARK}'), substr({text}, {len(STRING_MARK) + 1}), NULL)"
     if declared == "boolean":
         return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
     if declared.startswith("array"):
@@ -66,21 +73,5 @@ def _only_object(line: Column, object_type: str) -> Column:
 
     marked = F.regexp_replace(line, _STRING_AFTER_QUOTE, f'"{STRING_MARK}$1')
     wrapped = F.concat(F.lit('{"elements":['), marked, F.lit(',{"closed":1}]}'))
-    return _once(parse_strictly(wrapped, f"elements array<{object_type}>"), first_if_closed)
-
-
-def _once(value: Column, use) -> Column:
-    """Bind a costly expression to a variable, so that ``use`` may refer to it often."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _type_of(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(STRING_MARK), "string")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.startswith("["), "array")
-        .when(text.startswith("{"), "object")
-        .when(text.rlike(r"\A-?[0-9]++\z"), "integer")
-        .otherwise("float")
-    )
+    # As the variable of a lambda, the parse is evaluated once although it is used three times.
+    return F.transform(F.array(parse_strictly(wrapped, f"elements array<{object_type}>")), first_if_closed)[0]

@@ -21,6 +21,16 @@ def search_day(column: str = "date") -> Column:
     return F.when(F.col(column).rlike(_DATE_SHAPE), F.expr(f"cast(try_cast({column} AS timestamp_ntz) AS date)"))
 
 
+def search_week(column: str = "date") -> Column:
+    """The Monday of the week of ``search_time``."""
+    return F.trunc(search_day(column), "week")
+
+
+def search_month(column: str = "date") -> Column:
+    """The first day of the month of ``search_time``."""
+    return F.trunc(search_day(column), "month")
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """The number of whole periods of the given length between the epoch and an instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

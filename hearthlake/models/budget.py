@@ -17,7 +17,7 @@ from hearthlake.operators.cleaning import for_sale_or_rent, private_records
 from hearthlake.operators.enrichment import add_place, explode_areas
 from hearthlake.operators.filling import PRICE_DEFAULTS
 from hearthlake.operators.hierarchy import Walks, climb, topmost
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.places import enclosing
 from hearthlake.schema import AMENITIES, CATEGORIES
 from hearthlake.scratch import Stored, store
@@ -86,8 +86,10 @@ def _fit_filters(training: DataFrame) -> Column:
 
 
 def _sum_residuals(training: DataFrame, places: Walks) -> Stored:
-    """Per place of any level, its searches' ``weight`` and summed ``residual``. A search is divided among its areas."""
-    shares = training.selectExpr("label - expected AS residual", "try_divide(1, array_size(areaids)) AS share", "areaids")
+    """Per place of any level, its searches' ``weight`` and summed ``residual``. A search is shared by its areas."""
+    shares = training.selectExpr(
+        "label - expected AS residual", "try_divide(1, array_size(areaids)) AS share", "areaids"
+    )
     return store(
         add_place(explode_areas(shares), places, *_LEVELS)
         .groupBy(*_LEVELS)
@@ -99,9 +101,11 @@ def _sum_residuals(training: DataFrame, places: Walks) -> Stored:
 
 
 def _add_premium(mentions: DataFrame, places: Walks, residuals: Stored) -> DataFrame:
+    """Add each area's ``premium``, refined level by level from the root down."""
     located = add_place(mentions, places, *_LEVELS).withColumn("premium", F.lit(0.0))
     pulled = F.expr(f"coalesce((residual + {PRIOR_SEARCHES} * premium) / (weight + {PRIOR_SEARCHES}), premium)")
     for level in _LEVELS:
-        sums = lookup_side(residuals).where(F.col("level") == level).selectExpr(f"place AS {level}", "weight", "residual")
-        located = located.join(sums, level, "left").withColumn("premium", pulled).drop("weight", "residual")
+        sums = lookup_side(residuals).where(F.col("level") == level)
+        joined = join_lookup(located, sums.selectExpr(f"place AS {level}", "weight", "residual"), [level], "left")
+        located = joined.withColumn("premium", pulled).drop("weight", "residual")
     return located

@@ -1,13 +1,19 @@
 """Two yes-or-no models of a single search: is it for rent, and is it a broker's?
 
-Both are logistic regressions on bands of the search fields. A missing value is a band of its own, so every record
-gets a probability, and records with the same bands are counted before training.
+Both are logistic regressions on *traits*, conditions that a record meets or not. A missing value meets none, so every
+record gets a probability. Records with the same traits are counted before training, so the iterations run over a
+table that grows far more slowly than the log.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,64 +28,79 @@ MAX_ITERATIONS = 20
 REGULARISATION = 0.001
 TOLERANCE = 0.0001
 
+# Where the ranges begin into which numbers are divided.
+BOUND_RANGES = {
+    "price": (1, 100, 300, 1_000, 3_000, 10_000, 30_000, 100_000, 1_000_000),
+    "livingarea": (1, 50, 100, 200),
+    "rooms": (1, 2, 3, 5),
+}
+LIST_LENGTH_RANGES = (1, 2, 3, 4, 6, 9, 16)
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A fitted model: the weight of each trait, which is a condition in SQL, and the intercept."""
+
+    weights: dict[str, float]
+    intercept: float
+
+    @staticmethod
+    def fit(log: DataFrame, label: Column, traits: Sequence[str]) -> Classifier:
+        """Learn ``label`` from the log's records. Without any, every probability is one half."""
+        met = F.expr(f"array({', '.join(f'({trait}) IS TRUE' for trait in traits)}) AS met")
+        examples = store(records(log, label.cast("double").alias("label"), met).groupBy("label", "met").count())
+        if not examples.n_rows:
+            return Classifier(dict.fromkeys(traits, 0.0), 0.0)
+        learner = LogisticRegression(weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=TOLERANCE)
+        model = learner.fit(examples.rows.withColumn("features", array_to_vector(F.col("met").cast("array<double>"))))
+        examples.discard()
+        return Classifier(dict(zip(traits, model.coefficients.toArray().tolist())), model.intercept)
+
+    def probability(self) -> Column:
+        """The prediction as a plain expression, which needs no vector to be built for each record."""
+        margin = F.expr(" + ".join(f"if({trait}, {weight!r}D, 0D)" for trait, weight in self.weights.items()))
+        return 1 / (1 + F.exp(-margin - self.intercept))
+
 
 def infer_listing_type(spark: SparkSession, folder: str, training_end: date = TRAINING_END) -> DataFrame:
     """Predict sale or rent for the private records that are unlabelled or arrived after the training period."""
+    traits = _wish_traits()
+    for pair, starts in BOUND_RANGES.items():
+        traits += _ranges(f"{pair}low", starts) + _ranges(f"{pair}high", starts)
     log = drop_brokers(tables.search_log(spark, folder))
     learned_from = for_sale_or_rent().eqNullSafe(True) & received_before(training_end)
-    bands = {bound: F.expr(f"floor(2 * log2({bound}))") for bound in BOUNDS} | _wish_bands()
-    scored = _learn_and_score(log, learned_from, F.expr("listingtype = 'rent'"), bands, "listingtype")
-    return scored.selectExpr(
-        "record_id", "listingtype", "score AS p_rent", "if(score >= 0.5, 'rent', 'sale') AS predicted"
-    )
+    model = Classifier.fit(log.where(learned_from), F.col("listingtype") == "rent", traits)
+    scored = records(log.where(~learned_from), "listingtype", model.probability().alias("p_rent"))
+    return scored.withColumn("predicted", F.expr("if(p_rent >= 0.5, 'rent', 'sale')"))
 
 
 def score_broker_likeness(spark: SparkSession, folder: str, training_end: date = TRAINING_END) -> DataFrame:
     """Score how much each record after the training period resembles a broker's, from its time and filters only."""
-    bands = {
-        "hour": F.pmod(period_number("received_at", HOUR), F.lit(24)),
-        "weekday": F.weekday(utc_day("received_at")),
-        "n_areas": F.expr("floor(3 * log2(array_size(areaids)))"),
-        **{bound: F.isnull(bound) for bound in BOUNDS},
-        "listingtype": F.array_position(F.lit(list(LISTING_TYPES)), F.col("listingtype")),
-        **_wish_bands(),
-    }
-    log = tables.search_log(spark, folder).withColumn("is_broker", has_broker_mark())
-    scored = _learn_and_score(log, received_before(training_end), F.col("is_broker"), bands, "is_broker")
-    return scored.select("record_id", "is_broker", "score")
-
-
-def _wish_bands() -> dict[str, Column]:
-    category = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
-    return {"category": category} | {flag: F.col(flag) for flag in AMENITIES}
-
-
-def _learn_and_score(
-    log: DataFrame, learned_from: Column, label: Column, bands: dict[str, Column], shown: str
-) -> DataFrame:
-    """Learn ``label`` from some records, and give the others, with the column ``shown``, its probability.
-
-    Each of ``bands`` must have a small, fixed range of values.
-    """
-    names = [f"{name}_band" for name in bands]
-    tokens = [F.concat_ws("=", F.lit(name), band.cast("string")).alias(f"{name}_band") for name, band in bands.items()]
-    examples = store(
-        records(log.where(learned_from), label.cast("double").alias("label"), *tokens).groupBy("label", *names).count(),
-        share=F.expr("sum(label * count) / sum(count)"),
-        **{name: F.collect_set(name) for name in names},
+    traits = [
+        *(f"hour = {hour}" for hour in range(24)),
+        *(f"weekday = {weekday}" for weekday in range(7)),
+        *_ranges("array_size(areaids)", LIST_LENGTH_RANGES),
+        *(f"{bound} IS NULL" for bound in BOUNDS),
+        *(f"listingtype = '{listingtype}'" for listingtype in LISTING_TYPES),
+        *_wish_traits(),
+    ]
+    log = tables.search_log(spark, folder).withColumns(
+        {
+            "hour": F.pmod(period_number("received_at", HOUR), F.lit(24)),
+            "weekday": F.weekday(utc_day("received_at")),
+            "is_broker": has_broker_mark(),
+        }
     )
-    unseen = records(log.where(~learned_from), shown, *tokens)
-    share = examples.measures["share"]
-    if share in (None, 0, 1):
-        return unseen.withColumn("score", F.lit(0.5 if share is None else share))
-
-    vocabulary = sorted(token for name in names for token in examples.measures[name])
-    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    regression = LogisticRegression(weightCol="count", maxIter=MAX_ITERATIONS, regParam=REGULARISATION, tol=TOLERANCE)
-    model = regression.fit(one_hot.transform(examples.rows.withColumn("tokens", F.array(*names))))
-
-    # As a sum of looked-up weights the model runs in generated code, without building a vector for each record.
-    weights = dict(zip(vocabulary, model.coefficients.toArray().tolist()))
-    cases = (" ".join(f"WHEN '{token}' THEN {weights[token]!r}D" for token in examples.measures[name]) for name in names)
-    margin = F.expr(" + ".join(f"CASE {name} {case} ELSE 0D END" for name, case in zip(names, cases)))
-    return unseen.withColumn("score", 1 / (1 + F.exp(-margin - model.intercept)))
+    learned_from = received_before(training_end)
+    model = Classifier.fit(log.where(learned_from), F.col("is_broker"), traits)
+    return records(log.where(~learned_from), "is_broker", model.probability().alias("score"))
+
+
+def _wish_traits() -> list[str]:
+    categories = (f"category = '{category}'" for category in CATEGORIES)
+    return [*categories, *AMENITIES, *(f"NOT {flag}" for flag in AMENITIES)]
+
+
+def _ranges(value: str, starts: Sequence[int]) -> list[str]:
+    closed = (f"{value} >= {start} AND {value} < {end}" for start, end in pairwise(starts))
+    return [*closed, f"{value} >= {starts[-1]}"]

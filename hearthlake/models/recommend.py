@@ -15,7 +15,7 @@ from hearthlake.functions.ids import id_set
 from hearthlake.functions.times import received_before
 from hearthlake.models import TRAINING_END
 from hearthlake.operators.cleaning import visitor_records
-from hearthlake.operators.joins import join_matching_nulls, lookup_side
+from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
 from hearthlake.operators.ordered import last_before, running_sum
 from hearthlake.scratch import Stored, store
 from hearthlake.sources import tables
@@ -53,7 +53,7 @@ def _history(log: DataFrame) -> DataFrame:
         .agg(F.expr("min(received_at) AS found"), F.expr("sqrt(sum(ceil(1000 / n_listed)) / 1000) AS interest"))
     ).rows
     sizes = store(areas.groupBy("user_id").agg(F.count("*").alias("n_known")))
-    return areas.join(lookup_side(sizes), "user_id")
+    return join_lookup(areas, lookup_side(sizes), ["user_id"])
 
 
 def _leads(history: DataFrame) -> Stored:
@@ -83,4 +83,5 @@ def _look_up(history: DataFrame, leads: Stored, n_suggestions: int) -> DataFrame
     )
     pages = lookup_side(leads).withColumn("page", F.expr(f"(rank - 1) div {PAGE_SIZE}")).drop("n_leads")
     score = "if(seed IS NULL, 1 / (1 + rank), 1 + interest * votes / 1000 / n_leads) AS score"
-    return join_matching_nulls(wanted, pages, ["seed", "page"]).where("rank <= depth").selectExpr("user_id", "areaid", score)
+    offers = join_matching_nulls(wanted, pages, ["seed", "page"]).where("rank <= depth")
+    return offers.selectExpr("user_id", "areaid", score)

@@ -32,9 +32,14 @@ def for_sale_or_rent() -> Column:
     return F.col("listingtype").isin(*LISTING_TYPES)
 
 
+def is_empty() -> Column:
+    """Whether all search fields are null. An empty list is not null."""
+    return F.expr(" AND ".join(f"{field} IS NULL" for field in SEARCH_FIELDS))
+
+
 def drop_empty(log: DataFrame) -> DataFrame:
-    """Remove rows whose search fields are all null. An empty list is not null."""
-    return log.dropna(how="all", subset=SEARCH_FIELDS)
+    """Remove rows that hold no search."""
+    return log.where(~is_empty())
 
 
 def drop_brokers(log: DataFrame) -> DataFrame:
@@ -42,6 +47,11 @@ def drop_brokers(log: DataFrame) -> DataFrame:
     return log.where(~has_broker_mark())
 
 
+def keep_private(log: DataFrame) -> DataFrame:
+    """Keep the rows that are neither empty nor a broker's. Repeats stay."""
+    return drop_empty(drop_brokers(log))
+
+
 def distinct_searches(log: DataFrame, *summaries: Column) -> DataFrame:
     """One row per search, with the given aggregates over its copies. Nulls are equal and list order matters."""
     if summaries:
@@ -51,7 +61,7 @@ def distinct_searches(log: DataFrame, *summaries: Column) -> DataFrame:
 
 def private_searches(log: DataFrame, *summaries: Column) -> DataFrame:
     """The distinct searches that are neither empty nor a broker's, still with all search fields."""
-    return distinct_searches(drop_empty(drop_brokers(log)), *summaries)
+    return distinct_searches(keep_private(log), *summaries)
 
 
 def clean_searches(log: DataFrame, *summaries: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.hierarchy import Links, Walks, climb
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.scratch import store
 
 # Roots have no row, so every walk ends at a missing parent, which is its root.
@@ -31,7 +31,7 @@ def connected_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFr
         remaining = contracted
     labelled = store(labelled).rows
     sizes = store(labelled.groupBy("component").agg(F.count("*").alias("component_size")))
-    return labelled.join(lookup_side(sizes), "component")
+    return join_lookup(labelled, lookup_side(sizes), ["component"])
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -39,6 +39,5 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _to_roots(df: DataFrame, column: str, roots: Walks) -> DataFrame:
-    lookup = roots.lookup.selectExpr("high AS _node", "next_id AS _root")
-    joined = df.join(lookup, F.expr(f"{column} = _node"), "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
+    joined = join_lookup(df, roots.lookup.selectExpr(f"high AS {column}", "next_id AS _root"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.hierarchy import Walks
+from hearthlake.operators.joins import join_lookup
 
 
 def explode_areas(searches: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -17,8 +18,7 @@ def explode_areas(searches: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def add_place(rows: DataFrame, places: Walks, *columns: str) -> DataFrame:
     """Append columns, or SQL expressions, of the place in ``areaid``. They are null for an unknown id."""
-    lookup = places.lookup.selectExpr("geographyid AS _place", *columns)
-    return rows.join(lookup, F.expr("areaid = _place"), "left").drop("_place")
+    return join_lookup(rows, places.lookup.selectExpr("geographyid AS areaid", *columns), ["areaid"], "left")
 
 
 def enrich(searches: DataFrame, places: Walks, keep_empty: bool = False) -> DataFrame:

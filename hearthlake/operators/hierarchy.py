@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.scratch import Stored, store
 
 # Self-joins in one pass. Each pass ends in a written table.
@@ -132,7 +132,7 @@ def loop_members(looping: Stored) -> DataFrame:
     """
     walks = climb(looping.rows, min_reach=looping.n_rows, loop_id=smallest("geographyid"))
     from_the_loop = walks.lookup.selectExpr("geographyid AS on_loop", "loop_id")
-    return walks.rows.selectExpr("geographyid", "next_id AS on_loop").join(from_the_loop, "on_loop")
+    return join_lookup(walks.rows.selectExpr("geographyid", "next_id AS on_loop"), from_the_loop, ["on_loop"])
 
 
 def _extend(walks: DataFrame, links: Links, folds: Mapping[str, Fold]) -> DataFrame:

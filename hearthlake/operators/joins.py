@@ -1,4 +1,8 @@
-"""The library's one rule for joining many rows to a lookup table that also grows with the data."""
+"""The library's one way to join many rows, some with a hot key, to a lookup table that also grows with the data.
+
+The lookup is broadcast while its measured size allows that. Beyond it the join is shuffled, and adaptive execution
+splits the partition of a hot key over many tasks.
+"""
 
 from collections.abc import Sequence
 
@@ -7,24 +11,34 @@ from pyspark.sql import functions as F
 
 from hearthlake.scratch import Stored
 
-# Parquet bytes understate the memory that a hash table takes, so the rows are bounded too.
-BROADCAST_MAX_BYTES = 32 << 20
-BROADCAST_MAX_ROWS = 2_500_000
+# The session setting for the largest lookup to broadcast, in megabytes of memory, and its default.
+BROADCAST_LIMIT_SETTING = "spark.hearthlake.broadcastLimitMb"
+BROADCAST_LIMIT_MB = 256
 
 
 def lookup_side(table: Stored) -> DataFrame:
-    """The table's rows, marked for broadcast only if their measured size is within the limits above.
+    """The table's rows, marked for broadcast only if the memory that they were measured to take is within the limit."""
+    limit_mb = int(table.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB)))
+    return F.broadcast(table.rows) if table.n_bytes <= limit_mb << 20 else table.rows
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: str = "true"
+) -> DataFrame:
+    """Join on equally named keys and a further SQL ``condition``, so that a hot key can be split.
 
-    A larger table is joined by shuffle, and adaptive execution splits the partition of a hot key over many tasks.
-    It can do so only where both sides come straight from a shuffle, which a stored table ensures and the output
-    of an aggregation does not.
+    Spark leaves a hot partition whole if a later grouping or join on the same key would reuse it, and that step
+    then runs in one task too. Joining on copies of the keys, which are dropped at once, rules the reuse out.
     """
-    small = table.n_rows <= BROADCAST_MAX_ROWS and table.folder.size() <= BROADCAST_MAX_BYTES
-    return F.broadcast(table.rows) if small else table.rows
+    copies = {f"_row_{key}": F.col(key) for key in keys}
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = " AND ".join([*(f"_row_{key} = _lookup_{key}" for key in keys), f"({condition})"])
+    joined = rows.withColumns(copies).join(lookup.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*copies, *renamed.values())
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named keys, with null equal to null as in a grouping."""
+def join_matching_nulls(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``join_lookup``, but with null equal to null as in a grouping."""
     key = f"struct({', '.join(keys)})"
-    keyed = right.withColumn("_key", F.expr(key)).drop(*keys)
-    return left.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
+    keyed = lookup.withColumn("_key", F.expr(key)).drop(*keys)
+    return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.scratch import store
 
 # A wide member that cannot be set aside is split into tiles of this many items, so that tasks share its work.
@@ -36,7 +36,7 @@ def overlapping_pairs(
         return f"{shared} >= {min_shared} AND ({shared}) * {p + q} >= (n_small + n_large) * {p}"
 
     items = store(_cutoffs(memberships, min_shared, min_jaccard).where(f"n >= {max(min_shared, min_size)}"))
-    ranked = store(memberships.where("width > 1").join(lookup_side(items), "item"))
+    ranked = store(join_lookup(memberships.where("width > 1"), lookup_side(items), ["item"]))
 
     # Members up to the lower of the two cutoffs are counted. The others are among those that this item set aside.
     candidates = (

@@ -1,11 +1,11 @@
-"""From log lines to JSON text and from JSON text to typed search fields. No line is ever dropped here."""
+"""From log lines to JSON text and from JSON text to typed search fields. No line is ever lost on the way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.functions import json_text
 from hearthlake.functions.dict_literals import read_dict_literal, respell_plain_dict
-from hearthlake.functions.json_text import CORRUPT, STRING_MARK, marked_fields, parse_strictly, typed_value_sql
-from hearthlake.schema import LOG_KEY_TYPES, SEARCH_FIELDS
+from hearthlake.schema import LOG_KEY_TYPES, LOG_SCHEMA, SEARCH_FIELDS
 
 NOT_AN_OBJECT = "not exactly one JSON object"
 
@@ -31,29 +31,23 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
     """Add the typed search fields of the JSON text in ``column``, or nulls and the ``problem`` with it.
 
     A record is exactly one JSON object whose search fields are absent, null or of their declared type as written.
-    One typed parse settles ordinary lines. Only where it may have been too kind (trailing text, a number in a
-    string field) or too harsh (a bad value that a repeated key replaces) is the line read again, exactly.
+    One typed parse settles ordinary lines; only doubtful ones are read again, exactly.
     """
     line = F.col(column)
-    typed = parse_strictly(line, ", ".join(f"{key} {declared}" for key, declared in LOG_KEY_TYPES.items()))
-
-    doubtful = F.expr(f"_typed IS NULL OR _typed.{CORRUPT} IS NOT NULL OR instr({column}, '}}') < length({column})")
-    for key in (key for key, declared in LOG_KEY_TYPES.items() if declared == "string"):
-        doubtful |= F.col(f"_typed.{key}").rlike(_MAYBE_NOT_A_STRING)
-
-    texts = {key: f"_texts.{STRING_MARK}{key}" for key in LOG_KEY_TYPES}
-    exact = ", ".join(f"{typed_value_sql(text, LOG_KEY_TYPES[key])} AS {key}" for key, text in texts.items())
-    misfits = " ".join(
-        f"WHEN {text} IS NOT NULL AND _record.{key} IS NULL THEN '{key} is not of type {LOG_KEY_TYPES[key]}'"
-        for key, text in texts.items()
+    texts = {key: f"_texts.{json_text.STRING_MARK}{key}" for key in LOG_KEY_TYPES}
+    values = (f"{json_text.typed_value_sql(texts[key], declared)} AS {key}" for key, declared in LOG_KEY_TYPES.items())
+    exact = f"struct({', '.join(values)}, string(NULL) AS {json_text.CORRUPT})"
+    misfits = (
+        f"WHEN {texts[key]} IS NOT NULL AND _record.{key} IS NULL THEN '{key} is not of type {declared}'"
+        for key, declared in LOG_KEY_TYPES.items()
     )
-    problem = f"CASE WHEN _texts IS NULL THEN '{NOT_AN_OBJECT}' {misfits} END"
+    problem = f"CASE WHEN _texts IS NULL THEN '{NOT_AN_OBJECT}' {' '.join(misfits)} END"
     fields = (f"_record.{key} AS {key.lower()}" for key in LOG_KEY_TYPES)
     return (
-        lines.withColumn("_typed", typed)
-        .withColumn("_doubtful", doubtful)
-        .withColumn("_texts", F.when(F.col("_doubtful"), marked_fields(line, LOG_KEY_TYPES)))
-        .withColumn("_record", F.expr(f"if(_doubtful, struct({exact}, string(NULL) AS {CORRUPT}), _typed)"))
+        lines.withColumn("_typed", json_text.parse_strictly(line, LOG_SCHEMA))
+        .withColumn("_doubtful", _is_doubtful(line, F.col("_typed")))
+        .withColumn("_texts", F.when(F.col("_doubtful"), json_text.marked_fields(line, LOG_KEY_TYPES)))
+        .withColumn("_record", F.expr(f"if(_doubtful, {exact}, _typed)"))
         .withColumn("problem", F.expr(f"if(_doubtful, {problem}, NULL)"))
         .withColumn("_record", F.expr("if(problem IS NULL, _record, NULL)"))
         .selectExpr(*lines.columns, _computed_once(*fields, "problem"))
@@ -70,11 +64,48 @@ def reject_misfits(converted: DataFrame) -> DataFrame:
     )
 
 
+def explode_keys(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by one row per top-level ``json_key``, with the ``json_type`` of its last value.
+
+    ``opens_object`` is true on one row of every line that is exactly one JSON object. Other lines, empty objects and
+    the earlier values of a repeated key give rows without a key.
+    """
+    others = [column for column in lines.columns if column != "line"]
+    entries = (
+        lines.withColumn("_entries", json_text.marked_entries(F.col("line")))
+        .withColumn("_keys", F.map_keys("_entries"))
+        .withColumn("_backwards", F.expr("if(size(array_distinct(_keys)) < size(_keys), reverse(_keys), NULL)"))
+        .select(*others, "_entries", "_backwards", F.posexplode_outer("_entries").alias("_position", "_key", "_text"))
+    )
+    is_last = F.expr("_backwards IS NULL OR _position + array_position(_backwards, _key) = size(_backwards)")
+    return entries.select(
+        *others,
+        F.when(is_last, json_text.unmarked(F.col("_key"))).alias("json_key"),
+        json_text.json_type(F.col("_text")).alias("json_type"),
+        F.expr("_entries IS NOT NULL AND coalesce(_position, 0) = 0 AS opens_object"),
+    )
+
+
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
     """Remove lines that are empty or only spaces."""
     return lines.where("ltrim(line) != ''")
 
 
+def _is_doubtful(line: Column, typed: Column) -> Column:
+    """Whether the typed parse may have been too harsh or too kind.
+
+    It is too harsh on a bad value that a repeated key replaces, and too kind to text after the object's closing brace
+    and to values of another type in a string field.
+    """
+    # Cutting bytes is much faster than counting characters.
+    before_the_end = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    doubtful = typed.isNull() | typed[json_text.CORRUPT].isNotNull() | before_the_end.contains("}")
+    for key, declared in LOG_KEY_TYPES.items():
+        if declared == "string":
+            doubtful |= typed[key].rlike(_MAYBE_NOT_A_STRING)
+    return doubtful
+
+
 def _computed_once(*columns: str) -> str:
     """Produce columns through a generator, below which Catalyst pushes no filter on them.
 

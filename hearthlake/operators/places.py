@@ -32,6 +32,31 @@ def resolve_countries(geography: DataFrame, strict: bool = False) -> DataFrame:
     return resolved
 
 
+def compare_geographies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The places that differ between two states of the geography: the ``effect``, ``old_country`` and ``new_country``.
+
+    The effect is the first that applies of added, removed, moved, renamed, reclassified and, for a place whose own row
+    is the same but whose country is not, inherited.
+    """
+
+    def described(geography: DataFrame, side: str) -> DataFrame:
+        places = locate(geography, "parentid", "name", "kind").rows
+        return places.selectExpr("geographyid", f"struct(parentid, name, kind, country) AS {side}")
+
+    effect = """CASE WHEN old IS NULL THEN 'added'
+                     WHEN new IS NULL THEN 'removed'
+                     WHEN old.parentid IS DISTINCT FROM new.parentid THEN 'moved'
+                     WHEN old.name IS DISTINCT FROM new.name THEN 'renamed'
+                     WHEN old.kind IS DISTINCT FROM new.kind THEN 'reclassified'
+                     WHEN old.country IS DISTINCT FROM new.country THEN 'inherited' END AS effect"""
+    return (
+        described(before, "old")
+        .join(described(after, "new"), "geographyid", "full")
+        .selectExpr("geographyid", effect, "old.country AS old_country", "new.country AS new_country")
+        .where("effect IS NOT NULL")
+    )
+
+
 def require_rooted(resolved: DataFrame) -> None:
     """Fail, with examples, if any place's ``status`` is not ``'ok'``."""
     examples = resolved.where("status != 'ok'").select("geographyid", "status").take(EXAMPLES_IN_ERRORS)

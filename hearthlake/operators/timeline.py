@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.hierarchy import GEOGRAPHY, Links, climb, topmost
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.ordered import last_before
 from hearthlake.operators.places import COUNTRY
 from hearthlake.scratch import store
@@ -38,24 +38,32 @@ def add_place_as_of(rows: DataFrame, instant: str, versions: DataFrame) -> DataF
     stops = busy.rows.selectExpr(
         "geographyid", f"{_EVER_SINCE}L AS valid_from", f"{_FOR_EVER}L AS valid_to", "true AS is_busy"
     )
-    calm = store(periods.join(lookup_side(busy), "geographyid", "anti").unionByName(stops, allowMissingColumns=True))
+    calm_periods = join_lookup(periods, lookup_side(busy), ["geographyid"], "anti")
+    calm = store(calm_periods.unionByName(stops, allowMissingColumns=True))
     upwards = climb(calm.rows, _UP_TO_BUSY, country=COUNTRY, waits_at=topmost("if(is_busy, geographyid, NULL)")).lookup
 
     timed = rows.withColumn("_time", F.unix_micros(instant))
     named = _add_period(timed, "areaid", lookup_side(calm), "name AS area_name")
     located = _add_period(named, "areaid", upwards, "country", "waits_at")
     if busy.n_rows:
-        located = _pass_busy_places(located, store(periods.join(lookup_side(busy), "geographyid")).rows, upwards)
+        busy_periods = store(join_lookup(periods, lookup_side(busy), ["geographyid"], "semi"))
+        located = _pass_busy_places(located, busy_periods.rows, upwards)
     return located.select(*rows.columns, "area_name", "country")
 
 
 def _add_period(rows: DataFrame, place: str, periods: DataFrame, *columns: str) -> DataFrame:
+    """Append columns of the period that is in force at each row's time, for the place that the SQL ``place`` gives."""
+    keyed = rows.withColumn("geographyid", F.expr(place))
     lookup = periods.selectExpr("geographyid", "valid_from", "valid_to", *columns)
-    in_force = F.expr(f"{place} = geographyid AND valid_from <= _time AND _time < valid_to")
-    return rows.join(lookup, in_force, "left").drop("geographyid", "valid_from", "valid_to")
+    joined = join_lookup(keyed, lookup, ["geographyid"], "left", "valid_from <= _time AND _time < valid_to")
+    return joined.drop("geographyid", "valid_from", "valid_to")
 
 
 def _pass_busy_places(located: DataFrame, busy_periods: DataFrame, upwards: DataFrame) -> DataFrame:
+    """Take the waiting rows past one busy place at a time, until each has reached an end or come round in a loop.
+
+    A row finds the version in force by being sorted among the starts of the versions, which needs no range join.
+    """
     starts = busy_periods.selectExpr(
         "geographyid AS waits_at", "valid_from AS _time", "false AS _asks", "struct(valid_to, parentid, name) AS _sets"
     )

@@ -1,7 +1,9 @@
 """The main job: clean, fill and enrich searches, and replace the lake's two datasets.
 
-Every source is read before the first write, so a bad input leaves the last good output in place. A load that
-stops is simply started again; ``Lake.runs`` tells whether the latest one succeeded.
+Every source is read before the first dataset is touched, so a bad input leaves the last good output in place. A load
+that stops is simply started again; ``Lake.runs`` tells whether the latest one succeeded, and what became of its rows.
+
+A ``mergeable`` load also stores its searches as they arrived, so that later deliveries can be merged into the lake.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,70 +11,67 @@ from pyspark.sql import functions as F
 
 from hearthlake.errors import DataError
 from hearthlake.functions.ids import list_length
-from hearthlake.operators.cleaning import by_broker, by_broker_group, clean_searches, distinct_searches
+from hearthlake.functions.times import search_week
+from hearthlake.operators.cleaning import by_broker, has_broker_mark, is_empty, keep_private, private_searches
 from hearthlake.operators.enrichment import add_place, explode_areas
 from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import Walks
+from hearthlake.operators.parsing import drop_blank_lines, parse_records
 from hearthlake.operators.places import locate, require_unique_ids
 from hearthlake.plans.preprocess import gather_logs
-from hearthlake.schema import SEARCH_FIELDS
-from hearthlake.scratch import Stored, store
+from hearthlake.schema import CLEAN_FIELDS, SEARCH_FIELDS
+from hearthlake.scratch import Stored, scratch_scope, store
 from hearthlake.sinks.lake import Lake
+from hearthlake.sinks.run_log import Run
 from hearthlake.sources.geography import read_geography
-from hearthlake.sources.log_files import read_json_logs, read_lines
+from hearthlake.sources.log_files import read_lines
 
 # A partition folder cannot tell an empty name from none.
 STORED_COUNTRY = "nullif(country, '')"
 
 
-def load_logs(spark: SparkSession, log_folder: str, geography_source: str, output: str, audit: bool = False) -> Lake:
-    """Load a folder of JSON-lines logs. Lines that are no record go to the lake's quarantine.
-
-    With ``audit``, the run's report also counts the rows after each cleaning rule, which takes one more shuffle.
-    """
-    lake = Lake(spark, output)
-    parsed = read_json_logs(spark, log_folder)
-    places = checked_places(read_geography(spark, geography_source))
-    parsed = _parse_once(parsed)
-    lake.finish_pending()
-    with lake.runs.record("load") as stages:
-        if audit:
-            stages["lines"] = read_lines(spark, log_folder).count()
-        stages["records"] = parsed.measures["n_records"]
-        if audit:
-            stages |= _count_cleaning(good_records(parsed.rows))
-        lake.quarantine.write(bad_lines(parsed.rows))
-        _write_both(good_records(parsed.rows), places, lake, stages)
+def load_logs(
+    spark: SparkSession, log_folder: str, geography_source: str, output: str, mergeable: bool = False
+) -> Lake:
+    """Load a folder of JSON-lines logs. Lines that are no record go to the lake's quarantine."""
+    lake, lines = Lake(spark, output), read_lines(spark, log_folder)
+    with scratch_scope(spark):
+        places = checked_places(read_geography(spark, geography_source))
+        tally = _tally(lines)
+        with lake.full_load("load", mergeable) as run:
+            run.stages |= tally.measures
+            lake.quarantine.write(quarantined_lines(tally.rows))
+            _write_datasets(keep_private(tally.rows), places, lake, run)
     return lake
 
 
-def load_raw_logs(spark: SparkSession, raw_folder: str, geography_source: str, output: str) -> Lake:
+def load_raw_logs(
+    spark: SparkSession, raw_folder: str, geography_source: str, output: str, mergeable: bool = False
+) -> Lake:
     """Convert raw logs into ``<output>/json_logs``, where rejected lines are kept too, and load them."""
     lake = Lake(spark, output)
-    places = checked_places(read_geography(spark, geography_source))
-    lake.finish_pending()
-    with lake.runs.record("load from raw logs") as stages:
+    with scratch_scope(spark):
+        places = checked_places(read_geography(spark, geography_source))
         logs = gather_logs(spark, raw_folder, (lake.root / "json_logs").path, overwrite=True)
-        _write_both(_parse_once(read_json_logs(spark, logs.accepted.path)).rows, places, lake, stages)
+        load_searches(logs.records(), places, lake, mergeable)
     return lake
 
 
-def load_searches(log: DataFrame, places: Walks, lake: Lake) -> None:
+def load_searches(log: DataFrame, places: Walks, lake: Lake, mergeable: bool = False) -> None:
     """Load records that are typed already. ``places`` comes from ``checked_places``."""
-    lake.finish_pending()
-    with lake.runs.record("load") as stages:
-        _write_both(log, places, lake, stages)
+    with lake.full_load("load", mergeable) as run:
+        _write_datasets(private_searches(log), places, lake, run)
 
 
 def load_clean_only(spark: SparkSession, log_folder: str, output: str) -> Lake:
     """Write the clean dataset and the quarantine, which need no geography."""
     lake = Lake(spark, output)
-    parsed = _parse_once(read_json_logs(spark, log_folder))
-    lake.finish_pending()
-    with lake.runs.record("load of clean data") as stages:
-        stages["records"] = parsed.measures["n_records"]
-        lake.quarantine.write(bad_lines(parsed.rows))
-        _write_clean(good_records(parsed.rows), lake, stages)
+    with scratch_scope(spark):
+        tally = _tally(read_lines(spark, log_folder))
+        with lake.full_load("load of clean data") as run:
+            run.stages |= tally.measures
+            lake.quarantine.write(quarantined_lines(tally.rows))
+            _write_clean(keep_private(tally.rows), lake, run)
     return lake
 
 
@@ -82,56 +81,66 @@ def checked_places(geography: DataFrame) -> Walks:
     return locate(geography)
 
 
-def enriched_rows(clean: DataFrame, places: Walks) -> DataFrame:
-    """The rows of the enriched dataset for rows of the clean one."""
-    return add_place(explode_areas(clean), places, f"{STORED_COUNTRY} AS country")
+def line_contents(lines: DataFrame) -> DataFrame:
+    """Each line as the search fields of its record, or as nulls and a ``rejected`` struct for the quarantine."""
+    rejected = "if(problem IS NULL, NULL, struct(source_file, line, problem AS reason)) AS rejected"
+    return parse_records(lines).selectExpr(*SEARCH_FIELDS, rejected)
+
+
+def quarantined_lines(contents: DataFrame) -> DataFrame:
+    """The quarantine's rows among distinct ``line_contents`` with their ``n_copies``."""
+    return drop_blank_lines(contents.select("rejected.*", "n_copies"))
+
 
+def seen_rows(searches: DataFrame) -> DataFrame:
+    """The rows by which the lake remembers distinct private searches."""
+    return searches.selectExpr(*SEARCH_FIELDS).withColumn("search_week", search_week().cast("string"))
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    """The search fields of the parsed lines that are records."""
-    return parsed.where("problem IS NULL").drop("source_file", "bad_line", "problem")
 
+def clean_rows(searches: DataFrame) -> DataFrame:
+    """The rows of the clean dataset for distinct private searches."""
+    return fill_bounds(searches.selectExpr(*CLEAN_FIELDS))
 
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The quarantine's rows for the parsed lines that are no records."""
-    return parsed.where("problem IS NOT NULL").selectExpr("source_file", "bad_line AS line", "problem AS reason")
 
+def enriched_rows(clean: DataFrame, places: Walks) -> DataFrame:
+    """The rows of the enriched dataset for rows of the clean one."""
+    return add_place(explode_areas(clean), places, f"{STORED_COUNTRY} AS country")
 
-def _parse_once(parsed: DataFrame) -> Stored:
-    """Parsing is the costliest step, and both the datasets and the quarantine need its result."""
-    return store(parsed, n_records=F.expr("count_if(problem IS NULL)"))
+
+def _tally(lines: DataFrame) -> Stored:
+    """Parse and deduplicate the lines in one pass, measuring how many rows each stage of the cleaning leaves."""
+    is_record, not_empty = F.isnull("rejected"), ~is_empty()
+    return store(
+        line_contents(lines).groupBy(*SEARCH_FIELDS, "rejected").agg(F.count("*").alias("n_copies")),
+        lines=F.zeroifnull(F.sum("n_copies")),
+        records=F.zeroifnull(F.sum(F.when(is_record, F.col("n_copies")))),
+        distinct=F.count_if(is_record),
+        not_empty=F.count_if(not_empty),
+        no_broker=F.count_if(not_empty & ~by_broker()),
+        clean=F.count_if(not_empty & ~has_broker_mark()),
+    )
 
 
-def _write_both(log: DataFrame, places: Walks, lake: Lake, stages: dict[str, int]) -> None:
-    stages["enriched"] = _write_clean(log, lake, stages)
+def _write_datasets(searches: DataFrame, places: Walks, lake: Lake, run: Run) -> None:
+    """Each dataset is made from the stored one before it, so the searches are computed only once."""
+    if run.mergeable:
+        lake.seen.write(seen_rows(searches))
+        searches = lake.seen.read()
+    run.stages["enriched"] = _write_clean(searches, lake, run)
     written = lake.enriched.write(enriched_rows(lake.clean.read(), places), with_country=F.count("country"))
-    _reconcile(stages, "enriched", written["n_rows"])
-    stages["with_country"] = written["with_country"]
+    _reconcile(run, "enriched", written["n_rows"])
+    run.stages["with_country"] = written["with_country"]
 
 
-def _write_clean(log: DataFrame, lake: Lake, stages: dict[str, int]) -> int:
+def _write_clean(searches: DataFrame, lake: Lake, run: Run) -> int:
     """Write the clean dataset and return the summed length of its lists of areas."""
     n_areas = list_length("areaids")
-    written = lake.clean.write(
-        fill_bounds(clean_searches(log)), with_areas=F.count_if(n_areas > 0), n_areas=F.sum(n_areas)
-    )
-    _reconcile(stages, "clean", written["n_rows"])
-    stages["with_areas"] = written["with_areas"]
+    written = lake.clean.write(clean_rows(searches), with_areas=F.count_if(n_areas > 0), n_areas=F.sum(n_areas))
+    _reconcile(run, "clean", written["n_rows"])
+    run.stages["with_areas"] = written["with_areas"]
     return written["n_areas"] or 0
 
 
-def _reconcile(stages: dict[str, int], stage: str, n_written: int) -> None:
-    if stages.setdefault(stage, n_written) != n_written:
-        raise DataError(f"{n_written} {stage} rows were written, but {stages[stage]} were expected")
-
-
-def _count_cleaning(records: DataFrame) -> dict[str, int]:
-    not_empty = F.expr(" OR ".join(f"{field} IS NOT NULL" for field in SEARCH_FIELDS))
-    no_broker = not_empty & ~by_broker()
-    counts = distinct_searches(records).agg(
-        F.count("*").alias("distinct"),
-        F.count_if(not_empty).alias("not_empty"),
-        F.count_if(no_broker).alias("no_broker"),
-        F.count_if(no_broker & ~by_broker_group()).alias("clean"),
-    )
-    return counts.first().asDict()
+def _reconcile(run: Run, stage: str, n_written: int) -> None:
+    if run.stages.setdefault(stage, n_written) != n_written:
+        raise DataError(f"{n_written} {stage} rows were written, but {run.stages[stage]} were expected")

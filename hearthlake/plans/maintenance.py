@@ -1,4 +1,4 @@
-"""Upkeep of the enriched dataset: backfills, compaction and corrections after the geography changed.
+"""Upkeep of the enriched dataset: checks, backfills, compaction and corrections after the geography changed.
 
 Each job rewrites only the countries that need it.
 """
@@ -8,11 +8,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.cleaning import clean_searches
+from hearthlake.operators.cleaning import private_searches
 from hearthlake.operators.enrichment import add_place
-from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.plans.load import STORED_COUNTRY, enriched_rows
+from hearthlake.plans.load import STORED_COUNTRY, clean_rows, enriched_rows
 from hearthlake.scratch import store
 from hearthlake.sinks.dataset import TARGET_FILE_BYTES, is_among
 from hearthlake.sinks.lake import Lake
@@ -24,7 +23,7 @@ SIZE_TOLERANCE = 4
 def reload_countries(log: DataFrame, places: Walks, lake: Lake, countries: Collection[str | None]) -> None:
     """Replace the rows of some countries, ``None`` for no country, by those that ``log`` gives."""
     lake.finish_pending()
-    rows = enriched_rows(fill_bounds(clean_searches(log)), places).where(is_among("country", countries))
+    rows = enriched_rows(clean_rows(private_searches(log)), places).where(is_among("country", countries))
     lake.enriched.overwrite_partitions(lake.enriched.clustered(rows), countries)
 
 
@@ -65,6 +64,27 @@ def reenrich(lake: Lake, places: Walks) -> DataFrame:
     return moves
 
 
+def verify(lake: Lake, places: Walks) -> DataFrame:
+    """Compare the enriched dataset, row by row, with what the clean dataset and ``places`` give. Nothing is changed.
+
+    Per country: the rows expected and stored, the expected ones that are missing and the stored ones that are stale.
+    """
+    stored, expected = lake.enriched.read(), enriched_rows(lake.clean.read(), places)
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(expected.withColumn("is_stored", F.lit(False)))
+        .groupBy(*stored.columns)
+        .agg(F.expr("count_if(NOT is_stored) AS n_expected"), F.expr("count_if(is_stored) AS n_stored"))
+        .groupBy("country")
+        .agg(
+            F.expr("sum(n_expected) AS n_expected"),
+            F.expr("sum(n_stored) AS n_stored"),
+            F.expr("sum(greatest(n_expected - n_stored, 0)) AS n_missing"),
+            F.expr("sum(greatest(n_stored - n_expected, 0)) AS n_stale"),
+        )
+    )
+
+
 def inventory(lake: Lake, *also_by: str) -> DataFrame:
     """Count the stored rows, distinct areas and data files of each country."""
     keys = ["country", *also_by]

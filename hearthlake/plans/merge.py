@@ -8,17 +8,18 @@ date, so a delivery is compared with the weeks that it touches and no others.
 from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.errors import SetupError
-from hearthlake.functions.times import received_before, search_day, utc_month
+from hearthlake.functions.times import received_before, search_week, utc_month
 from hearthlake.operators.cleaning import private_searches
-from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.joins import join_matching_nulls
-from hearthlake.plans.load import enriched_rows
-from hearthlake.schema import CLEAN_FIELDS, SEARCH_FIELDS
+from hearthlake.operators.parsing import convert_literals, parse_records
+from hearthlake.plans.load import clean_rows, enriched_rows, seen_rows
+from hearthlake.schema import SEARCH_FIELDS
+from hearthlake.scratch import scratch_scope, store
 from hearthlake.sinks.lake import Lake, StagedChange
 
 _REPORT_SCHEMA = (
@@ -41,25 +42,38 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
 
     Merging the same records again adds nothing, so a merge that failed can be repeated.
     """
-    if lake.runs.last_status() is not None:
-        raise SetupError(f"{lake.root.path} holds a full load, which remembers no searches; merge into a new folder")
     lake.finish_pending()
-    n_input, weeks = delivery.agg(F.count("*"), F.collect_set(_search_week())).first()
+    if not lake.remembers_searches():
+        raise SetupError(f"{lake.root.path} cannot recognise repeats; start it from a mergeable load or from nothing")
+    n_input, weeks = delivery.agg(F.count("*"), F.collect_set(search_week().cast("string"))).first()
     new = private_searches(delivery)
-    if lake.seen.location.exists():
+    if lake.seen.exists():
         new = join_matching_nulls(new, lake.seen.read([*weeks, None]), SEARCH_FIELDS, "anti")
     with lake.change("delivery", repeatable=True) as change:
-        new, _ = change.append(lake.seen, new.withColumn("search_week", _search_week()))
+        new, n_new = change.append(lake.seen, seen_rows(new))
+        if not n_new and lake.clean.exists():
+            return Merged(n_input, 0, 0)
         return Merged(n_input, *stage_new_searches(new, places, lake, change))
 
 
 def stage_new_searches(searches: DataFrame, places: Walks, lake: Lake, change: StagedChange) -> tuple[int, int]:
     """Stage the clean and the enriched rows of private searches, and return how many there are of each."""
-    clean, n_clean = change.append(lake.clean, fill_bounds(searches.selectExpr(*CLEAN_FIELDS)))
+    clean, n_clean = change.append(lake.clean, clean_rows(searches))
     _, n_enriched = change.append(lake.enriched, enriched_rows(clean, places))
     return n_clean, n_enriched
 
 
+def recover_unconverted(places: Walks, lake: Lake) -> Merged:
+    """Merge the quarantined lines that are sound raw lines, which reached the load without being converted.
+
+    The quarantine stays as it is, as a record of what was delivered. Recovering a second time adds nothing.
+    """
+    with scratch_scope(lake.spark):
+        converted = convert_literals(lake.quarantine.read().select("line"))
+        records = parse_records(converted, "json_line").where("problem IS NULL").selectExpr(*SEARCH_FIELDS)
+        return merge_delivery(store(records).rows, places, lake)
+
+
 def monthly_deliveries(log: DataFrame) -> dict[date, DataFrame]:
     """The records received in each calendar month, in time order, under the month's first day."""
     months = sorted(log.agg(F.collect_set(utc_month("received_at"))).first()[0])
@@ -70,7 +84,7 @@ def monthly_deliveries(log: DataFrame) -> dict[date, DataFrame]:
 def merge_deliveries(deliveries: dict[date, DataFrame], places: Walks, lake: Lake) -> DataFrame:
     """Merge deliveries in turn, and report what each one added and how many rows were stored after it."""
     lake.finish_pending()
-    n_clean, n_enriched = (data.read().count() if data.location.exists() else 0 for data in (lake.clean, lake.enriched))
+    n_clean, n_enriched = (dataset.read().count() if dataset.exists() else 0 for dataset in (lake.clean, lake.enriched))
     report = []
     for day, delivery in deliveries.items():
         merged = merge_delivery(delivery, places, lake)
@@ -78,7 +92,3 @@ def merge_deliveries(deliveries: dict[date, DataFrame], places: Walks, lake: Lak
         n_enriched += merged.n_enriched_added
         report.append((day, *astuple(merged), n_clean, n_enriched))
     return lake.spark.createDataFrame(report, _REPORT_SCHEMA)
-
-
-def _search_week() -> Column:
-    return F.trunc(search_day(), "week").cast("string")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlake.functions.times import search_day
+from hearthlake.functions.times import search_month
 from hearthlake.operators.cleaning import for_sale_or_rent
 from hearthlake.operators.enrichment import add_place, enrich, explode_areas
 from hearthlake.operators.hierarchy import climb, trail
@@ -44,8 +44,7 @@ def demand_cube(spark: SparkSession, folder: str) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions left out. In totals over countries a search counts only in
     its first country, which makes all counts additive, so the cube is built from a small aggregate.
     """
-    month = F.trunc(search_day(), "month").alias("search_month")
-    searches = inputs.searches(spark, folder, "listingtype", "category", month)
+    searches = inputs.searches(spark, folder, "listingtype", "category", search_month().alias("search_month"))
     dimensions = ["country", "listingtype", "category", "search_month"]
     cells = (
         enrich(searches, locate(tables.geography(spark, folder)))
@@ -111,9 +110,8 @@ def top_areas_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """Per country and month, the municipalities whose searches grew most over the month before."""
-    month = F.trunc(search_day(), "month").alias("search_month")
     monthly = store(
-        inputs.searches_by_municipality(spark, folder, month)
+        inputs.searches_by_municipality(spark, folder, search_month().alias("search_month"))
         .groupBy("country", "municipality_id", "search_month")
         .agg(F.count("search_month").alias("n_searches"))
         .where("n_searches > 0"),
@@ -121,11 +119,12 @@ def trending_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     )
     month_number = F.expr("year(search_month) * 12 + month(search_month)")
     month_before = Window.partitionBy("municipality_id").orderBy(month_number).rangeBetween(-1, -1)
-    by_gain = Window.partitionBy("country", "search_month").orderBy(F.expr("n_previous - n_searches"), "municipality_id")
+    gain = F.expr("n_searches - n_previous")
+    by_gain = Window.partitionBy("country", "search_month").orderBy(gain.desc(), "municipality_id")
     return (
         monthly.rows.withColumn("n_previous", F.coalesce(F.sum("n_searches").over(month_before), F.lit(0)))
         .where(F.unix_date("search_month") > monthly.measures["first_month"])
-        .where("n_searches > n_previous")
+        .where(gain > 0)
         .withColumn("gain_rank", F.row_number().over(by_gain))
         .where(f"gain_rank <= {TOP_GAINS}")
         .select("country", "search_month", "gain_rank", "municipality_id", "n_searches", "n_previous")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlake.operators.changes import apply_changes
 from hearthlake.operators.hierarchy import Fold, climb, loop_members, topmost, trail
-from hearthlake.operators.places import resolve_countries
+from hearthlake.operators.places import compare_geographies, resolve_countries
 from hearthlake.scratch import store
 from hearthlake.sources import tables
 
@@ -50,3 +51,9 @@ def geography_defects(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("defect", "defect_id")
         .agg(F.count_distinct("direct_id").alias("n_direct"), F.count("*").alias("n_affected"))
     )
+
+
+def geography_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the change feed would do to each place, to be reviewed before the feed is merged and the lake corrected."""
+    before = tables.geography(spark, folder)
+    return compare_geographies(before, store(apply_changes(before, tables.geography_changes(spark, folder))).rows)

@@ -9,7 +9,7 @@ from hearthlake.functions.ids import id_set
 from hearthlake.operators import sessions
 from hearthlake.operators.cleaning import has_broker_mark, records, visitor_rows
 from hearthlake.operators.components import connected_components
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.overlap import overlapping_pairs
 from hearthlake.operators.pagerank import pagerank
 from hearthlake.reports import inputs
@@ -52,7 +52,7 @@ def similar_area_audiences(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
     ).rows
     widths = store(audiences.groupBy("member").agg(F.count("*").alias("width")))
-    memberships = audiences.join(lookup_side(widths), "member").withColumn("weight", F.lit(1))
+    memberships = join_lookup(audiences, lookup_side(widths), ["member"]).withColumn("weight", F.lit(1))
     return overlapping_pairs(memberships, min_jaccard=AUDIENCE_JACCARD, min_size=MIN_AUDIENCE).selectExpr(
         "item_a AS area_a", "item_b AS area_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
     )

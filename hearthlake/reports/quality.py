@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlake.functions.json_text import value_types
 from hearthlake.functions.times import DAY, HOUR, search_time, utc_day
 from hearthlake.operators.cleaning import (
     by_broker,
@@ -18,7 +17,8 @@ from hearthlake.operators.cleaning import (
 from hearthlake.operators.enrichment import add_place, explode_areas, once_per
 from hearthlake.operators.filling import filled_bounds
 from hearthlake.operators.hierarchy import climb
-from hearthlake.operators.joins import join_matching_nulls, lookup_side
+from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
+from hearthlake.operators.parsing import convert_literals, explode_keys, reject_misfits
 from hearthlake.operators.places import locate
 from hearthlake.operators.quantiles import percentile, ranked_values
 from hearthlake.reports import inputs
@@ -55,18 +55,32 @@ def search_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     return every_field.join(profiles, "field", "left").fillna(0, ["n_rows", "n_null", "n_empty", "n_distinct"])
 
 
+def raw_log_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw log file, how many lines would be loaded and why the others would not, without writing anything.
+
+    ``outcome`` is ``'record'`` or the reason for the rejection, and ``first_line_id`` points to an example.
+    """
+    checked = reject_misfits(convert_literals(tables.log_lines(spark, folder, "raw_log_lines")))
+    return (
+        checked.groupBy("source_file", F.expr("coalesce(reason, 'record') AS outcome"))
+        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
+        .withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("source_file")))
+    )
+
+
 def log_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The top-level keys and value types that each JSON log file really holds, and in what share of its lines."""
-    lines = tables.read_table(spark, folder, "json_log_lines")
-    # A null entry stands for the line itself, so that the lines are counted in the same pass.
-    entries = F.array_append(value_types(F.col("line")), F.lit(None).cast("struct<json_key:string,json_type:string>"))
-    n_used = F.sum(F.expr("if(json_type IS NULL, n_lines, 0)")).over(Window.partitionBy("source_file"))
-    counts = lines.select("source_file", F.inline(entries)).groupBy("source_file", "json_key", "json_type")
+    """The top-level keys and value types that each JSON log file really holds, and in what share of its objects."""
+    counts = store(
+        explode_keys(tables.log_lines(spark, folder, "json_log_lines"))
+        .groupBy("source_file", "json_key", "json_type")
+        .agg(F.count("*").alias("n_lines"), F.count_if("opens_object").alias("n_opened"))
+    ).rows
+    files = store(counts.groupBy("source_file").agg(F.sum("n_opened").alias("n_objects")))
     return (
-        counts.agg(F.count("*").alias("n_lines"))
-        .withColumn("share", F.col("n_lines") / n_used)
+        join_lookup(counts.where("json_key IS NOT NULL"), lookup_side(files), ["source_file"])
+        .withColumn("share", F.expr("n_lines / n_objects"))
         .withColumn("is_declared", F.col("json_key").isin(*LOG_KEY_TYPES))
-        .where("json_type IS NOT NULL")
+        .drop("n_opened", "n_objects")
     )
 
 
@@ -104,9 +118,9 @@ def duplicate_search_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def unresolved_area_report(spark: SparkSession, folder: str) -> DataFrame:
     """The searched area ids that reach no root, with the cause and the demand that loses its country."""
-    mentions = add_place(explode_areas(inputs.searches(spark, folder)), climb(tables.geography(spark, folder)), "status")
     return (
-        mentions.where("status IS DISTINCT FROM 'ok'")
+        add_place(explode_areas(inputs.searches(spark, folder)), climb(tables.geography(spark, folder)), "status")
+        .where("status IS DISTINCT FROM 'ok'")
         .groupBy("areaid", F.expr("if(areaid IS NULL, 'null_id', coalesce(status, 'unknown')) AS cause"))
         .agg(F.count("*").alias("n_mentions"), F.count_distinct("search_id").alias("n_searches"))
     )

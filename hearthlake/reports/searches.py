@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.ids import id_set, list_text
 from hearthlake.functions.times import search_time
 from hearthlake.operators.changes import place_versions
-from hearthlake.operators.cleaning import clean_searches, distinct_searches, drop_brokers, drop_empty, private_records
+from hearthlake.operators.cleaning import clean_searches, distinct_searches, keep_private, private_records
 from hearthlake.operators.enrichment import add_place, enrich, explode_areas
 from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import climb, trail
@@ -28,7 +28,7 @@ def deduplicate_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_private_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The log rows that are neither empty nor a broker's. Repeats stay, for analyses of traffic volume."""
-    return lists_as_text(drop_empty(drop_brokers(tables.search_log(spark, folder))))
+    return lists_as_text(keep_private(tables.search_log(spark, folder)))
 
 
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What individual visitors do. A single crawler can hold a large part of the log, so no step takes a visitor whole."""
+"""What individual visitors do. One crawler can hold a large part of the log, so no step takes a visitor whole."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from hearthlake.functions.times import HOUR, period_number, utc_day
 from hearthlake.operators import sessions
 from hearthlake.operators.cleaning import has_broker_mark, records, visitor_records, visitor_rows
 from hearthlake.operators.enrichment import once_per_country
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.ordered import last_before, running_sum
 from hearthlake.operators.places import locate
 from hearthlake.schema import BOUNDS, CLEAN_FIELDS
@@ -22,31 +22,13 @@ CRAWLER_PEAK = 20
 def detect_crawlers(spark: SparkSession, folder: str) -> DataFrame:
     """The visitors who search on too many days or too fast to be people, with their busiest sliding hour.
 
-    A sliding hour lies within two clock hours, so hourly counts rule out nearly everyone. For the others, each
-    record enters a running count at its time and leaves it an hour later, and the peak is that count's maximum.
+    Hourly counts rule out nearly everyone, so that only the few other visitors' records have to be sorted.
     """
     log = tables.search_log(spark, folder)
-    two_hours = Window.partitionBy("user_id").orderBy("hour").rangeBetween(0, 1)
-    suspects = store(
-        visitor_records(log, period_number("received_at", HOUR).alias("hour"))
-        .groupBy("user_id", "hour")
-        .count()
-        .withColumn("at_most", F.sum("count").over(two_hours))
-        .withColumn("opens_day", F.expr("floor(hour / 24) IS DISTINCT FROM floor(lag(hour) OVER (PARTITION BY user_id ORDER BY hour) / 24)"))
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("n_records"), F.count_if("opens_day").alias("n_days"), F.max("at_most").alias("at_most"))
-        .where(f"n_days >= {CRAWLER_DAYS} OR at_most >= {CRAWLER_PEAK}")
-    )
-    enters_and_leaves = f"stack(2, instant, 1, instant + {HOUR * 1_000_000}, -1) AS (instant, change)"
-    changes = (
-        visitor_records(log.join(lookup_side(suspects), "user_id", "semi"), F.unix_micros("received_at").alias("instant"))
-        .selectExpr("user_id", enters_and_leaves)
-        .groupBy("user_id", "instant")
-        .agg(F.sum("change").alias("change"))
-    )
-    peaks = running_sum(changes, ["user_id"], ["instant"], "change").groupBy("user_id").agg(F.max("running").alias("peak_hour"))
+    suspects = lookup_side(store(_activity(log).where(f"n_days >= {CRAWLER_DAYS} OR peak_limit >= {CRAWLER_PEAK}")))
     return (
-        peaks.join(lookup_side(suspects), "user_id")
+        _peak_hours(join_lookup(log, suspects, ["user_id"], "semi"))
+        .join(suspects, "user_id")
         .where(f"n_days >= {CRAWLER_DAYS} OR peak_hour >= {CRAWLER_PEAK}")
         .select("user_id", "n_records", "n_days", "peak_hour")
     )
@@ -56,7 +38,7 @@ def unmarked_broker_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records without a broker mark whose visitor searched as a broker before, with the latest such record."""
     log = tables.search_log(spark, folder)
     brokers = store(log.where(has_broker_mark()).select("user_id").distinct())
-    theirs = log.join(lookup_side(brokers), "user_id", "semi")
+    theirs = join_lookup(log, lookup_side(brokers), ["user_id"], "semi")
     with_mark = last_before(
         records(theirs, "user_id", "received_at", "brokerid", has_broker_mark().alias("is_marked")),
         keys=["user_id"],
@@ -95,9 +77,9 @@ def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(f"max({ends}) AS last"),
     )
     numbered = store(sessions.number_sessions(spans))
+    session_of_slot = lookup_side(numbered).select("user_id", "slot", "session_no")
     areas = (
-        visits.select("user_id", sessions.time_slot(), "areaids")
-        .join(lookup_side(numbered), ["user_id", "slot"])
+        join_lookup(visits.select("user_id", sessions.time_slot(), "areaids"), session_of_slot, ["user_id", "slot"])
         .selectExpr("user_id", "session_no", "explode_outer(areaids) AS areaid")
         .groupBy("user_id", "session_no")
         .agg(F.count_distinct("areaid").alias("n_areas"))
@@ -148,3 +130,34 @@ def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
         # A cohort is complete in its first week, so the largest count is its size.
         .withColumn("retention", F.col("n_visitors") / F.max("n_visitors").over(Window.partitionBy("cohort_week")))
     )
+
+
+def _activity(log: DataFrame) -> DataFrame:
+    """Per visitor: ``n_records``, ``n_days`` and a ``peak_limit``, since a sliding hour lies within two clock hours."""
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    day = F.floor(F.col("hour") / 24)
+    return (
+        visitor_records(log, period_number("received_at", HOUR).alias("hour"))
+        .groupBy("user_id", "hour")
+        .count()
+        .withColumn("in_two_hours", F.sum("count").over(by_hour.rangeBetween(0, 1)))
+        .withColumn("opens_day", ~day.eqNullSafe(F.lag(day).over(by_hour)))
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("n_records"),
+            F.count_if("opens_day").alias("n_days"),
+            F.max("in_two_hours").alias("peak_limit"),
+        )
+    )
+
+
+def _peak_hours(log: DataFrame) -> DataFrame:
+    """Each visitor's ``peak_hour``: the maximum of a count that a record enters on arrival and leaves an hour later."""
+    changes = (
+        visitor_records(log, F.unix_micros("received_at").alias("instant"))
+        .selectExpr("user_id", f"stack(2, instant, 1, instant + {HOUR * 1_000_000}, -1) AS (instant, change)")
+        .groupBy("user_id", "instant")
+        .agg(F.sum("change").alias("change"))
+    )
+    counted = running_sum(changes, ["user_id"], ["instant"], "change")
+    return counted.groupBy("user_id").agg(F.max("running").alias("peak_hour"))

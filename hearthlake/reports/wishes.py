@@ -80,7 +80,8 @@ def price_to_rent_by_municipality(spark: SparkSession, folder: str) -> DataFrame
         .withColumn("rate", F.expr("pricehigh / livingarealow"))
     )
     keys = ["municipality_id", "listingtype"]
-    medians = ranked_values(rates, keys, "rate").groupBy(*keys).agg(F.sum("count").alias("n"), median("rate").alias("rate"))
+    ranked = ranked_values(rates, keys, "rate")
+    medians = ranked.groupBy(*keys).agg(F.sum("count").alias("n"), median("rate").alias("rate"))
     counts = (F.expr(f"max(if(listingtype = '{kind}', n, NULL)) AS n_{kind}") for kind in LISTING_TYPES)
     middles = (F.expr(f"max(if(listingtype = '{kind}', rate, NULL)) AS {kind}_rate") for kind in LISTING_TYPES)
     return (

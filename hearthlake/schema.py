@@ -44,6 +44,7 @@ def ddl(fields: Iterable[str]) -> str:
     return ", ".join(f"{field} {FIELD_TYPES[field]}" for field in fields)
 
 
+LOG_SCHEMA = ", ".join(f"{key} {declared}" for key, declared in LOG_KEY_TYPES.items())
 SEARCH_SCHEMA = ddl(SEARCH_FIELDS)
 CLEAN_SCHEMA = ddl(CLEAN_FIELDS)
 ENRICHED_SCHEMA = ddl(field for field in CLEAN_FIELDS if field != "areaids") + ", areaid bigint, country string"

@@ -4,9 +4,13 @@ A written table cuts the lineage of an iterative job, survives the loss of any e
 one, has a measured size on which a broadcast can be decided.
 """
 
+from __future__ import annotations
+
 import tempfile
-from dataclasses import dataclass
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -15,17 +19,26 @@ from pyspark.sql import functions as F
 
 from hearthlake.errors import SetupError
 from hearthlake.files import Location, OwnFolder
+from hearthlake.functions.sizes import row_bytes
+
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
 class Stored:
-    """An intermediate table and the aggregates that were measured while it was written."""
+    """An intermediate table, with its size in memory and the aggregates that were measured while it was written."""
 
     rows: DataFrame
     n_rows: int
+    n_bytes: int
     measures: dict[str, Any]
     folder: OwnFolder
 
+    def in_session(self, spark: SparkSession) -> Stored:
+        """The same table, to be queried with the settings of another session."""
+        return replace(self, rows=spark.read.schema(self.rows.schema).parquet(self.folder.path))
+
     def discard(self) -> None:
         """Free the table's space. Nothing that is still to be computed may depend on it."""
         self.folder.remove()
@@ -34,17 +47,38 @@ class Stored:
 def store(df: DataFrame, **measures: Column) -> Stored:
     """Write ``df`` to the shared folder, evaluating the aggregates in ``measures`` in the same pass."""
     folder = scratch_folder(df.sparkSession, "table")
+    observed, observation = measured(df, n_bytes=F.sum(row_bytes(df.schema)), **measures)
+    observed.write.parquet(folder.path)
+    values = observation.get
+    rows = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    return Stored(rows, values.pop("n_rows"), values.pop("n_bytes") or 0, values, folder)
+
+
+def measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have ``n_rows`` and the given aggregates evaluated when ``df`` is written.
+
+    Nothing may be shuffled between here and the write: only a job's last stage counts a repeated task once.
+    """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    df.observe(observation, F.expr("count(*) AS n_rows"), *named).write.parquet(folder.path)
-    measured = observation.get
-    rows = df.sparkSession.read.schema(df.schema).parquet(folder.path)
-    return Stored(rows, measured.pop("n_rows"), measured, folder)
+    return df.observe(observation, F.expr("count(*) AS n_rows"), *named), observation
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the ``with`` block, the scratch folders and intermediate tables made within it."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """Name a new folder that all executors can reach and that lasts until the application ends."""
-    return _application_folder(spark, shared_folder(spark)).new_folder(purpose)
+    """Name a new folder that all executors can reach. It lasts as long as the scope, or else the application."""
+    return (_scope_folder.get() or _application_folder(spark)).new_folder(purpose)
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Location:
@@ -64,8 +98,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> OwnFolder:
-    folder = Location(spark, shared).new_folder("hearthlake")
-    folder.remove_at_exit()
-    return folder
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Location(spark, shared).new_folder("hearthlake")
+        _application_folders[key].remove_at_exit()
+    return _application_folders[key]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.files import Location
+from hearthlake.schema import LOG_KEY_TYPES, LOG_SCHEMA
 from hearthlake.sources.log_files import read_lines
 
 _NUMBERED_JSON = """'{"_line_id": ' || line_id || if(json_line = '{}', '', ', ') || substr(json_line, 2)"""
@@ -57,6 +58,11 @@ class ConvertedLogs:
             rejected.selectExpr(*keys, "line AS rejected_line", "reason"), allowMissingColumns=True
         )
 
+    def records(self) -> DataFrame:
+        """The ``source_file`` and typed search fields of gathered logs, whose accepted lines are all records."""
+        lines = self.spark.read.schema(f"{LOG_SCHEMA}, source_file string").json(self.accepted.path, mode="FAILFAST")
+        return lines.selectExpr("source_file", *(f"{key} AS {key.lower()}" for key in LOG_KEY_TYPES))
+
     def _save(self, converted: DataFrame, mode: str, overwrite: str, *subfolders: str) -> None:
         numbered = "line_id" in converted.columns
         accepted, rejected = (_NUMBERED_JSON, "line_id, line, reason") if numbered else ("json_line", "line, reason")

@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.files import Location
+from hearthlake.scratch import measured
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -37,7 +38,11 @@ class Dataset:
         """A dataset of the same name and shape in another folder."""
         return replace(self, location=folder / self.location.name)
 
+    def exists(self) -> bool:
+        return self.location.exists()
+
     def partitions(self) -> dict[str | None, Location]:
+        """Each stored value of the partition column, with its folder."""
         return self.location.partitions(self.partition_by)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
@@ -53,6 +58,7 @@ class Dataset:
         return self.save(self.clustered(rows), "overwrite", **measures)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows in new files."""
         self.save(self.clustered(rows), "append")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str | None]) -> None:
@@ -67,10 +73,8 @@ class Dataset:
 
     def save(self, rows: DataFrame, mode: str, overwrite: str = "static", **measures: Column) -> dict[str, Any]:
         """Write the rows as they are spread over tasks."""
-        observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        writer = rows.observe(observation, F.expr("count(*) AS n_rows"), *named).write
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.location.path, mode, self.partition_by)
+        observed, observation = measured(rows, **measures)
+        observed.write.option("partitionOverwriteMode", overwrite).parquet(self.location.path, mode, self.partition_by)
         return observation.get
 
     def clustered(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 
     clean_data/           cleaned and filled searches
     enriched/country=*/   one row per searched area
-    quarantine/           log lines that are no record
+    quarantine/           log lines that are no record, with their file, the reason and their number of copies
     seen_searches/        the searches before filling, by which later deliveries recognise repeats
     runs/                 status and row counts of each full load
     staging/, journal/    partial changes under way and done
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthlake.files import Location
 from hearthlake.schema import CLEAN_SCHEMA, ENRICHED_SCHEMA, SEARCH_SCHEMA
 from hearthlake.sinks.dataset import TARGET_FILE_BYTES, Dataset
-from hearthlake.sinks.run_log import RunLog
+from hearthlake.sinks.run_log import Run, RunLog
 
 _PLAN = "plan.json"
+_QUARANTINE_SCHEMA = "source_file string, line string, reason string, n_copies bigint"
 
 
 class Lake:
@@ -39,12 +40,23 @@ class Lake:
         self.root = Location(spark, folder)
         self.clean = Dataset(self.root / "clean_data", CLEAN_SCHEMA)
         self.enriched = Dataset(self.root / "enriched", ENRICHED_SCHEMA, "country")
-        self.quarantine = Dataset(self.root / "quarantine", "source_file string, line string, reason string")
+        self.quarantine = Dataset(self.root / "quarantine", _QUARANTINE_SCHEMA)
         self.seen = Dataset(self.root / "seen_searches", f"{SEARCH_SCHEMA}, search_week string", "search_week")
         self.runs = RunLog(self.root / "runs")
         self._staging = self.root / "staging"
         self._journal = self.root / "journal"
 
+    def full_load(self, job: str, mergeable: bool = False) -> AbstractContextManager[Run]:
+        """Record the ``with`` block as a run that replaces the datasets. No earlier change can surface after it."""
+        self.finish_pending()
+        return self.runs.record(Run(job, mergeable))
+
+    def remembers_searches(self) -> bool:
+        """Whether ``seen`` holds every search of the clean dataset, so that a merge can recognise repeats."""
+        if run := self.runs.last():
+            return run.mergeable and run.status == "succeeded"
+        return self.seen.exists() or not self.clean.exists()
+
     @contextmanager
     def change(self, name: str, repeatable: bool = False) -> Iterator[StagedChange]:
         """Stage a change in the ``with`` block; it is put in place if the block ends without an error.
@@ -60,6 +72,7 @@ class Lake:
         folder.remove()
 
     def has_applied(self, name: str) -> bool:
+        """Whether the change of this name is wholly in place."""
         return (self._journal / name).exists()
 
     def finish_pending(self) -> None:

@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,16 @@ logger = logging.getLogger(__name__)
 _STARTED, _ENDED = "started.json", "ended.json"
 
 
+@dataclass
+class Run:
+    """A load's report. Its ``status`` is running, failed or succeeded, and ``stages`` holds its row counts."""
+
+    job: str
+    mergeable: bool = False
+    status: str = "running"
+    stages: dict[str, int] = field(default_factory=dict)
+
+
 class RunLog:
     """One numbered folder per run. A run that was killed keeps the status ``running``."""
 
@@ -22,24 +33,23 @@ class RunLog:
         self._location = location
 
     @contextmanager
-    def record(self, job: str) -> Iterator[dict[str, int]]:
-        """Record the ``with`` block as a run. The block puts its row counts by stage into the given dict."""
+    def record(self, run: Run) -> Iterator[Run]:
+        """Record the ``with`` block as a run. The block adds its row counts to ``run.stages``."""
         runs = self._location.children()
         folder = self._location / f"{int(runs[-1].name) + 1 if runs else 1:08}"
-        report = {"job": job, "status": "running", "stages": {}}
-        folder.add_file(_STARTED, json.dumps(report))
-        report["status"] = "failed"
+        folder.add_file(_STARTED, json.dumps(asdict(run)))
+        run.status = "failed"
         try:
-            yield report["stages"]
-            report["status"] = "succeeded"
+            yield run
+            run.status = "succeeded"
         finally:
-            folder.add_file(_ENDED, json.dumps(report))
-            logger.info("%(job)s %(status)s: %(stages)s", report)
+            folder.add_file(_ENDED, json.dumps(asdict(run)))
+            logger.info("%s %s: %s", run.job, run.status, run.stages)
 
-    def last_status(self) -> str | None:
-        """``running``, ``failed`` or ``succeeded``; ``None`` before the first run."""
+    def last(self) -> Run | None:
+        """The latest run, or ``None`` before the first."""
         report = self._last_report()
-        return json.loads(report.read_text())["status"] if report else None
+        return Run(**json.loads(report.read_text())) if report else None
 
     def last_stages(self) -> DataFrame:
         """The ``n_rows`` of each ``stage`` of the latest run."""

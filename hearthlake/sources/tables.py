@@ -6,6 +6,9 @@ from hearthlake.errors import SourceError
 from hearthlake.files import Location
 from hearthlake.schema import FIELD_TYPES, TABLE_SCHEMAS
 
+# The usual size of a Parquet row group, which one task reads.
+SPLIT_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer one."""
@@ -43,3 +46,13 @@ def geography(spark: SparkSession, folder: str) -> DataFrame:
 def geography_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of inserts, updates and deletes of places."""
     return read_table(spark, folder, "geography_changes")
+
+
+def log_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of log lines, ready to be parsed by all cores.
+
+    Parsing costs far more than reading, so a table that is too small to have a split for every core is dealt out.
+    """
+    lines, n_cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_small = Location(spark, f"{folder}/{name}.parquet").size() < n_cores * SPLIT_BYTES
+    return lines.repartition(n_cores, "line_id") if is_small else lines

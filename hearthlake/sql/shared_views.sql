@@ -95,6 +95,13 @@ changed_geography AS (
     QUALIFY row_number() OVER (PARTITION BY geographyid ORDER BY changed_at DESC, change_id DESC) = 1
         AND change_type != 'delete'
 ),
+changed_countries AS (
+    SELECT geographyid, name AS country FROM changed_geography WHERE parentid = 0
+    UNION ALL
+    SELECT child.geographyid, parent.country
+    FROM changed_countries AS parent
+    JOIN changed_geography AS child ON child.parentid = parent.geographyid AND child.parentid != 0
+),
 coerced_export AS (
     SELECT geographyid AS raw_geographyid, parentid AS raw_parentid, name,
            CASE WHEN regexp_full_match(geographyid, ' *[+-]?[0-9]+(\.0*)? *')

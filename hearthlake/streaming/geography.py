@@ -29,7 +29,6 @@ class LiveCountries:
         """Resolve the whole stored tree, since one move or rename can change the country of any number of places."""
         places = locate(self.geography.read(), "parentid")
         self.countries.replace(places.rows.select("geographyid", "parentid", "country", "status"))
-        places.table.discard()
 
     def _absorb(self, changes: DataFrame, _batch_id: int) -> None:
         self.geography.merge(changes)

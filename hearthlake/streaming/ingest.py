@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.operators.cleaning import private_searches
+from hearthlake.errors import SetupError
+from hearthlake.operators.cleaning import keep_private
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.parsing import convert_literals
-from hearthlake.plans.load import bad_lines, good_records
+from hearthlake.plans.load import line_contents, quarantined_lines
 from hearthlake.plans.merge import stage_new_searches
-from hearthlake.scratch import store
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
-from hearthlake.sources.log_files import parse_json_lines
-from hearthlake.streaming.runner import start
+from hearthlake.streaming.runner import progress_folder, start, start_without_repeats
 
 
 def convert_continuously(raw_lines: DataFrame, logs: ConvertedLogs, trigger: dict | None = None) -> StreamingQuery:
@@ -26,21 +25,18 @@ def load_continuously(json_lines: DataFrame, places: Walks, lake: Lake, trigger:
 
     The stream's state remembers every search, so a batch costs the same however much history there is.
     """
+    if lake.clean.exists() and not progress_folder(lake.root).exists():
+        raise SetupError(f"{lake.root.path} holds searches that a new stream would not recognise as repeats")
 
-    def name(batch_id: int) -> str:
-        return f"batch-{batch_id:012}"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(contents: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id:012}"
         lake.finish_pending()
-        rows = store(batch, n_bad=F.count("reason"))
-        if not lake.has_applied(name(batch_id)):
-            with lake.change(name(batch_id)) as change:
-                stage_new_searches(rows.rows.where("reason IS NULL"), places, lake, change)
-                if rows.measures["n_bad"] or not lake.quarantine.location.exists():
-                    quarantined = rows.rows.where("reason IS NOT NULL").select("source_file", "line", "reason")
-                    change.append(lake.quarantine, quarantined)
-        rows.discard()
-
-    parsed = parse_json_lines(json_lines)
-    new_or_bad = private_searches(good_records(parsed)).unionByName(bad_lines(parsed), allowMissingColumns=True)
-    return start(new_or_bad, lake.root, write, trigger=trigger)
+        if not lake.has_applied(name):
+            with lake.change(name) as change:
+                stage_new_searches(keep_private(contents), places, lake, change)
+                change.append(lake.quarantine, quarantined_lines(contents))
+
+    # The time of its batch keeps a bad line that comes again from being dropped as a repeat.
+    rejected_at = F.when(F.isnotnull("rejected"), F.current_timestamp())
+    contents = line_contents(json_lines).withColumn("rejected_at", rejected_at)
+    return start_without_repeats(contents, lake.root, write, trigger)

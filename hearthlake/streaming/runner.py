@@ -1,12 +1,16 @@
-"""Starting a stream whose batches change stored tables exactly once."""
+"""Starting a stream whose batches change stored tables.
+
+After a stop Spark replays the last batch, so every writer must make writing a batch twice equal writing it once.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.files import Location
-from hearthlake.sinks.keyed_table import KeyedTable
+from hearthlake.scratch import scratch_scope, store
 
 # Process what has arrived, then stop. Pass {"processingTime": "1 minute"} instead to keep running.
 AVAILABLE_NOW = {"availableNow": True}
@@ -24,34 +28,58 @@ STATE_SETTINGS = {
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def progress_folder(output: Location) -> Location:
+    """Where the stream that writes to ``output`` keeps its offsets and its state."""
+    return output / "checkpoint"
+
+
 def start(
     stream: DataFrame, output: Location, write: BatchWriter, output_mode: str = "append", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run ``write`` on each batch, keeping the stream's progress in ``<output>/checkpoint``.
+    """Run ``write`` on each batch. Its intermediate tables are removed when the batch is done."""
+    spark = stream.sparkSession
 
-    After a stop Spark replays the last batch, so writing a batch twice must equal writing it once.
-    """
-    writer = stream.writeStream.foreachBatch(write).outputMode(output_mode).trigger(**(trigger or AVAILABLE_NOW))
-    conf = stream.sparkSession.conf
-    added = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            write(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write_and_tidy).trigger(**(trigger or AVAILABLE_NOW))
+    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
         # A query copies the session's settings when it starts.
         for key in added:
-            conf.set(key, STATE_SETTINGS[key])
-        return writer.start(checkpointLocation=(output / "checkpoint").path)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        return writer.start(outputMode=output_mode, checkpointLocation=progress_folder(output).path)
     finally:
         for key in added:
-            conf.unset(key)
+            spark.conf.unset(key)
+
 
+def start_without_repeats(
+    stream: DataFrame, output: Location, write: BatchWriter, trigger: dict | None = None
+) -> StreamingQuery:
+    """Run ``write`` on the ``first_arrivals`` of each batch.
+
+    They are stored first. That advances the state even if ``write`` skips a replay, and lets it work in the
+    application's own session: a stateful stream's has adaptive execution off, and could not split a hot key.
+    """
 
-def once_per_batch(table: KeyedTable, write: BatchWriter) -> BatchWriter:
-    """Guard a writer that stores each batch as the table's version of the same number."""
+    def write_stored(batch: DataFrame, batch_id: int) -> None:
+        write(store(batch).in_session(stream.sparkSession).rows, batch_id)
 
-    def guarded(batch: DataFrame, batch_id: int) -> None:
-        if table.version() == batch_id:
-            # A replayed batch must still be computed, since that is what advances the stream's state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, batch_id)
+    return start(first_arrivals(stream), output, write_stored, "update", trigger)
 
-    return guarded
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode: the distinct rows of each batch that no earlier batch held, each with its ``n_copies``.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregation merges them in every task first.
+    In a stream the current timestamp is that of the batch, so a row is new as long as it has seen only one.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.count("*").alias("n_copies"), (F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -1,24 +1,25 @@
 """Tables that a stream of search-log rows keeps current.
 
 There is no watermark: a record counts however late it arrives, and a redelivery never counts again. Each class is
-the stored table; ``follow`` starts the stream that maintains it.
+the stored table; ``follow`` starts the stream that maintains it. Where a batch adds to what is stored, it becomes
+the table's version of the same number, by which a replay is recognised.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.functions.times import HOUR, period_number, search_time
 from hearthlake.operators import sessions
 from hearthlake.operators.cleaning import drop_brokers
-from hearthlake.operators.enrichment import enrich
+from hearthlake.operators.enrichment import once_per
 from hearthlake.operators.filling import FILLED_BOUNDS, fill_bounds
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.operators.joins import lookup_side
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.schema import ddl
 from hearthlake.scratch import store
 from hearthlake.sinks.keyed_table import KeyedTable
-from hearthlake.streaming.runner import once_per_batch, start
+from hearthlake.streaming.runner import start, start_without_repeats
 
 
 class HourlyDemand(KeyedTable):
@@ -27,21 +28,26 @@ class HourlyDemand(KeyedTable):
     KEYS = ("hour_start", "country", "listingtype")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(
-            spark, folder, "hour_start timestamp, country string, listingtype string, n_records bigint", self.KEYS
-        )
+        schema = "hour_start timestamp, country string, listingtype string, n_records bigint"
+        super().__init__(spark, folder, schema, self.KEYS)
 
     def follow(self, log: DataFrame, places: Walks, trigger: dict | None = None) -> StreamingQuery:
-        """Upsert the hours that each batch changes."""
+        """Add each batch's new records to the stored counts, and upsert the hours that change."""
+
+        def add(records: DataFrame, batch_id: int) -> None:
+            if self.version() == batch_id:
+                return
+            added = once_per(records, places, "country").selectExpr(*self.KEYS, "1L AS n_records", "true AS is_new")
+            totals = (
+                added.unionByName(self.read(), allowMissingColumns=True)
+                .groupBy(*self.KEYS)
+                .agg(F.sum("n_records").alias("n_records"), F.bool_or("is_new").alias("has_changed"))
+            )
+            self.upsert(totals.where("has_changed").drop("has_changed"), batch_id)
+
         hour_start = F.timestamp_seconds(period_number(search_time(), HOUR) * HOUR).alias("hour_start")
         dated = drop_brokers(log).select("record_id", hour_start, "listingtype", "areaids")
-        counts = (
-            enrich(dated.where("hour_start IS NOT NULL"), places)
-            .dropDuplicates(["record_id", "country"])
-            .groupBy(*self.KEYS)
-            .agg(F.count("*").alias("n_records"))
-        )
-        return start(counts, self.root, once_per_batch(self, self.upsert), "update", trigger)
+        return start_without_repeats(dated.where("hour_start IS NOT NULL"), self.root, add, trigger)
 
 
 class LatestSearches(KeyedTable):
@@ -54,14 +60,14 @@ class LatestSearches(KeyedTable):
         super().__init__(spark, folder, schema, ["user_id"])
 
     def follow(self, log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        """Upsert the visitors of each batch. A maximum ignores repeats, so the state is one row per visitor."""
+        """Upsert each batch's visitors. A maximum ignores repeats and replays, so the state is one row per visitor."""
         latest = (
             fill_bounds(sessions.timed_visits(log))
             .groupBy("user_id")
             .agg(F.max(F.struct("searched_at", "record_id", *self.FIELDS)).alias("latest"))
             .select("user_id", "latest.*")
         )
-        return start(latest, self.root, once_per_batch(self, self.upsert), "update", trigger)
+        return start(latest, self.root, lambda visitors, _batch_id: self.upsert(visitors), "update", trigger)
 
 
 class Sessions(KeyedTable):
@@ -73,12 +79,17 @@ class Sessions(KeyedTable):
 
     def follow(self, log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Merge each batch's new records into the stored sessions, which they may extend or join."""
-        visits = sessions.timed_visits(log).select("record_id", "user_id", "searched_at").dropDuplicates(["record_id"])
-        return start(visits, self.root, once_per_batch(self, self._absorb), trigger=trigger)
+        visits = sessions.timed_visits(log).select("record_id", "user_id", "searched_at")
+        return start_without_repeats(visits, self.root, self._absorb, trigger)
 
     def _absorb(self, visits: DataFrame, batch_id: int) -> None:
-        spans = store(sessions.activity_spans(visits).drop("slot"))
-        touched = self.read().join(lookup_side(spans), "user_id", "semi")
-        merged = sessions.merge_sessions(sessions.number_sessions(touched.unionByName(spans.rows)))
-        self.upsert(merged.drop("session_no"), batch_id, replacing=touched)
-        spans.discard()
+        """Rewrite the sessions that hold a new record, in place of the stored ones that went into them."""
+        if self.version() == batch_id:
+            return
+        new = store(sessions.activity_spans(visits).drop("slot"))
+        stored = join_lookup(self.read(), lookup_side(new).select("user_id"), ["user_id"], "semi")
+        spans = new.rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        has_changed = F.max("is_new").over(Window.partitionBy("user_id", "session_no"))
+        changed = sessions.number_sessions(spans).withColumn("has_changed", has_changed).where("has_changed")
+        merged = sessions.merge_sessions(changed).drop("session_no")
+        self.upsert(merged, batch_id, replacing=changed.where("NOT is_new"))

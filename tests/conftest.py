@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hearthlake.operators import joins
+from hearthlake.operators.joins import BROADCAST_LIMIT_SETTING
 from hearthlake.session import build_session
 from tests.support import made_up
 from tests.support.spark import settings
@@ -45,9 +45,12 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Make small inputs take the routes of large ones: no broadcasts, and groups that span partitions."""
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", -1)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    large = {
+        BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, large):
         yield

@@ -56,14 +56,14 @@ def assert_holds(lake, searches, geography=GEOGRAPHY):
 
 def test_load_writes_both_datasets_a_quarantine_and_a_report(spark, tmp_path, geography_file):
     entries = [{"areaIDs": [11, 99]}, {"areaIDs": [11, 99], "page": 2}, {}, {"brokerID": 1}, {"brokerIDs": [1]}]
-    lines = [*map(json.dumps, [*entries, {"areaIDs": []}]), "", '{"garage": 1}']
+    lines = [*map(json.dumps, [*entries, {"areaIDs": []}]), "", '{"garage": 1}', '{"garage": 1}']
     logs = write_log_files(tmp_path / "logs", data1=lines)
-    lake = load.load_logs(spark, logs, geography_file, str(tmp_path / "lake"), audit=True)
+    lake = load.load_logs(spark, logs, geography_file, str(tmp_path / "lake"))
 
     assert_holds(lake, [brute_force.record(line) for line in lines])
-    assert rows_of(lake.quarantine.read()) == [("data1", '{"garage": 1}', "garage is not of type boolean")]
-    assert lake.runs.last_status() == "succeeded"
-    stages = {"lines": 8, "records": 6, "distinct": 5, "not_empty": 4, "no_broker": 3, "clean": 2}
+    assert rows_of(lake.quarantine.read()) == [("data1", '{"garage": 1}', "garage is not of type boolean", 2)]
+    assert lake.runs.last().status == "succeeded"
+    stages = {"lines": 9, "records": 6, "distinct": 5, "not_empty": 4, "no_broker": 3, "clean": 2}
     assert dict(rows_of(lake.runs.last_stages())) == stages | {"with_areas": 1, "enriched": 2, "with_country": 1}
 
 
@@ -83,12 +83,12 @@ def test_a_load_that_stopped_between_its_writes_is_simply_repeated(spark, places
     load.load_searches(log(spark, EARLY), places, lake)
     with stopping_at(Dataset, "write", call=2):
         load.load_searches(log(spark, LATE[:1]), places, lake)
-    assert lake.runs.last_status() == "failed"
+    assert lake.runs.last().status == "failed"
 
     # Countries that the new load lacks must go, whatever the cluster's default for overwriting is.
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         load.load_searches(log(spark, LATE[:1]), places, lake)
-    assert lake.runs.last_status() == "succeeded"
+    assert lake.runs.last().status == "succeeded"
     assert_holds(lake, LATE[:1])
 
 
@@ -113,12 +113,32 @@ def test_a_stopped_merge_neither_loses_nor_doubles_rows(spark, places, lake, own
     assert_holds(lake, EARLY)
 
 
-def test_merging_into_a_full_load_is_refused(spark, places, lake):
-    load.load_searches(log(spark, EARLY), places, lake)
+def test_deliveries_continue_a_mergeable_load(spark, places, lake):
+    merge.merge_delivery(log(spark, LATE), places, lake)
+    load.load_searches(log(spark, EARLY), places, lake, mergeable=True)
+    assert merge.merge_delivery(log(spark, EARLY + LATE), places, lake) == merge.Merged(6, 2, 4)
+    assert_holds(lake, EARLY + LATE)
+
+
+def test_merging_into_a_plain_or_unfinished_load_is_refused(spark, places, lake):
+    with stopping_at(Dataset, "write", call=2):
+        load.load_searches(log(spark, EARLY), places, lake, mergeable=True)
+    with pytest.raises(SetupError):
+        merge.merge_delivery(log(spark, EARLY), places, lake)
+    load.load_searches(log(spark, LATE), places, lake)
     with pytest.raises(SetupError):
         merge.merge_delivery(log(spark, EARLY), places, lake)
 
 
+def test_unconverted_lines_are_recovered_once(spark, tmp_path, places, geography_file):
+    # Made-up lines: a record, its raw twin, a new raw line, and two that are broken on purpose.
+    lines = ['{"areaIDs": [11]}', "{'areaIDs': [11]}", "{'areaIDs': [12, 1]}", "{'areaIDs': 12}", "{'areaI"]
+    logs = write_log_files(tmp_path / "logs", data1=lines)
+    lake = load.load_logs(spark, logs, geography_file, str(tmp_path / "lake"), mergeable=True)
+    assert [merge.recover_unconverted(places, lake) for _ in range(2)] == [merge.Merged(2, 1, 2), merge.Merged(2, 0, 0)]
+    assert_holds(lake, [{"areaids": [11]}, {"areaids": [12, 1]}])
+
+
 def test_reloading_changes_the_named_countries_only(spark, tmp_path, places, lake):
     load.load_searches(log(spark, EARLY), places, lake)
     other_country = tmp_path / "lake" / "enriched" / "country=Urnest%2FHalvo"
@@ -178,3 +198,13 @@ def test_reenrichment_equals_a_fresh_load(spark, tmp_path, places, lake):
     assert_same_rows(moves, expected)
     assert_holds(lake, EARLY, changed)
     assert data_files(other_country) == before
+
+
+def test_verification_finds_doubled_and_misplaced_rows(spark, places, lake):
+    load.load_searches(log(spark, EARLY[:1]), places, lake)
+    assert rows_of(maintenance.verify(lake, places)) == [("08", 2, 2, 0, 0), ("Urnest/Halvo", 1, 1, 0, 0)]
+
+    append_in_pieces(spark, places, lake, [EARLY[0] | {"areaids": [11]}])
+    without_12 = locate(frame(spark, "geography", GEOGRAPHY[:-1]))
+    expected = [("08", 2, 3, 0, 1), ("Urnest/Halvo", 0, 1, 0, 1), (None, 1, 0, 1, 0)]
+    assert_same_rows(maintenance.verify(lake, without_12), expected)

@@ -2,13 +2,14 @@
 
 import json
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthlake.functions.dict_literals import respell_plain_dict
 from hearthlake.operators.parsing import convert_literals, parse_records
-from hearthlake.reports.quality import log_schema_drift
+from hearthlake.reports.quality import log_schema_drift, raw_log_health
 from hearthlake.schema import LOG_KEY_TYPES, SEARCH_FIELDS
 from tests.support import brute_force
 from tests.support.made_up import ODD_JSON, ODD_LITERALS
@@ -18,11 +19,11 @@ from tests.support.spark import assert_same_rows, final_plan, rows_of
 def random_lines(serialise, n=4000):
     """Made-up log lines, half of them damaged on purpose by a random edit."""
     draw = random.Random(5)
-    pieces = ["True", "None", "true", "'", '"', "\\", ": ", ", ", "': ", "{", "}", "[", "]", "é", "\t", "a", "0", ".", "-"]
+    pieces = ["True", "None", "true", "'", '"', "\\", ": ", ", ", "': ", *"{}[]é\ta0.-"]
 
     def value(depth):
-        scalars = [None, True, False, draw.randrange(-3, 10**draw.randrange(21)), round(draw.uniform(-2, 20), depth * 3)]
-        scalars += ["".join(draw.choices(pieces, k=draw.randrange(4))), "plain"]
+        scalars = [None, True, False, draw.randrange(-3, 10 ** draw.randrange(21))]
+        scalars += [round(draw.uniform(-2, 20), depth * 3), "".join(draw.choices(pieces, k=draw.randrange(4))), "plain"]
         nested = [[value(depth - 1) for _ in range(draw.randrange(3))], entry(depth - 1)] if depth else []
         return draw.choice(scalars + nested)
 
@@ -88,3 +89,19 @@ def test_schema_drift(spark, request, tables):
     folder = request.getfixturevalue(tables)
     expected = brute_force.schema_drift(brute_force.table(folder, "json_log_lines"))
     assert_same_rows(log_schema_drift(spark, folder), expected)
+
+
+@pytest.mark.parametrize("tables", ["portal_tables", "awkward_tables"])
+def test_raw_log_health(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    ids, n_lines = defaultdict(list), Counter()
+    for row in brute_force.table(folder, "raw_log_lines"):
+        json_line = brute_force.literal_to_json(row["line"])
+        kind = "record" if brute_force.record(json_line) else "misfit" if json_line else "unreadable"
+        ids[row["source_file"], kind].append(row["line_id"])
+        n_lines[row["source_file"]] += 1
+
+    kind = "CASE WHEN outcome = 'record' THEN outcome WHEN outcome LIKE '% type %' THEN 'misfit' ELSE 'unreadable' END"
+    kinds = raw_log_health(spark, folder).groupBy("source_file", F.expr(kind))
+    expected = [(file, kind, len(found), min(found), len(found) / n_lines[file]) for (file, kind), found in ids.items()]
+    assert_same_rows(kinds.agg(F.sum("n_lines"), F.min("first_line_id"), F.sum("share")), expected)

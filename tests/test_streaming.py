@@ -4,15 +4,17 @@ from datetime import datetime
 
 import pytest
 
+from hearthlake.errors import SetupError
 from hearthlake.files import Location
 from hearthlake.operators.places import locate
+from hearthlake.plans.load import load_searches
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
 from hearthlake.sources.log_files import read_json_logs, stream_lines
 from hearthlake.sources.tables import stream_table
 from hearthlake.streaming.geography import LiveCountries
 from hearthlake.streaming.ingest import convert_continuously, load_continuously
-from hearthlake.streaming.runner import STATE_SETTINGS
+from hearthlake.streaming.runner import STATE_SETTINGS, start_without_repeats
 from hearthlake.streaming.searches import HourlyDemand, LatestSearches, Sessions
 from tests.support.files import stopping_at
 from tests.support.made_up import NEW_YEAR, change, frame, place, write_log_files
@@ -55,13 +57,26 @@ def at(time):
     return datetime.fromisoformat(f"2024-01-01 {time}")
 
 
+def test_a_row_is_passed_on_in_its_first_batch_and_in_that_batchs_replay(spark, deliver, output):
+    passed = []
+
+    def note(batch, batch_id):
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        passed.append((batch_id, rows_of(batch.select("record_id", "n_copies"))))
+
+    one, two = visit(1, "10:00"), visit(2, "10:00")
+    deliver(lambda log: start_without_repeats(log, Location(spark, output), note), "search_log", [one] * 3, [one, two])
+    assert passed == [(0, [(1, 3)]), (1, [(2, 1)]), (1, [(2, 1)])]
+
+
 def test_conversion(spark, deliver, output):
     logs = ConvertedLogs(spark, output)
     deliveries = [(1, "data1", "{'garage': True}"), (2, "data1", "cut")], [(3, "data1", "{}")]
     deliver(lambda lines: convert_continuously(lines, logs), "raw_log_lines", *deliveries)
     stored = logs.read(numbered=True).select("line_id", "json_line", "rejected_line")
     assert rows_of(stored) == [(1, '{"garage": true}', None), (2, None, "cut"), (3, "{}", None)]
-    assert_same_rows(read_json_logs(spark, logs.accepted.path).select("garage", "bad_line"), [(True, None), (None, None)])
+    records = read_json_logs(spark, logs.accepted.path)
+    assert_same_rows(records.select("garage", "bad_line"), [(True, None), (None, None)])
 
 
 def test_load(spark, deliver, output, places):
@@ -82,6 +97,13 @@ def test_load_stopped_between_its_datasets(spark, tmp_path, output, places):
     assert (lake.clean.read().count(), lake.enriched.read().count()) == (1, 2)
 
 
+def test_a_new_stream_refuses_a_filled_lake(spark, tmp_path, output, places):
+    lake = Lake(spark, output)
+    load_searches(frame(spark, "search_log", [visit(1, "10:00")]), places, lake)
+    with pytest.raises(SetupError, match="repeats"):
+        load_continuously(stream_lines(spark, write_log_files(tmp_path / "inbox")), places, lake)
+
+
 def test_hourly_demand(spark, deliver, output, places):
     table = HourlyDemand(spark, output)
     first = [visit(1, "10:59", areaids=[1, 2, 9]), visit(2, "23:00", areaids=[1])]
