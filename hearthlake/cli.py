@@ -2,9 +2,10 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.catalog import REPORTS
 from hearthlake.errors import DataError, HearthlakeError, SetupError
@@ -23,28 +24,38 @@ from hearthlake.streaming.searches import HourlyDemand, LatestSearches, Sessions
 
 logger = logging.getLogger("hearthlake")
 
-_PATHS = {
-    "raw": "folder of raw log files",
-    "logs": "folder of JSON-lines log files",
-    "records": "Parquet file or folder of typed log records",
-    "geography": "Parquet path, SQLite file or JDBC URL",
-    "lake": "the lake's folder",
-    "tables": "folder of the portal's Parquet tables",
-    "inbox": "folder in which new files appear",
-    "output": "folder to write to",
-}
+Job = Callable[[SparkSession, Namespace], None]
+
+SHOWN_ROWS = 100
+
 _STREAMS = ("convert", "load", "hourly-demand", "sessions", "latest-search", "countries")
 
+# The positional arguments that the commands share.
+_ARGUMENTS = {
+    "raw": {"help": "raw log file, or folder of them"},
+    "logs": {"help": "JSON-lines log file, or folder of them"},
+    "records": {"help": "Parquet file or folder of typed log records"},
+    "geography": {"help": "Parquet path, SQLite file or JDBC URL"},
+    "lake": {"help": "the lake's folder"},
+    "tables": {"help": "folder of the portal's Parquet tables"},
+    "inbox": {"help": "folder in which new files appear"},
+    "output": {"help": "folder to write to"},
+    "countries": {"help": "'' stands for no country", "nargs": "+", "type": lambda name: name or None},
+    "report": {"help": ", ".join(REPORTS), "choices": list(REPORTS), "metavar": "name"},
+    "stream": {"help": ", ".join(_STREAMS), "choices": _STREAMS, "metavar": "name"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"hearthlake {options.command}")
     try:
-        options.run(spark, options)
+        options.job(spark, options)
     except HearthlakeError as error:
-        logger.error("%s failed: %s", options.command, error)
+        logger.error("%s failed: %s", options.command, error, exc_info=error.__cause__)
         return 1
     logger.info("%s finished", options.command)
     return 0
@@ -54,33 +65,40 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hearthlake", description="Load and analyse a property portal's search logs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(run, *paths: str, names: Sequence[str] = ()) -> ArgumentParser:
-        sub = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        if names:
-            sub.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        for path in paths:
-            sub.add_argument(path, help=_PATHS[path])
-        return sub
-
-    modes = command(_convert, "raw", "output").add_mutually_exclusive_group()
+    def add(name: str, job: Job, *arguments: str) -> None:
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+
+    add("convert", _convert, "raw", "output")
+    add("gather", _gather, "raw", "output")
+    add("load", _load, "logs", "geography", "lake")
+    add("load-raw", _load_raw, "raw", "geography", "lake")
+    add("load-clean", _load_clean, "logs", "lake")
+    add("merge", _merge, "records", "geography", "lake")
+    add("recover", _recover, "geography", "lake")
+    add("reload", _reload, "records", "geography", "lake", "countries")
+    add("reenrich", _reenrich, "geography", "lake")
+    add("compact", _compact, "lake")
+    add("verify", _verify, "geography", "lake")
+    add("status", _status, "lake")
+    add("extract", _extract, "lake", "output", "countries")
+    add("report", _report, "report", "tables")
+    add("stream", _stream, "stream", "inbox", "output")
+
+    named = commands.choices
+    modes = named["convert"].add_mutually_exclusive_group()
     modes.add_argument("--strict", action="store_true", help="fail on any unreadable line")
     modes.add_argument("--resume", action="store_true", help="convert only files that no earlier run finished")
-    command(_gather, "raw", "output")
-    for sub in (command(_load, "logs", "geography", "lake"), command(_load_raw, "raw", "geography", "lake")):
-        sub.add_argument("--mergeable", action="store_true", help="also store what later merges need")
-    command(_load_clean, "logs", "lake")
-    command(_merge, "records", "geography", "lake")
-    command(_recover, "geography", "lake")
-    for sub in (command(_reload, "records", "geography", "lake"), command(_extract, "lake", "output")):
-        sub.add_argument("countries", nargs="+", type=lambda name: name or None, help="'' stands for no country")
-    command(_compact, "lake").add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
-    command(_reenrich, "geography", "lake")
-    command(_verify, "geography", "lake")
-    command(_report, "tables", names=list(REPORTS)).add_argument("--output", help="new Parquet folder for the result")
-    stream = command(_stream, "inbox", "output", names=_STREAMS)
-    stream.add_argument("--geography", help=_PATHS["geography"])
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for name in ("load", "load-raw"):
+        named[name].add_argument("--mergeable", action="store_true", help="also store what later merges need")
+    named["merge"].add_argument("--by-month", action="store_true", help="merge each month of arrival on its own")
+    named["compact"].add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size to aim at")
+    named["report"].add_argument("--output", help="new Parquet folder for the result")
+    named["stream"].add_argument("--geography", **_ARGUMENTS["geography"])
+    named["stream"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    named["stream"].add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
     return parser
 
 
@@ -114,73 +132,96 @@ def _load_clean(spark: SparkSession, options: Namespace) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Add a delivery's new searches to the lake."""
-    delivery = read_records(spark, options.records)
-    logger.info("%s", merge.merge_delivery(delivery, _places(spark, options), Lake(spark, options.lake)))
+    delivery, places, lake = read_records(spark, options.records), _places(spark, options), Lake(spark, options.lake)
+    if options.by_month:
+        _show(merge.merge_deliveries(merge.monthly_deliveries(delivery), places, lake))
+    else:
+        logger.info("%s", merge.merge_delivery(delivery, places, lake))
 
 
 def _recover(spark: SparkSession, options: Namespace) -> None:
     """Merge the quarantined lines that only lacked their conversion."""
-    logger.info("%s", merge.recover_unconverted(_places(spark, options), Lake(spark, options.lake)))
+    logger.info("%s", merge.recover_unconverted(_places(spark, options), _filled_lake(spark, options)))
 
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Backfill some countries of the enriched dataset."""
     log = read_records(spark, options.records)
-    maintenance.reload_countries(log, _places(spark, options), Lake(spark, options.lake), options.countries)
+    maintenance.reload_countries(log, _places(spark, options), _filled_lake(spark, options), options.countries)
 
 
-def _extract(spark: SparkSession, options: Namespace) -> None:
-    """Copy some countries of the enriched dataset to a new Parquet folder."""
-    Lake(spark, options.lake).enriched.read(options.countries).write.parquet(options.output)
+def _reenrich(spark: SparkSession, options: Namespace) -> None:
+    """Correct the enriched dataset for a changed geography."""
+    _show(maintenance.reenrich(_filled_lake(spark, options), _places(spark, options)))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the enriched dataset's small files into large ones."""
-    logger.info("compacted %s", maintenance.compact(Lake(spark, options.lake), options.file_mb << 20))
-
-
-def _reenrich(spark: SparkSession, options: Namespace) -> None:
-    """Correct the enriched dataset for a changed geography."""
-    maintenance.reenrich(Lake(spark, options.lake), _places(spark, options)).show(truncate=False)
+    logger.info("compacted %s", maintenance.compact(_filled_lake(spark, options), options.file_mb << 20))
 
 
 def _verify(spark: SparkSession, options: Namespace) -> None:
     """Fail if the enriched dataset does not follow from the clean one and the geography."""
-    checked = maintenance.verify(Lake(spark, options.lake), _places(spark, options))
+    checked = maintenance.verify(_filled_lake(spark, options), _places(spark, options))
     # One row per partition folder.
     if wrong := checked.where("n_missing + n_stale > 0").collect():
         raise DataError("; ".join(f"{row.country}: {row.n_missing} missing, {row.n_stale} stale" for row in wrong))
 
 
+def _status(spark: SparkSession, options: Namespace) -> None:
+    """Show the latest full load and what is stored for each country."""
+    logger.info("latest full load: %s", Lake(spark, options.lake).runs.last())
+    _show(maintenance.inventory(_filled_lake(spark, options)))
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Copy some countries of the enriched dataset to a new Parquet folder."""
+    _filled_lake(spark, options).enriched.read(options.countries).write.parquet(options.output)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report or model, and store its result or show the first rows."""
-    result = REPORTS[options.name](spark, options.tables)
+    result = REPORTS[options.report](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        _show(result)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Process the files that have appeared since the last run."""
-    inbox, output = options.inbox, options.output
-    trigger = {"processingTime": options.every} if options.every else None
-    match options.name:
+    _start_stream(spark, options).awaitTermination()
+
+
+def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
+    def lines() -> DataFrame:
+        return stream_lines(spark, options.inbox, options.files_per_batch)
+
+    def rows(table: str) -> DataFrame:
+        return stream_table(spark, options.inbox, table, options.files_per_batch)
+
+    output, trigger = options.output, {"processingTime": options.every} if options.every else None
+    match options.stream:
         case "convert":
-            query = convert_continuously(stream_lines(spark, inbox), ConvertedLogs(spark, output), trigger)
+            return convert_continuously(lines(), ConvertedLogs(spark, output), trigger)
         case "load":
-            query = load_continuously(stream_lines(spark, inbox), _places(spark, options), Lake(spark, output), trigger)
+            return load_continuously(lines(), _places(spark, options), Lake(spark, output), trigger)
         case "hourly-demand":
-            log = stream_table(spark, inbox, "search_log")
-            query = HourlyDemand(spark, output).follow(log, _places(spark, options), trigger)
+            return HourlyDemand(spark, output).follow(rows("search_log"), _places(spark, options), trigger)
         case "sessions":
-            query = Sessions(spark, output).follow(stream_table(spark, inbox, "search_log"), trigger)
+            return Sessions(spark, output).follow(rows("search_log"), trigger)
         case "latest-search":
-            query = LatestSearches(spark, output).follow(stream_table(spark, inbox, "search_log"), trigger)
-        case _:
-            feed = stream_table(spark, inbox, "geography_changes")
-            query = LiveCountries(spark, output).follow(_geography(spark, options), feed, trigger)
-    query.awaitTermination()
+            return LatestSearches(spark, output).follow(rows("search_log"), trigger)
+        case "countries":
+            return LiveCountries(spark, output).follow(_geography(spark, options), rows("geography_changes"), trigger)
+    raise ValueError(f"there is no stream {options.stream}")
+
+
+def _filled_lake(spark: SparkSession, options: Namespace) -> Lake:
+    lake = Lake(spark, options.lake)
+    if not lake.enriched.exists():
+        raise SetupError(f"nothing has been loaded into {options.lake}")
+    return lake
 
 
 def _geography(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -191,3 +232,7 @@ def _geography(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _places(spark: SparkSession, options: Namespace) -> Walks:
     return load.checked_places(_geography(spark, options))
+
+
+def _show(df: DataFrame) -> None:
+    df.show(SHOWN_ROWS, truncate=False)

@@ -31,10 +31,19 @@ class Location:
         system, path = self._open()
         return system.makeQualified(path).toString()
 
+    def mounted_path(self) -> str | None:
+        """The path under which any program can open it, or ``None`` if it is not on a local or mounted disk."""
+        scheme, _, path = self.qualified().partition(":")
+        return path if scheme == "file" else None
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._open()
+        return system.getFileStatus(path).isFile()
+
     def size(self) -> int:
         """Return the bytes of the file, or of all files below the folder."""
         system, path = self._open()
@@ -63,6 +72,11 @@ class Location:
         if not system.rename(path, target._open()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def copy_to(self, target: Location) -> None:
+        context = self.spark.sparkContext
+        utilities = getattr(context._jvm, "org.apache.hadoop.fs.FileUtil")
+        utilities.copy(*self._open(), *target._open(), False, context._jsc.hadoopConfiguration())
+
     def read_text(self) -> str:
         system, path = self._open()
         stream = system.open(path)

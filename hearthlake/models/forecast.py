@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthlake.reports import inputs
-from hearthlake.scratch import Stored, store
+from hearthlake.scratch import store
 
 FORECAST_START = date(2024, 4, 17)
 
@@ -37,34 +37,42 @@ def forecast_country_demand(
 def forecast(past: DataFrame, start: date, n_days: int) -> DataFrame:
     """The ``forecast`` per country and day, from gap-free daily counts that end the day before ``start``."""
     ceiling = SPIKE_LIMIT * F.avg("n_searches").over(Window.partitionBy("country")) + SPIKE_MARGIN
-    points = past.select(
-        "country", F.datediff("search_day", F.lit(start)).alias("t"), F.least("n_searches", ceiling).alias("y")
-    ).withColumn("w", F.expr(f"pow(2, t / {HALF_LIFE})"))
-    means = {name: F.expr(f"sum(w * {' * '.join(name)}) / sum(w)") for name in ("t", "y", "tt", "ty")}
-    history = store(points, n_days=-F.min("t"), **means)
-    trend = _trend(history)
+    day, demand = F.datediff("search_day", F.lit(start)), F.least("n_searches", ceiling)
+    history = store(
+        past.select("country", day.alias("day"), demand.alias("demand"), F.pow(2.0, day / HALF_LIFE).alias("weight")),
+        n_days=-F.min("day"),
+        mean_day=_weighted_mean("day"),
+        mean_demand=_weighted_mean("demand"),
+        mean_square=_weighted_mean("pow(day, 2)"),
+        mean_product=_weighted_mean("day * demand"),
+    )
+    trend = _trend(**history.measures)
 
     def factor_by(key: Column | str, name: str) -> DataFrame:
-        return history.rows.groupBy(key).agg((F.expr("sum(w * y)") / F.sum(F.col("w") * trend)).alias(name))
+        over_trend = F.expr("sum(weight * demand)") / F.sum(F.col("weight") * trend)
+        return history.rows.groupBy(key).agg(over_trend.alias(name))
 
-    weekday = F.expr("pmod(t, 7)")
+    weekday = F.expr("pmod(day, 7)")
     return (
         factor_by("country", "level")
-        .withColumn("t", F.expr(f"explode(sequence(0, {n_days - 1}))"))
+        .withColumn("day", F.expr(f"explode(sequence(0, {n_days - 1}))"))
         .withColumn("weekday", weekday)
         .join(factor_by(weekday.alias("weekday"), "factor"), "weekday", "left")
         .select(
             "country",
-            F.date_add(F.lit(start), "t").alias("search_day"),
+            F.date_add(F.lit(start), "day").alias("search_day"),
             (F.expr("level * coalesce(factor, 1)") * trend).alias("forecast"),
         )
     )
 
 
-def _trend(history: Stored) -> Column:
-    """The weighted least-squares line through all countries' days, kept above zero."""
-    mean = history.measures
-    if (mean["n_days"] or 0) < MIN_DAYS_FOR_TREND or not mean["y"]:
-        return F.lit(mean["y"] or 1.0)
-    slope = (mean["ty"] - mean["t"] * mean["y"]) / (mean["tt"] - mean["t"] ** 2)
-    return F.greatest(mean["y"] + slope * (F.col("t") - mean["t"]), F.lit(mean["y"] / 10))
+def _weighted_mean(value: str) -> Column:
+    return F.expr(f"sum(weight * ({value})) / sum(weight)")
+
+
+def _trend(n_days: int | None, mean_day: float, mean_demand: float, mean_square: float, mean_product: float) -> Column:
+    """The weighted least-squares line through all countries' days, kept above zero. It is flat for a short history."""
+    if not mean_demand or n_days < MIN_DAYS_FOR_TREND:
+        return F.lit(mean_demand or 1.0)
+    slope = (mean_product - mean_day * mean_demand) / (mean_square - mean_day**2)
+    return F.greatest(mean_demand + slope * (F.col("day") - mean_day), F.lit(mean_demand / 10))

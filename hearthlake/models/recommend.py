@@ -23,18 +23,22 @@ from hearthlake.sources import tables
 # Leads are looked up in pages, so that no join key matches more rows than this.
 PAGE_SIZE = 32
 
+# A weight of one, in votes. Unlike fractions, whole votes add up the same in any order.
+VOTES = 1000
+
 
 def recommend_areas(
     spark: SparkSession, folder: str, n_suggestions: int = 10, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Suggest new areas to every visitor with a history. Scores above 1 come from links, others from popularity."""
     log = tables.search_log(spark, folder).where(received_before(training_end))
-    history = _history(log)
-    leads = _leads(history)
-    offers = _look_up(history, leads, n_suggestions)
+    known = store(_known_areas(log)).rows
+    visitors = store(known.groupBy("user_id").agg(F.count("*").alias("n_known")))
+    history = join_lookup(known, lookup_side(visitors), ["user_id"])
+    offers = _look_up(history, visitors.rows, _leads(history), n_suggestions)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "areaid")
     return (
-        offers.unionByName(history.selectExpr("user_id", "areaid", "true AS is_known"), allowMissingColumns=True)
+        offers.unionByName(known.selectExpr("user_id", "areaid", "true AS is_known"), allowMissingColumns=True)
         .groupBy("user_id", "areaid")
         .agg(F.max("score").alias("score"), F.max("is_known").alias("is_known"))
         .where("is_known IS NULL")
@@ -44,16 +48,14 @@ def recommend_areas(
     )
 
 
-def _history(log: DataFrame) -> DataFrame:
-    """One row per visitor and area: when it was ``found``, the ``interest`` in it, and the visitor's ``n_known``."""
-    areas = store(
+def _known_areas(log: DataFrame) -> DataFrame:
+    """One row per visitor and area: when it was ``found``, and the ``interest`` that their searches show in it."""
+    return (
         visitor_records(log, "received_at", id_set("areaids").alias("areaids"))
         .selectExpr("user_id", "received_at", "array_size(areaids) AS n_listed", "explode(areaids) AS areaid")
         .groupBy("user_id", "areaid")
-        .agg(F.expr("min(received_at) AS found"), F.expr("sqrt(sum(ceil(1000 / n_listed)) / 1000) AS interest"))
-    ).rows
-    sizes = store(areas.groupBy("user_id").agg(F.count("*").alias("n_known")))
-    return join_lookup(areas, lookup_side(sizes), ["user_id"])
+        .agg(F.expr("min(received_at) AS found"), F.expr(f"sqrt(sum(ceil({VOTES} / n_listed)) / {VOTES}) AS interest"))
+    )
 
 
 def _leads(history: DataFrame) -> Stored:
@@ -61,9 +63,9 @@ def _leads(history: DataFrame) -> Stored:
     # Areas of one search are found at the same time; a hash orders them differently for each visitor.
     shuffled = history.selectExpr("user_id", "areaid", "found", "n_known", "xxhash64(user_id, areaid) AS lot")
     chained = last_before(shuffled, ["user_id"], ["found", "lot", "areaid"], F.col("areaid"), "previous")
-    # Someone who searches everywhere says little about any two areas. Whole numbers add up the same in any order.
+    # Someone who searches everywhere says little about any two areas.
     links = chained.where("previous IS NOT NULL").selectExpr(
-        "stack(2, previous, areaid, areaid, previous) AS (seed, areaid)", "ceil(1000 / sqrt(n_known)) AS votes"
+        "stack(2, previous, areaid, areaid, previous) AS (seed, areaid)", f"ceil({VOTES} / sqrt(n_known)) AS votes"
     )
     popularity = history.selectExpr("bigint(NULL) AS seed", "areaid", "1L AS votes")
     totals = links.union(popularity).groupBy("seed", "areaid").agg(F.sum("votes").alias("votes"))
@@ -71,10 +73,10 @@ def _leads(history: DataFrame) -> Stored:
     return store(ranked.selectExpr("seed", "areaid", "votes", "running AS rank", "total AS n_leads"))
 
 
-def _look_up(history: DataFrame, leads: Stored, n_suggestions: int) -> DataFrame:
+def _look_up(history: DataFrame, visitors: DataFrame, leads: Stored, n_suggestions: int) -> DataFrame:
     """Each visitor's offers: ``areaid`` and ``score``, known areas and repeats included."""
-    everyone = history.select("user_id", "n_known").distinct()
-    seeds = history.selectExpr("user_id", "n_known", "areaid AS seed", "interest").unionByName(everyone, True)
+    own_areas = history.selectExpr("user_id", "n_known", "areaid AS seed", "interest")
+    seeds = own_areas.unionByName(visitors, allowMissingColumns=True)
     sizes = lookup_side(leads).where("rank = 1").select("seed", "n_leads")
     wanted = (
         join_matching_nulls(seeds, sizes, ["seed"])
@@ -82,6 +84,6 @@ def _look_up(history: DataFrame, leads: Stored, n_suggestions: int) -> DataFrame
         .withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {PAGE_SIZE}))"))
     )
     pages = lookup_side(leads).withColumn("page", F.expr(f"(rank - 1) div {PAGE_SIZE}")).drop("n_leads")
-    score = "if(seed IS NULL, 1 / (1 + rank), 1 + interest * votes / 1000 / n_leads) AS score"
+    score = f"if(seed IS NULL, 1 / (1 + rank), 1 + interest * votes / {VOTES} / n_leads) AS score"
     offers = join_matching_nulls(wanted, pages, ["seed", "page"]).where("rank <= depth")
     return offers.selectExpr("user_id", "areaid", score)

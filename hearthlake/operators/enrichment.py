@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.operators.joins import join_lookup
+from hearthlake.operators.joins import join_lookup, merge_copies_for
 
 
 def explode_areas(searches: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -37,3 +37,8 @@ def once_per(searches: DataFrame, places: Walks, *levels: str) -> DataFrame:
 def once_per_country(searches: DataFrame, places: Walks) -> DataFrame:
     """Repeat each row once for every known ``country`` among its areas."""
     return once_per(searches, places, "country").where("country IS NOT NULL")
+
+
+def log_rows_by_country(log: DataFrame, places: Walks) -> DataFrame:
+    """Each row of an uncleaned log at least once for every known ``country`` among its areas."""
+    return enrich(merge_copies_for(places.table, log), places).drop("n_copies", "areaid").where("country IS NOT NULL")

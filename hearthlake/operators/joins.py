@@ -16,10 +16,26 @@ BROADCAST_LIMIT_SETTING = "spark.hearthlake.broadcastLimitMb"
 BROADCAST_LIMIT_MB = 256
 
 
-def lookup_side(table: Stored) -> DataFrame:
-    """The table's rows, marked for broadcast only if the memory that they were measured to take is within the limit."""
+def can_broadcast(table: Stored) -> bool:
+    """Whether the memory that the table's rows were measured to take is within the limit."""
     limit_mb = int(table.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB)))
-    return F.broadcast(table.rows) if table.n_bytes <= limit_mb << 20 else table.rows
+    return table.n_bytes <= limit_mb << 20
+
+
+def lookup_side(table: Stored) -> DataFrame:
+    """The table's rows, marked for broadcast if they can be."""
+    return F.broadcast(table.rows) if can_broadcast(table) else table.rows
+
+
+def merge_copies_for(table: Stored, rows: DataFrame) -> DataFrame:
+    """Prepare rows that may have exact copies for a join with ``table``, adding the ``n_copies`` that each stands for.
+
+    Copies compress so well that Spark does not see their partition as hot, so they are merged before a shuffle.
+    A broadcast join shuffles nothing, and takes the rows as they are.
+    """
+    if can_broadcast(table):
+        return rows.withColumn("n_copies", F.expr("1L"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
 
 
 def join_lookup(
@@ -27,14 +43,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join on equally named keys and a further SQL ``condition``, so that a hot key can be split.
 
-    Spark leaves a hot partition whole if a later grouping or join on the same key would reuse it, and that step
-    then runs in one task too. Joining on copies of the keys, which are dropped at once, rules the reuse out.
+    Spark leaves a hot partition whole if a later grouping or join on the same key could reuse it, and that step then
+    runs in one task too. ``greatest(key, key)`` has the key's value but is not the key, which rules the reuse out.
     """
-    copies = {f"_row_{key}": F.col(key) for key in keys}
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = " AND ".join([*(f"_row_{key} = _lookup_{key}" for key in keys), f"({condition})"])
-    joined = rows.withColumns(copies).join(lookup.withColumnsRenamed(renamed), F.expr(matches), how)
-    return joined.drop(*copies, *renamed.values())
+    matches = [f"greatest({key}, {key}) = {other}" for key, other in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join([*matches, f"({condition})"])), how)
+    return joined.drop(*renamed.values())
 
 
 def join_matching_nulls(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -68,6 +68,8 @@ def recover_unconverted(places: Walks, lake: Lake) -> Merged:
 
     The quarantine stays as it is, as a record of what was delivered. Recovering a second time adds nothing.
     """
+    if not lake.quarantine.exists():
+        return Merged(0, 0, 0)
     with scratch_scope(lake.spark):
         converted = convert_literals(lake.quarantine.read().select("line"))
         records = parse_records(converted, "json_line").where("problem IS NULL").selectExpr(*SEARCH_FIELDS)

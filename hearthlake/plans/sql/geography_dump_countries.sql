@@ -1,6 +1,7 @@
 WITH RECURSIVE
 nodes AS (
-    SELECT geographyid, count(*) > 1 AS in_conflict, if(count(*) > 1, NULL, min(parentid)) AS parentid, min(name) AS name
+    SELECT geographyid, count(*) > 1 AS in_conflict,
+           if(count(*) > 1, NULL, min(parentid)) AS parentid, min(name) AS name
     FROM (SELECT DISTINCT geographyid, parentid, name FROM coerced_export WHERE geographyid IS NOT NULL)
     GROUP BY geographyid
 ),
@@ -12,4 +13,5 @@ ended AS (
     UNION ALL
     SELECT nodes.geographyid, country, status FROM ended JOIN nodes ON parentid = ended.geographyid AND parentid != 0
 )
-SELECT geographyid, parentid, country, coalesce(status, 'cycle') AS status FROM nodes LEFT JOIN ended USING (geographyid)
+SELECT geographyid, parentid, country, coalesce(status, 'cycle') AS status
+FROM nodes LEFT JOIN ended USING (geographyid)

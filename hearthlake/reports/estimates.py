@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthlake.functions.ids import id_set
 from hearthlake.functions.times import utc_day
 from hearthlake.operators.cleaning import clean_searches, drop_brokers, for_sale_or_rent, visitor_rows
-from hearthlake.operators.enrichment import enrich, once_per_country
+from hearthlake.operators.enrichment import log_rows_by_country
 from hearthlake.operators.frequent import frequent_rows
 from hearthlake.operators.places import locate
 from hearthlake.scratch import output_folder
@@ -34,8 +34,7 @@ def approx_visitor_reach(spark: SparkSession, folder: str, output: str | None =
         "user_id", utc_day("received_at").alias("received_day"), "areaids"
     )
     sketches.write(
-        enrich(visits, locate(tables.geography(spark, folder)))
-        .where("country IS NOT NULL")
+        log_rows_by_country(visits, locate(tables.geography(spark, folder)))
         .groupBy("country", "received_day")
         .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("visitors"))
     )
@@ -81,7 +80,7 @@ def sample_searches_by_country(spark: SparkSession, folder: str, size: int = 100
     Records are drawn by a seeded hash, so the sample does not depend on row order, repeats or partitioning.
     """
     rows = drop_brokers(tables.search_log(spark, folder)).select("record_id", "date", "listingtype", "areaids")
-    population = once_per_country(rows, locate(tables.geography(spark, folder)))
+    population = log_rows_by_country(rows, locate(tables.geography(spark, folder))).distinct()
     by_lot = Window.partitionBy("country").orderBy(F.xxhash64(F.lit(seed), "country", "record_id"), "record_id")
     drawn = population.withColumn("lot", F.row_number().over(by_lot)).where(F.col("lot") <= size)
     sizes = population.groupBy("country").agg(F.count("*").alias("n_population"))

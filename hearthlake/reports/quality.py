@@ -17,7 +17,7 @@ from hearthlake.operators.cleaning import (
 from hearthlake.operators.enrichment import add_place, explode_areas, once_per
 from hearthlake.operators.filling import filled_bounds
 from hearthlake.operators.hierarchy import climb
-from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
+from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side, merge_copies_for
 from hearthlake.operators.parsing import convert_literals, explode_keys, reject_misfits
 from hearthlake.operators.places import locate
 from hearthlake.operators.quantiles import percentile, ranked_values
@@ -102,14 +102,14 @@ def duplicate_search_report(spark: SparkSession, folder: str) -> DataFrame:
                    WHEN user_id = first.user_id THEN 'reloaded'
                    ELSE 'collapsed' END AS role"""
     return (
-        join_matching_nulls(log, lookup_side(repeated), SEARCH_FIELDS, "left")
+        join_matching_nulls(merge_copies_for(repeated, log), lookup_side(repeated), SEARCH_FIELDS, "left")
         .groupBy("record_id", utc_day("received_at").alias("received_day"), F.expr(role))
-        .count()
+        .agg(F.sum("n_copies").alias("n_copies"))
         .groupBy("received_day")
         .agg(
-            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(n_copies) AS n_rows"),
             F.expr("count_if(role = 'first') AS n_first"),
-            F.expr("sum(count - 1) AS n_redelivered"),
+            F.expr("sum(n_copies - 1) AS n_redelivered"),
             F.expr("count_if(role = 'reloaded') AS n_reloaded"),
             F.expr("count_if(role = 'collapsed') AS n_collapsed"),
         )

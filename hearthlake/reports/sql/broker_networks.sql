@@ -1,5 +1,7 @@
 WITH RECURSIVE
-named AS (SELECT record_id, unnest(list_distinct(list_append(coalesce(brokerids, []), brokerid))) AS broker FROM log_records),
+named AS (
+    SELECT record_id, unnest(list_distinct(list_append(coalesce(brokerids, []), brokerid))) AS broker FROM log_records
+),
 links AS (SELECT DISTINCT a.broker AS one, b.broker AS other FROM named AS a JOIN named AS b USING (record_id)),
 reached AS (
     SELECT broker, broker AS partner FROM named

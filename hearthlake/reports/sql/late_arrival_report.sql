@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT searched_at::date AS search_day, date_diff('second', searched_at, date_trunc('second', received_utc)) AS delay
+    SELECT searched_at::date AS search_day,
+           date_diff('second', searched_at, date_trunc('second', received_utc)) AS delay
     FROM log_records
     WHERE searched_at IS NOT NULL
 )

@@ -1,4 +1,5 @@
-SELECT municipality_id, count(*) FILTER (listingtype = 'sale') AS n_sale, count(*) FILTER (listingtype = 'rent') AS n_rent,
+SELECT municipality_id,
+       count(*) FILTER (listingtype = 'sale') AS n_sale, count(*) FILTER (listingtype = 'rent') AS n_rent,
        median(pricehigh / livingarealow) FILTER (listingtype = 'sale') AS sale_rate,
        median(pricehigh / livingarealow) FILTER (listingtype = 'rent') AS rent_rate,
        sale_rate / rent_rate AS price_to_rent

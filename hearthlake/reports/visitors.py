@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hearthlake.functions.times import HOUR, period_number, utc_day
 from hearthlake.operators import sessions
 from hearthlake.operators.cleaning import has_broker_mark, records, visitor_records, visitor_rows
-from hearthlake.operators.enrichment import once_per_country
-from hearthlake.operators.joins import join_lookup, lookup_side
+from hearthlake.operators.enrichment import log_rows_by_country
+from hearthlake.operators.joins import join_lookup, lookup_side, merge_copies_for
 from hearthlake.operators.ordered import last_before, running_sum
 from hearthlake.operators.places import locate
 from hearthlake.schema import BOUNDS, CLEAN_FIELDS
@@ -26,8 +26,9 @@ def detect_crawlers(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = tables.search_log(spark, folder)
     suspects = lookup_side(store(_activity(log).where(f"n_days >= {CRAWLER_DAYS} OR peak_limit >= {CRAWLER_PEAK}")))
+    arrivals = visitor_records(log, F.unix_micros("received_at").alias("instant"))
     return (
-        _peak_hours(join_lookup(log, suspects, ["user_id"], "semi"))
+        _peak_hours(join_lookup(arrivals, suspects, ["user_id"], "semi"))
         .join(suspects, "user_id")
         .where(f"n_days >= {CRAWLER_DAYS} OR peak_hour >= {CRAWLER_PEAK}")
         .select("user_id", "n_records", "n_days", "peak_hour")
@@ -38,9 +39,9 @@ def unmarked_broker_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records without a broker mark whose visitor searched as a broker before, with the latest such record."""
     log = tables.search_log(spark, folder)
     brokers = store(log.where(has_broker_mark()).select("user_id").distinct())
-    theirs = join_lookup(log, lookup_side(brokers), ["user_id"], "semi")
+    everyones = records(log, "user_id", "received_at", "brokerid", has_broker_mark().alias("is_marked"))
     with_mark = last_before(
-        records(theirs, "user_id", "received_at", "brokerid", has_broker_mark().alias("is_marked")),
+        join_lookup(everyones, lookup_side(brokers), ["user_id"], "semi"),
         keys=["user_id"],
         order=["received_at", "record_id"],
         value=F.expr("if(is_marked, struct(record_id, brokerid), NULL)"),
@@ -56,7 +57,8 @@ def cross_country_interest(spark: SparkSession, folder: str) -> DataFrame:
     rows = visitor_rows(tables.search_log(spark, folder)).select("record_id", "user_id", "areaids")
     most_first = Window.partitionBy("user_id").orderBy(F.desc("count"), "country")
     return (
-        once_per_country(rows, locate(tables.geography(spark, folder)))
+        log_rows_by_country(rows, locate(tables.geography(spark, folder)))
+        .distinct()
         .groupBy("user_id", "country")
         .count()
         .withColumn("main_country", F.first("country").over(most_first))
@@ -78,8 +80,9 @@ def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
     numbered = store(sessions.number_sessions(spans))
     session_of_slot = lookup_side(numbered).select("user_id", "slot", "session_no")
+    lists = merge_copies_for(numbered, visits.select("user_id", sessions.time_slot(), "areaids"))
     areas = (
-        join_lookup(visits.select("user_id", sessions.time_slot(), "areaids"), session_of_slot, ["user_id", "slot"])
+        join_lookup(lists, session_of_slot, ["user_id", "slot"])
         .selectExpr("user_id", "session_no", "explode_outer(areaids) AS areaid")
         .groupBy("user_id", "session_no")
         .agg(F.count_distinct("areaid").alias("n_areas"))
@@ -151,11 +154,10 @@ def _activity(log: DataFrame) -> DataFrame:
     )
 
 
-def _peak_hours(log: DataFrame) -> DataFrame:
+def _peak_hours(arrivals: DataFrame) -> DataFrame:
     """Each visitor's ``peak_hour``: the maximum of a count that a record enters on arrival and leaves an hour later."""
     changes = (
-        visitor_records(log, F.unix_micros("received_at").alias("instant"))
-        .selectExpr("user_id", f"stack(2, instant, 1, instant + {HOUR * 1_000_000}, -1) AS (instant, change)")
+        arrivals.selectExpr("user_id", f"stack(2, instant, 1, instant + {HOUR * 1_000_000}, -1) AS (instant, change)")
         .groupBy("user_id", "instant")
         .agg(F.sum("change").alias("change"))
     )

@@ -78,7 +78,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Name a new folder that all executors can reach. It lasts as long as the scope, or else the application."""
-    return (_scope_folder.get() or _application_folder(spark)).new_folder(purpose)
+    return (_scope_folder.get() or application_folder(spark)).new_folder(purpose)
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Location:
@@ -92,16 +92,22 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise SetupError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="hearthlake-")).as_uri())
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """This application's own part of the shared folder, which is removed when the application ends."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = Location(spark, shared).new_folder("hearthlake")
         _application_folders[key].remove_at_exit()
     return _application_folders[key]
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks see the same local files."""
+    return spark.sparkContext.master.startswith("local")

@@ -5,9 +5,8 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings, only speed does.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # One area can be in a third of all searches: split its join partition even if that costs a shuffle.
+    # One area can be in a third of all searches.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a lookup's partitions, where they are measured to be small, instead of sorting the searches.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",

@@ -66,7 +66,11 @@ class Lake:
         """
         folder = self._staging.new_folder(name)
         change = StagedChange(folder.name if repeatable else name, folder)
-        yield change
+        try:
+            yield change
+        except Exception:
+            folder.remove()
+            raise
         folder.add_file(_PLAN, json.dumps(change.plan))
         self._apply(change.plan, folder)
         folder.remove()

@@ -8,7 +8,8 @@ from hearthlake.errors import SourceError
 from hearthlake.files import Location
 from hearthlake.functions.ids import parse_id
 from hearthlake.scratch import store
-from hearthlake.sources.databases import read_jdbc_table, read_sqlite_table
+from hearthlake.sources.jdbc import read_jdbc_table
+from hearthlake.sources.sqlite import read_sqlite_table
 
 SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
 

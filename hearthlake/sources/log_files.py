@@ -1,27 +1,30 @@
-"""Folders of log files.
+"""Log files, singly or in folders.
 
-A folder holds either plain files, each a source, or one subfolder ``source_file=<name>`` per source, as this
-library writes them. Large files are read in splits, so one big source does not become one big task.
+A folder holds either plain files at any depth, each a source that is named by its path within the folder, or one
+subfolder ``source_file=<name>`` per source, as this library writes them. Large files are read in splits, so one big
+source does not become one big task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hearthlake.errors import SourceError
 from hearthlake.files import Location
 from hearthlake.operators.parsing import drop_blank_lines, parse_records
 from hearthlake.schema import SEARCH_FIELDS
 
-# Spark reports file names in URI form.
-_FILE_NAME = (
-    "if(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)"
-)
-
 
 def list_sources(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's sources."""
     location = _existing(spark, folder)
-    return list(location.partitions("source_file")) or [child.name for child in location.children()]
+    if partitions := location.partitions("source_file"):
+        return list(partitions)
+    prefix = re.compile(_uri_prefix(location))
+    return sorted(unquote(prefix.sub("", uri)) for uri in _lines(spark.read, location).inputFiles())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,26 +38,30 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _lines(spark.readStream.options(**options), _existing(spark, folder))
 
 
-def parse_json_lines(lines: DataFrame) -> DataFrame:
-    """One row per non-blank line: its search fields, or nulls with the ``bad_line`` and its ``problem``."""
-    return parse_records(drop_blank_lines(lines)).selectExpr(
+def read_json_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-blank JSON line: its search fields, or nulls with the ``bad_line`` and its ``problem``."""
+    return parse_records(drop_blank_lines(read_lines(spark, folder))).selectExpr(
         "source_file", *SEARCH_FIELDS, "if(problem IS NULL, NULL, line) AS bad_line", "problem"
     )
 
 
-def read_json_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of JSON-lines logs with the declared types; see ``parse_json_lines``."""
-    return parse_json_lines(read_lines(spark, folder))
-
-
-def _lines(reader, location: Location) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, location: Location) -> DataFrame:
     if location.partitions("source_file"):
         lines = reader.schema("value string, source_file string").text(location.path)
     else:
-        lines = reader.text(location.path, recursiveFileLookup=True).withColumn("source_file", F.expr(_FILE_NAME))
+        escaped = F.regexp_replace("_metadata.file_path", _uri_prefix(location), "")
+        # In a path, unlike in a form, a plus sign does not stand for a space.
+        name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        lines = reader.text(location.path, recursiveFileLookup=True).withColumn("source_file", name)
     return lines.selectExpr("source_file", "value AS line")
 
 
+def _uri_prefix(location: Location) -> str:
+    """A pattern for the folder's part of a file's URI. It counts segments, so their escaping does not matter."""
+    n_segments = len(re.findall("[^/]+", location.qualified()))
+    return f"^(?:[^/]++/++){{{n_segments - 1 if location.is_file() else n_segments}}}"
+
+
 def _existing(spark: SparkSession, folder: str) -> Location:
     location = Location(spark, folder)
     if not location.exists():

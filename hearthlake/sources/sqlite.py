@@ -1,21 +1,24 @@
-"""Tables of relational databases, read by many tasks at once."""
+"""Tables of a SQLite file, read by many tasks at once and without a JDBC jar."""
 
+import math
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from hearthlake.errors import SourceError
 from hearthlake.files import Location
+from hearthlake.scratch import application_folder, runs_on_one_machine
 
-ROWS_PER_TASK = 500_000
+# A table is divided among all cores, as long as each task gets a number of rows between these.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
 ROWS_PER_BATCH = 20_000
 
 # Words in a SQLite column's declared type, in the order in which SQLite tries them, and the matching Spark type.
@@ -27,34 +30,22 @@ _AFFINITIES = (
 )
 
 
-def read_jdbc_table(
-    spark: SparkSession, url: str, table: str, split_by: str, n_tasks: int | None = None, **options: str
-) -> DataFrame:
-    """Read a table over JDBC in ranges of the integer column ``split_by``. The database's jar must be loaded."""
-    settings = {"url": url, "dbtable": table, **options}
-    whole = spark.read.format("jdbc").options(**settings).load()
-    low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
-    if not isinstance(low, int):
-        return whole
-    n_tasks = n_tasks or spark.sparkContext.defaultParallelism
-    ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": n_tasks}
-    return spark.read.format("jdbc").options(**settings, **ranges).load()
-
-
-def read_sqlite_table(spark: SparkSession, path: str, table: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Read a table of a SQLite file without a JDBC jar. Columns of no fixed type arrive as text.
+def read_sqlite_table(spark: SparkSession, path: str, table: str, rows_per_task: int | None = None) -> DataFrame:
+    """Read a table of a SQLite file. Columns of no fixed type arrive as text.
 
     Each task opens the file read-only and reads one range of the table's own index. The ranges hold equal numbers
-    of rows however sparse the ids are. A file that is not on a shared mount is copied to the executors by Spark.
+    of rows however sparse the ids are.
     """
-    mounted_path, shipped_name = _reach(spark, path)
+    file = _reachable(Location(spark, path))
+    mounted_path, shipped_name = file.mounted_path(), file.name
 
     def connect() -> closing[sqlite3.Connection]:
-        file = Path(mounted_path or SparkFiles.get(shipped_name)).absolute()
-        return closing(sqlite3.connect(f"{file.as_uri()}?mode=ro", uri=True))
+        local = Path(mounted_path or SparkFiles.get(shipped_name)).absolute()
+        return closing(sqlite3.connect(f"{local.as_uri()}?mode=ro", uri=True))
 
     try:
         with connect() as database:
+            rows_per_task = rows_per_task or _share_of_rows(database, table, spark.sparkContext.defaultParallelism)
             schema, queries = _plan_reads(database, table, rows_per_task)
     except sqlite3.Error as error:
         raise SourceError(f"cannot read table {table} of {path}: {error}") from error
@@ -72,18 +63,31 @@ def read_sqlite_table(spark: SparkSession, path: str, table: str, rows_per_task:
     return spark.range(len(queries), numPartitions=len(queries)).mapInArrow(read_ranges, schema)
 
 
-def _reach(spark: SparkSession, path: str) -> tuple[str | None, str | None]:
-    location = Location(spark, path)
-    if not location.exists():
-        raise SourceError(f"there is no database file {path}")
-    qualified = location.qualified()
-    if qualified.startswith("file:"):
-        return qualified.removeprefix("file:"), None
-    spark.sparkContext.addFile(qualified)
-    return None, location.name
+def _reachable(file: Location) -> Location:
+    """The file if every executor can open it as it is, or else a copy in the shared folder.
+
+    SQLite opens local paths only, so a copy that is not on a mount is also fetched to every executor. It must outlive
+    any scope, since an executor that joins later fetches it too.
+    """
+    if not file.exists():
+        raise SourceError(f"there is no database file {file.path}")
+    shared = application_folder(file.spark)
+    if file.mounted_path() and (runs_on_one_machine(file.spark) or file.qualified().startswith(shared.qualified())):
+        return file
+    copy = shared.new_folder("database")
+    file.copy_to(copy)
+    if not copy.mounted_path():
+        file.spark.sparkContext.addFile(copy.qualified())
+    return copy
+
+
+def _share_of_rows(database: sqlite3.Connection, table: str, n_cores: int) -> int:
+    (n_rows,) = database.execute(f"SELECT count(*) FROM {_quoted(table)}").fetchone()
+    return min(max(math.ceil(n_rows / n_cores), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
 
 
 def _plan_reads(database: sqlite3.Connection, table: str, rows_per_task: int) -> tuple[StructType, list[tuple]]:
+    """The table's schema, and for each task a statement with its parameters."""
     columns = database.execute("SELECT name, type, pk FROM pragma_table_info(?)", [table]).fetchall()
     if not columns:
         raise sqlite3.OperationalError("no such table")
@@ -95,8 +99,8 @@ def _plan_reads(database: sqlite3.Connection, table: str, rows_per_task: int) ->
     key = _index_key(database, table, columns)
     starts = _range_starts(database, table, key, rows_per_task) if key else []
     if not starts:
-        return schema, [(select,)]
-    closed = [(f"{select} WHERE {key} >= ? AND {key} < ?", ends) for ends in zip(starts, starts[1:])]
+        return schema, [(select, ())]
+    closed = [(f"{select} WHERE {key} >= ? AND {key} < ?", ends) for ends in pairwise(starts)]
     return schema, [*closed, (f"{select} WHERE {key} >= ?", starts[-1:])]
 
 

@@ -59,7 +59,8 @@ resolved_places AS (
 ),
 mentions AS (
     SELECT searched.*, country, municipality_id
-    FROM (SELECT * EXCLUDE (areaids), len(areaids) AS n_listed, unnest(areaids) AS areaid FROM clean_searches) AS searched
+    FROM (SELECT * EXCLUDE (areaids), len(areaids) AS n_listed, unnest(areaids) AS areaid
+          FROM clean_searches) AS searched
     LEFT JOIN rooted_places ON areaid = geographyid
 ),
 country_searches AS (SELECT DISTINCT * EXCLUDE (areaid, municipality_id) FROM mentions WHERE country IS NOT NULL),
@@ -80,7 +81,8 @@ daily_series AS (
 ),
 area_pairs AS (
     WITH named AS (SELECT DISTINCT search, areaid FROM mentions WHERE areaid IS NOT NULL),
-         counted AS (SELECT dense_rank() OVER (ORDER BY search) AS number, areaid, count(*) OVER (PARTITION BY areaid) AS n
+         counted AS (SELECT dense_rank() OVER (ORDER BY search) AS number, areaid,
+                            count(*) OVER (PARTITION BY areaid) AS n
                      FROM named)
     SELECT a.areaid AS area_a, b.areaid AS area_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b
     FROM counted AS a JOIN counted AS b ON a.number = b.number AND a.areaid < b.areaid

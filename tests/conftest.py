@@ -4,10 +4,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hearthlake.operators.joins import BROADCAST_LIMIT_SETTING
 from hearthlake.session import build_session
 from tests.support import made_up
+from tests.support.plans import assert_scales
 from tests.support.spark import settings
 
 
@@ -16,8 +19,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone, so the tests use an unusual one.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -45,8 +50,32 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small inputs take the routes of large ones: no broadcasts, and groups that span partitions."""
+def remote_folder(spark, tmp_path_factory):
+    """A folder that, like one on HDFS, has a scheme of its own and can be reached only through Hadoop."""
+    folder = tmp_path_factory.mktemp("remote")
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{folder.name}.link./data", folder.as_uri())
+    with settings(spark, {f"fs.viewfs.mounttable.{folder.name}.link./data": folder.as_uri()}):
+        yield f"viewfs://{folder.name}/data"
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the routes of large ones: no broadcasts, and groups that span partitions.
+
+    The plan of every table that is written and of every result that is fetched must also be fit for a large input.
+    """
+    write, fetch = DataFrameWriter.parquet, DataFrame.toArrow
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    def check_and_fetch(df):
+        assert_scales(df)
+        return fetch(df)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    monkeypatch.setattr(DataFrame, "toArrow", check_and_fetch)
     large = {
         BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -152,8 +152,8 @@ def place(geographyid, parentid, name=None, kind=None):
 
 
 def change(change_id, day, change_type, geographyid, parentid=None, name=None):
-    moment = NEW_YEAR + timedelta(days=day)
-    return {"change_id": change_id, "changed_at": moment, "change_type": change_type} | place(geographyid, parentid, name)
+    heading = {"change_id": change_id, "changed_at": NEW_YEAR + timedelta(days=day), "change_type": change_type}
+    return heading | place(geographyid, parentid, name)
 
 
 def awkward_tables(seed):
@@ -194,17 +194,17 @@ def _awkward_export(draw, geography):
 
     def row(source, chance_of_dirt):
         text = spelled if draw.random() < chance_of_dirt else lambda number: None if number is None else str(number)
-        return {"geographyid": text(source["geographyid"]), "parentid": text(source["parentid"]), "name": source["name"]}
+        return place(text(source["geographyid"]), text(source["parentid"]), source["name"])
 
     return [row(source, 0.2) for source in geography] + [row(source, 1) for source in draw.sample(geography, 25)]
 
 
 def _awkward_changes(draw, ids):
-    rows = []
+    rows, parents = [], [0, 0, 1, 2, 3, 8, 9, 12, 20, 999, None]
     for change_id in draw.sample(range(1000), 200):
         target = draw.choice([1, 8, 9] if draw.random() < 0.6 else [*ids[:44], 777])
         kind = draw.choice(["insert", "update", "update", "update", "DELETE", "delete"])
-        content = [] if kind == "delete" else [draw.choice([0, 0, 1, 2, 3, 8, 9, 12, 20, 999, None]), f"v{change_id % 4}"]
+        content = [] if kind == "delete" else [draw.choice(parents), f"v{change_id % 4}"]
         rows.append(change(change_id, draw.randrange(100), kind, target, *content))
     return rows + draw.sample(rows, 20)
 

@@ -1,4 +1,4 @@
-"""Reading results and plans out of Spark, and comparing results."""
+"""Reading results out of Spark and comparing them."""
 
 import math
 from contextlib import contextmanager
@@ -30,12 +30,6 @@ def rows_of(df):
     return _tuples(df.toArrow())
 
 
-def final_plan(df):
-    """Run the DataFrame and return the plan that adaptive execution ended up with."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def run_sql(sql, folder):
     """The column names and sorted rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:

@@ -79,7 +79,8 @@ def test_enrichment_keeps_repeated_null_and_unknown_areas(spark, keep_empty):
 
 def test_id_texts(spark):
     numbers = {" 12": 12, "+012 ": 12, "12.": 12, "-12.00": -12, str(HIGHEST): HIGHEST, f"{LOWEST}.0": LOWEST}
-    numbers |= {"0" * 30 + "7": 7} | dict.fromkeys(["", "12.5", "1,200", "x12", "1e3", "12\n", "١٢", str(2**63), None])
+    numbers |= {"0" * 30 + "7": 7}
+    numbers |= dict.fromkeys(["", "12.5", "1,200", "x12", "1e3", "12\n", "١٢", str(2**63), None])
     texts = spark.createDataFrame([(text,) for text in numbers], "text string")
     assert_same_rows(texts.withColumn("id", parse_id("text")), numbers.items())
 

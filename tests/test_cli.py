@@ -1,5 +1,7 @@
 """The command line, from raw files to an analyst's extract."""
 
+import pytest
+
 from hearthlake.cli import main
 from tests.support.made_up import log_rows, place, write_log_files, write_tables
 from tests.support.spark import rows_of
@@ -15,6 +17,30 @@ def test_from_raw_logs_to_an_extract(spark, tmp_path):
     assert rows_of(spark.read.parquet(extract).select("areaid", "country", "pricelow")) == [(1, "08", 9), (2, None, 9)]
 
 
+def test_a_lake_is_extended_checked_and_corrected(spark, tmp_path, caplog):
+    logs = write_log_files(tmp_path / "logs", data1=['{"areaIDs": [1]}', "{'areaIDs': [1, 1]}"])
+    write_tables(tmp_path, geography=[place(1, 0, "Old")], search_log=log_rows({"areaids": [1]}, {"areaids": [2]}))
+    geography, records, lake = (str(tmp_path / name) for name in ("geography.parquet", "search_log.parquet", "lake"))
+    assert main(["load", logs, geography, lake, "--mergeable"]) == 0
+    assert main(["recover", geography, lake]) == 0
+    assert main(["merge", records, geography, lake, "--by-month"]) == 0
+
+    write_tables(tmp_path, geography=[place(1, 0, "New")])
+    assert main(["verify", geography, lake]) == 1
+    assert "Old: 0 missing, 3 stale" in caplog.text
+    assert main(["reenrich", geography, lake]) == 0
+    assert main(["verify", geography, lake]) == 0
+    assert main(["status", lake]) == 0
+
+
+@pytest.mark.parametrize("name", ["convert", "load"])
+def test_a_stream_works_off_a_backlog_in_batches(spark, tmp_path, name):
+    inbox = write_log_files(tmp_path / "inbox", data1=['{"areaIDs": [1]}'], data2=['{"areaIDs": [2]}'])
+    geography = f"{write_tables(tmp_path, geography=[place(1, 0, 'Velmora')])}/geography.parquet"
+    assert main(["stream", name, inbox, str(tmp_path / "out"), "--geography", geography, "--files-per-batch", "1"]) == 0
+    assert (tmp_path / "out" / "checkpoint" / "commits" / "1").exists()
+
+
 def test_a_report_is_stored(spark, tmp_path):
     tables = write_tables(tmp_path, search_log=log_rows({"garage": True}, {"garage": True}))
     assert main(["report", "clean_records", tables, "--output", str(tmp_path / "out")]) == 0

@@ -14,6 +14,8 @@ from tests.support.spark import rows_of
 
 @pytest.fixture(params=["portal_tables", "awkward_tables"])
 def folder(request):
+    if request.param == "awkward_tables":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
@@ -67,7 +69,8 @@ def test_frequent_searches(spark, folder):
 
 def test_sample_sizes_and_weights(spark, folder):
     private = [row for row in brute_force.log_records(folder) if not brute_force.is_marked(row)]
-    population = {(name, row["record_id"], row["date"], row["listingtype"]) for name, row in by_country(folder, private)}
+    members = by_country(folder, private)
+    population = {(name, row["record_id"], row["date"], row["listingtype"]) for name, row in members}
     sizes = Counter(member[0] for member in population)
     sample = rows_of(estimates.sample_searches_by_country(spark, folder))
     assert len(set(sample)) == len(sample)

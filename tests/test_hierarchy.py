@@ -1,12 +1,15 @@
 """Walking up trees that are deep, broken or circular."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hearthlake.errors import DataError
 from hearthlake.operators.changes import apply_changes, place_versions
 from hearthlake.operators.hierarchy import climb, nearest, trail
 from hearthlake.operators.places import require_unique_ids, resolve_countries
 from hearthlake.operators.timeline import BUSY_VERSIONS, add_place_as_of
+from tests.support import brute_force
 from tests.support.made_up import change, frame, place
 from tests.support.spark import assert_same_rows, rows_of
 
@@ -42,6 +45,15 @@ def test_a_loop_does_not_cut_a_long_chain_short(spark, length, top, status):
     assert dict(rows_of(statuses)) == {status: length, "cycle": 1}
 
 
+@settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@given(parents=st.lists(st.integers(-1, 40), min_size=40, max_size=40))
+def test_any_table_of_parents_resolves_as_a_walk_by_hand_does(spark, parents):
+    places = [place(node, parent, f"place {node}") for node, parent in enumerate(parents)]
+    resolved = rows_of(resolve_countries(tree(spark, *places)))
+    assert len(resolved) == len(places)
+    assert {node: country for node, _, country, status in resolved if status == "ok"} == brute_force.countries(places)
+
+
 def test_folds_see_the_way_in_order(spark):
     geography = tree(spark, *(place(node, node - 1, "even" if node % 2 == 0 else None) for node in range(1, 8)))
     walks = climb(geography, path=trail("geographyid"), even=nearest("if(name = 'even', geographyid, NULL)"))

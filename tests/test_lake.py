@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthlake.errors import DataError, SetupError, SourceError
@@ -92,6 +93,25 @@ def test_a_load_that_stopped_between_its_writes_is_simply_repeated(spark, places
     assert_holds(lake, LATE[:1])
 
 
+def test_tasks_that_are_run_again_neither_double_nor_miscount_rows(spark, lake):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    rows = load.clean_rows(log(spark, EARLY))
+    assert lake.clean.write(rows.mapInArrow(fail_first_attempt, rows.schema))["n_rows"] == 3
+    assert rows_of(lake.clean.read()) == rows_of(rows)
+
+
+def test_a_lake_on_another_file_system(spark, places, geography_file, remote_folder):
+    Location(spark, f"{remote_folder}/raw").add_file("data1", "{'areaIDs': [11, 12]}\n")
+    lake = load.load_raw_logs(spark, f"{remote_folder}/raw", geography_file, f"{remote_folder}/lake", mergeable=True)
+    merge.merge_delivery(log(spark, EARLY), places, lake)
+    assert maintenance.compact(lake) == ["08", "Urnest/Halvo"]
+    assert_holds(lake, [{"areaids": [11, 12]}, *EARLY])
+
+
 def test_reading_some_countries_opens_no_other_files(spark, tmp_path, places, lake):
     load.load_searches(log(spark, EARLY), places, lake)
     for file in (tmp_path / "lake" / "enriched" / "country=Urnest%2FHalvo").glob("*.parquet"):

@@ -24,6 +24,8 @@ from tests.support.spark import rows_of, run_sql
 
 @pytest.fixture(params=["portal_tables", "awkward_tables"])
 def folder(request):
+    if request.param == "awkward_tables":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 
@@ -51,7 +53,8 @@ def test_listing_type(spark, folder, has_signal):
 
 
 def test_broker_likeness(spark, folder, has_signal):
-    later = [(row["record_id"], brute_force.is_marked(row)) for row in brute_force.log_records(folder) if not is_early(row)]
+    records = brute_force.log_records(folder)
+    later = [(row["record_id"], brute_force.is_marked(row)) for row in records if not is_early(row)]
     result = rows_of(score_broker_likeness(spark, folder))
     assert sorted(row[:2] for row in result) == sorted(later)
     assert all(0 <= score <= 1 for *_, score in result)
@@ -124,7 +127,8 @@ def test_forecast(spark, folder, has_signal):
     countries = {country for (country, day), n in counts.items() if n and day < FORECAST_START}
     days = [FORECAST_START + timedelta(days=ahead) for ahead in range(14)]
     result = rows_of(forecast_country_demand(spark, folder))
-    assert sorted(row[:3] for row in result) == sorted((c, day, counts.get((c, day), 0)) for c in countries for day in days)
+    actuals = [(country, day, counts.get((country, day), 0)) for country in countries for day in days]
+    assert sorted(row[:3] for row in result) == sorted(actuals)
     assert all(0 <= predicted < math.inf for *_, predicted in result)
     if has_signal:
         last_week = {day: days[ahead % 7] - timedelta(days=7) for ahead, day in enumerate(days)}
@@ -144,7 +148,9 @@ def test_forecast_continues_a_trend_with_its_weekly_pattern(spark):
 
 
 @pytest.mark.parametrize("n_early", [0, 1])
-@pytest.mark.parametrize("model", [infer_listing_type, score_broker_likeness, estimate_missing_budget, segment_visitors])
+@pytest.mark.parametrize(
+    "model", [infer_listing_type, score_broker_likeness, estimate_missing_budget, segment_visitors]
+)
 def test_next_to_no_training_data(spark, tmp_path, model, n_early):
     search = {"user_id": 1, "listingtype": "sale"}
     rows = log_rows(search | {"received_at": NEW_YEAR.replace(month=5)}, *[search | {"pricehigh": 500}] * n_early)

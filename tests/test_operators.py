@@ -25,7 +25,8 @@ def keyed_rows():
     """Rows of key, position and value. One key has most of them, and long runs of null values."""
     draw = random.Random(3)
     keys = [draw.choice(["hot"] * 8 + [None, None, "a", "z"]) for _ in range(600)]
-    return [(key, at, None if 20 < at < 550 or draw.random() < 0.3 else draw.randrange(9)) for at, key in enumerate(keys)]
+    values = [None if 20 < at < 550 or draw.random() < 0.3 else draw.randrange(9) for at in range(600)]
+    return list(zip(keys, range(600), values))
 
 
 def test_last_before(spark, as_if_large, keyed_rows):
@@ -79,7 +80,8 @@ def test_overlapping_pairs(spark, monkeypatch, min_shared, min_jaccard, min_size
         if n >= min_shared and n >= min_jaccard * (sizes[a] + sizes[b] - n) and min(sizes[a], sizes[b]) >= min_size
     ]
     assert expected
-    assert_same_rows(overlap.overlapping_pairs(memberships(spark, members), min_shared, min_jaccard, min_size), expected)
+    pairs = overlap.overlapping_pairs(memberships(spark, members), min_shared, min_jaccard, min_size)
+    assert_same_rows(pairs, expected)
 
 
 def test_two_huge_lists_are_counted_without_being_paired_up(spark):

@@ -13,7 +13,8 @@ from hearthlake.reports.quality import log_schema_drift, raw_log_health
 from hearthlake.schema import LOG_KEY_TYPES, SEARCH_FIELDS
 from tests.support import brute_force
 from tests.support.made_up import ODD_JSON, ODD_LITERALS
-from tests.support.spark import assert_same_rows, final_plan, rows_of
+from tests.support.plans import final_plan
+from tests.support.spark import assert_same_rows, rows_of
 
 
 def random_lines(serialise, n=4000):

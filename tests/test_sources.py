@@ -6,9 +6,11 @@ from contextlib import closing
 import pytest
 
 from hearthlake.errors import SourceError
-from hearthlake.sources.databases import read_sqlite_table
+from hearthlake.sources import sqlite
 from hearthlake.sources.geography import read_geography
+from hearthlake.sources.jdbc import read_jdbc_table
 from hearthlake.sources.log_files import list_sources, read_json_logs, read_lines
+from hearthlake.sources.sqlite import read_sqlite_table
 from hearthlake.sources.tables import read_records
 from tests.support.made_up import HIGHEST, LOWEST, write_log_files
 from tests.support.spark import assert_same_rows, rows_of, settings
@@ -27,7 +29,20 @@ def database(path, definition, rows):
 def test_lines_keep_blanks_and_the_name_of_their_file(spark, tmp_path):
     folder = write_log_files(tmp_path / "logs", **{"data1": ["a", "", " b "], "day 1+2 100%": ["c"], "_SUCCESS": ["x"]})
     assert list_sources(spark, folder) == ["data1", "day 1+2 100%"]
-    assert_same_rows(read_lines(spark, folder), [("data1", "a"), ("data1", ""), ("data1", " b "), ("day 1+2 100%", "c")])
+    expected = [("data1", "a"), ("data1", ""), ("data1", " b "), ("day 1+2 100%", "c")]
+    assert_same_rows(read_lines(spark, folder), expected)
+
+
+def test_files_in_subfolders_are_named_by_their_path(spark, tmp_path):
+    folder = write_log_files(tmp_path / "my logs", data1=["a"])
+    write_log_files(tmp_path / "my logs" / "hour=12", data1=["b"])
+    assert list_sources(spark, folder) == ["data1", "hour=12/data1"]
+    assert rows_of(read_lines(spark, f"{folder}/")) == [("data1", "a"), ("hour=12/data1", "b")]
+
+
+def test_a_single_file_is_a_source_too(spark, tmp_path):
+    file = f"{write_log_files(tmp_path / 'logs', data1=['a'], data2=['b'])}/data2"
+    assert (list_sources(spark, file), rows_of(read_lines(spark, file))) == (["data2"], [("data2", "b")])
 
 
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
@@ -60,13 +75,40 @@ def test_sqlite_rows_arrive_exactly_once(spark, tmp_path, definition, table):
     assert rows.rdd.getNumPartitions() == (1 if table == "places" else 3)
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_on_a_cluster_a_local_database_is_read_from_a_copy(spark, tmp_path, monkeypatch, remote_folder, is_mounted):
+    monkeypatch.setattr(sqlite, "runs_on_one_machine", lambda _: False)
+    path = database(tmp_path / "g.sqlite", "(geographyid INT, parentid INT, name TEXT)", PLACES)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {} if is_mounted else {"spark.checkpoint.dir": remote_folder}):
+            rows = read_sqlite_table(spark, path, "geography")
+    (tmp_path / "g.sqlite").write_text("out of the executors' reach")
+    assert_same_rows(rows, PLACES)
+
+
+def test_jdbc_rows_arrive_exactly_once(spark, tmp_path):
+    """Derby comes with Spark, and like SQLite it is a library that works on files, without a server."""
+    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url, places = f"jdbc:derby:{tmp_path}/portal", [*PLACES, (None, 1, "no id")]
+    table = spark.createDataFrame(places, "geographyId long, parentId long, name string")
+    table.coalesce(1).write.jdbc(f"{url};create=true", "geography")
+
+    rows = read_jdbc_table(spark, url, "geography", "geographyid", n_tasks=3)
+    assert_same_rows(rows, places)
+    assert rows.rdd.getNumPartitions() == 3
+    assert_same_rows(read_geography(spark, url).drop("kind"), places)
+    with pytest.raises(SourceError, match="table absent"):
+        read_geography(spark, url, "absent")
+
+
 def test_an_empty_sqlite_table_keeps_its_columns(spark, tmp_path):
     rows = read_sqlite_table(spark, database(tmp_path / "g.db", "(a INT, b REAL, c)", []), "geography")
     assert (rows.dtypes, rows.count()) == ([("a", "bigint"), ("b", "double"), ("c", "string")], 0)
 
 
 def test_geography_with_text_ids_and_no_kind(spark, tmp_path):
-    path = database(tmp_path / "g.sqlite", "(geographyId TEXT, parentId, name TEXT)", [("1", 0, "a"), (" 2", "1.0", "b")])
+    rows = [("1", 0, "a"), (" 2", "1.0", "b")]
+    path = database(tmp_path / "g.sqlite", "(geographyId TEXT, parentId, name TEXT)", rows)
     assert rows_of(read_geography(spark, path)) == [(1, 0, "a", None), (2, 1, "b", None)]
 
 
