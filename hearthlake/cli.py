@@ -99,6 +99,9 @@ def _parser() -> ArgumentParser:
     named["stream"].add_argument("--geography", **_ARGUMENTS["geography"])
     named["stream"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
     named["stream"].add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
+    named["stream"].add_argument(
+        "--forget-after", help="bound the state by ignoring records received this long before others, such as '3 days'"
+    )
     return parser
 
 
@@ -197,8 +200,12 @@ def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
     def lines() -> DataFrame:
         return stream_lines(spark, options.inbox, options.files_per_batch)
 
-    def rows(table: str) -> DataFrame:
-        return stream_table(spark, options.inbox, table, options.files_per_batch)
+    def changes() -> DataFrame:
+        return stream_table(spark, options.inbox, "geography_changes", options.files_per_batch)
+
+    def log() -> DataFrame:
+        rows = stream_table(spark, options.inbox, "search_log", options.files_per_batch)
+        return rows.withWatermark("received_at", options.forget_after) if options.forget_after else rows
 
     output, trigger = options.output, {"processingTime": options.every} if options.every else None
     match options.stream:
@@ -207,13 +214,13 @@ def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
         case "load":
             return load_continuously(lines(), _places(spark, options), Lake(spark, output), trigger)
         case "hourly-demand":
-            return HourlyDemand(spark, output).follow(rows("search_log"), _places(spark, options), trigger)
+            return HourlyDemand(spark, output).follow(log(), _places(spark, options), trigger)
         case "sessions":
-            return Sessions(spark, output).follow(rows("search_log"), trigger)
+            return Sessions(spark, output).follow(log(), trigger)
         case "latest-search":
-            return LatestSearches(spark, output).follow(rows("search_log"), trigger)
+            return LatestSearches(spark, output).follow(log(), trigger)
         case "countries":
-            return LiveCountries(spark, output).follow(_geography(spark, options), rows("geography_changes"), trigger)
+            return LiveCountries(spark, output).follow(_geography(spark, options), changes(), trigger)
     raise ValueError(f"there is no stream {options.stream}")
 
 

@@ -57,6 +57,11 @@ class Location:
         """Return the bytes of each data file in the folder."""
         return [status.getLen() for status in self._listing().values()]
 
+    def is_partitioned_by(self, column: str) -> bool:
+        """Whether the folder has such partitions. Unlike a listing, this is quick for any number of entries."""
+        system, pattern = (self / f"{column}=*")._open()
+        return len(system.globStatus(pattern)) > 0
+
     def partitions(self, column: str) -> dict[str | None, Location]:
         """Map each value of a partition column to its folder."""
         prefix = f"{column}="

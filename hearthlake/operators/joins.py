@@ -17,9 +17,10 @@ BROADCAST_LIMIT_MB = 256
 
 
 def can_broadcast(table: Stored) -> bool:
-    """Whether the memory that the table's rows were measured to take is within the limit."""
-    limit_mb = int(table.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB)))
-    return table.n_bytes <= limit_mb << 20
+    """Whether the memory that the table's rows take is within the limit, and the session allows broadcasts at all."""
+    conf = table.rows.sparkSession.conf
+    limit_mb = int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB)))
+    return table.n_bytes <= limit_mb << 20 and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def lookup_side(table: Stored) -> DataFrame:

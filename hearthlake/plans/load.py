@@ -126,8 +126,8 @@ def _write_datasets(searches: DataFrame, places: Walks, lake: Lake, run: Run) ->
     if run.mergeable:
         lake.seen.write(seen_rows(searches))
         searches = lake.seen.read()
-    run.stages["enriched"] = _write_clean(searches, lake, run)
-    written = lake.enriched.write(enriched_rows(lake.clean.read(), places), with_country=F.count("country"))
+    run.stages["enriched"] = n_areas = _write_clean(searches, lake, run)
+    written = lake.enriched.write(enriched_rows(lake.clean.read(), places), n_areas, with_country=F.count("country"))
     _reconcile(run, "enriched", written["n_rows"])
     run.stages["with_country"] = written["with_country"]
 

@@ -50,7 +50,7 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
     if lake.seen.exists():
         new = join_matching_nulls(new, lake.seen.read([*weeks, None]), SEARCH_FIELDS, "anti")
     with lake.change("delivery", repeatable=True) as change:
-        new, n_new = change.append(lake.seen, seen_rows(new))
+        new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=n_input)
         if not n_new and lake.clean.exists():
             return Merged(n_input, 0, 0)
         return Merged(n_input, *stage_new_searches(new, places, lake, change))
@@ -59,7 +59,7 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
 def stage_new_searches(searches: DataFrame, places: Walks, lake: Lake, change: StagedChange) -> tuple[int, int]:
     """Stage the clean and the enriched rows of private searches, and return how many there are of each."""
     clean, n_clean = change.append(lake.clean, clean_rows(searches))
-    _, n_enriched = change.append(lake.enriched, enriched_rows(clean, places))
+    _, n_enriched = change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_clean)
     return n_clean, n_enriched
 
 

@@ -16,6 +16,10 @@ from hearthlake.scratch import measured
 
 TARGET_FILE_BYTES = 128 << 20
 
+# A partitioned write gets one salt for every so many rows, so that a small one still makes one file per partition.
+ROWS_PER_SALT = 50_000
+MAX_SALTS = 8
+
 # Neighbouring rows come from the same search and compress well together, so they are moved in blocks.
 _BLOCK_ROWS = 256
 
@@ -53,13 +57,9 @@ class Dataset:
         rows = self.location.spark.read.schema(self.schema).parquet(self.location.path)
         return rows if partitions is None else rows.where(is_among(self.partition_by, partitions))
 
-    def write(self, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    def write(self, rows: DataFrame, expected_rows: int | None = None, **measures: Column) -> dict[str, Any]:
         """Replace the whole dataset. Return ``n_rows`` and the given aggregates over what was written."""
-        return self.save(self.clustered(rows), "overwrite", **measures)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
-        self.save(self.clustered(rows), "append")
+        return self.save(self.clustered(rows, expected_rows), "overwrite", **measures)
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[str | None]) -> None:
         """Make ``rows``, which must all belong to the partitions, their whole content. Others are not touched."""
@@ -77,20 +77,31 @@ class Dataset:
         observed.write.option("partitionOverwriteMode", overwrite).parquet(self.location.path, mode, self.partition_by)
         return observation.get
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few files, yet split a large partition over many tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+    def clustered(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+        """Bring each partition's rows together for few files, yet never leave a large partition to one task.
+
+        A salt divides every partition into a few parts, and Spark splits those further as their size demands. The
+        salt is the task that a row comes from, which keeps the rows of a search together and is the same on a retry.
+        """
+        if not self.partition_by:
+            return rows
+        n_salts = MAX_SALTS if expected_rows is None else min(expected_rows // ROWS_PER_SALT + 1, MAX_SALTS)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        return salted.hint("rebalance", self.partition_by, "_salt").drop("_salt")
 
     def read_in_shares_of(self, file_bytes: int) -> DataFrame:
         """Read the rows so that each task holds about one file's worth of a single partition."""
-        n_files = {value: math.ceil(folder.size() / file_bytes) or 1 for value, folder in self.partitions().items()}
-        if not n_files:
+        folders = self.partitions()
+        if not folders:
             return self.read()
-        # An empty partition value is stored as null, so the empty text is free to stand for null as a map key.
-        values = F.lit([value or "" for value in n_files])
-        partition = F.coalesce(self.partition_by, F.lit(""))
-        first_task = F.map_from_arrays(values, F.lit([0, *accumulate(n_files.values())][:-1]))[partition]
-        n_tasks = F.map_from_arrays(values, F.lit(list(n_files.values())))[partition]
+
+        def by_partition(numbers: list[int]) -> Column:
+            # An empty partition value is stored as null, so the empty text is free to stand for null as a map key.
+            keys = F.lit([value or "" for value in folders])
+            return F.map_from_arrays(keys, F.lit(numbers))[F.coalesce(self.partition_by, F.lit(""))]
+
+        n_files = [math.ceil(folder.size() / file_bytes) or 1 for folder in folders.values()]
+        *first_tasks, n_tasks = accumulate(n_files, initial=0)
         block = F.expr(f"hash(_metadata.file_name) + _metadata.row_index div {_BLOCK_ROWS}")
-        numbered = self.read().withColumn("_task", (first_task + F.pmod(block, n_tasks)).cast("int"))
-        return numbered.repartitionById(sum(n_files.values()), "_task").drop("_task")
+        task = by_partition(first_tasks) + F.pmod(block, by_partition(n_files))
+        return self.read().withColumn("_task", task.cast("int")).repartitionById(n_tasks, "_task").drop("_task")

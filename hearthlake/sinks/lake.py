@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.files import Location
 from hearthlake.schema import CLEAN_SCHEMA, ENRICHED_SCHEMA, SEARCH_SCHEMA
-from hearthlake.sinks.dataset import TARGET_FILE_BYTES, Dataset
+from hearthlake.sinks.dataset import Dataset
 from hearthlake.sinks.run_log import Run, RunLog
 
 _PLAN = "plan.json"
@@ -93,7 +93,8 @@ class Lake:
             if name in plan["appends"]:
                 _move_files(staged, dataset)
             if replacement := plan["replacements"].get(name):
-                rows = staged.read_in_shares_of(replacement["file_bytes"])
+                file_bytes = replacement["file_bytes"]
+                rows = staged.read_in_shares_of(file_bytes) if file_bytes else dataset.clustered(staged.read())
                 dataset.overwrite_partitions(rows, replacement["partitions"])
         self._journal.add_file(plan["name"], json.dumps(plan))
 
@@ -105,17 +106,20 @@ class StagedChange:
         self.plan = {"name": name, "appends": [], "replacements": {}}
         self._folder = folder
 
-    def append(self, dataset: Dataset, rows: DataFrame) -> tuple[DataFrame, int]:
+    def append(self, dataset: Dataset, rows: DataFrame, expected_rows: int | None = None) -> tuple[DataFrame, int]:
         """Stage rows to be added. Return them as staged, to be read within the block, and their number."""
         staged = dataset.under(self._folder)
-        n_rows = staged.write(rows)["n_rows"]
+        n_rows = staged.write(rows, expected_rows)["n_rows"]
         self.plan["appends"].append(dataset.location.name)
         return staged.read(), n_rows
 
     def replace(
-        self, dataset: Dataset, rows: DataFrame, partitions: Collection[str | None], file_bytes: int = TARGET_FILE_BYTES
+        self, dataset: Dataset, rows: DataFrame, partitions: Collection[str | None], file_bytes: int | None = None
     ) -> None:
-        """Stage the new content of some partitions. It may be computed from their present content."""
+        """Stage the new content of some partitions, to be stored in files of about ``file_bytes`` if that is given.
+
+        It may be computed from their present content.
+        """
         dataset.under(self._folder).save(rows, "overwrite")
         self.plan["replacements"][dataset.location.name] = {"partitions": list(partitions), "file_bytes": file_bytes}
 

@@ -21,8 +21,8 @@ from hearthlake.schema import SEARCH_FIELDS
 def list_sources(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's sources."""
     location = _existing(spark, folder)
-    if partitions := location.partitions("source_file"):
-        return list(partitions)
+    if location.is_partitioned_by("source_file"):
+        return list(location.partitions("source_file"))
     prefix = re.compile(_uri_prefix(location))
     return sorted(unquote(prefix.sub("", uri)) for uri in _lines(spark.read, location).inputFiles())
 
@@ -46,7 +46,7 @@ def read_json_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, location: Location) -> DataFrame:
-    if location.partitions("source_file"):
+    if location.is_partitioned_by("source_file"):
         lines = reader.schema("value string, source_file string").text(location.path)
     else:
         escaped = F.regexp_replace("_metadata.file_path", _uri_prefix(location), "")

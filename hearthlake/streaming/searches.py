@@ -1,8 +1,11 @@
 """Tables that a stream of search-log rows keeps current.
 
-There is no watermark: a record counts however late it arrives, and a redelivery never counts again. Each class is
-the stored table; ``follow`` starts the stream that maintains it. Where a batch adds to what is stored, it becomes
-the table's version of the same number, by which a replay is recognised.
+A record counts however late it arrives, and a redelivery never counts again. Each class is the stored table;
+``follow`` starts the stream that maintains it. Where a batch adds to what is stored, it becomes the table's version
+of the same number, by which a replay is recognised.
+
+To tell a redelivery, the state holds every record. If files arrive roughly in the collector's order, a watermark on
+``received_at`` bounds that state; searches that reached the collector late still count.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,16 +40,17 @@ class HourlyDemand(KeyedTable):
         def add(records: DataFrame, batch_id: int) -> None:
             if self.version() == batch_id:
                 return
-            added = once_per(records, places, "country").selectExpr(*self.KEYS, "1L AS n_records", "true AS is_new")
             totals = (
-                added.unionByName(self.read(), allowMissingColumns=True)
+                once_per(records.drop("received_at", "n_copies"), places, "country")
+                .selectExpr(*self.KEYS, "1L AS n_records", "true AS is_new")
+                .unionByName(self.read(), allowMissingColumns=True)
                 .groupBy(*self.KEYS)
                 .agg(F.sum("n_records").alias("n_records"), F.bool_or("is_new").alias("has_changed"))
             )
             self.upsert(totals.where("has_changed").drop("has_changed"), batch_id)
 
         hour_start = F.timestamp_seconds(period_number(search_time(), HOUR) * HOUR).alias("hour_start")
-        dated = drop_brokers(log).select("record_id", hour_start, "listingtype", "areaids")
+        dated = drop_brokers(log).select("record_id", "received_at", hour_start, "listingtype", "areaids")
         return start_without_repeats(dated.where("hour_start IS NOT NULL"), self.root, add, trigger)
 
 
@@ -79,7 +83,7 @@ class Sessions(KeyedTable):
 
     def follow(self, log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Merge each batch's new records into the stored sessions, which they may extend or join."""
-        visits = sessions.timed_visits(log).select("record_id", "user_id", "searched_at")
+        visits = sessions.timed_visits(log).select("record_id", "received_at", "user_id", "searched_at")
         return start_without_repeats(visits, self.root, self._absorb, trigger)
 
     def _absorb(self, visits: DataFrame, batch_id: int) -> None:

@@ -172,7 +172,7 @@ def test_reloading_changes_the_named_countries_only(spark, tmp_path, places, lak
 def append_in_pieces(spark, places, lake, searches):
     for search in searches:
         rows = spark.createDataFrame(brute_force.clean_data([search]), lake.clean.schema)
-        lake.enriched.append(load.enriched_rows(rows, places))
+        lake.enriched.save(load.enriched_rows(rows, places), "append")
 
 
 def test_compaction_merges_small_files_and_then_rests(spark, places, lake):

@@ -121,6 +121,17 @@ def test_a_late_record_joins_two_sessions(spark, deliver, output):
     assert_same_rows(table.read(), expected)
 
 
+def test_a_watermark_on_arrival_bounds_the_state_yet_counts_late_searches(spark, tmp_path, output):
+    table, inbox = Sessions(spark, output), tmp_path / "inbox"
+    for day, time in ((1, "10:00"), (9, "10:20"), (9, "10:20")):
+        row = visit(day, time, received_at=NEW_YEAR.replace(day=day))
+        frame(spark, "search_log", [row]).write.parquet(str(inbox), mode="append")
+        log = stream_table(spark, str(inbox), "search_log")
+        table.follow(log.withWatermark("received_at", "2 days")).awaitTermination()
+    assert rows_of(table.read()) == [(7, at("10:00"), at("10:20"), 2)]
+    assert rows_of(spark.read.format("statestore").load(f"{output}/checkpoint").select("key.record_id")) == [(9,)]
+
+
 def test_an_older_search_never_replaces_a_newer_one(spark, deliver, output):
     table = LatestSearches(spark, output)
     later = [visit(9, "09:00"), visit(4, "10:00"), visit(1, "08:00", user_id=8)]
