@@ -1,15 +1,21 @@
 """Every report, model and table job that can be run on a folder of the portal's tables, by name."""
 
-from collections.abc import Callable
+import inspect
+from collections.abc import Callable, Iterable
+from datetime import date
+from fractions import Fraction
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from hearthlake.errors import SetupError
 from hearthlake.models import budget, classifiers, forecast, recommend, segments
 from hearthlake.plans import geography as geography_jobs
 from hearthlake.plans import validation
 from hearthlake.reports import demand, estimates, geography, networks, quality, searches, visitors, wishes
 
-Report = Callable[[SparkSession, str], DataFrame]
+# Takes a session, the folder, and settings that all have defaults.
+Report = Callable[..., DataFrame]
 
 REPORTS: dict[str, Report] = {
     report.__name__: report
@@ -76,3 +82,39 @@ REPORTS: dict[str, Report] = {
         forecast.forecast_country_demand,
     )
 }
+
+# How a setting of each type is read from text.
+_READERS = {
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    int: int,
+    float: float,
+    Fraction: Fraction,
+    date: date.fromisoformat,
+    str | None: str,
+}
+
+
+def describe(name: str) -> str:
+    """What a report returns, and its settings with their defaults."""
+    settings = " ".join(f"{setting.name}={setting.default}" for setting in _settings(name).values())
+    return f"{name} {settings}\n\n{inspect.getdoc(REPORTS[name])}\n"
+
+
+def read_settings(name: str, assignments: Iterable[str]) -> dict[str, Any]:
+    """The keyword arguments of a report for texts such as ``min_days=30``."""
+    known, values = _settings(name), {}
+    for assignment in assignments:
+        key, _, text = assignment.partition("=")
+        if key not in known:
+            raise SetupError(f"{name} has no setting {key}; it has {', '.join(known) or 'none'}")
+        read = _READERS[known[key].annotation]
+        try:
+            values[key] = read(text)
+        except (KeyError, ValueError):
+            raise SetupError(f"{text!r} is no value for {key}") from None
+    return values
+
+
+def _settings(name: str) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(REPORTS[name], eval_str=True).parameters
+    return {key: parameter for key, parameter in parameters.items() if parameter.default is not parameter.empty}

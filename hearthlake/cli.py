@@ -5,16 +5,16 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.catalog import REPORTS
+from hearthlake.catalog import REPORTS, describe, read_settings
 from hearthlake.errors import DataError, HearthlakeError, SetupError
+from hearthlake.files import Location
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.plans import load, maintenance, merge, preprocess
 from hearthlake.session import build_session
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.dataset import TARGET_FILE_BYTES
-from hearthlake.sinks.lake import Lake
+from hearthlake.sinks.lake import WRONG_LOCALE, Lake
 from hearthlake.sources.geography import read_geography
 from hearthlake.sources.log_files import stream_lines
 from hearthlake.sources.tables import read_records, stream_table
@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "countries": {"help": "'' stands for no country", "nargs": "+", "type": lambda name: name or None},
     "report": {"help": ", ".join(REPORTS), "choices": list(REPORTS), "metavar": "name"},
+    "settings": {"help": "as listed by the describe command", "nargs": "*", "metavar": "setting=value"},
     "stream": {"help": ", ".join(_STREAMS), "choices": _STREAMS, "metavar": "name"},
 }
 
@@ -49,10 +50,14 @@ _ARGUMENTS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
     options = _parser().parse_args(arguments)
+    if options.command == "describe":
+        print(describe(options.report))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"hearthlake {options.command}")
     try:
+        _check_locale(spark, options)
         options.job(spark, options)
     except HearthlakeError as error:
         logger.error("%s failed: %s", options.command, error, exc_info=error.__cause__)
@@ -84,8 +89,10 @@ def _parser() -> ArgumentParser:
     add("verify", _verify, "geography", "lake")
     add("status", _status, "lake")
     add("extract", _extract, "lake", "output", "countries")
-    add("report", _report, "report", "tables")
+    add("report", _report, "report", "tables", "settings")
     add("stream", _stream, "stream", "inbox", "output")
+    described = commands.add_parser("describe", help="Tell what a report returns and which settings it has.")
+    described.add_argument("report", **_ARGUMENTS["report"])
 
     named = commands.choices
     modes = named["convert"].add_mutually_exclusive_group()
@@ -95,7 +102,8 @@ def _parser() -> ArgumentParser:
         named[name].add_argument("--mergeable", action="store_true", help="also store what later merges need")
     named["merge"].add_argument("--by-month", action="store_true", help="merge each month of arrival on its own")
     named["compact"].add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size to aim at")
-    named["report"].add_argument("--output", help="new Parquet folder for the result")
+    for name in ("report", "stream"):
+        named[name].add_argument("--save", help="new folder for the result, as plain Parquet")
     named["stream"].add_argument("--geography", **_ARGUMENTS["geography"])
     named["stream"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
     named["stream"].add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
@@ -184,44 +192,49 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report or model, and store its result or show the first rows."""
-    result = REPORTS[options.report](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    result = REPORTS[options.report](spark, options.tables, **read_settings(options.report, options.settings))
+    if options.save:
+        result.write.parquet(options.save)
     else:
         _show(result)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Process the files that have appeared since the last run."""
-    _start_stream(spark, options).awaitTermination()
 
-
-def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
     def lines() -> DataFrame:
         return stream_lines(spark, options.inbox, options.files_per_batch)
 
-    def changes() -> DataFrame:
-        return stream_table(spark, options.inbox, "geography_changes", options.files_per_batch)
-
     def log() -> DataFrame:
         rows = stream_table(spark, options.inbox, "search_log", options.files_per_batch)
         return rows.withWatermark("received_at", options.forget_after) if options.forget_after else rows
 
-    output, trigger = options.output, {"processingTime": options.every} if options.every else None
-    match options.stream:
-        case "convert":
-            return convert_continuously(lines(), ConvertedLogs(spark, output), trigger)
-        case "load":
-            return load_continuously(lines(), _places(spark, options), Lake(spark, output), trigger)
-        case "hourly-demand":
-            return HourlyDemand(spark, output).follow(log(), _places(spark, options), trigger)
-        case "sessions":
-            return Sessions(spark, output).follow(log(), trigger)
-        case "latest-search":
-            return LatestSearches(spark, output).follow(log(), trigger)
-        case "countries":
-            return LiveCountries(spark, output).follow(_geography(spark, options), changes(), trigger)
-    raise ValueError(f"there is no stream {options.stream}")
+    trigger = {"processingTime": options.every} if options.every else None
+    if options.stream == "convert":
+        result = ConvertedLogs(spark, options.output)
+        query = convert_continuously(lines(), result, trigger)
+    elif options.stream == "load":
+        lake = Lake(spark, options.output)
+        result, query = lake.enriched, load_continuously(lines(), _places(spark, options), lake, trigger)
+    elif options.stream == "hourly-demand":
+        result = HourlyDemand(spark, options.output)
+        query = result.follow(log(), _places(spark, options), trigger)
+    elif options.stream == "countries":
+        live = LiveCountries(spark, options.output)
+        feed = stream_table(spark, options.inbox, "geography_changes", options.files_per_batch)
+        result, query = live.countries, live.follow(_geography(spark, options), feed, trigger)
+    else:
+        result = (Sessions if options.stream == "sessions" else LatestSearches)(spark, options.output)
+        query = result.follow(log(), trigger)
+    query.awaitTermination()
+    if options.save:
+        result.read().write.parquet(options.save)
+
+
+def _check_locale(spark: SparkSession, options: Namespace) -> None:
+    folder = getattr(options, "lake", None) or getattr(options, "output", None)
+    if folder and not Location(spark, folder).takes_any_name():
+        raise SetupError(WRONG_LOCALE)
 
 
 def _filled_lake(spark: SparkSession, options: Namespace) -> Lake:

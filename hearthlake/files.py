@@ -36,6 +36,11 @@ class Location:
         scheme, _, path = self.qualified().partition(":")
         return path if scheme == "file" else None
 
+    def takes_any_name(self) -> bool:
+        """Whether names beyond ASCII work here. On a disk that depends on the locale in which the JVM started."""
+        encoding = self.spark.sparkContext._jvm.System.getProperty("sun.jnu.encoding")
+        return encoding == "UTF-8" or not self.mounted_path()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)

@@ -19,7 +19,10 @@ TOLERANCE = 0.005
 
 
 def segment_visitors(spark: SparkSession, folder: str, n_segments: int = 5, seed: int = 42) -> DataFrame:
-    """Assign every visitor to one of the segments that k-means finds."""
+    """Assign every visitor to one of the segments that k-means finds in their ``TRAITS``.
+
+    ``n_records`` and ``rent_share``, the first trait, help to tell what a segment stands for.
+    """
     shares = ", ".join(f"count_if({trait}) / count(*)" for trait in TRAITS)
     visitors = store(
         visitor_records(tables.search_log(spark, folder), "listingtype", "category", *AMENITIES)

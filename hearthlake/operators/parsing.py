@@ -54,10 +54,10 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
-def reject_misfits(converted: DataFrame) -> DataFrame:
-    """Also reject the converted lines in which a search field has the wrong type."""
+def convert_records(lines: DataFrame) -> DataFrame:
+    """Like ``convert_literals``, but also reject the lines in which a search field has the wrong type."""
     return (
-        parse_records(converted, "json_line")
+        parse_records(convert_literals(lines), "json_line")
         .withColumn("reason", F.coalesce("reason", "problem"))
         .withColumn("json_line", F.expr("if(reason IS NULL, json_line, NULL)"))
         .drop("problem", *SEARCH_FIELDS)

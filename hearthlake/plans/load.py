@@ -16,11 +16,11 @@ from hearthlake.operators.cleaning import by_broker, has_broker_mark, is_empty,
 from hearthlake.operators.enrichment import add_place, explode_areas
 from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.operators.parsing import drop_blank_lines, parse_records
+from hearthlake.operators.parsing import convert_records, drop_blank_lines, parse_records
 from hearthlake.operators.places import locate, require_unique_ids
-from hearthlake.plans.preprocess import gather_logs
 from hearthlake.schema import CLEAN_FIELDS, SEARCH_FIELDS
 from hearthlake.scratch import Stored, scratch_scope, store
+from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
 from hearthlake.sinks.run_log import Run
 from hearthlake.sources.geography import read_geography
@@ -49,11 +49,14 @@ def load_raw_logs(
     spark: SparkSession, raw_folder: str, geography_source: str, output: str, mergeable: bool = False
 ) -> Lake:
     """Convert raw logs into ``<output>/json_logs``, where rejected lines are kept too, and load them."""
-    lake = Lake(spark, output)
+    lake, lines = Lake(spark, output), read_lines(spark, raw_folder)
+    logs = ConvertedLogs(spark, (lake.root / "json_logs").path)
     with scratch_scope(spark):
         places = checked_places(read_geography(spark, geography_source))
-        logs = gather_logs(spark, raw_folder, (lake.root / "json_logs").path, overwrite=True)
-        load_searches(logs.records(), places, lake, mergeable)
+        converted = logs.write(convert_records(lines), "overwrite")
+        with lake.full_load("load from raw logs", mergeable) as run:
+            run.stages |= {"lines": converted["n_rows"], "records": converted["n_accepted"]}
+            _write_datasets(private_searches(logs.records()), places, lake, run)
     return lake
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.errors import DataError, SetupError
-from hearthlake.operators.parsing import convert_literals, reject_misfits
+from hearthlake.operators.parsing import convert_literals, convert_records
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sources.log_files import list_sources, read_lines
 
@@ -19,9 +19,7 @@ def convert_logs(spark: SparkSession, raw_folder: str, output: str, strict: bool
 
     An existing output is never overwritten. With ``strict``, one unreadable line fails the job before it writes.
     """
-    logs = ConvertedLogs(spark, output)
-    if logs.root.exists():
-        raise SetupError(f"the output {output} already exists")
+    logs = _new_output(spark, output)
     converted = convert_literals(read_lines(spark, raw_folder))
     if strict and (rejected := converted.where("reason IS NOT NULL").first()):
         raise DataError(f"{rejected.source_file} has an unreadable line ({rejected.reason}): {rejected.line}")
@@ -29,15 +27,13 @@ def convert_logs(spark: SparkSession, raw_folder: str, output: str, strict: bool
     return logs
 
 
-def gather_logs(spark: SparkSession, raw_folder: str, output: str, overwrite: bool = False) -> ConvertedLogs:
-    """Convert all raw files into one folder that holds only records the main load accepts.
+def gather_logs(spark: SparkSession, raw_folder: str, output: str) -> ConvertedLogs:
+    """Convert all raw files into one new folder that holds only records the main load accepts.
 
     Lines with a search field of the wrong type are set aside together with the unreadable ones.
     """
-    logs = ConvertedLogs(spark, output)
-    if logs.root.exists() and not overwrite:
-        raise SetupError(f"the output {output} already exists")
-    logs.write(reject_misfits(convert_literals(read_lines(spark, raw_folder))), "overwrite")
+    logs = _new_output(spark, output)
+    logs.write(convert_records(read_lines(spark, raw_folder)))
     return logs
 
 
@@ -94,3 +90,10 @@ class ResumableConversion:
                 F.expr("max(run) AS finished_in_run"),
             )
         )
+
+
+def _new_output(spark: SparkSession, output: str) -> ConvertedLogs:
+    logs = ConvertedLogs(spark, output)
+    if logs.root.exists():
+        raise SetupError(f"the output {output} already exists")
+    return logs

@@ -12,17 +12,14 @@ from hearthlake.reports import inputs
 from hearthlake.scratch import store
 from hearthlake.sources import tables
 
-TOP_AREAS = 10
-TOP_GAINS = 5
-
-# A spike is a day with at least this many searches, and more than this multiple of the median of the days before.
-SPIKE_MIN_SEARCHES = 10
-SPIKE_FACTOR = 2
-SPIKE_BASELINE_DAYS = 28
-
 
 def country_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country: enriched rows, searches, areas, and its share when each search is divided among its areas."""
+    """The size of each country's demand, counted in four ways. Areas without a country form one more row.
+
+    ``n_rows`` counts the areas that clean searches name, ``n_searches`` those searches and ``n_areas`` the distinct
+    areas. ``weighted_searches`` divides each search evenly among its areas, so that long lists do not dominate and the
+    ``share`` of all countries adds up to 1.
+    """
     searches = inputs.searches(spark, folder, F.expr("array_size(areaids) AS n_listed"))
     totals = (
         enrich(searches, locate(tables.geography(spark, folder)))
@@ -39,10 +36,11 @@ def country_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Searches by country, listing type, category and month, with all subtotals.
+    """Dated clean searches by country, listing type, category and month, with all subtotals, for pivot tables.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions left out. In totals over countries a search counts only in
-    its first country, which makes all counts additive, so the cube is built from a small aggregate.
+    ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions left out, which tells a subtotal from a real null. In totals
+    over countries a search counts only in one of its countries. That makes all counts additive, so the cube is built
+    from a small aggregate.
     """
     searches = inputs.searches(spark, folder, "listingtype", "category", search_month().alias("search_month"))
     dimensions = ["country", "listingtype", "category", "search_month"]
@@ -66,7 +64,11 @@ def demand_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country's searches on every day, with the 7-day mean, the ratio to a week before and the running total."""
+    """Each country's dated clean searches on every day, with zeros for quiet days, ready to be charted.
+
+    ``mean_7d`` is the mean of the last seven days once there are as many, ``week_ratio`` compares the day with the same
+    day a week before, and ``n_to_date`` is the running total.
+    """
     by_day = "PARTITION BY country ORDER BY search_day"
     return inputs.with_empty_days(inputs.daily_searches(spark, folder)).selectExpr(
         "*",
@@ -76,22 +78,32 @@ def daily_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a country's searches jump far above ``baseline``, their median over the four weeks before."""
-    days_before = Window.partitionBy("country").orderBy("search_day").rowsBetween(-SPIKE_BASELINE_DAYS, -1)
-    lower, upper = (SPIKE_BASELINE_DAYS - 1) // 2, SPIKE_BASELINE_DAYS // 2
+def demand_spikes(
+    spark: SparkSession, folder: str, min_searches: int = 10, factor: float = 2, baseline_days: int = 28
+) -> DataFrame:
+    """The days on which a country's searches jump, as after a campaign or when a crawler arrives.
+
+    A spike has ``min_searches`` or more, and over ``factor`` times the ``baseline``: the median of the
+    ``baseline_days`` before it. Days with a shorter past are not judged.
+    """
+    days_before = Window.partitionBy("country").orderBy("search_day").rowsBetween(-baseline_days, -1)
+    lower, upper = (baseline_days - 1) // 2, baseline_days // 2
     return (
         inputs.with_empty_days(inputs.daily_searches(spark, folder))
         .withColumn("recent", F.sort_array(F.collect_list("n_searches").over(days_before)))
-        .where(f"array_size(recent) = {SPIKE_BASELINE_DAYS}")
+        .where(f"array_size(recent) = {baseline_days}")
         .withColumn("baseline", F.expr(f"(get(recent, {lower}) + get(recent, {upper})) / 2"))
-        .where(f"n_searches >= {SPIKE_MIN_SEARCHES} AND n_searches > {SPIKE_FACTOR} * baseline")
+        .where(f"n_searches >= {min_searches} AND n_searches > {factor} * baseline")
         .drop("recent")
     )
 
 
-def top_areas_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The most searched areas of each country, for sale and for rent. Spark takes the top of each task first."""
+def top_areas_per_country(spark: SparkSession, folder: str, n_top: int = 10) -> DataFrame:
+    """The ``n_top`` areas of each country that most clean searches name, for sale and for rent.
+
+    Only the area itself counts, not the places below it, and ties go to the smaller id. Spark takes the top of each
+    task first, so no country is sorted whole.
+    """
     searches = inputs.searches(spark, folder, "listingtype").where(for_sale_or_rent())
     counts = (
         searches.selectExpr("listingtype", "explode(array_distinct(areaids)) AS areaid")
@@ -103,13 +115,17 @@ def top_areas_per_country(spark: SparkSession, folder: str) -> DataFrame:
         add_place(counts, locate(tables.geography(spark, folder), "name"), "name AS area_name", "country")
         .where("country IS NOT NULL")
         .withColumn("area_rank", F.row_number().over(most_first))
-        .where(f"area_rank <= {TOP_AREAS}")
+        .where(f"area_rank <= {n_top}")
         .select("country", "listingtype", "area_rank", "areaid", "area_name", "n_searches")
     )
 
 
-def trending_municipalities(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country and month, the municipalities whose searches grew most over the month before."""
+def trending_municipalities(spark: SparkSession, folder: str, n_top: int = 5) -> DataFrame:
+    """Per country and month, the ``n_top`` municipalities whose dated clean searches grew most.
+
+    ``n_searches`` is compared with ``n_previous``, the count in the month before, so the log's first month has no rows.
+    Only gains are listed, and ties go to the smaller id.
+    """
     monthly = store(
         inputs.searches_by_municipality(spark, folder, search_month().alias("search_month"))
         .groupBy("country", "municipality_id", "search_month")
@@ -126,13 +142,17 @@ def trending_municipalities(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.unix_date("search_month") > monthly.measures["first_month"])
         .where(gain > 0)
         .withColumn("gain_rank", F.row_number().over(by_gain))
-        .where(f"gain_rank <= {TOP_GAINS}")
+        .where(f"gain_rank <= {n_top}")
         .select("country", "search_month", "gain_rank", "municipality_id", "n_searches", "n_previous")
     )
 
 
 def subtree_demand_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every place that has a root, with the searches that name it and those that name it or anything below it."""
+    """The demand for every place that has a root, at any level of the tree and even if there is none.
+
+    ``n_direct`` counts the clean searches that name the place, and ``n_subtree`` those that name it or anything below
+    it. Searches with the same set of areas are counted first, so each set is taken up the tree once.
+    """
     places = climb(tables.geography(spark, folder), keep=["name", "kind"], path=trail("geographyid"))
     demand = (
         add_place(explode_areas(inputs.area_sets(spark, folder)), places, "if(status = 'ok', path, NULL) AS path")

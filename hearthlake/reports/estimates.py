@@ -20,8 +20,6 @@ REACH_DAYS = 28
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 1000
 
-FREQUENT_SHARE, FREQUENT_ERROR = 0.002, 0.0005
-
 
 def approx_visitor_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Estimated distinct visitors per country on each day and in the four weeks up to it.
@@ -53,7 +51,10 @@ def trailing_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_area_budget_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The low, middle and high upper price that people state, per area and listing type."""
+    """Per area and listing type, the low, middle and high budget (``p10``, ``p50``, ``p90``) of clean searches.
+
+    Each is a stated, positive upper price whose rank is nearly right; ``n_searches`` is exact.
+    """
     quantiles = F.percentile_approx("pricehigh", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
         clean_searches(tables.search_log(spark, folder))
@@ -66,12 +67,18 @@ def approx_area_budget_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_frequent_searches(spark: SparkSession, folder: str) -> DataFrame:
-    """The combinations of area, listing type and category that dominate the raw traffic."""
+def approx_frequent_searches(
+    spark: SparkSession, folder: str, min_share: float = 0.002, max_error: float = 0.0005
+) -> DataFrame:
+    """The combinations of area, listing type and category that dominate the raw traffic, and so are worth caching.
+
+    Every one with ``min_share`` of all mentions is listed. ``est_mentions`` is too low by ``max_error`` of them at
+    most.
+    """
     mentions = tables.search_log(spark, folder).select(
         F.explode(id_set("areaids")).alias("areaid"), "listingtype", "category"
     )
-    return frequent_rows(mentions, FREQUENT_SHARE, FREQUENT_ERROR).withColumnRenamed("estimate", "est_mentions")
+    return frequent_rows(mentions, min_share, max_error).withColumnRenamed("estimate", "est_mentions")
 
 
 def sample_searches_by_country(spark: SparkSession, folder: str, size: int = 100, seed: int = 42) -> DataFrame:

@@ -16,7 +16,11 @@ def geography_countries(spark: SparkSession, folder: str, strict: bool = False)
 
 
 def geography_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Every place that has a root, with that root, its depth, its path of names and the number of places below it."""
+    """Every place that has a root, as one flat row for labels and drill-downs.
+
+    ``depth`` counts the steps up to ``root_id``, ``path`` joins the names from there down, and ``n_descendants`` counts
+    the places below.
+    """
     names = Fold("coalesce(name, '')", "{upper} || ' > ' || {lower}")
     places = climb(tables.geography(spark, folder), ids=trail("geographyid"), path=names).rooted
     subtrees = places.selectExpr("explode(ids) AS geographyid").groupBy("geographyid").count()

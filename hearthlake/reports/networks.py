@@ -16,15 +16,15 @@ from hearthlake.reports import inputs
 from hearthlake.scratch import store
 from hearthlake.sources import tables
 
-MIN_PAIR_SEARCHES = 3
-MARKET_LINK_SEARCHES, MARKET_LINK_JACCARD = 5, Fraction(1, 5)
-MIN_AUDIENCE, AUDIENCE_JACCARD = 5, Fraction(1, 2)
 
+def cosearched_area_pairs(spark: SparkSession, folder: str, min_searches: int = 3) -> DataFrame:
+    """The pairs of areas that people see as alternatives: ``min_searches`` or more clean searches name both.
 
-def cosearched_area_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of areas that several searches name together, with the link's Jaccard index and lift."""
+    ``n_both`` counts those searches, and ``n_a`` and ``n_b`` all that name either area. ``jaccard`` is their overlap,
+    and ``lift`` says how much more often they meet than chance would have it.
+    """
     sets = store(inputs.area_sets(spark, folder), n_searches=F.sum("n_searches"))
-    return overlapping_pairs(_set_memberships(sets.rows), MIN_PAIR_SEARCHES).selectExpr(
+    return overlapping_pairs(_set_memberships(sets.rows), min_searches).selectExpr(
         "item_a AS area_a",
         "item_b AS area_b",
         "n_shared AS n_both",
@@ -35,16 +35,28 @@ def cosearched_area_pairs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def area_market_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every searched area with its market: the areas to which it is linked by being often searched together."""
+def area_market_clusters(
+    spark: SparkSession, folder: str, min_searches: int = 5, min_jaccard: Fraction = Fraction(1, 5)
+) -> DataFrame:
+    """Every searched area with its market, as searchers draw it rather than the administration.
+
+    Two areas are linked if ``min_searches`` clean searches name both and these are ``min_jaccard`` of those that name
+    either. A market is all that links connect; ``market_id`` is its smallest area.
+    """
     memberships = _set_memberships(store(inputs.area_sets(spark, folder)).rows)
-    links = overlapping_pairs(memberships, MARKET_LINK_SEARCHES, MARKET_LINK_JACCARD).select("item_a", "item_b")
+    links = overlapping_pairs(memberships, min_searches, min_jaccard).select("item_a", "item_b")
     markets = connected_components(memberships.selectExpr("item AS areaid").distinct(), "areaid", links)
     return markets.selectExpr("areaid", "component AS market_id", "component_size AS market_size")
 
 
-def similar_area_audiences(spark: SparkSession, folder: str) -> DataFrame:
-    """All pairs of areas that attract largely the same visitors. The search is exact and misses none."""
+def similar_area_audiences(
+    spark: SparkSession, folder: str, min_visitors: int = 5, min_similarity: Fraction = Fraction(1, 2)
+) -> DataFrame:
+    """The pairs of areas that attract largely the same visitors, be it in different searches.
+
+    Both have ``min_visitors`` or more. ``similarity`` is the ``n_shared`` visitors as a part of those of either area.
+    The search is exact and misses no pair.
+    """
     audiences = store(
         visitor_rows(tables.search_log(spark, folder))
         .selectExpr("user_id AS member", "explode(areaids) AS item")
@@ -53,13 +65,17 @@ def similar_area_audiences(spark: SparkSession, folder: str) -> DataFrame:
     ).rows
     widths = store(audiences.groupBy("member").agg(F.count("*").alias("width")))
     memberships = join_lookup(audiences, lookup_side(widths), ["member"]).withColumn("weight", F.lit(1))
-    return overlapping_pairs(memberships, min_jaccard=AUDIENCE_JACCARD, min_size=MIN_AUDIENCE).selectExpr(
+    return overlapping_pairs(memberships, min_jaccard=min_similarity, min_size=min_visitors).selectExpr(
         "item_a AS area_a", "item_b AS area_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
     )
 
 
-def area_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """PageRank of areas over the visitors' moves from one search's first area to the next one's."""
+def area_flow_rank(spark: SparkSession, folder: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The areas towards which visitors drift within a session.
+
+    A move leads from the first area of one record to that of the next. ``n_in`` and ``n_out`` count an area's moves,
+    and ``score`` is its PageRank over all of them.
+    """
     visits = sessions.timed_visits(tables.search_log(spark, folder)).withColumn("areaid", F.get("areaids", 0))
     moves = (
         sessions.steps(visits.where("areaid IS NOT NULL"), "areaid")
@@ -67,13 +83,14 @@ def area_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.expr("earlier.areaid AS source"), F.expr("areaid AS target"))
         .agg(F.count("*").alias("weight"))
     )
-    return pagerank(moves).withColumnRenamed("node", "areaid")
+    return pagerank(moves, iterations, damping).withColumnRenamed("node", "areaid")
 
 
 def broker_networks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every broker with the network of brokers to which shared records connect it.
+    """Every broker with their number of records and the network to which shared records connect them.
 
-    Linking a record's brokers to the smallest of them connects the same networks as linking all pairs would.
+    ``network_id`` is the network's smallest broker. Linking a record's brokers to the smallest of them connects the
+    same networks as linking all pairs would.
     """
     marked = tables.search_log(spark, folder).where(has_broker_mark())
     teams = store(

@@ -18,7 +18,7 @@ from hearthlake.operators.enrichment import add_place, explode_areas, once_per
 from hearthlake.operators.filling import filled_bounds
 from hearthlake.operators.hierarchy import climb
 from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side, merge_copies_for
-from hearthlake.operators.parsing import convert_literals, explode_keys, reject_misfits
+from hearthlake.operators.parsing import convert_records, explode_keys
 from hearthlake.operators.places import locate
 from hearthlake.operators.quantiles import percentile, ranked_values
 from hearthlake.reports import inputs
@@ -60,16 +60,20 @@ def raw_log_health(spark: SparkSession, folder: str) -> DataFrame:
 
     ``outcome`` is ``'record'`` or the reason for the rejection, and ``first_line_id`` points to an example.
     """
-    checked = reject_misfits(convert_literals(tables.log_lines(spark, folder, "raw_log_lines")))
     return (
-        checked.groupBy("source_file", F.expr("coalesce(reason, 'record') AS outcome"))
+        convert_records(tables.log_lines(spark, folder, "raw_log_lines"))
+        .groupBy("source_file", F.expr("coalesce(reason, 'record') AS outcome"))
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
         .withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("source_file")))
     )
 
 
 def log_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The top-level keys and value types that each JSON log file really holds, and in what share of its objects."""
+    """The top-level keys and value types that each JSON log file really holds, to notice when the portal changes.
+
+    ``share`` is ``n_lines`` as a part of the file's lines that are one JSON object, and ``is_declared`` tells the
+    search fields from keys that the load ignores.
+    """
     counts = store(
         explode_keys(tables.log_lines(spark, folder, "json_log_lines"))
         .groupBy("source_file", "json_key", "json_type")
@@ -117,7 +121,11 @@ def duplicate_search_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unresolved_area_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The searched area ids that reach no root, with the cause and the demand that loses its country."""
+    """The searched area ids that get no country, with the demand that is lost to each, so repairs can be ranked.
+
+    ``cause`` is null_id, unknown (not in the geography), orphan or cycle. ``n_mentions`` counts the id in the lists of
+    clean searches, and ``n_searches`` the searches that hold it.
+    """
     return (
         add_place(explode_areas(inputs.searches(spark, folder)), climb(tables.geography(spark, folder)), "status")
         .where("status IS DISTINCT FROM 'ok'")
@@ -127,7 +135,10 @@ def unresolved_area_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broker_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country and listing type, how many distinct searches each of the two broker filters removes."""
+    """Per country and listing type, how many distinct searches each of the two broker filters removes.
+
+    A search with both marks counts as a single broker's, and ``broker_share`` is the part that either filter removes.
+    """
     made_by = F.when(by_broker(), "broker").when(by_broker_group(), "group").otherwise("private")
     searches = distinct_searches(tables.search_log(spark, folder), search_id()).select(
         "search_id", "areaids", "listingtype", made_by.alias("made_by")
@@ -142,7 +153,11 @@ def broker_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day of search, how many seconds its records took to arrive: shows when a day can be taken as complete."""
+    """Per day of search, how long its dated records took to arrive: shows when a day can be taken as complete.
+
+    It counts those that came early, over an hour late and over a day late. ``p99_delay`` and ``max_delay`` are exact
+    and in seconds.
+    """
     delays = records(tables.search_log(spark, folder), "received_at", search_time().alias("searched_at")).select(
         utc_day("searched_at").alias("search_day"),
         F.expr("unix_seconds(received_at) - unix_seconds(searched_at) AS delay"),
@@ -163,7 +178,10 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_impact_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per listing type and bound, how many values filling supplies and how far that moves the mean."""
+    """Per listing type and bound, how many values of clean searches are stated, filled or left null.
+
+    ``mean_stated`` next to ``mean_after`` shows how far an average over the filled datasets would mislead.
+    """
     fills = filled_bounds()
     searches = clean_searches(tables.search_log(spark, folder)).withColumns(
         {f"{bound}_filled": filled for bound, filled in fills.items()}

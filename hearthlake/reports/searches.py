@@ -78,9 +78,10 @@ def enrich_as_of_search_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_covering_area(spark: SparkSession, folder: str) -> DataFrame:
-    """The smallest place that contains all areas of each private record, if they share a root.
+    """How widely people look: the smallest place that contains all rooted areas of each private record.
 
-    All paths from the root agree as far as the least and the greatest of them do, so two paths per record suffice.
+    It is null if they lie under different roots. All paths from a root agree as far as the least and the greatest of
+    them do, so two paths per record suffice.
     """
     places = climb(tables.geography(spark, folder), path=trail("struct(geographyid AS id, kind)"))
     mentions = explode_areas(private_records(tables.search_log(spark, folder), id_set("areaids").alias("areaids")))

@@ -14,29 +14,30 @@ from hearthlake.schema import BOUNDS, CLEAN_FIELDS
 from hearthlake.scratch import store
 from hearthlake.sources import tables
 
-# A visitor is taken for a crawler from this many active days, or this many records within an hour.
-CRAWLER_DAYS = 60
-CRAWLER_PEAK = 20
 
+def detect_crawlers(spark: SparkSession, folder: str, min_days: int = 60, min_peak: int = 20) -> DataFrame:
+    """The visitors who search on too many days or too fast to be people, which the broker filters do not catch.
 
-def detect_crawlers(spark: SparkSession, folder: str) -> DataFrame:
-    """The visitors who search on too many days or too fast to be people, with their busiest sliding hour.
-
-    Hourly counts rule out nearly everyone, so that only the few other visitors' records have to be sorted.
+    ``n_days`` counts the days on which their records arrived, and ``peak_hour`` the most that arrived within any sixty
+    minutes; either must reach its minimum. Hourly counts rule out nearly everyone, so that only the few other visitors'
+    records have to be sorted.
     """
     log = tables.search_log(spark, folder)
-    suspects = lookup_side(store(_activity(log).where(f"n_days >= {CRAWLER_DAYS} OR peak_limit >= {CRAWLER_PEAK}")))
+    suspects = lookup_side(store(_activity(log).where(f"n_days >= {min_days} OR peak_limit >= {min_peak}")))
     arrivals = visitor_records(log, F.unix_micros("received_at").alias("instant"))
     return (
         _peak_hours(join_lookup(arrivals, suspects, ["user_id"], "semi"))
         .join(suspects, "user_id")
-        .where(f"n_days >= {CRAWLER_DAYS} OR peak_hour >= {CRAWLER_PEAK}")
+        .where(f"n_days >= {min_days} OR peak_hour >= {min_peak}")
         .select("user_id", "n_records", "n_days", "peak_hour")
     )
 
 
 def unmarked_broker_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records without a broker mark whose visitor searched as a broker before, with the latest such record."""
+    """The records that pass for private although a record with a broker mark arrived earlier from the same user.
+
+    ``marked_record_id`` and ``brokerid`` are those of the latest such record, as evidence.
+    """
     log = tables.search_log(spark, folder)
     brokers = store(log.where(has_broker_mark()).select("user_id").distinct())
     everyones = records(log, "user_id", "received_at", "brokerid", has_broker_mark().alias("is_marked"))
@@ -53,7 +54,11 @@ def unmarked_broker_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_country_interest(spark: SparkSession, folder: str) -> DataFrame:
-    """For the visitors who mostly search in one country, how many also search in each other one."""
+    """For the visitors who mostly search in one country, how many also search in each other one.
+
+    A visitor's ``main_country`` has most of their records, or the first name among equals. ``share`` is the part of
+    that country's visitors who have a record in ``searched_country``.
+    """
     rows = visitor_rows(tables.search_log(spark, folder)).select("record_id", "user_id", "areaids")
     most_first = Window.partitionBy("user_id").orderBy(F.desc("count"), "country")
     return (
@@ -70,7 +75,11 @@ def cross_country_interest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per session of each visitor: its times, records, distinct areas, and first and last listing type."""
+    """One row per session: a visitor's dated records with no pause of over half an hour between them.
+
+    It has the session's number for that visitor, its first and last time and listing type, and its numbers of records
+    and distinct areas. Records are merged into half-hour spans before any visitor's timeline is sorted.
+    """
     visits = sessions.timed_visits(tables.search_log(spark, folder))
     ends = "struct(searched_at, record_id, listingtype)"
     spans = sessions.activity_spans(
@@ -94,7 +103,11 @@ def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_refinements(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each filter is set, cleared, raised, lowered or changed from one search of a session to the next."""
+    """How visitors adjust their filters from one record of a session to the next.
+
+    Per ``field`` and ``refinement`` (set, cleared, raised, lowered, or changed for what is no number), ``n_steps``
+    counts the steps that do so, and ``share`` is their part of all steps.
+    """
     fields = [field for field in CLEAN_FIELDS if field != "date"]
 
     def refinements(field: str) -> dict[str, str]:
@@ -121,7 +134,10 @@ def search_refinements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """For the visitors first seen in each week, how many searched again a given number of weeks later."""
+    """How long people keep searching: of the visitors first seen in a week, those who search ``weeks_later``.
+
+    Weeks begin on Monday and go by the date of the search. ``retention`` is ``n_visitors`` as a part of the cohort.
+    """
     week = F.trunc(utc_day("searched_at"), "week").alias("week")
     return (
         sessions.timed_visits(tables.search_log(spark, folder))

@@ -11,8 +11,6 @@ from hearthlake.schema import AMENITIES, LISTING_TYPES
 from hearthlake.sources import tables
 
 BUDGET_PERCENTS = (25, 50, 75, 90)
-MIN_SEARCHES_FOR_RATE = 5
-MIN_BUNDLE_PERCENT = 1
 
 # The grid's points are the first multiples of these steps.
 PRICE_STEPS, PRICE_POINTS = {"sale": 50_000, "rent": 200}, 20
@@ -20,7 +18,11 @@ LIVING_AREA_STEP, LIVING_AREA_POINTS = 25, 10
 
 
 def budget_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact percentiles of the stated upper price, per country, listing type and category."""
+    """Exact percentiles of what people would pay, per country, listing type and category.
+
+    A budget is a positive upper price that a clean search states itself; filled ones would swamp the result. Each
+    percentile is a price that occurs.
+    """
     keys = ["country", "listingtype", "category"]
     budgets = inputs.searches_by_country(spark, folder, "listingtype", "category", "pricehigh")
     ranked = ranked_values(budgets.where(for_sale_or_rent()).where("pricehigh > 0"), keys, "pricehigh")
@@ -29,9 +31,10 @@ def budget_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_size_demand_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country, how many searches a home of each grid price and size would satisfy.
+    """Per country and listing type, how many clean searches a home of each grid price and size would satisfy.
 
-    Searches are counted by the rectangle of grid points that they cover, and only rectangles are expanded.
+    Open bounds count as filled. Searches are counted by the rectangle of grid points that they cover, and only the
+    rectangles are expanded.
     """
     bounds = (filled.alias(bound) for bound, filled in filled_bounds().items())
     steps = " ".join(f"WHEN '{listingtype}' THEN {step}L" for listingtype, step in PRICE_STEPS.items())
@@ -71,8 +74,12 @@ def price_size_demand_grid(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def price_to_rent_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per municipality, the median price per square metre that buyers and renters of homes would pay."""
+def price_to_rent_by_municipality(spark: SparkSession, folder: str, min_searches: int = 5) -> DataFrame:
+    """Per municipality, what buyers and renters of homes would pay per square metre, and the ratio of the two.
+
+    A clean search's rate is its stated upper price over its stated lower living area. ``sale_rate`` and ``rent_rate``
+    are exact medians, each of ``min_searches`` or more.
+    """
     rates = (
         inputs.searches_by_municipality(spark, folder, "listingtype", "category", "pricehigh", "livingarealow")
         .where(for_sale_or_rent())
@@ -87,13 +94,13 @@ def price_to_rent_by_municipality(spark: SparkSession, folder: str) -> DataFrame
     return (
         medians.groupBy("municipality_id")
         .agg(*counts, *middles)
-        .where(f"n_sale >= {MIN_SEARCHES_FOR_RATE} AND n_rent >= {MIN_SEARCHES_FOR_RATE}")
+        .where(f"n_sale >= {min_searches} AND n_rent >= {min_searches}")
         .withColumn("price_to_rent", F.expr("sale_rate / rent_rate"))
     )
 
 
 def amenity_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Per country and listing type, how often each feature is wanted, declined or left open."""
+    """Per country, listing type and feature, the clean searches that want it, decline it or leave it open."""
     counts = ", ".join(
         f"""struct('{flag}' AS amenity, count_if({flag}) AS n_true, count_if(NOT {flag}) AS n_false,
                    count_if({flag} IS NULL) AS n_unset, count_if({flag}) / count(*) AS share_wanted)"""
@@ -108,8 +115,8 @@ def amenity_demand(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def amenity_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The sets of two or more features that searches often ask for together.
+def amenity_bundles(spark: SparkSession, folder: str, min_percent: int = 1) -> DataFrame:
+    """The sets of two or more features that ``min_percent`` of a listing type's clean searches want together.
 
     A search's features are one bit mask. Searches are counted by mask, and only the masks are expanded to subsets.
     """
@@ -127,7 +134,7 @@ def amenity_bundles(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("count").alias("n_searches"))
         # Every search holds the empty subset, so the largest count is the total.
         .withColumn("n_all", F.max("n_searches").over(Window.partitionBy("listingtype")))
-        .where(f"bit_count(subset) >= 2 AND n_searches * 100 >= n_all * {MIN_BUNDLE_PERCENT}")
+        .where(f"bit_count(subset) >= 2 AND n_searches * 100 >= n_all * {min_percent}")
         .selectExpr(
             "listingtype",
             f"concat_ws(',', {names}) AS bundle",

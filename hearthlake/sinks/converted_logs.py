@@ -9,12 +9,17 @@ Both are partitions of one write, so every line is read and converted once and n
 with a ``line_id`` keep it: an accepted one as a first key ``_line_id``, which the main load ignores.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.files import Location
 from hearthlake.schema import LOG_KEY_TYPES, LOG_SCHEMA
-from hearthlake.sources.log_files import read_lines
+from hearthlake.scratch import measured
+from hearthlake.sources.log_files import ACCEPTED_FOLDER, read_lines
+
+logger = logging.getLogger(__name__)
 
 _NUMBERED_JSON = """'{"_line_id": ' || line_id || if(json_line = '{}', '', ', ') || substr(json_line, 2)"""
 _NUMBER = r'\A\{"_line_id": (-?\d+)(?:, )?'
@@ -27,12 +32,12 @@ class ConvertedLogs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
-        self.accepted = self.root / "outcome=accepted"
+        self.accepted = self.root / ACCEPTED_FOLDER
         self.rejected = self.root / "outcome=rejected"
 
-    def write(self, converted: DataFrame, mode: str = "errorifexists") -> None:
-        """Write the whole folder."""
-        self._save(converted, mode, "static")
+    def write(self, converted: DataFrame, mode: str = "errorifexists") -> dict[str, int]:
+        """Write the whole folder, and return the ``n_rows`` lines and the ``n_accepted`` among them."""
+        return self._save(converted, mode, "static")
 
     def replace_sources(self, converted: DataFrame) -> None:
         """Replace the output of the given rows' source files and leave all others as they are."""
@@ -63,7 +68,7 @@ class ConvertedLogs:
         lines = self.spark.read.schema(f"{LOG_SCHEMA}, source_file string").json(self.accepted.path, mode="FAILFAST")
         return lines.selectExpr("source_file", *(f"{key} AS {key.lower()}" for key in LOG_KEY_TYPES))
 
-    def _save(self, converted: DataFrame, mode: str, overwrite: str, *subfolders: str) -> None:
+    def _save(self, converted: DataFrame, mode: str, overwrite: str, *subfolders: str) -> dict[str, int]:
         numbered = "line_id" in converted.columns
         accepted, rejected = (_NUMBERED_JSON, "line_id, line, reason") if numbered else ("json_line", "line, reason")
         texts = converted.selectExpr(
@@ -72,7 +77,11 @@ class ConvertedLogs:
             "source_file",
             *subfolders,
         )
-        writer = texts.write.mode(mode).option("partitionOverwriteMode", overwrite)
+        observed, observation = measured(texts, n_accepted=F.expr("count_if(outcome = 'accepted')"))
+        writer = observed.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy("outcome", "source_file", *subfolders).text(self.root.path)
         self.accepted.make_folder()
         self.rejected.make_folder()
+        counts = observation.get
+        logger.info("accepted %(n_accepted)d of %(n_rows)d lines", counts)
+        return counts

@@ -17,6 +17,7 @@ at a time may write to a lake.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
@@ -28,6 +29,10 @@ from hearthlake.schema import CLEAN_SCHEMA, ENRICHED_SCHEMA, SEARCH_SCHEMA
 from hearthlake.sinks.dataset import Dataset
 from hearthlake.sinks.run_log import Run, RunLog
 
+logger = logging.getLogger(__name__)
+
+WRONG_LOCALE = "start Spark with LC_ALL=C.UTF-8, or it garbles and skips countries whose name is not ASCII"
+
 _PLAN = "plan.json"
 _QUARANTINE_SCHEMA = "source_file string, line string, reason string, n_copies bigint"
 
@@ -38,6 +43,8 @@ class Lake:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
+        if not self.root.takes_any_name():
+            logger.warning(WRONG_LOCALE)
         self.clean = Dataset(self.root / "clean_data", CLEAN_SCHEMA)
         self.enriched = Dataset(self.root / "enriched", ENRICHED_SCHEMA, "country")
         self.quarantine = Dataset(self.root / "quarantine", _QUARANTINE_SCHEMA)

@@ -17,6 +17,9 @@ from hearthlake.files import Location
 from hearthlake.operators.parsing import drop_blank_lines, parse_records
 from hearthlake.schema import SEARCH_FIELDS
 
+# The part of a conversion's output that holds its JSON lines. Reading the output means reading this part.
+ACCEPTED_FOLDER = "outcome=accepted"
+
 
 def list_sources(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's sources."""
@@ -66,4 +69,5 @@ def _existing(spark: SparkSession, folder: str) -> Location:
     location = Location(spark, folder)
     if not location.exists():
         raise SourceError(f"there is no log folder {folder}")
-    return location
+    accepted = location / ACCEPTED_FOLDER
+    return accepted if not location.is_file() and accepted.exists() else location

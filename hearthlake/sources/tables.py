@@ -12,7 +12,10 @@ SPLIT_BYTES = 128 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    location = _location(spark, folder, name)
+    if not location.exists():
+        raise SourceError(f"there is no table {name} at {location.path}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location.path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -54,5 +57,9 @@ def log_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Parsing costs far more than reading, so a table that is too small to have a split for every core is dealt out.
     """
     lines, n_cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    is_small = Location(spark, f"{folder}/{name}.parquet").size() < n_cores * SPLIT_BYTES
+    is_small = _location(spark, folder, name).size() < n_cores * SPLIT_BYTES
     return lines.repartition(n_cores, "line_id") if is_small else lines
+
+
+def _location(spark: SparkSession, folder: str, name: str) -> Location:
+    return Location(spark, folder) / f"{name}.parquet"

@@ -1,9 +1,14 @@
 """The command line, from raw files to an analyst's extract."""
 
+from datetime import date
+from fractions import Fraction
+
 import pytest
 
+from hearthlake.catalog import REPORTS, describe, read_settings
 from hearthlake.cli import main
-from tests.support.made_up import log_rows, place, write_log_files, write_tables
+from hearthlake.errors import SetupError
+from tests.support.made_up import frame, log_rows, place, write_log_files, write_tables
 from tests.support.spark import rows_of
 
 
@@ -43,10 +48,50 @@ def test_a_stream_works_off_a_backlog_in_batches(spark, tmp_path, name):
 
 def test_a_report_is_stored(spark, tmp_path):
     tables = write_tables(tmp_path, search_log=log_rows({"garage": True}, {"garage": True}))
-    assert main(["report", "clean_records", tables, "--output", str(tmp_path / "out")]) == 0
+    assert main(["report", "clean_records", tables, "--save", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 
+def test_a_streams_table_is_saved_as_plain_parquet(spark, tmp_path):
+    inbox, saved = str(tmp_path / "inbox"), str(tmp_path / "saved")
+    frame(spark, "search_log", log_rows({"user_id": 7, "date": "2024-01-01 10:00:00"}) * 2).write.parquet(inbox)
+    assert main(["stream", "sessions", inbox, str(tmp_path / "out"), "--forget-after", "1 day", "--save", saved]) == 0
+    assert rows_of(spark.read.parquet(saved).select("user_id", "n_records")) == [(7, 1)]
+
+
+def test_a_report_takes_settings(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, search_log=log_rows({"user_id": 4711}), geography=[place(1, 1)])
+    assert main(["report", "detect_crawlers", tables, "min_days=1"]) == 0
+    assert "4711" in capsys.readouterr().out
+    assert main(["report", "geography_countries", tables, "strict=true"]) == 1
+
+
+def test_settings_are_read_by_their_type():
+    assert read_settings("infer_listing_type", ["training_end=2024-03-01"]) == {"training_end": date(2024, 3, 1)}
+    assert read_settings("area_market_clusters", ["min_jaccard=0.1"]) == {"min_jaccard": Fraction(1, 10)}
+    for wrong in ("folder=elsewhere", "strict=perhaps"):
+        with pytest.raises(SetupError):
+            read_settings("geography_countries", [wrong])
+
+
+def test_every_report_describes_itself_and_accepts_its_own_defaults(capsys):
+    for name, report in REPORTS.items():
+        assert main(["describe", name]) == 0
+        assert report.__doc__.splitlines()[0] in capsys.readouterr().out
+        defaults = describe(name).splitlines()[0].split()[1:]
+        assert len(read_settings(name, defaults)) == len(defaults)
+
+
 def test_a_failed_job_exits_with_an_error(spark, tmp_path, caplog):
     assert main(["convert", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1
     assert "there is no log folder" in caplog.text
+
+
+def test_a_locale_that_would_hide_countries_is_refused(spark, tmp_path, caplog):
+    system = spark.sparkContext._jvm.System
+    encoding = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        assert main(["status", str(tmp_path)]) == 1
+    finally:
+        system.setProperty("sun.jnu.encoding", encoding)
+    assert "UTF-8" in caplog.text

@@ -11,7 +11,7 @@ from hearthlake.sources.geography import read_geography
 from hearthlake.sources.jdbc import read_jdbc_table
 from hearthlake.sources.log_files import list_sources, read_json_logs, read_lines
 from hearthlake.sources.sqlite import read_sqlite_table
-from hearthlake.sources.tables import read_records
+from hearthlake.sources.tables import read_records, search_log
 from tests.support.made_up import HIGHEST, LOWEST, write_log_files
 from tests.support.spark import assert_same_rows, rows_of, settings
 
@@ -118,6 +118,7 @@ def test_missing_sources_are_named(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "numbers"))
     attempts = {
         "no log folder": lambda: read_lines(spark, str(tmp_path / "absent")),
+        "no table search_log": lambda: search_log(spark, str(tmp_path)),
         "no database file": lambda: read_geography(spark, str(tmp_path / "absent.db")),
         "no geography at": lambda: read_geography(spark, str(tmp_path / "absent")),
         "no such table": lambda: read_sqlite_table(spark, path, "absent"),
