@@ -6,6 +6,7 @@ in the JVM. The others go to Python's own literal reader, which evaluates nothin
 
 import ast
 import json
+import re
 import warnings
 
 import pandas as pd
@@ -15,24 +16,34 @@ from pyspark.sql import functions as F
 # Python's spelling and JSON's.
 _SPELLINGS = {"'": '"', "True": "true", "False": "false", "None": "null"}
 
-# Printable ASCII without quotes, backslashes or one of the three words: text that the rewrite leaves alone.
-_TEXT = r"'(?:[ !#-&(-EG-MO-SU-\[\]-~]++|(?!True|False|None)[TFN])*+'"
-_INTEGER = r"-?[1-9][0-9]{0,18}+|0"
+# Text that the rewrite leaves alone: printable ASCII without quotes or one of the three words, and escapes that JSON
+# spells the same way. Java looks listed characters up in a table, which is twice as fast as testing ranges.
+_ORDINARY = re.escape("".join(character for character in map(chr, range(32, 127)) if character not in "'\"\\TFN"))
+_SPECIAL = r"(?!True|False|None)[TFN]|\\[\\nrt]"
+_TEXT = rf"'[{_ORDINARY}]*(?:'|(?:(?:{_SPECIAL})[{_ORDINARY}]*)++')"
+_INTEGER = r"(?:-?[1-9][0-9]{0,18}+|0)(?!\.)"
 # Few enough digits for Python to print the number as it is written.
 _DECIMAL = r"-?(?:[1-9][0-9]{0,8}+|0)\.(?:[0-9]{0,3}[1-9]|0)"
-_SCALAR = rf"{_TEXT}|None|True|False|{_DECIMAL}|{_INTEGER}"
-_LIST = rf"\[(?:(?:{_SCALAR})(?:, (?!\])|(?=\])))*+\]"
-_PLAIN_DICT = rf"\A\{{(?:{_TEXT}: (?:{_SCALAR}|{_LIST})(?:, (?!\}})|(?=\}})))*+\}}\z"
+_SCALAR = rf"None|True|{_TEXT}|{_INTEGER}|False|{_DECIMAL}"
+_LIST = rf"\[(?:(?:{_SCALAR})(?:, (?:{_SCALAR}))*+)?\]"
+_INNER_DICT = rf"\{{{_TEXT}: (?:{_SCALAR})(?:, {_TEXT}: (?:{_SCALAR}))*+\}}"
+_ENTRY = rf"{_TEXT}: (?:{_SCALAR}|{_LIST}|{_INNER_DICT})"
+_PLAIN_DICT = rf"\A\{{{_ENTRY}(?:, {_ENTRY})*+\}}\z"
 
 
 def respell_plain_dict(line: Column) -> Column:
-    """The JSON of a flat dict in plain ``repr`` form, null for any other line. Repeated keys stay repeated."""
+    """The JSON of a dict in plain ``repr`` form, null for any other line. Repeated keys stay repeated."""
     text = line
     for python, in_json in _SPELLINGS.items():
         text = F.replace(text, F.lit(python), F.lit(in_json))
     return F.when(line.rlike(_PLAIN_DICT), text)
 
 
+def quoted_texts(respelled: Column) -> Column:
+    """The keys, each with its colon, and the strings of a respelled dict. If all differ, no key is repeated."""
+    return F.regexp_extract_all(respelled, F.lit('"[^"]*":?'), 0)
+
+
 def read_dict_literal(line: Column) -> Column:
     """A struct with the JSON of a dict literal in any syntax, or the reason why the line has none."""
 

@@ -18,7 +18,7 @@ STRING_MARK = "s"
 CORRUPT = "_corrupt"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
-_STRING_AFTER_QUOTE = r'"((?:[^"\\]++|\\.)*+")'
+_STRING_AFTER_QUOTE = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
 
 
 def parse_strictly(text: Column, fields: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.functions import json_text
-from hearthlake.functions.dict_literals import read_dict_literal, respell_plain_dict
+from hearthlake.functions.dict_literals import quoted_texts, read_dict_literal, respell_plain_dict
 from hearthlake.schema import LOG_KEY_TYPES, LOG_SCHEMA, SEARCH_FIELDS
 
 NOT_AN_OBJECT = "not exactly one JSON object"
@@ -18,8 +18,8 @@ def convert_literals(lines: DataFrame) -> DataFrame:
     line, plain = F.col("line"), F.col("_plain")
     respelled = (
         lines.withColumn("_plain", respell_plain_dict(line))
-        .withColumn("_keys", F.json_object_keys(plain))
-        .withColumn("_plain", F.expr("if(size(array_distinct(_keys)) = size(_keys), _plain, NULL)"))
+        .withColumn("_texts", quoted_texts(plain))
+        .withColumn("_plain", F.expr("if(size(array_distinct(_texts)) = size(_texts), _plain, NULL)"))
     )
     read = respelled.withColumn("_read", read_dict_literal(F.when(plain.isNull() & F.is_valid_utf8(line), line)))
     json_line = "coalesce(_plain, _read.json_line)"

@@ -29,6 +29,8 @@ ODD_LITERALS = [
     "{'category': 'σπίτι 🏡', 'k': '\x7f', 'tab': 'a\tb'}",
     "{'priceLow': 1, 'page': 2, 'priceLow': 3}",
     "{'priceLow': 'x', 'priceLow': 3}",
+    "{'k': 'a', ': x': 1, ': x': 2}",
+    r"{'a\\': 'b\\', 'c': '\\n\n\\True', 'a\\': 1}",
     "{'map': {'zoom': 1, 'zoom': 2}, 'zoom': 3}",
     "{'map': {'priceLow': 'nested'}, 'k': '}{'}",
     "{'areaIDs': (1, None, 2,), 'priceLow': 0x10, 'priceHigh': 1_000, 'roomsLow': +1,}",

@@ -106,3 +106,10 @@ def test_raw_log_health(spark, request, tables):
     kinds = raw_log_health(spark, folder).groupBy("source_file", F.expr(kind))
     expected = [(file, kind, len(found), min(found), len(found) / n_lines[file]) for (file, kind), found in ids.items()]
     assert_same_rows(kinds.agg(F.sum("n_lines"), F.min("first_line_id"), F.sum("share")), expected)
+
+
+def test_very_long_lines_are_read_whole(spark):
+    entries = [{"category": "xT" * 100_000 + end, "areaIDs": list(range(100_000))} for end in ("", "é")]
+    converted = convert_literals(as_frame(spark, map(repr, entries)))
+    parsed = parse_records(converted.selectExpr("json_line || ' ' AS line"))
+    assert_same_rows(parsed.select("category", "areaids"), [entry.values() for entry in entries])
