@@ -23,6 +23,10 @@ from hearthlake.sources import tables
 # Leads are looked up in pages, so that no join key matches more rows than this.
 PAGE_SIZE = 32
 
+# The areas of one search are found at the same time, and each visitor takes them in one of this many orders. Several
+# orders link a short list well; few keep a long list that many visitors send from linking all of its pairs.
+N_ORDERS = 8
+
 # A weight of one, in votes. Unlike fractions, whole votes add up the same in any order.
 VOTES = 1000
 
@@ -60,8 +64,8 @@ def _known_areas(log: DataFrame) -> DataFrame:
 
 def _leads(history: DataFrame) -> Stored:
     """The areas to which each ``seed`` area leads, by ``rank``. The null seed leads to all areas, by popularity."""
-    # Areas of one search are found at the same time; a hash orders them differently for each visitor.
-    shuffled = history.selectExpr("user_id", "areaid", "found", "n_known", "xxhash64(user_id, areaid) AS lot")
+    lot = f"xxhash64(pmod(xxhash64(user_id), {N_ORDERS}), areaid) AS lot"
+    shuffled = history.selectExpr("user_id", "areaid", "found", "n_known", lot)
     chained = last_before(shuffled, ["user_id"], ["found", "lot", "areaid"], F.col("areaid"), "previous")
     # Someone who searches everywhere says little about any two areas.
     links = chained.where("previous IS NOT NULL").selectExpr(

@@ -57,14 +57,7 @@ def similar_area_audiences(
     Both have ``min_visitors`` or more. ``similarity`` is the ``n_shared`` visitors as a part of those of either area.
     The search is exact and misses no pair.
     """
-    audiences = store(
-        visitor_rows(tables.search_log(spark, folder))
-        .selectExpr("user_id AS member", "explode(areaids) AS item")
-        .where("item IS NOT NULL")
-        .distinct()
-    ).rows
-    widths = store(audiences.groupBy("member").agg(F.count("*").alias("width")))
-    memberships = join_lookup(audiences, lookup_side(widths), ["member"]).withColumn("weight", F.lit(1))
+    memberships = _visitor_memberships(tables.search_log(spark, folder))
     return overlapping_pairs(memberships, min_jaccard=min_similarity, min_size=min_visitors).selectExpr(
         "item_a AS area_a", "item_b AS area_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity"
     )
@@ -108,3 +101,21 @@ def _set_memberships(area_sets: DataFrame) -> DataFrame:
     return area_sets.selectExpr(
         "set_id AS member", "n_searches AS weight", "array_size(areaids) AS width", "areaids"
     ).selectExpr("member", "weight", "width", "explode(areaids) AS item")
+
+
+def _visitor_memberships(log: DataFrame) -> DataFrame:
+    """Each visitor's areas. Of visitors with the very same areas, such as a farm of bots, one stands for all.
+
+    They are recognised by a 128-bit fingerprint, so that no visitor's areas have to be gathered in one row.
+    """
+    searched = visitor_rows(log).selectExpr("user_id AS member", "explode(areaids) AS item")
+    audiences = store(searched.where("item IS NOT NULL").distinct()).rows
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)))
+    representatives = store(
+        audiences.groupBy("member")
+        .agg(F.count("*").alias("width"), fingerprint.alias("fingerprint"))
+        .groupBy("width", "fingerprint")
+        .agg(F.min("member").alias("member"), F.count("*").alias("weight"))
+        .drop("fingerprint")
+    )
+    return join_lookup(audiences, lookup_side(representatives), ["member"])

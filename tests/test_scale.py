@@ -8,11 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearthlake.errors import SetupError
+from hearthlake.files import Location
 from hearthlake.operators.joins import BROADCAST_LIMIT_SETTING, can_broadcast, join_lookup, lookup_side
 from hearthlake.operators.ordered import last_before
-from hearthlake.reports import searches, visitors
+from hearthlake.reports import networks, searches, visitors
 from hearthlake.scratch import scratch_scope, shared_folder, store
+from hearthlake.sinks.dataset import Dataset
 from hearthlake.sources import tables
+from tests.support.made_up import log_rows, write_tables
 from tests.support.plans import assert_scales, final_plan, plan_text, scan_of
 from tests.support.spark import rows_of, settings
 
@@ -64,6 +67,23 @@ def test_an_ordered_scan_spreads_a_hot_key(spark, as_if_large, hot_rows):
     assert sum(sizes) == 19_999 and max(sizes) < 6000
 
 
+def test_a_farm_of_bots_with_one_long_list_is_paired_up_once(spark, tmp_path):
+    # Visitor by visitor, these made-up rows would give 400 million pairs.
+    bots = ({"user_id": bot, "areaids": list(range(400))} for bot in range(5000))
+    folder = write_tables(tmp_path, search_log=log_rows(*bots, {"user_id": -1, "areaids": [0, 1]}))
+    pairs = networks.similar_area_audiences(spark, folder)
+    assert rows_of(pairs.groupBy("n_shared").count()) == [(5000, 400 * 399 // 2 - 1), (5001, 1)]
+
+
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, hot_rows):
+    dataset = Dataset(Location(spark, str(tmp_path)), "value bigint, country string", "country")
+    rows = hot_rows.selectExpr("value", "'Velmora' AS country")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for expected_rows, is_split in ((10**9, True), (10, False)):
+            assert dataset.write(rows, expected_rows)["n_rows"] == 40_000
+            assert (len(dataset.partitions()["Velmora"].file_sizes()) > 1) == is_split
+
+
 def test_the_plan_check_notices_what_it_is_for(spark, portal_tables):
     log = tables.search_log(spark, portal_tables)
     searched = log.select("date").distinct()
