@@ -60,7 +60,7 @@ def _add_period(rows: DataFrame, place: str, periods: DataFrame, *columns: str)
 
 
 def _pass_busy_places(located: DataFrame, busy_periods: DataFrame, upwards: DataFrame) -> DataFrame:
-    """Take the waiting rows past one busy place at a time, until each has reached an end or come round in a loop.
+    """Take the waiting rows past one busy place at a time, until each has reached an end or closed a loop.
 
     A row finds the version in force by being sorted among the starts of the versions, which needs no range join.
     """

@@ -52,16 +52,17 @@ def reenrich(lake: Lake, places: Walks) -> DataFrame:
     moves = store(
         add_place(areas, places, f"{STORED_COUNTRY} AS new_country")
         .groupBy("old_country", "new_country")
-        .agg(F.sum("count").alias("n_rows"), F.count("areaid").alias("n_areas"))
-    ).rows
-    ends = moves.where("NOT old_country <=> new_country").selectExpr("explode(array(old_country, new_country))")
+        .agg(F.sum("count").alias("n_rows"), F.count("areaid").alias("n_areas")),
+        n_stored=F.sum("n_rows"),
+    )
+    ends = moves.rows.where("NOT old_country <=> new_country").selectExpr("explode(array(old_country, new_country))")
     # One name per partition folder.
     countries = [country for (country,) in ends.distinct().collect()]
     if countries:
         rows = add_place(lake.enriched.read(countries).drop("country"), places, f"{STORED_COUNTRY} AS country")
         with lake.change("reenrichment", repeatable=True) as change:
-            change.replace(lake.enriched, rows, countries)
-    return moves
+            change.replace(lake.enriched, lake.enriched.clustered(rows, moves.measures["n_stored"]), countries)
+    return moves.rows
 
 
 def verify(lake: Lake, places: Walks) -> DataFrame:

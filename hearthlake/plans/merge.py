@@ -5,9 +5,10 @@ therefore remembers its searches as they arrived, partitioned by the week of the
 date, so a delivery is compared with the weeks that it touches and no others.
 """
 
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +16,18 @@ from hearthlake.errors import SetupError
 from hearthlake.functions.times import received_before, search_week, utc_month
 from hearthlake.operators.cleaning import private_searches
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.operators.joins import join_matching_nulls
+from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
 from hearthlake.operators.parsing import convert_literals, parse_records
 from hearthlake.plans.load import clean_rows, enriched_rows, seen_rows
 from hearthlake.schema import SEARCH_FIELDS
 from hearthlake.scratch import scratch_scope, store
 from hearthlake.sinks.lake import Lake, StagedChange
 
-_REPORT_SCHEMA = (
-    "delivery date, n_input bigint, n_clean_added bigint, n_enriched_added bigint, "
-    "n_clean_total bigint, n_enriched_total bigint"
-)
+# A history of this many times a delivery's rows is first narrowed down by hash.
+LONG_HISTORY = 4
+
+_REPORT_COUNTS = ("n_input", "n_clean_added", "n_enriched_added", "n_clean_total", "n_enriched_total")
+_REPORT_SCHEMA = pa.schema([("delivery", pa.date32()), *((count, pa.int64()) for count in _REPORT_COUNTS)])
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,13 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
     if not lake.remembers_searches():
         raise SetupError(f"{lake.root.path} cannot recognise repeats; start it from a mergeable load or from nothing")
     n_input, weeks = delivery.agg(F.count("*"), F.collect_set(search_week().cast("string"))).first()
-    new = private_searches(delivery)
-    if lake.seen.exists():
-        new = join_matching_nulls(new, lake.seen.read([*weeks, None]), SEARCH_FIELDS, "anti")
-    with lake.change("delivery", repeatable=True) as change:
+    with scratch_scope(lake.spark), lake.change("delivery", repeatable=True) as change:
+        new = private_searches(delivery)
+        if lake.seen.exists():
+            history = lake.seen.read([*weeks, None])
+            if history.count() > LONG_HISTORY * n_input:
+                history = _possible_repeats(history, delivery)
+            new = join_matching_nulls(new, history, SEARCH_FIELDS, "anti")
         new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=n_input)
         if not n_new and lake.clean.exists():
             return Merged(n_input, 0, 0)
@@ -70,10 +75,8 @@ def recover_unconverted(places: Walks, lake: Lake) -> Merged:
     """
     if not lake.quarantine.exists():
         return Merged(0, 0, 0)
-    with scratch_scope(lake.spark):
-        converted = convert_literals(lake.quarantine.read().select("line"))
-        records = parse_records(converted, "json_line").where("problem IS NULL").selectExpr(*SEARCH_FIELDS)
-        return merge_delivery(store(records).rows, places, lake)
+    converted = convert_literals(lake.quarantine.read().select("line"))
+    return merge_delivery(parse_records(converted, "json_line").where("problem IS NULL"), places, lake)
 
 
 def monthly_deliveries(log: DataFrame) -> dict[date, DataFrame]:
@@ -92,5 +95,12 @@ def merge_deliveries(deliveries: dict[date, DataFrame], places: Walks, lake: Lak
         merged = merge_delivery(delivery, places, lake)
         n_clean += merged.n_clean_added
         n_enriched += merged.n_enriched_added
-        report.append((day, *astuple(merged), n_clean, n_enriched))
-    return lake.spark.createDataFrame(report, _REPORT_SCHEMA)
+        report.append({"delivery": day, **asdict(merged), "n_clean_total": n_clean, "n_enriched_total": n_enriched})
+    return lake.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT_SCHEMA))
+
+
+def _possible_repeats(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored searches whose hash also occurs in the delivery. Of the others, only the hash is ever shuffled."""
+    fingerprint = F.xxhash64(*SEARCH_FIELDS).alias("fingerprint")
+    shared = store(history.select(fingerprint).join(delivery.select(fingerprint).distinct(), "fingerprint", "semi"))
+    return join_lookup(history.select(*SEARCH_FIELDS, fingerprint), lookup_side(shared), ["fingerprint"], "semi")

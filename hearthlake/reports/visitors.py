@@ -40,9 +40,9 @@ def unmarked_broker_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = tables.search_log(spark, folder)
     brokers = store(log.where(has_broker_mark()).select("user_id").distinct())
-    everyones = records(log, "user_id", "received_at", "brokerid", has_broker_mark().alias("is_marked"))
+    all_records = records(log, "user_id", "received_at", "brokerid", has_broker_mark().alias("is_marked"))
     with_mark = last_before(
-        join_lookup(everyones, lookup_side(brokers), ["user_id"], "semi"),
+        join_lookup(all_records, lookup_side(brokers), ["user_id"], "semi"),
         keys=["user_id"],
         order=["received_at", "record_id"],
         value=F.expr("if(is_marked, struct(record_id, brokerid), NULL)"),

@@ -18,7 +18,7 @@ TARGET_FILE_BYTES = 128 << 20
 
 # A partitioned write gets one salt for every so many rows, so that a small one still makes one file per partition.
 ROWS_PER_SALT = 50_000
-MAX_SALTS = 8
+MAX_SALTS = 16
 
 # Neighbouring rows come from the same search and compress well together, so they are moved in blocks.
 _BLOCK_ROWS = 256
@@ -32,11 +32,15 @@ def is_among(column: str, values: Collection) -> Column:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Where a dataset is stored and in which shape."""
+    """Where a dataset is stored and in which shape.
+
+    Rows that differ only in the ``exploded`` column compress well together, and are written to the same file.
+    """
 
     location: Location
     schema: str
     partition_by: str | None = None
+    exploded: str | None = None
 
     def under(self, folder: Location) -> Dataset:
         """A dataset of the same name and shape in another folder."""
@@ -80,13 +84,13 @@ class Dataset:
     def clustered(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Bring each partition's rows together for few files, yet never leave a large partition to one task.
 
-        A salt divides every partition into a few parts, and Spark splits those further as their size demands. The
-        salt is the task that a row comes from, which keeps the rows of a search together and is the same on a retry.
+        A salt divides every partition into a few parts, and Spark splits those further as their size demands.
         """
         if not self.partition_by:
             return rows
         n_salts = MAX_SALTS if expected_rows is None else min(expected_rows // ROWS_PER_SALT + 1, MAX_SALTS)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        hashed = ", ".join(column for column in rows.columns if column != self.exploded)
+        salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({hashed}), {n_salts})"))
         return salted.hint("rebalance", self.partition_by, "_salt").drop("_salt")
 
     def read_in_shares_of(self, file_bytes: int) -> DataFrame:

@@ -46,7 +46,7 @@ class Lake:
         if not self.root.takes_any_name():
             logger.warning(WRONG_LOCALE)
         self.clean = Dataset(self.root / "clean_data", CLEAN_SCHEMA)
-        self.enriched = Dataset(self.root / "enriched", ENRICHED_SCHEMA, "country")
+        self.enriched = Dataset(self.root / "enriched", ENRICHED_SCHEMA, "country", exploded="areaid")
         self.quarantine = Dataset(self.root / "quarantine", _QUARANTINE_SCHEMA)
         self.seen = Dataset(self.root / "seen_searches", f"{SEARCH_SCHEMA}, search_week string", "search_week")
         self.runs = RunLog(self.root / "runs")
@@ -101,7 +101,7 @@ class Lake:
                 _move_files(staged, dataset)
             if replacement := plan["replacements"].get(name):
                 file_bytes = replacement["file_bytes"]
-                rows = staged.read_in_shares_of(file_bytes) if file_bytes else dataset.clustered(staged.read())
+                rows = staged.read_in_shares_of(file_bytes) if file_bytes else staged.read()
                 dataset.overwrite_partitions(rows, replacement["partitions"])
         self._journal.add_file(plan["name"], json.dumps(plan))
 
@@ -123,9 +123,9 @@ class StagedChange:
     def replace(
         self, dataset: Dataset, rows: DataFrame, partitions: Collection[str | None], file_bytes: int | None = None
     ) -> None:
-        """Stage the new content of some partitions, to be stored in files of about ``file_bytes`` if that is given.
+        """Stage the new content of some partitions. It may be computed from their present content.
 
-        It may be computed from their present content.
+        It is stored in files of about ``file_bytes``, or else as it is spread over tasks.
         """
         dataset.under(self._folder).save(rows, "overwrite")
         self.plan["replacements"][dataset.location.name] = {"partitions": list(partitions), "file_bytes": file_bytes}

@@ -25,8 +25,8 @@ def load_continuously(json_lines: DataFrame, places: Walks, lake: Lake, trigger:
 
     The stream's state remembers every search, so a batch costs the same however much history there is.
     """
-    if lake.clean.exists() and not progress_folder(lake.root).exists():
-        raise SetupError(f"{lake.root.path} holds searches that a new stream would not recognise as repeats")
+    if lake.runs.last() or (lake.clean.exists() and not progress_folder(lake.root).exists()):
+        raise SetupError(f"{lake.root.path} holds searches that the stream would not recognise as repeats")
 
     def write(contents: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:012}"

@@ -90,8 +90,9 @@ class Sessions(KeyedTable):
         """Rewrite the sessions that hold a new record, in place of the stored ones that went into them."""
         if self.version() == batch_id:
             return
-        new = store(sessions.activity_spans(visits).drop("slot"))
-        stored = join_lookup(self.read(), lookup_side(new).select("user_id"), ["user_id"], "semi")
+        new = store(sessions.activity_spans(visits).drop("slot"), earliest=F.unix_seconds(F.min("started_at")))
+        in_reach = self.read().where(F.unix_seconds("ended_at") + sessions.SESSION_GAP >= new.measures["earliest"])
+        stored = join_lookup(in_reach, lookup_side(new).select("user_id"), ["user_id"], "semi")
         spans = new.rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         has_changed = F.max("is_new").over(Window.partitionBy("user_id", "session_no"))
         changed = sessions.number_sessions(spans).withColumn("has_changed", has_changed).where("has_changed")

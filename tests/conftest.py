@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         {
             # As on a cluster, a task that fails is tried again.
             "spark.master": "local[*,2]",
+            # Executors have no copy of the package, so tasks must not find it in the working directory either.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -125,6 +125,14 @@ def test_deliveries_add_up_to_one_full_load(spark, places, lake):
     assert_holds(lake, EARLY + LATE)
 
 
+def test_a_long_history_tells_searches_with_equal_hashes_apart(spark, places, lake):
+    history = [{"garage": True}, *({"pricelow": price} for price in range(2 * merge.LONG_HISTORY))]
+    merge.merge_delivery(log(spark, history), places, lake)
+    # Spark's hash skips nulls, so it is the same for these two.
+    merge.merge_delivery(log(spark, [{"garage": True}, {"balcony": True}]), places, lake)
+    assert_holds(lake, [*history, {"balcony": True}])
+
+
 @pytest.mark.parametrize(("owner", "method", "call"), [(Dataset, "write", 3), (Location, "move_to", 4)])
 def test_a_stopped_merge_neither_loses_nor_doubles_rows(spark, places, lake, owner, method, call):
     with stopping_at(owner, method, call):
