@@ -15,6 +15,9 @@ from hearthlake.operators.joins import join_matching_nulls
 
 UPSERTS_PER_SNAPSHOT = 8
 
+# The optional boolean column with which an upsert deletes a key.
+DELETED = "_deleted"
+
 
 class KeyedTable:
     """A table whose rows are identified by ``keys``, which may be null. One job at a time may write to it."""
@@ -39,16 +42,13 @@ class KeyedTable:
         """Make ``rows`` the whole content."""
         self._markers.add_file(self._write(rows, version, "snapshot"))
 
-    def upsert(self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None) -> None:
-        """Set ``rows``, and delete those keys of ``replacing`` that they lack. A ``version`` must be a new one."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Set ``rows``, whose keys must differ, or delete those marked ``DELETED``. A ``version`` must be a new one."""
+        changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         names = self._current_folders()
         if not names:
-            self.replace(rows, version)
+            self.replace(_remaining(changes), version)
             return
-        changes = rows.withColumn("_exists", F.lit(True))
-        if replacing is not None:
-            deletes = replacing.selectExpr(*self._keys, "false AS _exists")
-            changes = changes.unionByName(deletes, allowMissingColumns=True)
         name = self._write(changes, version, "changes")
         if len(names) < UPSERTS_PER_SNAPSHOT:
             self._markers.add_file(name)
@@ -76,10 +76,17 @@ class KeyedTable:
         snapshot = self._spark.read.schema(self._schema).parquet(snapshot_path)
         if not change_paths:
             return snapshot
-        changes = self._spark.read.schema(f"{self._schema}, _exists boolean").parquet(*change_paths)
-        values = F.struct(*(column for column in changes.columns if column not in self._keys))
-        precedence = F.expr("struct(split_part(_metadata.file_path, '/', -2), _exists)")
-        latest = changes.groupBy(*self._keys).agg(F.max_by(values, precedence).alias("_latest"))
-        changed = latest.where("_latest._exists").select(*self._keys, "_latest.*").drop("_exists")
+        changes = self._spark.read.schema(f"{self._schema}, {DELETED} boolean").parquet(*change_paths)
         untouched = join_matching_nulls(snapshot, changes.select(*self._keys), self._keys, "anti")
-        return untouched.unionByName(changed)
+        return untouched.unionByName(_remaining(self._latest(changes) if len(change_paths) > 1 else changes))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """For each key, the change from the folder with the highest version."""
+        values = F.struct(*(column for column in changes.columns if column not in self._keys))
+        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        latest = changes.groupBy(*self._keys).agg(F.max_by(values, folder).alias("_latest"))
+        return latest.select(*self._keys, "_latest.*")
+
+
+def _remaining(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED)

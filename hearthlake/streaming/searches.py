@@ -21,7 +21,7 @@ from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.schema import ddl
 from hearthlake.scratch import store
-from hearthlake.sinks.keyed_table import KeyedTable
+from hearthlake.sinks.keyed_table import DELETED, KeyedTable
 from hearthlake.streaming.runner import start, start_without_repeats
 
 
@@ -94,7 +94,22 @@ class Sessions(KeyedTable):
         in_reach = self.read().where(F.unix_seconds("ended_at") + sessions.SESSION_GAP >= new.measures["earliest"])
         stored = join_lookup(in_reach, lookup_side(new).select("user_id"), ["user_id"], "semi")
         spans = new.rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        has_changed = F.max("is_new").over(Window.partitionBy("user_id", "session_no"))
-        changed = sessions.number_sessions(spans).withColumn("has_changed", has_changed).where("has_changed")
-        merged = sessions.merge_sessions(changed).drop("session_no")
-        self.upsert(merged, batch_id, replacing=changed.where("NOT is_new"))
+        self.upsert(_session_changes(spans), batch_id)
+
+
+def _session_changes(spans: DataFrame) -> DataFrame:
+    """In each session with a new span, the first span becomes the whole session and later stored ones are deleted."""
+    in_order = Window.partitionBy("user_id", "session_no").orderBy("started_at", "is_new")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = {
+        "ended_at": F.max("ended_at").over(whole),
+        "n_records": F.sum("n_records").over(whole),
+        "has_changed": F.max("is_new").over(whole),
+        DELETED: F.row_number().over(in_order) > 1,
+    }
+    return (
+        sessions.number_sessions(spans)
+        .withColumns(merged)
+        .where(f"has_changed AND NOT ({DELETED} AND is_new)")
+        .drop("session_no", "is_new", "has_changed")
+    )

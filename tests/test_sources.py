@@ -79,6 +79,7 @@ def test_sqlite_rows_arrive_exactly_once(spark, tmp_path, definition, table):
 def test_on_a_cluster_a_local_database_is_read_from_a_copy(spark, tmp_path, monkeypatch, remote_folder, is_mounted):
     monkeypatch.setattr(sqlite, "runs_on_one_machine", lambda _: False)
     path = database(tmp_path / "g.sqlite", "(geographyid INT, parentid INT, name TEXT)", PLACES)
+    # Without this setting, a running session refuses another checkpoint folder.
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {} if is_mounted else {"spark.checkpoint.dir": remote_folder}):
             rows = read_sqlite_table(spark, path, "geography")

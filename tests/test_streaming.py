@@ -8,10 +8,12 @@ from hearthlake.errors import SetupError
 from hearthlake.files import Location
 from hearthlake.operators.places import locate
 from hearthlake.plans.load import load_searches
+from hearthlake.reports.visitors import search_sessions
+from hearthlake.sinks import keyed_table
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
 from hearthlake.sources.log_files import read_json_logs, stream_lines
-from hearthlake.sources.tables import stream_table
+from hearthlake.sources.tables import search_log, stream_table
 from hearthlake.streaming.geography import LiveCountries
 from hearthlake.streaming.ingest import convert_continuously, load_continuously
 from hearthlake.streaming.runner import STATE_SETTINGS, start_without_repeats
@@ -121,6 +123,15 @@ def test_a_late_record_joins_two_sessions(spark, deliver, output):
     assert_same_rows(table.read(), expected)
 
 
+def test_sessions_from_many_batches_equal_the_report(spark, tmp_path, awkward_tables, output, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 3)
+    search_log(spark, awkward_tables).repartition(6).write.parquet(str(tmp_path / "inbox"))
+    table = Sessions(spark, output)
+    table.follow(stream_table(spark, str(tmp_path / "inbox"), "search_log", files_per_batch=1)).awaitTermination()
+    assert table.version() == 5
+    assert rows_of(table.read()) == rows_of(search_sessions(spark, awkward_tables).select(*table.read().columns))
+
+
 def test_a_watermark_on_arrival_bounds_the_state_yet_counts_late_searches(spark, tmp_path, output):
     table, inbox = Sessions(spark, output), tmp_path / "inbox"
     for day, time in ((1, "10:00"), (9, "10:20"), (9, "10:20")):
