@@ -3,6 +3,10 @@
 Each node keeps a summary of the stretch of ancestors that it has seen. Joining the table to itself appends the
 stretch of the next unseen ancestor, so the reach multiplies with every pass: two passes cover a tree of a dozen
 levels and five a chain of a thousand. Missing parents and loops are results, not failures.
+
+What is gathered on the way is given as folds. This yields every place with its root's name and its path of ids::
+
+    climb(geography, root=topmost("name"), path=trail("geographyid")).rooted
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,7 +42,10 @@ GEOGRAPHY = Links("geographyid", "parentid", "CASE WHEN parentid = 0 THEN 'ok' W
 
 @dataclass(frozen=True)
 class Fold:
-    """A value gathered on the way up, as SQL: its ``start`` on one node, and how two stretches ``merge``."""
+    """A value gathered on the way up, as SQL: its ``start`` on one node, and how two stretches ``merge``.
+
+    In ``merge``, which must be associative, ``{lower}`` and ``{upper}`` stand for the values of the two stretches.
+    """
 
     start: str
     merge: str
@@ -81,10 +88,12 @@ class Walks:
 
     @property
     def rows(self) -> DataFrame:
+        """All nodes."""
         return self.table.rows.fillna({"status": "cycle"})
 
     @property
     def rooted(self) -> DataFrame:
+        """The nodes that reach a root."""
         return self.table.rows.where("status = 'ok'")
 
     @property
@@ -136,6 +145,7 @@ def loop_members(looping: Stored) -> DataFrame:
 
 
 def _extend(walks: DataFrame, links: Links, folds: Mapping[str, Fold]) -> DataFrame:
+    """One pass: append to each open walk, ``HOPS`` times over, the stretch that starts at its ``next_id``."""
     above = walks.selectExpr(f"{links.node} AS _up", *(f"{name} AS _up_{name}" for name in folds))
     # A walk that ends within the pass is keyed by its own id, which spreads such rows where a null would not.
     joins = f"if(status IS NULL, next_id, {links.node}) = _up AND status IS NULL"

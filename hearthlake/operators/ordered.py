@@ -58,7 +58,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 
 def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # The borders come from a sample. Writing the rows fixes them for both of the passes that follow.
+    """Add each row's ``_range``. The borders come from a sample; writing the rows fixes them for all later passes."""
     return store(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())).rows
 
 

@@ -86,6 +86,7 @@ def _cutoffs(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) ->
 
 
 def _count_in_prefixes(ranked: DataFrame, sizes_fit: str) -> DataFrame:
+    """The candidate pairs, the ``small`` item first, with the ``counted`` weight of the members that both kept."""
     tiles = f"least(ceil(width / {TILE_ITEMS}), {MAX_TILES})"
     small = ranked.where("width <= as_small.width").selectExpr(
         "member", f"pmod(xxhash64(item), {tiles}) AS tile", "item AS small", "n AS n_small", "as_small AS small_cut"
