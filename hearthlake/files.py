@@ -88,20 +88,23 @@ class Location:
         utilities.copy(*self._open(), *target._open(), False, context._jsc.hadoopConfiguration())
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         system, path = self._open()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str = "") -> None:
+    def add_file(self, name: str, content: str | bytes = "") -> None:
         """Put a small file into this folder. It appears whole or not at all."""
         draft = self / f".{name}.{uuid.uuid4().hex}"
         system, path = draft._open()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self / name)

@@ -13,7 +13,7 @@ from hearthlake.scratch import Stored
 
 # The session setting for the largest lookup to broadcast, in megabytes of memory, and its default.
 BROADCAST_LIMIT_SETTING = "spark.hearthlake.broadcastLimitMb"
-BROADCAST_LIMIT_MB = 256
+BROADCAST_LIMIT_MB = 64
 
 
 def can_broadcast(table: Stored) -> bool:
