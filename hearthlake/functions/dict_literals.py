@@ -7,6 +7,7 @@ in the JVM. The others go to Python's own literal reader, which evaluates nothin
 import ast
 import json
 import re
+import sys
 import warnings
 
 import pandas as pd
@@ -66,6 +67,7 @@ def read_dict_literal(line: Column) -> Column:
 
     @F.pandas_udf("json_line string, reason string")
     def convert_batch(lines: pd.Series) -> pd.DataFrame:
+        sys.set_int_max_str_digits(0)
         given = lines.dropna()
         with warnings.catch_warnings(action="ignore"):
             outcomes = [convert(text) for text in given]

@@ -17,24 +17,30 @@ from pyspark.sql import functions as F
 STRING_MARK = "s"
 CORRUPT = "_corrupt"
 
+# By default the parser rejects valid JSON with very long numbers or strings, or deep nesting.
+ANY_SIZE = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
 _STRING_AFTER_QUOTE = r'"([^"\\]*(?:\\.[^"\\]*)*+")'
+_TOKEN = _STRING_AFTER_QUOTE + r'|[^"\[\]{}]++|.'
+# The parser can skip a value of any depth, but cannot give the text of one that is nested 1,000 deep.
+_SAFE_DEPTH = 900
 
 
 def parse_strictly(text: Column, fields: str) -> Column:
     """``from_json`` for standard JSON only. The extra field ``CORRUPT`` is set if anything could not be read."""
-    return F.from_json(text, f"{fields}, {CORRUPT} string", _STRICT)
+    return F.from_json(text, f"{fields}, {CORRUPT} string", _STRICT | ANY_SIZE)
 
 
 def marked_fields(line: Column, keys: Iterable[str]) -> Column:
     """A struct with the marked text of each key's last value; null unless the line is exactly one object."""
     fields = "".join(f"`{STRING_MARK}{key}`: string, " for key in keys)
-    return _only_object(line, f"struct<{fields}closed: string>")
+    return _only_object(_shallow(line), f"struct<{fields}closed: string>")
 
 
 def marked_entries(line: Column) -> Column:
     """A map of the marked top-level keys and texts, with repeated keys; null unless the line is exactly one object."""
-    return _only_object(line, "map<string, string>")
+    return _only_object(_shallow(line), "map<string, string>")
 
 
 def unmarked(text: Column) -> Column:
@@ -66,6 +72,20 @@ def typed_value_sql(text: str, declared: str) -> str:
     return f"try_cast({text} AS {declared})"
 
 
+def _shallow(line: Column) -> Column:
+    """The line, but if it could be too deep: null unless it is one object, and with its third level left empty."""
+
+    def take(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        text = F.when(F.least(depth, so_far["depth"]) > 2, so_far["text"]).otherwise(F.concat(so_far["text"], token))
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    emptied = F.aggregate(F.regexp_extract_all(line, F.lit(_TOKEN), 0), F.expr("struct(0 AS depth, '' AS text)"), take)
+    may_be_deep = (F.octet_length(line) > 2 * _SAFE_DEPTH) & (F.regexp_count(line, F.lit(r"[\[{]")) > _SAFE_DEPTH)
+    is_object = _only_object(line, "struct<closed: string>").isNotNull()
+    return F.when(may_be_deep, F.when(is_object, emptied["text"])).otherwise(line)
+
+
 def _only_object(line: Column, object_type: str) -> Column:
     def first_if_closed(parsed: Column) -> Column:
         closed = F.get(parsed["elements"], 1)["closed"]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.files import Location
+from hearthlake.functions.json_text import ANY_SIZE
 from hearthlake.schema import LOG_KEY_TYPES, LOG_SCHEMA
 from hearthlake.scratch import measured
 from hearthlake.sources.log_files import ACCEPTED_FOLDER, read_lines
@@ -52,8 +53,7 @@ class ConvertedLogs:
 
         Set ``numbered`` to get back the ``line_id`` with which the lines were written.
         """
-        accepted = read_lines(self.spark, self.accepted.path)
-        rejected = self.spark.read.schema(_REJECTED_SCHEMA).json(self.rejected.path)
+        accepted, rejected = read_lines(self.spark, self.accepted.path), self.rejected_lines()
         keys = ["source_file"]
         if numbered:
             keys.insert(0, "line_id")
@@ -63,9 +63,14 @@ class ConvertedLogs:
             rejected.selectExpr(*keys, "line AS rejected_line", "reason"), allowMissingColumns=True
         )
 
+    def rejected_lines(self) -> DataFrame:
+        """Each ``line`` that was set aside, with its ``source_file`` and the ``reason``."""
+        return self.spark.read.schema(_REJECTED_SCHEMA).options(**ANY_SIZE).json(self.rejected.path)
+
     def records(self) -> DataFrame:
         """The ``source_file`` and typed search fields of gathered logs, whose accepted lines are all records."""
-        lines = self.spark.read.schema(f"{LOG_SCHEMA}, source_file string").json(self.accepted.path, mode="FAILFAST")
+        reader = self.spark.read.schema(f"{LOG_SCHEMA}, source_file string").options(**ANY_SIZE)
+        lines = reader.json(self.accepted.path, mode="FAILFAST")
         return lines.selectExpr("source_file", *(f"{key} AS {key.lower()}" for key in LOG_KEY_TYPES))
 
     def _save(self, converted: DataFrame, mode: str, overwrite: str, *subfolders: str) -> dict[str, int]:

@@ -12,7 +12,7 @@ from hearthlake.operators.parsing import convert_literals, parse_records
 from hearthlake.reports.quality import log_schema_drift, raw_log_health
 from hearthlake.schema import LOG_KEY_TYPES, SEARCH_FIELDS
 from tests.support import brute_force
-from tests.support.made_up import ODD_JSON, ODD_LITERALS
+from tests.support.made_up import ODD_JSON, ODD_LITERALS, write_tables
 from tests.support.plans import final_plan
 from tests.support.spark import assert_same_rows, rows_of
 
@@ -113,3 +113,13 @@ def test_very_long_lines_are_read_whole(spark):
     converted = convert_literals(as_frame(spark, map(repr, entries)))
     parsed = parse_records(converted.selectExpr("json_line || ' ' AS line"))
     assert_same_rows(parsed.select("category", "areaids"), [entry.values() for entry in entries])
+
+
+def test_no_line_is_too_large_for_the_parser(spark, tmp_path):
+    values = {"integer": "7" * 2000, "float": f"0.{'7' * 2000}", "array": "[" * 2000 + "]" * 2000}
+    values["object"] = '{"a": ' * 2000 + "1" + "}" * 2000
+    lines = [f'{{"priceLow": 1, "x": {value}}}' for value in values.values()]
+    assert rows_of(parse_records(as_frame(spark, lines)).select("pricelow", "problem")) == [(1, None)] * 4
+    rows = [{"line_id": at, "source_file": "data1", "line": line} for at, line in enumerate(lines)]
+    drift = log_schema_drift(spark, write_tables(tmp_path, json_log_lines=rows))
+    assert_same_rows(drift.where("json_key = 'x'").select("json_type"), [(kind,) for kind in values])
