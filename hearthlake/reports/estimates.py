@@ -17,8 +17,8 @@ from hearthlake.sources import tables
 SKETCH_BITS = 14
 REACH_DAYS = 28
 
-# Quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values. Beyond, ranks have a standard error of about 0.1%.
+QUANTILE_SKETCH_SIZE = 1024
 
 
 def approx_visitor_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -53,9 +53,11 @@ def trailing_reach(sketches: DataFrame) -> DataFrame:
 def approx_area_budget_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per area and listing type, the low, middle and high budget (``p10``, ``p50``, ``p90``) of clean searches.
 
-    Each is a stated, positive upper price whose rank is nearly right; ``n_searches`` is exact.
+    Each is a stated, positive upper price whose rank is nearly right; ``n_searches`` is exact. The sketch holds 64-bit
+    integers, so even the largest prices come back unchanged.
     """
-    quantiles = F.percentile_approx("pricehigh", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
+    sketch = f"kll_sketch_agg_bigint(pricehigh, {QUANTILE_SKETCH_SIZE})"
+    quantiles = F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array(0.1D, 0.5D, 0.9D))")
     return (
         clean_searches(tables.search_log(spark, folder))
         .where(for_sale_or_rent())

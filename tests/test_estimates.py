@@ -57,6 +57,13 @@ def test_budget_quantiles(spark, folder):
             assert sum(price < quantile for price in prices) <= (fraction + 0.01) * n
 
 
+def test_huge_budgets_come_back_unchanged(spark, tmp_path):
+    prices = [2**53 + 1, 10**18 - 1, 2**63 - 1]
+    rows = log_rows(*({"areaids": [at], "listingtype": "sale", "pricehigh": price} for at, price in enumerate(prices)))
+    result = estimates.approx_area_budget_quantiles(spark, write_tables(tmp_path, search_log=rows))
+    assert rows_of(result) == [(at, "sale", 1, price, price, price) for at, price in enumerate(prices)]
+
+
 def test_frequent_searches(spark, folder):
     rows = brute_force.table(folder, "search_log")
     counts = Counter((area, row["listingtype"], row["category"]) for row in rows for area in areas(row))
