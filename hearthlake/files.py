@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -11,6 +12,10 @@ from pyspark.sql import SparkSession
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Part of the name of every folder that this process makes for itself.
+_RUN = uuid.uuid4().hex
+_folder_numbers = itertools.count()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -63,9 +68,8 @@ class Location:
         return [status.getLen() for status in self._listing().values()]
 
     def is_partitioned_by(self, column: str) -> bool:
-        """Whether the folder has such partitions. Unlike a listing, this is quick for any number of entries."""
-        system, pattern = (self / f"{column}=*")._open()
-        return len(system.globStatus(pattern)) > 0
+        """Whether the folder holds such partitions and nothing else. This is quick for any number of entries."""
+        return 0 < self._n_matches(f"{column}=*") == self._n_matches("[^_.]*")
 
     def partitions(self, column: str) -> dict[str | None, Location]:
         """Map each value of a partition column to its folder."""
@@ -90,11 +94,11 @@ class Location:
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
-    def read_bytes(self) -> bytes:
+    def read_bytes(self, limit: int = 2**31 - 1) -> bytes:
         system, path = self._open()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -111,7 +115,16 @@ class Location:
 
     def new_folder(self, purpose: str) -> OwnFolder:
         """Name a folder below this one that no other run can have used."""
-        return OwnFolder(self.spark, (self / f"{purpose}-{uuid.uuid4().hex}").path)
+        return OwnFolder(self.spark, (self / f"{purpose}-{_RUN}-{next(_folder_numbers)}").path)
+
+    def remove_own(self, relative: str) -> None:
+        """Remove a path below this folder if this run named it, or its first folder, with ``new_folder``."""
+        if f"-{_RUN}-" in relative.partition("/")[0] and ".." not in relative:
+            OwnFolder(self.spark, (self / relative).path).remove()
+
+    def _n_matches(self, pattern: str) -> int:
+        system, path = (self / pattern)._open()
+        return len(system.globStatus(path))
 
     def _listing(self) -> dict:
         system, path = self._open()

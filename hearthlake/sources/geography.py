@@ -1,42 +1,55 @@
 """The geography table, from wherever it is kept."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
-from hearthlake.errors import SourceError
+from hearthlake.errors import DataError, SourceError
 from hearthlake.files import Location
 from hearthlake.functions.ids import parse_id
+from hearthlake.operators.places import EXAMPLES_IN_ERRORS
 from hearthlake.scratch import store
 from hearthlake.sources.jdbc import read_jdbc_table
-from hearthlake.sources.sqlite import read_sqlite_table
+from hearthlake.sources.sqlite import is_sqlite_file, read_sqlite_table
 
-SQLITE_SUFFIXES = (".sqlite", ".sqlite3", ".db")
+_IDS = ("geographyid", "parentid")
 
 
-def read_geography(spark: SparkSession, source: str, table: str = "geography") -> DataFrame:
+def read_geography(spark: SparkSession, source: str, table: str = "geography", **jdbc_options: str) -> DataFrame:
     """Read ``geographyid``, ``parentid``, ``name`` and ``kind`` from a JDBC URL, a SQLite file or Parquet.
 
-    Ids kept as text become numbers, or null if they are none. ``kind`` is null if the source lacks it. A database
-    is read once, into the shared folder, so that the joins that follow all see the same state of it.
+    Ids of any type must be whole 64-bit numbers or null; others are refused, never rounded. ``kind`` is null if the
+    source lacks it. A database is read once, into the shared folder, so that the joins that follow all see the same
+    state of it. ``jdbc_options``, such as ``driver`` or ``user``, go to Spark's JDBC source.
     """
     if source.startswith("jdbc:"):
-        return store(_declared(read_jdbc_table(spark, source, table, split_by="geographyid"))).rows
-    if source.endswith(SQLITE_SUFFIXES):
-        return store(_declared(read_sqlite_table(spark, source, table))).rows
+        return _declared(read_jdbc_table(spark, source, table, "geographyid", **jdbc_options), read_once=True)
+    if is_sqlite_file(Location(spark, source)):
+        return _declared(read_sqlite_table(spark, source, table, unchecked=_IDS), read_once=True)
     if not Location(spark, source).exists():
         raise SourceError(f"there is no geography at {source}")
     return _declared(spark.read.parquet(source))
 
 
-def _declared(table: DataFrame) -> DataFrame:
+def _declared(table: DataFrame, read_once: bool = False) -> DataFrame:
     types = {field.name.lower(): field.dataType for field in table.schema}
-    missing = [column for column in ("geographyid", "parentid", "name") if column not in types]
+    missing = [column for column in (*_IDS, "name") if column not in types]
     if missing:
         raise SourceError(f"the geography lacks the columns {', '.join(missing)}")
-    ids = [
-        (parse_id(column) if isinstance(types[column], StringType) else F.col(column).cast("bigint")).alias(column)
-        for column in ("geographyid", "parentid")
-    ]
-    kind = F.col("kind") if "kind" in types else F.lit(None)
-    return table.select(*ids, F.col("name").cast("string").alias("name"), kind.cast("string").alias("kind"))
+    table = table.selectExpr(*_IDS, "string(name) AS name", f"string({'kind' if 'kind' in types else 'NULL'}) AS kind")
+    if read_once:
+        table = store(table).rows
+    ids = {column: _whole_number(column, types[column]) for column in _IDS}
+    if not all(isinstance(types[column], IntegralType) for column in _IDS):
+        misfit = F.coalesce(*(F.when(number.isNull(), F.col(column).cast("string")) for column, number in ids.items()))
+        if examples := table.select(misfit.alias("id")).dropna().take(EXAMPLES_IN_ERRORS):
+            listed = ", ".join(repr(text) for (text,) in examples)
+            raise DataError(f"geography has ids that are no whole 64-bit numbers, such as {listed}")
+    return table.select(*(number.alias(column) for column, number in ids.items()), "name", "kind")
+
+
+def _whole_number(column: str, declared: DataType) -> Column:
+    if not isinstance(declared, NumericType):
+        return parse_id(F.col(column).cast("string"))
+    number = F.col(column).try_cast("bigint")
+    return number if isinstance(declared, IntegralType) else F.when(number == F.col(column), number)

@@ -1,14 +1,14 @@
 """Log files, singly or in folders.
 
-A folder holds either plain files at any depth, each a source that is named by its path within the folder, or one
-subfolder ``source_file=<name>`` per source, as this library writes them. Large files are read in splits, so one big
+A folder holds plain files at any depth, each a source that is named by its path within the folder, or one subfolder
+``source_file=<name>`` per source, as this library writes them, or both. Large files are read in splits, so one big
 source does not become one big task.
 """
 
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,6 +19,8 @@ from hearthlake.schema import SEARCH_FIELDS
 
 # The part of a conversion's output that holds its JSON lines. Reading the output means reading this part.
 ACCEPTED_FOLDER = "outcome=accepted"
+_CONVERSION_PARTS = {ACCEPTED_FOLDER, "outcome=rejected", "finished", "checkpoint"}
+_SOURCE_FOLDER = "^source_file=([^/]+)/"
 
 
 def list_sources(spark: SparkSession, folder: str) -> list[str]:
@@ -27,7 +29,8 @@ def list_sources(spark: SparkSession, folder: str) -> list[str]:
     if location.is_partitioned_by("source_file"):
         return list(location.partitions("source_file"))
     prefix = re.compile(_uri_prefix(location))
-    return sorted(unquote(prefix.sub("", uri)) for uri in _lines(spark.read, location).inputFiles())
+    paths = (unquote(prefix.sub("", uri)) for uri in _lines(spark.read, location).inputFiles())
+    return sorted({unquote(named[1]) if (named := re.match(_SOURCE_FOLDER, path)) else path for path in paths})
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,16 +52,25 @@ def read_json_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, location: Location) -> DataFrame:
-    if location.is_partitioned_by("source_file"):
+    # A stream cannot know what else will appear in the folder.
+    if isinstance(reader, DataFrameReader) and location.is_partitioned_by("source_file"):
         lines = reader.schema("value string, source_file string").text(location.path)
     else:
-        escaped = F.regexp_replace("_metadata.file_path", _uri_prefix(location), "")
-        # In a path, unlike in a form, a plus sign does not stand for a space.
-        name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        lines = reader.text(location.path, recursiveFileLookup=True).withColumn("source_file", name)
+        path = _unescaped(F.regexp_replace("_metadata.file_path", _uri_prefix(location), ""))
+        subfolder = F.regexp_extract("path", _SOURCE_FOLDER, 1)
+        lines = (
+            reader.text(location.path, recursiveFileLookup=True)
+            .withColumn("path", path)
+            .withColumn("source_file", F.coalesce(_unescaped(F.nullif(subfolder, F.lit(""))), "path"))
+        )
     return lines.selectExpr("source_file", "value AS line")
 
 
+def _unescaped(path: Column) -> Column:
+    # In a path, unlike in a form, a plus sign does not stand for a space.
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _uri_prefix(location: Location) -> str:
     """A pattern for the folder's part of a file's URI. It counts segments, so their escaping does not matter."""
     n_segments = len(re.findall("[^/]+", location.qualified()))
@@ -69,5 +81,8 @@ def _existing(spark: SparkSession, folder: str) -> Location:
     location = Location(spark, folder)
     if not location.exists():
         raise SourceError(f"there is no log folder {folder}")
-    accepted = location / ACCEPTED_FOLDER
-    return accepted if not location.is_file() and accepted.exists() else location
+    if location.is_file() or not (location / ACCEPTED_FOLDER).exists():
+        return location
+    if strays := sorted({child.name for child in location.children()} - _CONVERSION_PARTS):
+        raise SourceError(f"{folder} holds converted logs, and beside them {strays[0]}, which would not be read")
+    return location / ACCEPTED_FOLDER

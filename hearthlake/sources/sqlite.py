@@ -2,7 +2,7 @@
 
 import math
 import sqlite3
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import closing
 from itertools import pairwise
 from pathlib import Path
@@ -28,13 +28,26 @@ _AFFINITIES = (
     (("BLOB",), BinaryType()),
     (("REAL", "FLOA", "DOUB"), DoubleType()),
 )
+# The usual endings of a SQLite file's name, and the bytes with which every one starts.
+_SUFFIXES = (".sqlite", ".sqlite3", ".db")
+_HEADER = b"SQLite format 3\0"
 
 
-def read_sqlite_table(spark: SparkSession, path: str, table: str, rows_per_task: int | None = None) -> DataFrame:
+def is_sqlite_file(location: Location) -> bool:
+    """Whether its name or its first bytes say so."""
+    if location.name.endswith(_SUFFIXES):
+        return True
+    return location.exists() and location.is_file() and location.read_bytes(len(_HEADER)) == _HEADER
+
+
+def read_sqlite_table(
+    spark: SparkSession, path: str, table: str, rows_per_task: int | None = None, unchecked: Collection[str] = ()
+) -> DataFrame:
     """Read a table of a SQLite file. Columns of no fixed type arrive as text.
 
-    Each task opens the file read-only and reads one range of the table's own index. The ranges hold equal numbers
-    of rows however sparse the ids are.
+    So do the integer columns named in ``unchecked``, for a caller that wants to judge their stray values itself.
+    Each task opens the file read-only and reads one range of the table's own index. No range holds more than a task's
+    share of rows, however sparse the ids are.
     """
     file = _reachable(Location(spark, path))
     mounted_path, shipped_name = file.mounted_path(), file.name
@@ -43,10 +56,13 @@ def read_sqlite_table(spark: SparkSession, path: str, table: str, rows_per_task:
         local = Path(mounted_path or SparkFiles.get(shipped_name)).absolute()
         return closing(sqlite3.connect(f"{local.as_uri()}?mode=ro", uri=True))
 
+    def share_of(n_rows: int) -> int:
+        even_share = math.ceil(n_rows / spark.sparkContext.defaultParallelism)
+        return rows_per_task or min(max(even_share, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+
     try:
         with connect() as database:
-            rows_per_task = rows_per_task or _share_of_rows(database, table, spark.sparkContext.defaultParallelism)
-            schema, queries = _plan_reads(database, table, rows_per_task)
+            schema, queries = _plan_reads(database, table, unchecked, share_of)
     except sqlite3.Error as error:
         raise SourceError(f"cannot read table {table} of {path}: {error}") from error
     arrow_schema = to_arrow_schema(schema)
@@ -81,23 +97,21 @@ def _reachable(file: Location) -> Location:
     return copy
 
 
-def _share_of_rows(database: sqlite3.Connection, table: str, n_cores: int) -> int:
-    (n_rows,) = database.execute(f"SELECT count(*) FROM {_quoted(table)}").fetchone()
-    return min(max(math.ceil(n_rows / n_cores), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
-
-
-def _plan_reads(database: sqlite3.Connection, table: str, rows_per_task: int) -> tuple[StructType, list[tuple]]:
+def _plan_reads(
+    database: sqlite3.Connection, table: str, unchecked: Collection[str], share_of: Callable[[int], int]
+) -> tuple[StructType, list[tuple]]:
     """The table's schema, and for each task a statement with its parameters."""
     columns = database.execute("SELECT name, type, pk FROM pragma_table_info(?)", [table]).fetchall()
     if not columns:
         raise sqlite3.OperationalError("no such table")
     types = {name: _spark_type(declared) for name, declared, _ in columns}
+    types |= {name: None for name, known in types.items() if name.lower() in unchecked and known == LongType()}
     selected = ", ".join(_quoted(name) if known else f"CAST({_quoted(name)} AS TEXT)" for name, known in types.items())
     schema = StructType([StructField(name, known or StringType()) for name, known in types.items()])
     select = f"SELECT {selected} FROM {_quoted(table)}"
 
     key = _index_key(database, table, columns)
-    starts = _range_starts(database, table, key, rows_per_task) if key else []
+    starts = _range_starts(database, table, key, share_of) if key else []
     if not starts:
         return schema, [(select, ())]
     closed = [(f"{select} WHERE {key} >= ? AND {key} < ?", ends) for ends in pairwise(starts)]
@@ -115,8 +129,14 @@ def _index_key(database: sqlite3.Connection, table: str, columns: list[tuple]) -
     return next((alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken), None)
 
 
-def _range_starts(database: sqlite3.Connection, table: str, key: str, rows_per_task: int) -> list:
+def _range_starts(database: sqlite3.Connection, table: str, key: str, share_of: Callable[[int], int]) -> list:
+    """Keys that lie close together are divided by their two ends alone. Only sparse ones need a walk of the index."""
     keys = f"SELECT {key} FROM {_quoted(table)}"
+    ends = f"SELECT ({keys} ORDER BY 1 LIMIT 1), ({keys} ORDER BY 1 DESC LIMIT 1), page_count * page_size"
+    lowest, highest, file_bytes = database.execute(f"{ends} FROM pragma_page_count, pragma_page_size").fetchone()
+    if type(lowest) is type(highest) is int and highest - lowest < file_bytes:
+        return list(range(lowest, highest + 1, share_of(highest - lowest + 1)))
+    rows_per_task = share_of(*database.execute(f"SELECT count(*) FROM {_quoted(table)}").fetchone())
     starts = []
     found = database.execute(f"{keys} ORDER BY 1 LIMIT 1").fetchone()
     while found:

@@ -10,6 +10,10 @@ from hearthlake.schema import FIELD_TYPES, TABLE_SCHEMAS
 SPLIT_BYTES = 128 << 20
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return _location(spark, folder, name).exists()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which saves the job that would infer one."""
     location = _location(spark, folder, name)

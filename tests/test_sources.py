@@ -5,7 +5,7 @@ from contextlib import closing
 
 import pytest
 
-from hearthlake.errors import SourceError
+from hearthlake.errors import DataError, SourceError
 from hearthlake.sources import sqlite
 from hearthlake.sources.geography import read_geography
 from hearthlake.sources.jdbc import read_jdbc_table
@@ -40,6 +40,16 @@ def test_files_in_subfolders_are_named_by_their_path(spark, tmp_path):
     assert rows_of(read_lines(spark, f"{folder}/")) == [("data1", "a"), ("hour=12/data1", "b")]
 
 
+def test_no_file_beside_the_subfolders_of_sources_is_skipped(spark, tmp_path):
+    folder = write_log_files(tmp_path / "logs", data2=["b"])
+    write_log_files(tmp_path / "logs" / "source_file=day%2F1+", part=["a"])
+    assert rows_of(read_lines(spark, folder)) == [("data2", "b"), ("day/1+", "a")]
+    assert list_sources(spark, folder) == ["data2", "day/1+"]
+    (tmp_path / "logs" / "outcome=accepted").mkdir()
+    with pytest.raises(SourceError, match="data2, which would not be read"):
+        read_lines(spark, folder)
+
+
 def test_a_single_file_is_a_source_too(spark, tmp_path):
     file = f"{write_log_files(tmp_path / 'logs', data1=['a'], data2=['b'])}/data2"
     assert (list_sources(spark, file), rows_of(read_lines(spark, file))) == (["data2"], [("data2", "b")])
@@ -98,6 +108,8 @@ def test_jdbc_rows_arrive_exactly_once(spark, tmp_path):
     assert_same_rows(rows, places)
     assert rows.rdd.getNumPartitions() == 3
     assert_same_rows(read_geography(spark, url).drop("kind"), places)
+    with pytest.raises(SourceError, match="over JDBC"):
+        read_geography(spark, url, driver="no.such.Class")
     with pytest.raises(SourceError, match="table absent"):
         read_geography(spark, url, "absent")
 
@@ -113,6 +125,17 @@ def test_geography_with_text_ids_and_no_kind(spark, tmp_path):
     assert rows_of(read_geography(spark, path)) == [(1, 0, "a", None), (2, 1, "b", None)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "ids", "named"), [("REAL", (12.5, 0.5), "12.5"), ("INTEGER", (2, 0.5), "0.5"), ("TEXT", ("2", "x1"), "x1")]
+)
+def test_an_id_that_is_no_whole_number_is_refused_by_name(spark, tmp_path, kind, ids, named):
+    definition = f"(geographyid {kind}, parentid {kind}, name TEXT)"
+    sound = database(tmp_path / "sound", definition, [(10**15, None, "a")])
+    assert rows_of(read_geography(spark, sound)) == [(10**15, None, "a", None)]
+    with pytest.raises(DataError, match=named):
+        read_geography(spark, database(tmp_path / "broken", definition, [(1, 0, "a"), (*ids, "b")]))
+
+
 def test_missing_sources_are_named(spark, tmp_path):
     path = database(tmp_path / "g.sqlite", "(a INT, b INT, name TEXT)", [])
     (tmp_path / "text.db").write_text("not a database " * 20)
