@@ -22,6 +22,8 @@ from hearthlake.sources import tables
 
 # Leads are looked up in pages, so that no join key matches more rows than this.
 PAGE_SIZE = 32
+# The most popular areas are offered to every visitor, by this many tasks.
+N_SALTS = 256
 
 # The areas of one search are found at the same time, and each visitor takes them in one of this many orders. Several
 # orders link a short list well; few keep a long list that many visitors send from linking all of its pairs.
@@ -83,11 +85,18 @@ def _look_up(history: DataFrame, visitors: DataFrame, leads: Stored, n_suggestio
     seeds = own_areas.unionByName(visitors, allowMissingColumns=True)
     sizes = lookup_side(leads).where("rank = 1").select("seed", "n_leads")
     wanted = (
-        join_matching_nulls(seeds, sizes, ["seed"])
+        _join_salted(seeds, sizes, ["seed"], "seed IS NULL")
         .withColumn("depth", F.expr(f"least(n_leads, n_known + {n_suggestions})"))
         .withColumn("page", F.expr(f"explode(sequence(0, (depth - 1) div {PAGE_SIZE}))"))
     )
     pages = lookup_side(leads).withColumn("page", F.expr(f"(rank - 1) div {PAGE_SIZE}")).drop("n_leads")
     score = f"if(seed IS NULL, 1 / (1 + rank), 1 + interest * votes / {VOTES} / n_leads) AS score"
-    offers = join_matching_nulls(wanted, pages, ["seed", "page"]).where("rank <= depth")
+    offers = _join_salted(wanted, pages, ["seed", "page"], "seed IS NULL AND page = 0").where("rank <= depth")
     return offers.selectExpr("user_id", "areaid", score)
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: list[str], is_for_all: str) -> DataFrame:
+    """Join, dealing the visitors over copies of the few lookup rows that all of them want."""
+    dealt = rows.withColumn("salt", F.expr(f"if({is_for_all}, pmod(hash(user_id), {N_SALTS}), 0)"))
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, if({is_for_all}, {N_SALTS - 1}, 0)))"))
+    return join_matching_nulls(dealt, copies, [*keys, "salt"]).drop("salt")

@@ -18,6 +18,8 @@ from hearthlake.scratch import store
 # A wide member that cannot be set aside is split into tiles of this many items, so that tasks share its work.
 TILE_ITEMS = 512
 MAX_TILES = 256
+# The members that an item has set aside are looked up in buckets of about this many, which splits a popular item.
+BUCKET_MEMBERS = 4096
 
 _PAIR = ("small", "large", "n_small", "n_large")
 
@@ -45,10 +47,9 @@ def overlapping_pairs(
         .where(enough("counted + cut.set_aside"))
         .withColumn("item", F.expr("if(cut = small_cut, small, large)"))
     )
-    set_aside = lookup_side(ranked).where("width > as_small.width").selectExpr("item AS _item", "member", "width")
     held = lookup_side(ranked).selectExpr("item AS _other", "member AS _member", "weight")
     return (
-        candidates.join(set_aside, F.expr("item = _item AND width > cut.width"), "left")
+        with_members_set_aside(candidates, lookup_side(ranked))
         .join(held, F.expr("if(item = small, large, small) = _other AND member = _member"), "left")
         .groupBy(*_PAIR, "counted")
         .agg(F.expr("counted + coalesce(sum(weight), 0) AS n_shared"))
@@ -63,21 +64,34 @@ def overlapping_pairs(
     )
 
 
+def with_members_set_aside(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Repeat each candidate for every ``member`` beyond its ``cut`` that its ``item`` has, or for null."""
+    set_aside = ranked.where("width > as_small.width").selectExpr(
+        "item AS _item", "pmod(xxhash64(member), as_small.buckets) AS _bucket", "member", "width"
+    )
+    in_buckets = candidates.selectExpr("*", "explode(sequence(0, cut.buckets - 1)) AS bucket")
+    return in_buckets.join(set_aside, F.expr("item = _item AND bucket = _bucket AND width > cut.width"), "left")
+
+
 def _cutoffs(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Per item: its size ``n``, and the widest member it must keep and the weight it may set aside.
+    """Per item: its size ``n``, the widest member it must keep, the weight it may set aside and its buckets.
 
     The smaller item of a pair must share a larger part of itself, so it may set more aside than the larger.
     """
 
     def cutoff(share: Fraction):
         needed = f"from_widest >= {min_shared} AND from_widest * {share.denominator} >= n * {share.numerator}"
-        return F.expr(f"struct(max(if({needed}, width, 0)) AS width, max(if({needed}, 0, from_widest)) AS set_aside)")
+        return F.struct(
+            F.expr(f"max(if({needed}, width, 0)) AS width"),
+            F.expr(f"max(if({needed}, 0, from_widest)) AS set_aside"),
+            F.expr(f"sum(n_members) div {BUCKET_MEMBERS} + 1 AS buckets"),
+        )
 
     # One row per item and distinct width, which is at most the square root of twice the number of memberships.
     widest_first = Window.partitionBy("item").orderBy(F.desc("width"))
     return (
         memberships.groupBy("item", "width")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_members"))
         .withColumn("from_widest", F.sum("weight").over(widest_first))
         .withColumn("n", F.sum("weight").over(Window.partitionBy("item")))
         .groupBy("item", "n")

@@ -66,6 +66,7 @@ def memberships(spark, members):
 )
 def test_overlapping_pairs(spark, monkeypatch, min_shared, min_jaccard, min_size):
     monkeypatch.setattr(overlap, "TILE_ITEMS", 7)
+    monkeypatch.setattr(overlap, "BUCKET_MEMBERS", 3)
     draw = random.Random(4)
     members = [(draw.sample(range(80), width), 1) for width in (80, 60, 60, 40, 20)]
     for start in draw.choices(range(60), k=90):
