@@ -21,6 +21,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def utf8_bytes(text: Column | str = "text") -> Column:
+    """The bytes of ``whole_text``."""
+    return whole_text(text).cast("binary")
+
+
 def document_key() -> Column:
     """The column ``doc``, which tells documents apart and orders them even where ids are repeated or null."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash")).alias("doc")
@@ -36,14 +41,15 @@ def with_findings(rows: DataFrame, findings: Stored, how: str = "left") -> DataF
     return join_lookup(rows, lookup_side(findings), ["doc"], how)
 
 
-def repeated_documents(rows: DataFrame) -> Stored:
-    """The values of ``doc`` that more than one row has."""
-    return settle(rows.groupBy("doc").count().where("count > 1").select("doc"))
+def repeated_documents(rows: DataFrame) -> Stored | None:
+    """The values of ``doc`` that more than one row has. As a rule no id is repeated, and then no text is read."""
+    ids = settle(rows.groupBy("doc.id").count().where("count > 1"))
+    return settle(rows.groupBy("doc").count().where("count > 1").select("doc")) if ids.n_rows else None
 
 
-def once_each(rows: DataFrame, repeated: Stored) -> DataFrame:
+def once_each(rows: DataFrame, repeated: Stored | None) -> DataFrame:
     """Keep one row per ``doc``, shuffling only those of the ``repeated`` documents."""
-    if not repeated.n_rows:
+    if not repeated or not repeated.n_rows:
         return rows
     copies = with_findings(rows, repeated, "semi")
     return with_findings(rows, repeated, "anti").unionByName(copies.dropDuplicates(["doc"]))

@@ -1,6 +1,6 @@
-"""Hashes of words and of runs of symbols."""
+"""Rolling hashes of runs of symbols and of words."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -9,25 +9,56 @@ from xxhash import xxh3_64_intdigest
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 
+_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_IN_WORD = bytes(value not in _WHITE_SPACE for value in range(256))
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+
+@dataclass(frozen=True)
+class ByteWords:
+    """The words between ASCII white space: their ``letters`` end to end, and the ``offsets`` that part them."""
+
+    letters: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, utf8: bytes) -> "ByteWords":
+        starts, ends = word_spans(utf8)
+        offsets = np.zeros(len(starts) + 1, np.int64)
+        np.cumsum(ends - starts, out=offsets[1:])
+        return cls(np.frombuffer(utf8.translate(None, _WHITE_SPACE), np.uint8), offsets)
+
+    def gram_hashes(self, k: int) -> np.ndarray:
+        """The rolling hash of the letters of every ``k`` consecutive words."""
+        return _span_hashes(self.letters, self.offsets[:-k], self.offsets[k:])
+
+
+def word_spans(utf8: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words between ASCII white space start, and those before which they end."""
+    in_word = np.frombuffer(b"\0" + utf8.translate(_IN_WORD) + b"\0", bool)
+    (changes,) = (in_word[1:] != in_word[:-1]).nonzero()
+    return changes[::2], changes[1::2]
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def rolling_hashes(symbols: np.ndarray, k: int) -> np.ndarray:
-    """The signed 64-bit Karp-Rabin hash of every ``k`` consecutive symbols, at a cost that does not depend on ``k``.
+    """The signed 64-bit Karp-Rabin hash of every ``k`` consecutive symbols, at a cost that does not depend on ``k``."""
+    return _span_hashes(symbols, slice(max(len(symbols) - k + 1, 0)), slice(k, None))
+
+
+def _span_hashes(symbols: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Rolling adds the terms that enter and takes off those that leave.
 
-    Rolling adds the term that enters and takes off the one that leaves. For all positions at once, that is a
-    difference of running sums, divided by the power of the base at which the run starts.
+    For all spans at once, that is a difference of running sums, divided by the power of the base at the span's start.
     """
     n = len(symbols)
-    if n < k:
-        return np.empty(0, np.int64)
     powers, inverses = _USUAL_POWERS if n <= _USUAL_POWERS.shape[1] else _powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(symbols * powers[:n], out=sums[1:])
-    hashes = (sums[k:] - sums[:-k]) * inverses[: n - k + 1]
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
     hashes ^= hashes >> np.uint64(32)
     hashes *= _SCRAMBLE
     return hashes.view(np.int64)

@@ -11,16 +11,15 @@ A vote carries the few words at its position. The texts are therefore read once
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.llm.arrays import offsets_of
-from hearthlake.llm.documents import KEY_TYPE, document_key, whole_text
-from hearthlake.llm.hashing import rolling_hashes, word_hashes
+from hearthlake.llm.arrays import cut_at, offsets_of
+from hearthlake.llm.documents import KEY_TYPE, document_key, utf8_bytes
+from hearthlake.llm.hashing import ByteWords, word_spans
 from hearthlake.llm.license_templates import TEMPLATES, Template
 from hearthlake.llm.tasks import map_slices, per_value
 
@@ -43,7 +42,7 @@ def words_of(utf8: bytes) -> list[bytes]:
 
 def word_count(text: Column | str) -> Column:
     """The number of words in which a scan measures positions."""
-    return per_value(lambda utf8: len(words_of(utf8)), "bigint")(whole_text(text).cast("binary"))
+    return per_value(lambda utf8: len(word_spans(utf8.translate(_FOLD))[0]), "bigint")(utf8_bytes(text))
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = GRAM_WORDS) -> DataFrame:
@@ -88,7 +87,7 @@ def _votes(docs: DataFrame, wordings: list[list[bytes]], sizes: list[int]) -> Da
     positions = [
         (gram, template, at)
         for template, (words, size) in enumerate(zip(wordings, sizes))
-        for at, gram in enumerate(rolling_hashes(word_hashes(words), size).tolist())
+        for at, gram in enumerate(ByteWords.of(b" ".join(words)).gram_hashes(size).tolist())
     ]
     positions = docs.sparkSession.createDataFrame(pa.table(list(zip(*positions)), ["gram", "template", "in_template"]))
     sizes = sorted(set(sizes))
@@ -109,21 +108,20 @@ def _votes(docs: DataFrame, wordings: list[list[bytes]], sizes: list[int]) -> Da
 def _grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
     """Each document's ``words`` and its ``grams``: for one position after the other, the hash of each size."""
 
-    def of_words(words: list[bytes]) -> np.ndarray:
-        hashes = word_hashes(words + [b""] * sizes[-1])
-        return np.column_stack([rolling_hashes(hashes, size)[: len(words)] for size in sizes]).ravel()
-
     def compute(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
-            texts = [words_of(utf8) for utf8 in part["utf8"].to_pylist()]
-            offsets = offsets_of([len(words) for words in texts])
+            # A few words that no text can hold keep each text's last grams from reaching into the next one.
+            texts = [utf8.translate(_FOLD) + b" \0 " * sizes[-1] for utf8 in part["utf8"].to_pylist()]
+            words, offsets = ByteWords.of(b"".join(texts)), offsets_of([len(word_spans(text)[0]) for text in texts])
+            offsets[-1] -= sizes[-1]
+            grams = np.column_stack([words.gram_hashes(size)[: offsets[-1]] for size in sizes])
             yield {
                 "doc": part["doc"],
-                "words": pa.ListArray.from_arrays(offsets, pa.array(list(chain(*texts)), pa.binary()).view(pa.string())),
-                "grams": pa.ListArray.from_arrays(offsets * len(sizes), np.concatenate(list(map(of_words, texts)))),
+                "words": pa.ListArray.from_arrays(offsets, cut_at(words.letters, words.offsets).cast(pa.string())),
+                "grams": pa.ListArray.from_arrays(offsets * len(sizes), grams.ravel()),
             }
 
-    texts = docs.select(document_key(), whole_text().cast("binary").alias("utf8"))
+    texts = docs.select(document_key(), utf8_bytes().alias("utf8"))
     return map_slices(texts, compute, f"doc {KEY_TYPE}, words array<string>, grams array<bigint>")
 
 

@@ -22,7 +22,7 @@ from hearthlake.llm.documents import (
     once_each,
     repeated_documents,
     settle,
-    whole_text,
+    utf8_bytes,
     with_findings,
 )
 from hearthlake.llm.tasks import per_value
@@ -51,7 +51,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
         n_set = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
         return int.from_bytes(np.packbits(n_set > len(hashes) // 2), signed=True)
 
-    return per_value(compute, "bigint")(whole_text(text).cast("binary"))
+    return per_value(compute, "bigint")(utf8_bytes(text))
 
 
 def near_duplicate_classes(
