@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hearthlake.functions.ids import parse_id
 from hearthlake.operators import changes
 from hearthlake.operators.hierarchy import GEOGRAPHY, climb
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.places import COUNTRY, require_rooted
-from hearthlake.scratch import output_folder, store
+from hearthlake.scratch import Stored, output_folder, store
 from hearthlake.sinks.dataset import Dataset
 from hearthlake.sinks.keyed_table import KeyedTable
 from hearthlake.sources import tables
@@ -38,11 +39,17 @@ class StoredGeography:
         if self.states.version() is None:
             self.states.replace(changes.initial_states(geography))
 
-    def merge(self, feed: DataFrame) -> None:
-        """Apply those changes that are later than what the table holds for their place."""
-        held = self.states.read().selectExpr("geographyid", "struct(changed_at, change_id) AS held")
-        offered = changes.latest_states(changes.changed_states(feed)).join(held, "geographyid", "left")
-        self.states.upsert(offered.where("held IS NULL OR struct(changed_at, change_id) > held").drop("held"))
+    def merge(self, feed: DataFrame) -> Stored:
+        """Apply those changes that are later than what the table holds for their place, and return their states."""
+        offered = store(changes.latest_states(changes.changed_states(feed)))
+        held = join_lookup(self.states.read(), lookup_side(offered).select("geographyid"), ["geographyid"], "semi")
+        compared = offered.rows.join(
+            held.selectExpr("geographyid", "struct(changed_at, change_id) AS held"), "geographyid", "left"
+        )
+        applied = store(compared.where("held IS NULL OR struct(changed_at, change_id) > held").drop("held"))
+        if applied.n_rows:
+            self.states.upsert(applied.rows)
+        return applied
 
     def read(self) -> DataFrame:
         """The places that exist now, with the ``last_change_id`` that set each."""

@@ -1,11 +1,15 @@
-"""A Parquet table with one row per key that can be upserted.
+"""A Parquet table with one row per key, in which an upsert costs about as much as its own rows.
 
-Each version is a new folder and counts only once its marker exists, so a failed write leaves the table as it was.
-An upsert writes just the changed rows, which readers lay over the last full snapshot; every few versions they are
-folded into a new snapshot. Versions before the last snapshot are no longer read and may be expired.
+The rows are divided into parts. Each part is a snapshot and the changes since, which readers lay over it. An upsert
+writes just its changes, and folds those of a part into a new snapshot once they weigh half as much as the old one.
+
+A version is a list of the folders that hold each part, and counts only when that list is whole, so a failed write
+leaves the table as it was. A job frees the folders that it wrote itself as soon as no recent version lists them.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,80 +17,116 @@ from pyspark.sql import functions as F
 from hearthlake.files import Location
 from hearthlake.operators.joins import join_matching_nulls
 
-UPSERTS_PER_SNAPSHOT = 8
+# Readers of this many versions, the latest included, find their files.
+KEPT_VERSIONS = 4
+# Opening a folder of changes takes about as long as reading this many bytes.
+OPEN_COST_BYTES = 1 << 20
 
 # The optional boolean column with which an upsert deletes a key.
 DELETED = "_deleted"
 
+# Each part's folders, with their bytes and the snapshot first.
+type Parts = dict[str, dict[str, int]]
+
 
 class KeyedTable:
-    """A table whose rows are identified by ``keys``, which may be null. One job at a time may write to it."""
+    """A table whose rows are identified by ``keys``, which may be null. One job at a time may write to it.
+
+    ``part`` is SQL for a whole number that follows from the keys.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], part: str = "0"):
         self._spark = spark
         self.root = Location(spark, folder)
-        self._markers = self.root / "committed"
-        self._schema = schema
-        self._keys = list(keys)
+        self._data, self._versions = self.root / "data", self.root / "committed"
+        self._schema, self._keys, self._part = schema, list(keys), part
 
     def version(self) -> int | None:
         """The latest version, or ``None`` if nothing was written yet."""
-        names = self._current_folders()
-        return int(names[-1].partition("-")[0]) if names else None
+        return max((int(note.name.partition("-")[0]) for note in self._versions.children()), default=None)
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid when the table is changed later."""
-        return self._read(self._current_folders())
+    def read(self, wants_part: Callable[[int], bool] = lambda _: True) -> DataFrame:
+        """The current rows of the wanted parts. No file of another part is opened."""
+        return self._read({part: folders for part, folders in self._current().items() if wants_part(int(part))})
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        self._markers.add_file(self._write(rows, version, "snapshot"))
+        version = self._next(version)
+        self._commit(self._write(rows, version), version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Set ``rows``, whose keys must differ, or delete those marked ``DELETED``. A ``version`` must be a new one."""
-        changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        names = self._current_folders()
-        if not names:
-            self.replace(_remaining(changes), version)
-            return
-        name = self._write(changes, version, "changes")
-        if len(names) < UPSERTS_PER_SNAPSHOT:
-            self._markers.add_file(name)
-        else:
-            self.replace(self._read([*names, name]), version)
-
-    def _current_folders(self) -> list[str]:
-        """The last snapshot and the changes after it."""
-        names = [marker.name for marker in self._markers.children()]
-        return names[max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0) :]
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> str:
+        version, parts = self._next(version), self._current()
+        changes = self._write(rows, version)
+        parts |= {part: parts.get(part, {}) | folders for part, folders in changes.items()}
+        if due := {part: parts.pop(part) for part in changes if _is_due(*parts[part].values())}:
+            parts |= self._write(self._read(due), version)
+            self._free({folder for part in due for folder in changes[part]})
+        self._commit(parts, version)
+
+    def leftovers(self) -> list[Location]:
+        """The folders of earlier jobs that no recent version lists. A job never removes another's files."""
+        needed = _folders(self._versions.children()[-KEPT_VERSIONS:])
+        stored = (f"{write.name}/{part.name}" for write in self._data.children() for part in write.children())
+        return [self._data / folder for folder in stored if folder not in needed]
+
+    def _current(self) -> Parts:
+        notes = self._versions.children()
+        return json.loads(notes[-1].read_text()) if notes else {}
+
+    def _next(self, version: int | None) -> int:
         latest = self.version()
         lowest = 0 if latest is None else latest + 1
         if version is not None and version < lowest:
             raise ValueError(f"{self.root.path} is already at version {latest}")
-        name = f"{lowest if version is None else version:012}-{kind}"
-        rows.write.parquet((self.root / name).path, mode="overwrite")
-        return name
-
-    def _read(self, names: list[str]) -> DataFrame:
-        if not names:
+        return lowest if version is None else version
+
+    def _write(self, rows: DataFrame, version: int) -> Parts:
+        folder = self._data.new_folder(f"{version:012}")
+        by_part = rows.withColumn("part", F.expr(self._part)).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(folder.path)
+        return {part: {f"{folder.name}/{own.name}": own.size()} for part, own in folder.partitions("part").items()}
+
+    def _commit(self, parts: Parts, version: int) -> None:
+        self._versions.add_file(self._versions.new_folder(f"{version:012}").name, json.dumps(parts))
+        notes = self._versions.children()
+        if len(notes) > KEPT_VERSIONS:
+            expired, *kept = notes[-KEPT_VERSIONS - 1 :]
+            self._free(_folders([expired]) - _folders(kept))
+            self._versions.remove_own(expired.name)
+
+    def _free(self, folders: set[str]) -> None:
+        for folder in folders:
+            self._data.remove_own(folder)
+        for write in {folder.partition("/")[0] for folder in folders}:
+            if not (self._data / write).children():
+                self._data.remove_own(write)
+
+    def _read(self, parts: Parts) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            paths = ((self._data / folder).path for folder in folders)
+            return self._spark.read.schema(f"{self._schema}, {DELETED} boolean").parquet(*paths)
+
+        if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        snapshot_path, *change_paths = ((self.root / name).path for name in names)
-        snapshot = self._spark.read.schema(self._schema).parquet(snapshot_path)
-        if not change_paths:
-            return snapshot
-        changes = self._spark.read.schema(f"{self._schema}, {DELETED} boolean").parquet(*change_paths)
-        untouched = join_matching_nulls(snapshot, changes.select(*self._keys), self._keys, "anti")
-        return untouched.unionByName(_remaining(self._latest(changes) if len(change_paths) > 1 else changes))
+        rows = scan([next(iter(folders)) for folders in parts.values()])
+        if later := [folder for folders in parts.values() for folder in list(folders)[1:]]:
+            changes = self._latest(scan(later))
+            rows = join_matching_nulls(rows, changes.select(*self._keys), self._keys, "anti").unionByName(changes)
+        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         """For each key, the change from the folder with the highest version."""
         values = F.struct(*(column for column in changes.columns if column not in self._keys))
-        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        folder = F.expr("split_part(_metadata.file_path, '/', -3)")
         latest = changes.groupBy(*self._keys).agg(F.max_by(values, folder).alias("_latest"))
         return latest.select(*self._keys, "_latest.*")
 
 
-def _remaining(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+def _is_due(snapshot_bytes: int, *change_bytes: int) -> bool:
+    """Whether reading a part's changes takes half as long as reading its snapshot. A few small ones never do."""
+    return 2 * (sum(change_bytes) + (len(change_bytes) - 3) * OPEN_COST_BYTES) > snapshot_bytes
+
+
+def _folders(notes: list[Location]) -> set[str]:
+    return {folder for note in notes for folder in chain(*json.loads(note.read_text()).values())}

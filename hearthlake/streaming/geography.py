@@ -1,35 +1,101 @@
-"""The lookup from place to country, kept current by a stream of geography changes."""
+"""The lookup from place to country, kept current by a stream of geography changes.
+
+Each row of the lookup also lists the place's ancestors. A batch thus finds the places below the changed ones in one
+scan, resolves only those, starting from the stored rows of their unaffected parents, and upserts the rows that differ.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlake.files import Location
-from hearthlake.operators.places import locate
+from hearthlake.operators.hierarchy import GEOGRAPHY, Fold, climb, topmost
+from hearthlake.operators.joins import join_lookup, lookup_side
+from hearthlake.operators.places import COUNTRY
 from hearthlake.plans.geography import StoredGeography
-from hearthlake.sinks.keyed_table import KeyedTable
+from hearthlake.scratch import Stored, store
+from hearthlake.sinks.keyed_table import DELETED, KeyedTable
 from hearthlake.streaming.runner import start
 
-_LOOKUP_SCHEMA = "geographyid bigint, parentid bigint, country string, status string"
+# Only the nearest ancestors are listed. A place that has this many, as on a loop, is resolved in every batch.
+LISTED_ANCESTORS = 16
+
+_COLUMNS = ("geographyid", "parentid", "country", "status", "ancestors")
+_SCHEMA = "geographyid bigint, parentid bigint, country string, status string, ancestors array<bigint>"
+_UP_TO_KNOWN = replace(GEOGRAPHY, ends="known_status")
+_ANCESTORS = Fold("known_ancestors", f"slice(concat({{lower}}, {{upper}}), 1, {LISTED_ANCESTORS})")
+
+
+class CountryLookup:
+    """Every place with its parent, its country and the status of its way to a root."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, folder, _SCHEMA, ["geographyid"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("ancestors")
+
+    def rebuild(self, geography: DataFrame, version: int) -> None:
+        """Resolve a whole tree."""
+        self.table.replace(_resolve(_as_given(geography)), version)
+
+    def update(self, changed: Stored, version: int) -> None:
+        """Take in the new states of some places."""
+        held, ids = self.table.read(), lookup_side(changed).select("geographyid")
+        by_ancestor = held.selectExpr("geographyid AS place", "explode(ancestors) AS geographyid")
+        below = join_lookup(by_ancestor, ids, ["geographyid"], "semi").select("place")
+        too_deep = held.where(f"size(ancestors) = {LISTED_ANCESTORS}").select("geographyid")
+        affected = store(changed.rows.select("geographyid").union(below).union(too_deep).distinct())
+        before = store(join_lookup(held, lookup_side(affected), ["geographyid"], "semi")).rows
+
+        # A place below another is no root, so its name does not matter.
+        unchanged = join_lookup(before, ids, ["geographyid"], "anti").withColumn("name", F.lit(None))
+        nodes = _as_given(changed.rows.where("NOT is_deleted")).union(_as_given(unchanged))
+        parents = store(nodes.selectExpr("parentid AS geographyid").subtract(affected.rows))
+        known = join_lookup(held, lookup_side(parents), ["geographyid"], "semi")
+        after = join_lookup(_resolve(store(nodes.union(known)).rows), lookup_side(affected), ["geographyid"], "semi")
+        deleted = changed.rows.where("is_deleted").selectExpr("geographyid", f"true AS {DELETED}")
+        self.table.upsert(after.subtract(before).unionByName(deleted, allowMissingColumns=True), version)
 
 
 class LiveCountries:
-    """A stored ``geography`` and the ``countries`` of its places, both under one folder."""
+    """A stored ``geography`` and the ``countries`` of its places, both under one folder and with the same versions."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._root = Location(spark, folder)
         self.geography = StoredGeography(spark, (self._root / "geography").path)
-        self.countries = KeyedTable(spark, (self._root / "countries").path, _LOOKUP_SCHEMA, ["geographyid"])
+        self.countries = CountryLookup(spark, (self._root / "countries").path)
 
     def follow(self, initial: DataFrame, feed: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        """Merge each batch of the feed into the geography, which starts as ``initial``, and refresh the lookup."""
+        """Merge each batch of the feed into the geography, which starts as ``initial``, and update the lookup."""
         self.geography.start_from(initial)
+        self.refresh()
         return start(feed, self._root, self._absorb, trigger=trigger)
 
     def refresh(self) -> None:
-        """Resolve the whole stored tree, since one move or rename can change the country of any number of places."""
-        places = locate(self.geography.read(), "parentid")
-        self.countries.replace(places.rows.select("geographyid", "parentid", "country", "status"))
+        """Resolve the whole tree if the lookup is behind it: at the start, or after a stop between their writes."""
+        if self.countries.table.version() != (version := self.geography.states.version()):
+            self.countries.rebuild(self.geography.read(), version)
 
     def _absorb(self, changes: DataFrame, _batch_id: int) -> None:
-        self.geography.merge(changes)
-        self.refresh()
+        changed = self.geography.merge(changes)
+        if changed.n_rows:
+            self.countries.update(changed, self.geography.states.version())
+
+
+def _as_given(places: DataFrame) -> DataFrame:
+    """What each place's own row tells of the lookup's columns."""
+    return places.selectExpr(
+        "geographyid",
+        "parentid",
+        f"{COUNTRY.start} AS known_country",
+        f"{GEOGRAPHY.ends} AS known_status",
+        "array_compact(array(nullif(parentid, 0))) AS known_ancestors",
+    )
+
+
+def _resolve(nodes: DataFrame) -> DataFrame:
+    folds = {"country": topmost("known_country"), "ancestors": _ANCESTORS}
+    return climb(nodes, _UP_TO_KNOWN, ["parentid"], LISTED_ANCESTORS, **folds).rows.select(*_COLUMNS)

@@ -3,16 +3,13 @@
 A record counts however late it arrives, and a redelivery never counts again. Each class is the stored table;
 ``follow`` starts the stream that maintains it. Where a batch adds to what is stored, it becomes the table's version
 of the same number, by which a replay is recognised.
-
-To tell a redelivery, the state holds every record. If files arrive roughly in the collector's order, a watermark on
-``received_at`` bounds that state; searches that reached the collector late still count.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.functions.times import HOUR, period_number, search_time
+from hearthlake.functions.times import DAY, HOUR, period_number, search_time
 from hearthlake.operators import sessions
 from hearthlake.operators.cleaning import drop_brokers
 from hearthlake.operators.enrichment import once_per
@@ -24,15 +21,22 @@ from hearthlake.scratch import store
 from hearthlake.sinks.keyed_table import DELETED, KeyedTable
 from hearthlake.streaming.runner import start, start_without_repeats
 
+_VISITOR_PARTS = 16
+
+
+def _period(instant: str, seconds: int) -> str:
+    return f"floor(unix_seconds({instant}) / {seconds})"
+
 
 class HourlyDemand(KeyedTable):
     """Private records per hour of their date, country and listing type."""
 
     KEYS = ("hour_start", "country", "listingtype")
+    _WEEK = _period("hour_start", 7 * DAY)
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "hour_start timestamp, country string, listingtype string, n_records bigint"
-        super().__init__(spark, folder, schema, self.KEYS)
+        super().__init__(spark, folder, schema, self.KEYS, self._WEEK)
 
     def follow(self, log: DataFrame, places: Walks, trigger: dict | None = None) -> StreamingQuery:
         """Add each batch's new records to the stored counts, and upsert the hours that change."""
@@ -40,17 +44,18 @@ class HourlyDemand(KeyedTable):
         def add(records: DataFrame, batch_id: int) -> None:
             if self.version() == batch_id:
                 return
+            weeks = set(records.selectExpr(f"collect_set({self._WEEK})").first()[0])
             totals = (
-                once_per(records.drop("received_at", "n_copies"), places, "country")
+                once_per(records.drop("n_copies"), places, "country")
                 .selectExpr(*self.KEYS, "1L AS n_records", "true AS is_new")
-                .unionByName(self.read(), allowMissingColumns=True)
+                .unionByName(self.read(lambda week: week in weeks), allowMissingColumns=True)
                 .groupBy(*self.KEYS)
                 .agg(F.sum("n_records").alias("n_records"), F.bool_or("is_new").alias("has_changed"))
             )
             self.upsert(totals.where("has_changed").drop("has_changed"), batch_id)
 
         hour_start = F.timestamp_seconds(period_number(search_time(), HOUR) * HOUR).alias("hour_start")
-        dated = drop_brokers(log).select("record_id", "received_at", hour_start, "listingtype", "areaids")
+        dated = drop_brokers(log).select("record_id", hour_start, "listingtype", "areaids")
         return start_without_repeats(dated.where("hour_start IS NOT NULL"), self.root, add, trigger)
 
 
@@ -61,7 +66,7 @@ class LatestSearches(KeyedTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"user_id bigint, record_id bigint, searched_at timestamp, {ddl(self.FIELDS)}"
-        super().__init__(spark, folder, schema, ["user_id"])
+        super().__init__(spark, folder, schema, ["user_id"], f"pmod(xxhash64(user_id), {_VISITOR_PARTS})")
 
     def follow(self, log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Upsert each batch's visitors. A maximum ignores repeats and replays, so the state is one row per visitor."""
@@ -75,15 +80,15 @@ class LatestSearches(KeyedTable):
 
 
 class Sessions(KeyedTable):
-    """Every visitor's sessions, the open ones included."""
+    """Every visitor's sessions, the open ones included, in one part for each day on which some end."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "user_id bigint, started_at timestamp, ended_at timestamp, n_records bigint"
-        super().__init__(spark, folder, schema, ["user_id", "started_at"])
+        super().__init__(spark, folder, schema, ["user_id", "started_at", "ended_at"], _period("ended_at", DAY))
 
     def follow(self, log: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Merge each batch's new records into the stored sessions, which they may extend or join."""
-        visits = sessions.timed_visits(log).select("record_id", "received_at", "user_id", "searched_at")
+        visits = sessions.timed_visits(log).select("record_id", "user_id", "searched_at")
         return start_without_repeats(visits, self.root, self._absorb, trigger)
 
     def _absorb(self, visits: DataFrame, batch_id: int) -> None:
@@ -91,25 +96,36 @@ class Sessions(KeyedTable):
         if self.version() == batch_id:
             return
         new = store(sessions.activity_spans(visits).drop("slot"), earliest=F.unix_seconds(F.min("started_at")))
-        in_reach = self.read().where(F.unix_seconds("ended_at") + sessions.SESSION_GAP >= new.measures["earliest"])
+        if not new.n_rows:
+            return
+        since = new.measures["earliest"] - sessions.SESSION_GAP
+        in_reach = self.read(lambda day: day >= since // DAY).where(f"ended_at >= timestamp_seconds({since})")
         stored = join_lookup(in_reach, lookup_side(new).select("user_id"), ["user_id"], "semi")
         spans = new.rows.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         self.upsert(_session_changes(spans), batch_id)
 
 
 def _session_changes(spans: DataFrame) -> DataFrame:
-    """In each session with a new span, the first span becomes the whole session and later stored ones are deleted."""
-    in_order = Window.partitionBy("user_id", "session_no").orderBy("started_at", "is_new")
+    """Each session that has a new span, and the deletion of the stored ones that went into it under other keys."""
+    in_order = Window.partitionBy("user_id", "session_no").orderBy(F.desc("is_new"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     merged = {
-        "ended_at": F.max("ended_at").over(whole),
+        "first": F.min("started_at").over(whole),
+        "last": F.max("ended_at").over(whole),
         "n_records": F.sum("n_records").over(whole),
         "has_changed": F.max("is_new").over(whole),
         DELETED: F.row_number().over(in_order) > 1,
     }
+    is_superseded = "NOT is_new AND (started_at != first OR ended_at != last)"
     return (
         sessions.number_sessions(spans)
         .withColumns(merged)
-        .where(f"has_changed AND NOT ({DELETED} AND is_new)")
-        .drop("session_no", "is_new", "has_changed")
+        .where(f"has_changed AND (NOT {DELETED} OR {is_superseded})")
+        .selectExpr(
+            "user_id",
+            f"if({DELETED}, started_at, first) AS started_at",
+            f"if({DELETED}, ended_at, last) AS ended_at",
+            "n_records",
+            DELETED,
+        )
     )
