@@ -1,4 +1,4 @@
-"""Every report, model and table job that can be run on a folder of the portal's tables, by name."""
+"""Every report, model and table job that can be run on a folder of the portal's tables or on a lake, by name."""
 
 import inspect
 from collections.abc import Callable, Iterable
@@ -48,6 +48,7 @@ REPORTS: dict[str, Report] = {
         quality.late_arrival_report,
         quality.fill_impact_report,
         demand.country_demand_summary,
+        demand.lake_daily_demand,
         demand.demand_cube,
         demand.daily_demand_trend,
         demand.demand_spikes,
@@ -83,6 +84,18 @@ REPORTS: dict[str, Report] = {
     )
 }
 
+# The reports that need no more than a lake holds.
+LAKE_REPORTS = (
+    "lake_daily_demand",
+    "country_demand_summary",
+    "demand_cube",
+    "daily_demand_trend",
+    "demand_spikes",
+    "top_areas_per_country",
+    "cosearched_area_pairs",
+    "area_market_clusters",
+)
+
 # How a setting of each type is read from text.
 _READERS = {
     bool: lambda text: {"true": True, "false": False}[text.lower()],

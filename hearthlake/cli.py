@@ -3,20 +3,22 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.catalog import REPORTS, describe, read_settings
+from hearthlake.catalog import LAKE_REPORTS, REPORTS, describe, read_settings
 from hearthlake.errors import DataError, HearthlakeError, SetupError
 from hearthlake.files import Location
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.plans import load, maintenance, merge, preprocess
+from hearthlake.plans import load, maintenance, merge, preprocess, retention
+from hearthlake.reports.inputs import is_lake
 from hearthlake.session import build_session
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.dataset import TARGET_FILE_BYTES
 from hearthlake.sinks.lake import WRONG_LOCALE, Lake
 from hearthlake.sources.geography import read_geography
-from hearthlake.sources.log_files import stream_lines
+from hearthlake.sources.log_files import read_lines, stream_lines
 from hearthlake.sources.tables import read_records, stream_table
 from hearthlake.streaming.geography import LiveCountries
 from hearthlake.streaming.ingest import convert_continuously, load_continuously
@@ -28,16 +30,18 @@ Job = Callable[[SparkSession, Namespace], None]
 
 SHOWN_ROWS = 100
 
-_STREAMS = ("convert", "load", "hourly-demand", "sessions", "latest-search", "countries")
+_STREAMS = ("convert", "load", "load-raw", "hourly-demand", "sessions", "latest-search", "countries")
 
 # The positional arguments that the commands share.
 _ARGUMENTS = {
     "raw": {"help": "raw log file, or folder of them"},
     "logs": {"help": "JSON-lines log file, or folder of them"},
-    "records": {"help": "Parquet file or folder of typed log records"},
+    "records": {"help": "Parquet file or folder of typed log records, or log files of the given --format"},
+    "visitors": {"help": "Parquet file or folder with a column user_id"},
+    "before": {"help": "the first day to keep, as YYYY-MM-DD", "type": date.fromisoformat},
     "geography": {"help": "Parquet path, SQLite file or JDBC URL"},
     "lake": {"help": "the lake's folder"},
-    "tables": {"help": "folder of the portal's Parquet tables"},
+    "tables": {"help": "folder of the portal's Parquet tables, or a lake"},
     "inbox": {"help": "folder in which new files appear"},
     "output": {"help": "folder to write to"},
     "countries": {"help": "'' stands for no country", "nargs": "+", "type": lambda name: name or None},
@@ -85,6 +89,8 @@ def _parser() -> ArgumentParser:
     add("recover", _recover, "geography", "lake")
     add("reload", _reload, "records", "geography", "lake", "countries")
     add("reenrich", _reenrich, "geography", "lake")
+    add("archive", _archive, "lake", "output", "before")
+    add("erase", _erase, "lake", "records", "visitors")
     add("compact", _compact, "lake")
     add("verify", _verify, "geography", "lake")
     add("status", _status, "lake")
@@ -107,9 +113,13 @@ def _parser() -> ArgumentParser:
     named["stream"].add_argument("--geography", **_ARGUMENTS["geography"])
     named["stream"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
     named["stream"].add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
-    named["stream"].add_argument(
-        "--forget-after", help="bound the state by ignoring records received this long before others, such as '3 days'"
-    )
+    for name in ("load", "load-raw", "merge", "recover", "reload", "reenrich", "verify", "stream"):
+        named[name].add_argument("--table", default="geography", help="the geography's table in a database")
+        named[name].add_argument(
+            "--jdbc", action="append", default=[], metavar="OPTION=VALUE", help="such as driver=org.postgresql.Driver"
+        )
+    for name in ("merge", "reload"):
+        named[name].add_argument("--format", choices=("parquet", "json", "raw"), default="parquet")
     return parser
 
 
@@ -128,12 +138,12 @@ def _gather(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Replace the clean and the enriched dataset from JSON logs."""
-    load.load_logs(spark, options.logs, options.geography, options.lake, options.mergeable)
+    load.load_logs(spark, options.logs, options.geography, options.lake, options.mergeable, **_database(options))
 
 
 def _load_raw(spark: SparkSession, options: Namespace) -> None:
     """Convert raw logs and load them."""
-    load.load_raw_logs(spark, options.raw, options.geography, options.lake, options.mergeable)
+    load.load_raw_logs(spark, options.raw, options.geography, options.lake, options.mergeable, **_database(options))
 
 
 def _load_clean(spark: SparkSession, options: Namespace) -> None:
@@ -143,11 +153,16 @@ def _load_clean(spark: SparkSession, options: Namespace) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Add a delivery's new searches to the lake."""
-    delivery, places, lake = read_records(spark, options.records), _places(spark, options), Lake(spark, options.lake)
-    if options.by_month:
-        _show(merge.merge_deliveries(merge.monthly_deliveries(delivery), places, lake))
+    if options.by_month and options.format != "parquet":
+        raise SetupError("log files do not tell when their lines arrived")
+    places, lake = _places(spark, options), Lake(spark, options.lake)
+    if options.format != "parquet":
+        lines = {f"{options.format}_lines": read_lines(spark, options.records)}
+        logger.info("%s", merge.merge_logs(places, lake, **lines))
+    elif options.by_month:
+        _show(merge.merge_deliveries(merge.monthly_deliveries(read_records(spark, options.records)), places, lake))
     else:
-        logger.info("%s", merge.merge_delivery(delivery, places, lake))
+        logger.info("%s", merge.merge_delivery(read_records(spark, options.records), places, lake))
 
 
 def _recover(spark: SparkSession, options: Namespace) -> None:
@@ -157,7 +172,10 @@ def _recover(spark: SparkSession, options: Namespace) -> None:
 
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Backfill some countries of the enriched dataset."""
-    log = read_records(spark, options.records)
+    if options.format == "parquet":
+        log = read_records(spark, options.records)
+    else:
+        log = load.line_contents(read_lines(spark, options.records), raw=options.format == "raw")
     maintenance.reload_countries(log, _places(spark, options), _filled_lake(spark, options), options.countries)
 
 
@@ -166,6 +184,17 @@ def _reenrich(spark: SparkSession, options: Namespace) -> None:
     _show(maintenance.reenrich(_filled_lake(spark, options), _places(spark, options)))
 
 
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move the searches from before a day into an archive."""
+    retention.archive_searches(Lake(spark, options.lake), options.output, options.before)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove the searches that none but the listed visitors made."""
+    log, visitors = read_records(spark, options.records), spark.read.parquet(options.visitors)
+    logger.info("erased %d searches", retention.erase_visitors(Lake(spark, options.lake), log, visitors))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the enriched dataset's small files into large ones."""
     logger.info("compacted %s", maintenance.compact(_filled_lake(spark, options), options.file_mb << 20))
@@ -181,7 +210,10 @@ def _verify(spark: SparkSession, options: Namespace) -> None:
 
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Show the latest full load and what is stored for each country."""
-    logger.info("latest full load: %s", Lake(spark, options.lake).runs.last())
+    lake = Lake(spark, options.lake)
+    logger.info("latest full load: %s", lake.runs.last())
+    for folder in lake.leftovers():
+        logger.warning("a stopped job left %s, which is no longer needed", folder.path)
     _show(maintenance.inventory(_filled_lake(spark, options)))
 
 
@@ -192,6 +224,8 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report or model, and store its result or show the first rows."""
+    if options.report not in LAKE_REPORTS and is_lake(spark, options.tables):
+        raise SetupError(f"{options.report} needs the portal's tables; a lake serves {', '.join(LAKE_REPORTS)}")
     result = REPORTS[options.report](spark, options.tables, **read_settings(options.report, options.settings))
     if options.save:
         result.write.parquet(options.save)
@@ -206,16 +240,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         return stream_lines(spark, options.inbox, options.files_per_batch)
 
     def log() -> DataFrame:
-        rows = stream_table(spark, options.inbox, "search_log", options.files_per_batch)
-        return rows.withWatermark("received_at", options.forget_after) if options.forget_after else rows
+        return stream_table(spark, options.inbox, "search_log", options.files_per_batch)
 
     trigger = {"processingTime": options.every} if options.every else None
     if options.stream == "convert":
         result = ConvertedLogs(spark, options.output)
         query = convert_continuously(lines(), result, trigger)
-    elif options.stream == "load":
-        lake = Lake(spark, options.output)
-        result, query = lake.enriched, load_continuously(lines(), _places(spark, options), lake, trigger)
+    elif options.stream in ("load", "load-raw"):
+        lake, raw = Lake(spark, options.output), options.stream == "load-raw"
+        result, query = lake.enriched, load_continuously(lines(), _places(spark, options), lake, trigger, raw)
     elif options.stream == "hourly-demand":
         result = HourlyDemand(spark, options.output)
         query = result.follow(log(), _places(spark, options), trigger)
@@ -247,7 +280,11 @@ def _filled_lake(spark: SparkSession, options: Namespace) -> Lake:
 def _geography(spark: SparkSession, options: Namespace) -> DataFrame:
     if not options.geography:
         raise SetupError("this job needs --geography")
-    return read_geography(spark, options.geography)
+    return read_geography(spark, options.geography, **_database(options))
+
+
+def _database(options: Namespace) -> dict[str, str]:
+    return {"table": options.table} | {key: value for key, _, value in (text.partition("=") for text in options.jdbc)}
 
 
 def _places(spark: SparkSession, options: Namespace) -> Walks:

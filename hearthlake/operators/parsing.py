@@ -54,13 +54,16 @@ def parse_records(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
+def parse_raw_records(lines: DataFrame) -> DataFrame:
+    """``parse_records`` for dict literals. It also adds their ``json_line``."""
+    parsed = parse_records(convert_literals(lines), "json_line")
+    return parsed.withColumn("problem", F.coalesce("reason", "problem")).drop("reason")
+
+
 def convert_records(lines: DataFrame) -> DataFrame:
     """Like ``convert_literals``, but also reject the lines in which a search field has the wrong type."""
-    return (
-        parse_records(convert_literals(lines), "json_line")
-        .withColumn("reason", F.coalesce("reason", "problem"))
-        .withColumn("json_line", F.expr("if(reason IS NULL, json_line, NULL)"))
-        .drop("problem", *SEARCH_FIELDS)
+    return parse_raw_records(lines).selectExpr(
+        *lines.columns, "if(problem IS NULL, json_line, NULL) AS json_line", "problem AS reason"
     )
 
 

@@ -1,12 +1,17 @@
 """The geography as a lookup: each place's country and enclosing levels, and checks of the tree."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthlake.errors import DataError
 from hearthlake.operators.hierarchy import Fold, Walks, climb, nearest, topmost
 
 EXAMPLES_IN_ERRORS = 10
 
+# The longest name that disks and HDFS allow, and the characters that Spark writes as %XX in a partition's name.
+MAX_FOLDER_NAME_BYTES = 255
+_ESCAPED_IN_FOLDERS = r"""[\x00-\x1F"#%'*/:=?\[\\\]^{\x7F]"""
+
 # A place's country is the name of its root, and null if it reaches none.
 COUNTRY = topmost("if(parentid = 0, name, NULL)")
 
@@ -72,3 +77,12 @@ def require_unique_ids(geography: DataFrame) -> None:
     if examples:
         listed = ", ".join(str(row.geographyid) for row in examples)
         raise DataError(f"geography has repeated or missing ids, such as {listed}")
+
+
+def require_storable_countries(geography: DataFrame) -> None:
+    """Fail, with examples, on a root whose name is too long for the name of its partition's folder."""
+    n_bytes = len("country=") + F.octet_length("name") + 2 * F.regexp_count("name", F.lit(_ESCAPED_IN_FOLDERS))
+    examples = geography.where("parentid = 0").where(n_bytes > MAX_FOLDER_NAME_BYTES).take(EXAMPLES_IN_ERRORS)
+    if examples:
+        listed = ", ".join(str(row.geographyid) for row in examples)
+        raise DataError(f"geography has countries whose name is too long for a folder, such as {listed}")

@@ -67,8 +67,8 @@ def _pass_busy_places(located: DataFrame, busy_periods: DataFrame, upwards: Data
     starts = busy_periods.selectExpr(
         "geographyid AS waits_at", "valid_from AS _time", "false AS _asks", "struct(valid_to, parentid, name) AS _sets"
     )
-    under_way = located.withColumn("_passed", F.expr("cast(array() AS array<bigint>)"))
-    arrived = []
+    started = located.withColumn("_passed", F.expr("cast(array() AS array<bigint>)"))
+    under_way, arrived = started.where("waits_at IS NOT NULL"), [started.where("waits_at IS NULL")]
     while True:
         table = store(under_way, n_waiting=F.count("waits_at"))
         arrived.append(table.rows.where("waits_at IS NULL"))

@@ -6,20 +6,22 @@ that stops is simply started again; ``Lake.runs`` tells whether the latest one s
 A ``mergeable`` load also stores its searches as they arrived, so that later deliveries can be merged into the lake.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlake.errors import DataError
+from hearthlake.errors import DataError, SourceError
 from hearthlake.functions.ids import list_length
 from hearthlake.functions.times import search_week
 from hearthlake.operators.cleaning import by_broker, has_broker_mark, is_empty, keep_private, private_searches
 from hearthlake.operators.enrichment import add_place, explode_areas
 from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import Walks
-from hearthlake.operators.parsing import convert_records, drop_blank_lines, parse_records
-from hearthlake.operators.places import locate, require_unique_ids
+from hearthlake.operators.parsing import convert_records, drop_blank_lines, parse_raw_records, parse_records
+from hearthlake.operators.places import locate, require_storable_countries, require_unique_ids
 from hearthlake.schema import CLEAN_FIELDS, SEARCH_FIELDS
-from hearthlake.scratch import Stored, scratch_scope, store
+from hearthlake.scratch import measured, scratch_scope, store
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
 from hearthlake.sinks.run_log import Run
@@ -30,32 +32,66 @@ from hearthlake.sources.log_files import read_lines
 STORED_COUNTRY = "nullif(country, '')"
 
 
+@dataclass(frozen=True)
+class Tally:
+    """What some log lines hold, and how many rows each stage of the cleaning left.
+
+    ``digest`` is the same whenever the same lines are read again.
+    """
+
+    searches: DataFrame
+    quarantined: DataFrame
+    stages: dict[str, int]
+    digest: str
+
+
 def load_logs(
-    spark: SparkSession, log_folder: str, geography_source: str, output: str, mergeable: bool = False
+    spark: SparkSession, log_folder: str, geography_source: str, output: str, mergeable: bool = False, **database: str
 ) -> Lake:
-    """Load a folder of JSON-lines logs. Lines that are no record go to the lake's quarantine."""
-    lake, lines = Lake(spark, output), read_lines(spark, log_folder)
+    """Load a folder of JSON-lines logs. Lines that are no record go to the lake's quarantine.
+
+    ``database`` may name the geography's ``table`` and JDBC options, as for ``read_geography``.
+    """
+    lake = Lake(spark, output)
+    lines = _lines_for(lake, log_folder)
     with scratch_scope(spark):
-        places = checked_places(read_geography(spark, geography_source))
-        tally = _tally(lines)
+        geography = read_geography(spark, geography_source, **database)
+        places, found = checked_places(geography), tally(line_contents(lines))
         with lake.full_load("load", mergeable) as run:
-            run.stages |= tally.measures
-            lake.quarantine.write(quarantined_lines(tally.rows))
-            _write_datasets(keep_private(tally.rows), places, lake, run)
+            run.stages |= found.stages
+            lake.quarantine.write(found.quarantined)
+            lake.place_names.write(geography.select("geographyid", "name"))
+            _write_datasets(found.searches, places, lake, run)
     return lake
 
 
+def load_from_database(
+    spark: SparkSession, log_folder: str, database: str, table: str, output: str, **jdbc_options: str
+) -> Lake:
+    """``load_logs`` with a named table of a SQLite file or a JDBC URL, for which ``driver`` is the usual option.
+
+    It expects a delivery, and so stops at a folder without files even if the lake is new.
+    """
+    if not read_lines(spark, log_folder).inputFiles():
+        raise SourceError(f"there are no log files in {log_folder}")
+    return load_logs(spark, log_folder, database, output, table=table, **jdbc_options)
+
+
 def load_raw_logs(
-    spark: SparkSession, raw_folder: str, geography_source: str, output: str, mergeable: bool = False
+    spark: SparkSession, raw_folder: str, geography_source: str, output: str, mergeable: bool = False, **database: str
 ) -> Lake:
-    """Convert raw logs into ``<output>/json_logs``, where rejected lines are kept too, and load them."""
-    lake, lines = Lake(spark, output), read_lines(spark, raw_folder)
-    logs = ConvertedLogs(spark, (lake.root / "json_logs").path)
+    """Convert raw logs into ``<output>/json_logs`` and load them like ``load_logs``."""
+    lake = Lake(spark, output)
+    lines, logs = _lines_for(lake, raw_folder), ConvertedLogs(spark, (lake.root / "json_logs").path)
     with scratch_scope(spark):
-        places = checked_places(read_geography(spark, geography_source))
-        converted = logs.write(convert_records(lines), "overwrite")
+        geography = read_geography(spark, geography_source, **database)
+        places = checked_places(geography)
         with lake.full_load("load from raw logs", mergeable) as run:
+            converted = logs.write(convert_records(lines), "overwrite")
             run.stages |= {"lines": converted["n_rows"], "records": converted["n_accepted"]}
+            rejected = drop_blank_lines(logs.rejected_lines()).groupBy("source_file", "line", "reason")
+            lake.quarantine.write(rejected.agg(F.count("*").alias("n_copies")))
+            lake.place_names.write(geography.select("geographyid", "name"))
             _write_datasets(private_searches(logs.records()), places, lake, run)
     return lake
 
@@ -70,29 +106,44 @@ def load_clean_only(spark: SparkSession, log_folder: str, output: str) -> Lake:
     """Write the clean dataset and the quarantine, which need no geography."""
     lake = Lake(spark, output)
     with scratch_scope(spark):
-        tally = _tally(read_lines(spark, log_folder))
+        found = tally(line_contents(_lines_for(lake, log_folder)))
         with lake.full_load("load of clean data") as run:
-            run.stages |= tally.measures
-            lake.quarantine.write(quarantined_lines(tally.rows))
-            _write_clean(keep_private(tally.rows), lake, run)
+            run.stages |= found.stages
+            lake.quarantine.write(found.quarantined)
+            _write_clean(found.searches, lake, run)
     return lake
 
 
 def checked_places(geography: DataFrame) -> Walks:
-    """The country of every place, or an error if an id is repeated."""
+    """The country of every place, or an error if an id is repeated or a country could not be written."""
     require_unique_ids(geography)
+    require_storable_countries(geography)
     return locate(geography)
 
 
-def line_contents(lines: DataFrame) -> DataFrame:
-    """Each line as the search fields of its record, or as nulls and a ``rejected`` struct for the quarantine."""
+def line_contents(lines: DataFrame, raw: bool = False) -> DataFrame:
+    """Each JSON or ``raw`` line as the search fields of its record, or as nulls and a struct ``rejected``."""
     rejected = "if(problem IS NULL, NULL, struct(source_file, line, problem AS reason)) AS rejected"
-    return parse_records(lines).selectExpr(*SEARCH_FIELDS, rejected)
+    return (parse_raw_records if raw else parse_records)(lines).selectExpr(*SEARCH_FIELDS, rejected)
 
 
-def quarantined_lines(contents: DataFrame) -> DataFrame:
-    """The quarantine's rows among distinct ``line_contents`` with their ``n_copies``."""
-    return drop_blank_lines(contents.select("rejected.*", "n_copies"))
+def tally(contents: DataFrame) -> Tally:
+    """Deduplicate ``line_contents`` in one pass. Only the private searches and the bad lines are stored."""
+    is_record, not_empty = F.isnull("rejected"), ~is_empty()
+    is_clean = not_empty & ~has_broker_mark()
+    distinct, observation = measured(
+        contents.groupBy(*SEARCH_FIELDS, "rejected").agg(F.count("*").alias("n_copies")),
+        lines=F.zeroifnull(F.sum("n_copies")),
+        records=F.zeroifnull(F.sum(F.when(is_record, F.col("n_copies")))),
+        distinct=F.count_if(is_record),
+        not_empty=F.count_if(not_empty),
+        no_broker=F.count_if(not_empty & ~by_broker()),
+        clean=F.count_if(is_clean),
+    )
+    kept = store(distinct.where(is_clean | ~is_record), digest=F.hex(F.bit_xor(F.xxhash64(*distinct.columns))))
+    stages = {stage: n_rows for stage, n_rows in observation.get.items() if stage != "n_rows"}
+    quarantined = drop_blank_lines(kept.rows.select("rejected.*", "n_copies"))
+    return Tally(keep_private(kept.rows), quarantined, stages, f"{kept.n_rows}-{kept.measures['digest']}")
 
 
 def seen_rows(searches: DataFrame) -> DataFrame:
@@ -110,18 +161,12 @@ def enriched_rows(clean: DataFrame, places: Walks) -> DataFrame:
     return add_place(explode_areas(clean), places, f"{STORED_COUNTRY} AS country")
 
 
-def _tally(lines: DataFrame) -> Stored:
-    """Parse and deduplicate the lines in one pass, measuring how many rows each stage of the cleaning leaves."""
-    is_record, not_empty = F.isnull("rejected"), ~is_empty()
-    return store(
-        line_contents(lines).groupBy(*SEARCH_FIELDS, "rejected").agg(F.count("*").alias("n_copies")),
-        lines=F.zeroifnull(F.sum("n_copies")),
-        records=F.zeroifnull(F.sum(F.when(is_record, F.col("n_copies")))),
-        distinct=F.count_if(is_record),
-        not_empty=F.count_if(not_empty),
-        no_broker=F.count_if(not_empty & ~by_broker()),
-        clean=F.count_if(not_empty & ~has_broker_mark()),
-    )
+def _lines_for(lake: Lake, folder: str) -> DataFrame:
+    """The folder's lines. A delivery that failed to arrive must not empty a filled lake."""
+    lines = read_lines(lake.spark, folder)
+    if lake.clean.exists() and lines.isEmpty() and not lake.clean.read().isEmpty():
+        raise SourceError(f"there are no log lines in {folder} to replace the content of {lake.root.path}")
+    return lines
 
 
 def _write_datasets(searches: DataFrame, places: Walks, lake: Lake, run: Run) -> None:

@@ -5,8 +5,9 @@ therefore remembers its searches as they arrived, partitioned by the week of the
 date, so a delivery is compared with the weeks that it touches and no others.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from hearthlake.operators.cleaning import private_searches
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
 from hearthlake.operators.parsing import convert_literals, parse_records
-from hearthlake.plans.load import clean_rows, enriched_rows, seen_rows
+from hearthlake.plans.load import clean_rows, enriched_rows, line_contents, seen_rows, tally
 from hearthlake.schema import SEARCH_FIELDS
 from hearthlake.scratch import scratch_scope, store
 from hearthlake.sinks.lake import Lake, StagedChange
@@ -44,28 +45,38 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
 
     Merging the same records again adds nothing, so a merge that failed can be repeated.
     """
+    require_mergeable(lake)
+    with scratch_scope(lake.spark), lake.change("delivery", repeatable=True) as change:
+        return _stage_new_searches(delivery, places, lake, change)
+
+
+def merge_logs(
+    places: Walks, lake: Lake, json_lines: DataFrame | None = None, raw_lines: DataFrame | None = None
+) -> Merged:
+    """``merge_delivery`` for the lines of JSON logs, raw logs or both. Bad lines go to the quarantine, once."""
+    given = [line_contents(lines, raw) for lines, raw in ((json_lines, False), (raw_lines, True)) if lines is not None]
+    return merge_contents(reduce(DataFrame.union, given), places, lake)
+
+
+def merge_contents(contents: DataFrame, places: Walks, lake: Lake, name: str | None = None) -> Merged:
+    """Merge ``line_contents`` unless a delivery of this name, or else of this content, is in the lake already."""
+    require_mergeable(lake)
+    with scratch_scope(lake.spark):
+        found = tally(contents)
+        # A full load replaces all earlier deliveries, which may then be merged anew.
+        name = f"after-load-{lake.runs.last_number()}-{name or found.digest}"
+        if lake.has_applied(name):
+            return Merged(found.stages["lines"], 0, 0)
+        with lake.change(name) as change:
+            change.append(lake.quarantine, found.quarantined)
+            return replace(_stage_new_searches(found.searches, places, lake, change), n_input=found.stages["lines"])
+
+
+def require_mergeable(lake: Lake) -> None:
+    """Complete any stopped change, and fail unless the lake can tell which searches it holds."""
     lake.finish_pending()
     if not lake.remembers_searches():
         raise SetupError(f"{lake.root.path} cannot recognise repeats; start it from a mergeable load or from nothing")
-    n_input, weeks = delivery.agg(F.count("*"), F.collect_set(search_week().cast("string"))).first()
-    with scratch_scope(lake.spark), lake.change("delivery", repeatable=True) as change:
-        new = private_searches(delivery)
-        if lake.seen.exists():
-            history = lake.seen.read([*weeks, None])
-            if history.count() > LONG_HISTORY * n_input:
-                history = _possible_repeats(history, delivery)
-            new = join_matching_nulls(new, history, SEARCH_FIELDS, "anti")
-        new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=n_input)
-        if not n_new and lake.clean.exists():
-            return Merged(n_input, 0, 0)
-        return Merged(n_input, *stage_new_searches(new, places, lake, change))
-
-
-def stage_new_searches(searches: DataFrame, places: Walks, lake: Lake, change: StagedChange) -> tuple[int, int]:
-    """Stage the clean and the enriched rows of private searches, and return how many there are of each."""
-    clean, n_clean = change.append(lake.clean, clean_rows(searches))
-    _, n_enriched = change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_clean)
-    return n_clean, n_enriched
 
 
 def recover_unconverted(places: Walks, lake: Lake) -> Merged:
@@ -99,6 +110,22 @@ def merge_deliveries(deliveries: dict[date, DataFrame], places: Walks, lake: Lak
     return lake.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT_SCHEMA))
 
 
+def _stage_new_searches(delivery: DataFrame, places: Walks, lake: Lake, change: StagedChange) -> Merged:
+    n_input, weeks = delivery.agg(F.count("*"), F.collect_set(search_week().cast("string"))).first()
+    new = private_searches(delivery)
+    if lake.seen.exists():
+        history = lake.seen.read([*weeks, None])
+        if history.count() > LONG_HISTORY * n_input:
+            history = _possible_repeats(history, delivery)
+        new = join_matching_nulls(new, history, SEARCH_FIELDS, "anti")
+    new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=n_input)
+    if not n_new and lake.clean.exists():
+        return Merged(n_input, 0, 0)
+    clean, n_clean = change.append(lake.clean, clean_rows(new))
+    _, n_enriched = change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_clean)
+    return Merged(n_input, n_clean, n_enriched)
+
+
 def _possible_repeats(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """The stored searches whose hash also occurs in the delivery. Of the others, only the hash is ever shuffled."""
     fingerprint = F.xxhash64(*SEARCH_FIELDS).alias("fingerprint")

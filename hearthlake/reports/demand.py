@@ -1,15 +1,15 @@
 """Where and when people search. A search counts once in a place, however many of its areas lie there."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlake.functions.times import search_month
+from hearthlake.functions.times import search_day, search_month
 from hearthlake.operators.cleaning import for_sale_or_rent
 from hearthlake.operators.enrichment import add_place, enrich, explode_areas
 from hearthlake.operators.hierarchy import climb, trail
-from hearthlake.operators.places import locate
 from hearthlake.reports import inputs
 from hearthlake.scratch import store
+from hearthlake.sinks.lake import Lake
 from hearthlake.sources import tables
 
 
@@ -22,19 +22,31 @@ def country_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
     """
     searches = inputs.searches(spark, folder, F.expr("array_size(areaids) AS n_listed"))
     totals = (
-        enrich(searches, locate(tables.geography(spark, folder)))
+        _demand_per_area(enrich(searches, inputs.places(spark, folder)), [], F.expr("sum(1 / n_listed) AS weight"))
         .groupBy("country")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT search_id) AS n_searches"),
-            F.expr("count(DISTINCT areaid) AS n_areas"),
-            F.expr("sum(1 / n_listed) AS weighted_searches"),
-        )
+        .agg(*_demand_totals(), F.expr("sum(weight) AS weighted_searches"))
     )
     countries = store(totals, weight=F.sum("weighted_searches"))
     return countries.rows.withColumn("share", F.col("weighted_searches") / countries.measures["weight"])
 
 
+def lake_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's demand per day and its leading area, from the two datasets of a loaded lake alone.
+
+    Areas without a country and searches without a valid date form groups of their own. ``n_rows`` counts the areas that
+    searches name, ``n_searches`` those searches and ``n_areas`` the distinct areas. ``top_areaid`` is the area in most
+    of the searches, the smallest if several tie.
+    """
+    lake = Lake(spark, folder)
+    searches = inputs.stored_searches(lake).select("search_id", "areaids", search_day().alias("search_day"))
+    top = F.expr("min(if(areaid IS NULL, NULL, struct(-n_naming, areaid))).areaid AS top_areaid")
+    return (
+        _demand_per_area(enrich(searches, inputs.stored_places(lake)), ["search_day"])
+        .groupBy("country", "search_day")
+        .agg(*_demand_totals(), top)
+    )
+
+
 def demand_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Dated clean searches by country, listing type, category and month, with all subtotals, for pivot tables.
 
@@ -45,7 +57,7 @@ def demand_cube(spark: SparkSession, folder: str) -> DataFrame:
     searches = inputs.searches(spark, folder, "listingtype", "category", search_month().alias("search_month"))
     dimensions = ["country", "listingtype", "category", "search_month"]
     cells = (
-        enrich(searches, locate(tables.geography(spark, folder)))
+        enrich(searches, inputs.places(spark, folder))
         .groupBy("search_id", *dimensions[1:])
         .agg(F.collect_set("country").alias("countries"))
         .selectExpr("posexplode(countries) AS (position, country)", *dimensions[1:])
@@ -112,7 +124,7 @@ def top_areas_per_country(spark: SparkSession, folder: str, n_top: int = 10) ->
     )
     most_first = Window.partitionBy("country", "listingtype").orderBy(F.desc("n_searches"), "areaid")
     return (
-        add_place(counts, locate(tables.geography(spark, folder), "name"), "name AS area_name", "country")
+        add_place(counts, inputs.places(spark, folder, with_names=True), "name AS area_name", "country")
         .where("country IS NOT NULL")
         .withColumn("area_rank", F.row_number().over(most_first))
         .where(f"area_rank <= {n_top}")
@@ -167,3 +179,25 @@ def subtree_demand_rollup(spark: SparkSession, folder: str) -> DataFrame:
         .join(demand, "geographyid", "left")
         .fillna(0, ["n_direct", "n_subtree"])
     )
+
+
+def _demand_per_area(enriched: DataFrame, keys: list[str], *summaries: Column) -> DataFrame:
+    """Per country, keys and area: its ``n_rows``, the searches naming it, and those in which it is the country's first.
+
+    A search has one first area in each of its countries, so ``n_first`` adds up where a distinct count would not.
+    """
+    in_search = Window.partitionBy("search_id", "country").orderBy("areaid")
+    return (
+        enriched.withColumns({"place": F.row_number().over(in_search), "previous": F.lag("areaid").over(in_search)})
+        .groupBy("country", *keys, "areaid")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(NOT areaid <=> previous) AS n_naming"),
+            F.expr("count_if(place = 1) AS n_first"),
+            *summaries,
+        )
+    )
+
+
+def _demand_totals() -> list[Column]:
+    return [F.sum("n_rows").alias("n_rows"), F.sum("n_first").alias("n_searches"), F.count("areaid").alias("n_areas")]

@@ -1,4 +1,9 @@
-"""The views of the portal's tables from which several reports start."""
+"""The views from which several reports start.
+
+``folder`` holds the portal's tables or is a loaded lake. A lake's searches are clean and their countries resolved
+already. It does not tell who searched, which bounds were left open or what lies between a place and its country, and
+it keeps a country with an empty name as none.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,26 +12,63 @@ from hearthlake.functions.ids import id_set
 from hearthlake.functions.times import search_day
 from hearthlake.operators.cleaning import clean_searches, search_id
 from hearthlake.operators.enrichment import once_per, once_per_country
+from hearthlake.operators.filling import FILLED_BOUNDS
+from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.places import enclosing, locate
 from hearthlake.scratch import store
+from hearthlake.sinks.lake import Lake
 from hearthlake.sources import tables
 
 
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    """Whether a load has written to the folder."""
+    if tables.has_table(spark, folder, "search_log"):
+        return False
+    lake = Lake(spark, folder)
+    return lake.clean.exists() or lake.enriched.exists()
+
+
+def stored_searches(lake: Lake) -> DataFrame:
+    """The lake's searches without their filled bounds. Each row is one search, whose place gives its ``search_id``."""
+    lake.require_loaded()
+    return lake.clean.read().drop(*FILLED_BOUNDS).withColumn("search_id", F.monotonically_increasing_id())
+
+
+def stored_places(lake: Lake, with_names: bool = False) -> Walks:
+    """The searched places with the ``country`` under which the lake has them: the first, should there be several."""
+    lake.require_loaded()
+    areas = lake.enriched.read().groupBy(F.expr("areaid AS geographyid")).agg(F.min("country").alias("country"))
+    if with_names and lake.place_names.exists():
+        areas = areas.join(lake.place_names.read(), "geographyid", "left")
+    elif with_names:
+        areas = areas.withColumn("name", F.expr("string(NULL)"))
+    return Walks(store(areas.withColumn("status", F.lit("ok"))))
+
+
 def searches(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
     """The clean searches as ``search_id``, ``areaids`` and the given columns."""
+    if is_lake(spark, folder):
+        return stored_searches(Lake(spark, folder)).select("search_id", "areaids", *columns)
     return clean_searches(tables.search_log(spark, folder), search_id()).select("search_id", "areaids", *columns)
 
 
+def places(spark: SparkSession, folder: str, with_names: bool = False) -> Walks:
+    """The ``country`` of each place, and if wanted its ``name``."""
+    if is_lake(spark, folder):
+        return stored_places(Lake(spark, folder), with_names)
+    return locate(tables.geography(spark, folder), *["name"] * with_names)
+
+
 def searches_by_country(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
     """The given columns of each clean search, once for every known ``country`` among its areas."""
-    return once_per_country(searches(spark, folder, *columns), locate(tables.geography(spark, folder)))
+    return once_per_country(searches(spark, folder, *columns), places(spark, folder))
 
 
 def searches_by_municipality(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
     """The given columns of each clean search, once for every ``municipality_id`` (with its ``country``) it covers."""
-    places = locate(tables.geography(spark, folder), municipality_id=enclosing("municipality"))
+    levels = locate(tables.geography(spark, folder), municipality_id=enclosing("municipality"))
     rooted_only = "if(status = 'ok', municipality_id, NULL) AS municipality_id"
-    placed = once_per(searches(spark, folder, *columns), places, rooted_only, "country")
+    placed = once_per(searches(spark, folder, *columns), levels, rooted_only, "country")
     return placed.where("municipality_id IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ from hearthlake.functions.times import HOUR, period_number, utc_day
 from hearthlake.operators import sessions
 from hearthlake.operators.cleaning import has_broker_mark, records, visitor_records, visitor_rows
 from hearthlake.operators.enrichment import log_rows_by_country
-from hearthlake.operators.joins import join_lookup, lookup_side, merge_copies_for
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.ordered import last_before, running_sum
 from hearthlake.operators.places import locate
 from hearthlake.schema import BOUNDS, CLEAN_FIELDS
@@ -80,16 +80,13 @@ def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
     It has the session's number for that visitor, its first and last time and listing type, and its numbers of records
     and distinct areas. Records are merged into half-hour spans before any visitor's timeline is sorted.
     """
-    visits = sessions.timed_visits(tables.search_log(spark, folder))
+    timed = sessions.timed_visits(tables.search_log(spark, folder))
+    visits = store(records(timed, "user_id", "searched_at", "listingtype", "areaids")).rows
     ends = "struct(searched_at, record_id, listingtype)"
-    spans = sessions.activity_spans(
-        records(visits, "user_id", "searched_at", "listingtype"),
-        F.expr(f"min({ends}) AS first"),
-        F.expr(f"max({ends}) AS last"),
-    )
+    spans = sessions.activity_spans(visits, F.expr(f"min({ends}) AS first"), F.expr(f"max({ends}) AS last"))
     numbered = store(sessions.number_sessions(spans))
     session_of_slot = lookup_side(numbered).select("user_id", "slot", "session_no")
-    lists = merge_copies_for(numbered, visits.select("user_id", sessions.time_slot(), "areaids"))
+    lists = visits.select("user_id", sessions.time_slot(), "areaids")
     areas = (
         join_lookup(lists, session_of_slot, ["user_id", "slot"])
         .selectExpr("user_id", "session_no", "explode_outer(areaids) AS areaid")

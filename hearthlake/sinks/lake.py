@@ -6,6 +6,7 @@
     enriched/country=*/   one row per searched area
     quarantine/           log lines that are no record, with their file, the reason and their number of copies
     seen_searches/        the searches before filling, by which later deliveries recognise repeats
+    place_names/          the name of each place at the last full load, for reports
     runs/                 status and row counts of each full load
     staging/, journal/    partial changes under way and done
 
@@ -19,12 +20,15 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlake.files import Location
+from hearthlake.errors import SourceError
+from hearthlake.files import Location, OwnFolder
 from hearthlake.schema import CLEAN_SCHEMA, ENRICHED_SCHEMA, SEARCH_SCHEMA
 from hearthlake.sinks.dataset import Dataset
 from hearthlake.sinks.run_log import Run, RunLog
@@ -33,6 +37,9 @@ logger = logging.getLogger(__name__)
 
 WRONG_LOCALE = "start Spark with LC_ALL=C.UTF-8, or it garbles and skips countries whose name is not ASCII"
 
+# On an object store a move is a copy, so this many are under way at once.
+PARALLEL_MOVES = 32
+
 _PLAN = "plan.json"
 _QUARANTINE_SCHEMA = "source_file string, line string, reason string, n_copies bigint"
 
@@ -49,6 +56,7 @@ class Lake:
         self.enriched = Dataset(self.root / "enriched", ENRICHED_SCHEMA, "country", exploded="areaid")
         self.quarantine = Dataset(self.root / "quarantine", _QUARANTINE_SCHEMA)
         self.seen = Dataset(self.root / "seen_searches", f"{SEARCH_SCHEMA}, search_week string", "search_week")
+        self.place_names = Dataset(self.root / "place_names", "geographyid bigint, name string")
         self.runs = RunLog(self.root / "runs")
         self._staging = self.root / "staging"
         self._journal = self.root / "journal"
@@ -58,6 +66,14 @@ class Lake:
         self.finish_pending()
         return self.runs.record(Run(job, mergeable))
 
+    def require_loaded(self) -> None:
+        """Fail unless both datasets are there and no full load has left them half written."""
+        for dataset in (self.clean, self.enriched):
+            if not dataset.exists():
+                raise SourceError(f"the lake {self.root.path} has no dataset {dataset.location.name}")
+        if (run := self.runs.last()) and run.status != "succeeded":
+            raise SourceError(f"the last load of {self.root.path} has not succeeded")
+
     def remembers_searches(self) -> bool:
         """Whether ``seen`` holds every search of the clean dataset, so that a merge can recognise repeats."""
         if run := self.runs.last():
@@ -76,25 +92,40 @@ class Lake:
         try:
             yield change
         except Exception:
-            folder.remove()
+            change.discard()
             raise
         folder.add_file(_PLAN, json.dumps(change.plan))
         self._apply(change.plan, folder)
-        folder.remove()
+        change.discard()
+
+    def join(self, change: StagedChange) -> StagedChange:
+        """Stage rows for this lake that take effect together with another lake's change, and before its own."""
+        folder = self._staging.new_folder("part")
+        return change.add_part(self.root, StagedChange(folder.name, folder))
 
     def has_applied(self, name: str) -> bool:
         """Whether the change of this name is wholly in place."""
         return (self._journal / name).exists()
 
     def finish_pending(self) -> None:
-        """Complete any change that was fully staged but not fully put in place."""
+        """Complete any change that was fully staged but not fully put in place, and free what this run had staged."""
         for folder in self._staging.children():
             if (folder / _PLAN).exists():
                 plan = json.loads((folder / _PLAN).read_text())
                 if not self.has_applied(plan["name"]):
                     self._apply(plan, folder)
+                self._staging.remove_own(folder.name)
+
+    def leftovers(self) -> list[Location]:
+        """The staged copies of stopped jobs that are now wholly in place. A job never removes another's files."""
+        plans = {folder: folder / _PLAN for folder in self._staging.children() if (folder / _PLAN).exists()}
+        return [folder for folder, plan in plans.items() if self.has_applied(json.loads(plan.read_text())["name"])]
 
     def _apply(self, plan: dict[str, Any], folder: Location) -> None:
+        for root, part in plan.get("parts", {}).items():
+            other = Lake(self.spark, root)
+            if not other.has_applied(part["name"]):
+                other._apply(part, other._staging / part["name"])
         for dataset in (self.clean, self.enriched, self.quarantine, self.seen):
             name, staged = dataset.location.name, dataset.under(folder)
             if name in plan["appends"]:
@@ -102,16 +133,32 @@ class Lake:
             if replacement := plan["replacements"].get(name):
                 file_bytes = replacement["file_bytes"]
                 rows = staged.read_in_shares_of(file_bytes) if file_bytes else staged.read()
-                dataset.overwrite_partitions(rows, replacement["partitions"])
+                if dataset.partition_by:
+                    dataset.overwrite_partitions(rows, replacement["partitions"])
+                else:
+                    dataset.save(rows, "overwrite")
         self._journal.add_file(plan["name"], json.dumps(plan))
 
 
 class StagedChange:
     """Rows for several datasets that take effect together."""
 
-    def __init__(self, name: str, folder: Location):
-        self.plan = {"name": name, "appends": [], "replacements": {}}
+    def __init__(self, name: str, folder: OwnFolder):
+        self.plan = {"name": name, "appends": [], "replacements": {}, "parts": {}}
         self._folder = folder
+        self._parts: list[StagedChange] = []
+
+    def add_part(self, root: Location, part: StagedChange) -> StagedChange:
+        """Make a change to the lake at ``root`` a part of this one."""
+        self.plan["parts"][root.qualified()] = part.plan
+        self._parts.append(part)
+        return part
+
+    def discard(self) -> None:
+        """Free the staged copies."""
+        for part in self._parts:
+            part.discard()
+        self._folder.remove()
 
     def append(self, dataset: Dataset, rows: DataFrame, expected_rows: int | None = None) -> tuple[DataFrame, int]:
         """Stage rows to be added. Return them as staged, to be read within the block, and their number."""
@@ -121,9 +168,9 @@ class StagedChange:
         return staged.read(), n_rows
 
     def replace(
-        self, dataset: Dataset, rows: DataFrame, partitions: Collection[str | None], file_bytes: int | None = None
+        self, dataset: Dataset, rows: DataFrame, partitions: Collection[str | None] = (), file_bytes: int | None = None
     ) -> None:
-        """Stage the new content of some partitions. It may be computed from their present content.
+        """Stage the new content of some partitions, or of a dataset that has none. It may be computed from the old.
 
         It is stored in files of about ``file_bytes``, or else as it is spread over tasks.
         """
@@ -138,7 +185,11 @@ def _move_files(staged: Dataset, live: Dataset) -> None:
         moves = [(folder, live.location / folder.name) for folder in staged.partitions().values()]
     else:
         moves = [(staged.location, live.location)]
-    for source, target in moves:
+
+    def listed(source: Location, target: Location) -> list[tuple[Location, Location]]:
         target.make_folder()
-        for file in source.children():
-            file.move_to(target / file.name)
+        return [(file, target / file.name) for file in source.children()]
+
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+        files = chain.from_iterable(pool.map(lambda move: listed(*move), moves))
+        list(pool.map(lambda move: Location.move_to(*move), files))

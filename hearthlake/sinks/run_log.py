@@ -35,8 +35,7 @@ class RunLog:
     @contextmanager
     def record(self, run: Run) -> Iterator[Run]:
         """Record the ``with`` block as a run. The block adds its row counts to ``run.stages``."""
-        runs = self._location.children()
-        folder = self._location / f"{int(runs[-1].name) + 1 if runs else 1:08}"
+        folder = self._location / f"{self.last_number() + 1:08}"
         folder.add_file(_STARTED, json.dumps(asdict(run)))
         run.status = "failed"
         try:
@@ -46,6 +45,10 @@ class RunLog:
             folder.add_file(_ENDED, json.dumps(asdict(run)))
             logger.info("%s %s: %s", run.job, run.status, run.stages)
 
+    def last_number(self) -> int:
+        """The number of the latest run, or 0 before the first."""
+        return max((int(run.name) for run in self._location.children()), default=0)
+
     def last(self) -> Run | None:
         """The latest run, or ``None`` before the first."""
         report = self._last_report()

@@ -1,18 +1,15 @@
 """The conversion of raw lines and the main load as streams."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthlake.errors import SetupError
-from hearthlake.operators.cleaning import keep_private
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.parsing import convert_literals
-from hearthlake.plans.load import line_contents, quarantined_lines
-from hearthlake.plans.merge import stage_new_searches
+from hearthlake.plans.load import line_contents
+from hearthlake.plans.merge import merge_contents, require_mergeable
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
-from hearthlake.streaming.runner import progress_folder, start, start_without_repeats
+from hearthlake.streaming.runner import start
 
 
 def convert_continuously(raw_lines: DataFrame, logs: ConvertedLogs, trigger: dict | None = None) -> StreamingQuery:
@@ -20,23 +17,19 @@ def convert_continuously(raw_lines: DataFrame, logs: ConvertedLogs, trigger: dic
     return start(convert_literals(raw_lines), logs.root, logs.write_batch, trigger=trigger)
 
 
-def load_continuously(json_lines: DataFrame, places: Walks, lake: Lake, trigger: dict | None = None) -> StreamingQuery:
-    """Append the new searches in a stream of ``source_file`` and ``line`` to a lake that only this stream fills.
+def load_continuously(
+    lines: DataFrame, places: Walks, lake: Lake, trigger: dict | None = None, raw: bool = False
+) -> StreamingQuery:
+    """Merge each batch of a stream of ``source_file`` and ``line``, JSON or ``raw``, into a new or mergeable lake.
 
-    The stream's state remembers every search, so a batch costs the same however much history there is.
+    The stream has no state. It recognises repeats by the searches that the lake remembers, so it can take turns with
+    merges and with the stream of the other format, each of which keeps its own progress.
     """
-    if lake.runs.last() or (lake.clean.exists() and not progress_folder(lake.root).exists()):
-        raise SetupError(f"{lake.root.path} holds searches that the stream would not recognise as repeats")
-
-    def write(contents: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id:012}"
-        lake.finish_pending()
-        if not lake.has_applied(name):
-            with lake.change(name) as change:
-                stage_new_searches(keep_private(contents), places, lake, change)
-                change.append(lake.quarantine, quarantined_lines(contents))
-
-    # The time of its batch keeps a bad line that comes again from being dropped as a repeat.
-    rejected_at = F.when(F.isnotnull("rejected"), F.current_timestamp())
-    contents = line_contents(json_lines).withColumn("rejected_at", rejected_at)
-    return start_without_repeats(contents, lake.root, write, trigger)
+    require_mergeable(lake)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The query's id lasts as long as its checkpoint, within which a batch's number is unique.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_contents(line_contents(batch, raw), places, lake, f"{'raw' if raw else 'json'}-{query_id}-{batch_id}")
+
+    return start(lines, lake.root / "raw_stream" if raw else lake.root, merge, trigger=trigger)

@@ -1,5 +1,7 @@
 """The command line, from raw files to an analyst's extract."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 from fractions import Fraction
 
@@ -38,12 +40,29 @@ def test_a_lake_is_extended_checked_and_corrected(spark, tmp_path, caplog):
     assert main(["status", lake]) == 0
 
 
-@pytest.mark.parametrize("name", ["convert", "load"])
-def test_a_stream_works_off_a_backlog_in_batches(spark, tmp_path, name):
+@pytest.mark.parametrize(("name", "progress"), [("convert", "out"), ("load", "out"), ("load-raw", "out/raw_stream")])
+def test_a_stream_works_off_a_backlog_in_batches(spark, tmp_path, name, progress):
     inbox = write_log_files(tmp_path / "inbox", data1=['{"areaIDs": [1]}'], data2=['{"areaIDs": [2]}'])
     geography = f"{write_tables(tmp_path, geography=[place(1, 0, 'Velmora')])}/geography.parquet"
     assert main(["stream", name, inbox, str(tmp_path / "out"), "--geography", geography, "--files-per-batch", "1"]) == 0
-    assert (tmp_path / "out" / "checkpoint" / "commits" / "1").exists()
+    assert (tmp_path / progress / "checkpoint" / "commits" / "1").exists()
+
+
+def test_a_lake_from_a_named_table_takes_log_files_and_serves_reports(spark, tmp_path, caplog):
+    with closing(sqlite3.connect(tmp_path / "portal")) as database:
+        database.execute("CREATE TABLE places AS SELECT '1' AS geographyid, '0' AS parentid, 'Velmora' AS name")
+    old = write_log_files(tmp_path / "old", data1=['{"areaIDs": [1], "date": "2023-01-01 10:00:00"}'])
+    new = write_log_files(tmp_path / "new", data2=["{'areaIDs': [1, 1]}", "{'areaIDs': [2]}"])
+    log = f"{write_tables(tmp_path, search_log=log_rows({'user_id': 7, 'areaids': [2]}))}/search_log.parquet"
+    portal, lake, out = (str(tmp_path / name) for name in ("portal", "lake", "out"))
+    assert main(["load", old, portal, lake, "--table", "places", "--mergeable"]) == 0
+    assert main(["merge", new, portal, lake, "--table", "places", "--format", "raw"]) == 0
+    assert main(["archive", lake, str(tmp_path / "archive"), "2024-01-01"]) == 0
+    assert main(["erase", lake, log, log]) == 0
+    assert main(["report", "lake_daily_demand", lake, "--save", out]) == 0
+    assert rows_of(spark.read.parquet(out)) == [("Velmora", None, 2, 1, 1, 1)]
+    assert main(["report", "budget_percentiles", lake]) == 1
+    assert "needs the portal's tables" in caplog.text
 
 
 def test_a_report_is_stored(spark, tmp_path):
@@ -55,7 +74,7 @@ def test_a_report_is_stored(spark, tmp_path):
 def test_a_streams_table_is_saved_as_plain_parquet(spark, tmp_path):
     inbox, saved = str(tmp_path / "inbox"), str(tmp_path / "saved")
     frame(spark, "search_log", log_rows({"user_id": 7, "date": "2024-01-01 10:00:00"}) * 2).write.parquet(inbox)
-    assert main(["stream", "sessions", inbox, str(tmp_path / "out"), "--forget-after", "1 day", "--save", saved]) == 0
+    assert main(["stream", "sessions", inbox, str(tmp_path / "out"), "--save", saved]) == 0
     assert rows_of(spark.read.parquet(saved).select("user_id", "n_records")) == [(7, 1)]
 
 

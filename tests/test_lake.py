@@ -2,17 +2,22 @@
 
 import json
 import random
+from datetime import date
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from hearthlake.catalog import LAKE_REPORTS, REPORTS
 from hearthlake.errors import DataError, SetupError, SourceError
 from hearthlake.files import Location
 from hearthlake.operators.places import locate
-from hearthlake.plans import load, maintenance, merge
+from hearthlake.plans import load, maintenance, merge, retention
+from hearthlake.reports import demand
+from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.dataset import Dataset
 from hearthlake.sinks.lake import Lake
+from hearthlake.sources import tables
 from tests.support import brute_force
 from tests.support.files import data_files, stopping_at
 from tests.support.made_up import frame, log_rows, place, write_log_files, write_tables
@@ -80,6 +85,40 @@ def test_a_bad_source_leaves_the_last_output_alone(spark, tmp_path, places, lake
     assert data_files(tmp_path / "lake") == before
 
 
+@pytest.mark.parametrize("job", [load.load_logs, load.load_raw_logs])
+def test_no_logs_or_an_unwritable_country_leave_the_last_output_alone(spark, tmp_path, lake, geography_file, job):
+    empty, logs = write_log_files(tmp_path / "empty"), write_log_files(tmp_path / "logs", data1=['{"areaIDs": [11]}'])
+    assert job(spark, empty, geography_file, lake.root.path).clean.read().count() == 0
+    job(spark, logs, geography_file, lake.root.path)
+    before = data_files(tmp_path / "lake")
+    with pytest.raises(SourceError, match="no log lines"):
+        job(spark, empty, geography_file, lake.root.path)
+    for name in ("é" * 124, "/" * 83):
+        write_tables(tmp_path, geography=[place(11, 0, name)])
+        with pytest.raises(DataError, match="too long"):
+            job(spark, logs, geography_file, lake.root.path)
+    assert data_files(tmp_path / "lake") == before
+
+
+def test_a_load_from_a_database_expects_log_files(spark, tmp_path, lake):
+    with pytest.raises(SourceError, match="no log files"):
+        load.load_from_database(spark, write_log_files(tmp_path / "empty"), "portal.db", "places", lake.root.path)
+    assert not lake.root.exists()
+
+
+def test_a_raw_load_replaces_the_quarantine_and_owns_up_to_a_failed_conversion(spark, tmp_path, places, geography_file):
+    logs = write_log_files(tmp_path / "logs", data1=["{'areaIDs': [12]}"])
+    lake = load.load_logs(spark, logs, geography_file, str(tmp_path / "lake"))
+    raw = write_log_files(tmp_path / "raw", data2=[f"{{'areaIDs': [11], 'x': {'7' * 5000}}}", "cut", "cut", ""])
+    load.load_raw_logs(spark, raw, geography_file, lake.root.path, mergeable=True)
+    assert rows_of(lake.quarantine.read().drop("reason")) == [("data2", "cut", 2)]
+    assert merge.recover_unconverted(places, lake).n_clean_added == 0
+    assert_holds(lake, [{"areaids": [11]}])
+    with stopping_at(ConvertedLogs, "write"):
+        load.load_raw_logs(spark, raw, geography_file, lake.root.path)
+    assert lake.runs.last().status == "failed"
+
+
 def test_a_load_that_stopped_between_its_writes_is_simply_repeated(spark, places, lake):
     load.load_searches(log(spark, EARLY), places, lake)
     with stopping_at(Dataset, "write", call=2):
@@ -212,6 +251,7 @@ def test_a_compaction_stopped_at_its_worst_moment_loses_no_rows(spark, tmp_path,
         file.unlink()
     lake.finish_pending()
     assert rows_of(lake.enriched.read()) == before
+    assert data_files(tmp_path / "lake" / "staging") == {}
 
 
 def test_reenrichment_equals_a_fresh_load(spark, tmp_path, places, lake):
@@ -236,3 +276,38 @@ def test_verification_finds_doubled_and_misplaced_rows(spark, places, lake):
     without_12 = locate(frame(spark, "geography", GEOGRAPHY[:-1]))
     expected = [("08", 2, 3, 0, 1), ("Urnest/Halvo", 0, 1, 0, 1), (None, 1, 0, 1, 0)]
     assert_same_rows(maintenance.verify(lake, without_12), expected)
+
+
+@pytest.mark.parametrize(("owner", "method", "call"), [(Location, "move_to", 3), (Dataset, "overwrite_partitions", 1)])
+def test_a_stopped_archiving_neither_loses_nor_doubles_rows(spark, places, lake, remote_folder, owner, method, call):
+    load.load_searches(log(spark, EARLY + LATE), places, lake, mergeable=True)
+    with stopping_at(owner, method, call):
+        retention.archive_searches(lake, remote_folder, date(2024, 2, 1))
+    archive = retention.archive_searches(lake, remote_folder, date(2024, 2, 1))
+    merge.merge_delivery(log(spark, EARLY), places, lake)
+    assert_holds(archive, [EARLY[0], LATE[1]])
+    assert_holds(lake, [*EARLY[1:], LATE[0]])
+
+
+@pytest.mark.parametrize("mergeable", [False, True])
+def test_erasure_keeps_what_others_searched_and_what_only_looks_alike(spark, places, lake, mergeable):
+    # The first of EARLY and the second of LATE differ only before their bounds are filled.
+    made_by = {7: [*EARLY, LATE[0]], 8: [LATE[1], EARLY[2]], None: [LATE[0]]}
+    records = log(spark, [search | {"user_id": user} for user, searches in made_by.items() for search in searches])
+    visitors = spark.createDataFrame([(7,), (7,), (None,)], "user_id bigint")
+    load.load_searches(records, places, lake, mergeable)
+    with stopping_at(Dataset, "overwrite_partitions"):
+        retention.erase_visitors(lake, records, visitors)
+    assert retention.erase_visitors(lake, records, visitors) == 0
+    assert_holds(lake, [LATE[0], LATE[1], EARLY[2]])
+    assert not mergeable or lake.seen.read().count() == 3
+
+
+def test_reports_on_a_lake_equal_those_on_the_tables(spark, portal_tables, lake):
+    with pytest.raises(SourceError, match="no dataset clean_data"):
+        demand.lake_daily_demand(spark, lake.root.path)
+    geography = tables.geography(spark, portal_tables)
+    load.load_searches(tables.search_log(spark, portal_tables), locate(geography), lake)
+    lake.place_names.write(geography.select("geographyid", "name"))
+    for name in LAKE_REPORTS[1:]:
+        assert_same_rows(REPORTS[name](spark, lake.root.path), rows_of(REPORTS[name](spark, portal_tables)))

@@ -1,17 +1,19 @@
 """What makes the jobs work on a large log: pruned scans, checked broadcasts, split hot keys and shared scratch."""
 
+from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from hearthlake.errors import SetupError
 from hearthlake.files import Location
+from hearthlake.operators import overlap
 from hearthlake.operators.joins import BROADCAST_LIMIT_SETTING, can_broadcast, join_lookup, lookup_side
 from hearthlake.operators.ordered import last_before
-from hearthlake.reports import networks, searches, visitors
+from hearthlake.reports import demand, networks, searches, visitors
 from hearthlake.scratch import scratch_scope, shared_folder, store
 from hearthlake.sinks.dataset import Dataset
 from hearthlake.sources import tables
@@ -67,6 +69,35 @@ def test_an_ordered_scan_spreads_a_hot_key(spark, as_if_large, hot_rows):
     assert sum(sizes) == 19_999 and max(sizes) < 6000
 
 
+def test_an_item_in_a_third_of_the_lists_is_looked_up_by_many_tasks(spark, as_if_large, monkeypatch):
+    def noting_tasks(candidates, ranked):
+        joined = look_up(candidates, ranked)
+        sizes.extend(size for _, size in rows_of(joined.where("item < 0").groupBy(F.spark_partition_id()).count()))
+        return joined
+
+    look_up, sizes = overlap.with_members_set_aside, []
+    monkeypatch.setattr(overlap, "with_members_set_aside", noting_tasks)
+    monkeypatch.setattr(overlap, "BUCKET_MEMBERS", 100)
+    items = "CASE WHEN id % 6 = 0 THEN array(-1, -2) WHEN id % 3 = 0 THEN array(-1, -2, id) ELSE array(id) END AS items"
+    lists = spark.range(30_000).selectExpr("id AS member", "1L AS weight", items)
+    memberships = lists.selectExpr("member", "weight", "size(items) AS width", "explode(items) AS item")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert rows_of(overlap.overlapping_pairs(memberships, min_jaccard=Fraction(1, 2))) == [(-2, -1, *[10_000] * 3)]
+    assert sum(sizes) == 5000 and max(sizes) < 1000
+
+
+@pytest.mark.parametrize("report", [demand.country_demand_summary, visitors.search_sessions])
+def test_the_log_is_scanned_once_and_not_multiplied(spark, portal_tables, monkeypatch, report):
+    def noting_plan(writer, *arguments):
+        plans.append(plan_text(writer._df))
+        write(writer, *arguments)
+
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    steps = plan_text(report(spark, portal_tables)) + "".join(plans)
+    assert steps.count("search_log.parquet") == 1 and "Expand" not in steps
+
+
 def test_a_farm_of_bots_with_one_long_list_is_paired_up_once(spark, tmp_path):
     # Visitor by visitor, these made-up rows would give 400 million pairs.
     bots = ({"user_id": bot, "areaids": list(range(400))} for bot in range(5000))

@@ -8,18 +8,18 @@ from hearthlake.errors import SetupError
 from hearthlake.files import Location
 from hearthlake.operators.places import locate
 from hearthlake.plans.load import load_searches
+from hearthlake.plans.merge import merge_logs
 from hearthlake.reports.visitors import search_sessions
-from hearthlake.sinks import keyed_table
 from hearthlake.sinks.converted_logs import ConvertedLogs
 from hearthlake.sinks.lake import Lake
-from hearthlake.sources.log_files import read_json_logs, stream_lines
+from hearthlake.sources.log_files import read_json_logs, read_lines, stream_lines
 from hearthlake.sources.tables import search_log, stream_table
-from hearthlake.streaming.geography import LiveCountries
+from hearthlake.streaming.geography import CountryLookup, LiveCountries
 from hearthlake.streaming.ingest import convert_continuously, load_continuously
 from hearthlake.streaming.runner import STATE_SETTINGS, start_without_repeats
 from hearthlake.streaming.searches import HourlyDemand, LatestSearches, Sessions
 from tests.support.files import stopping_at
-from tests.support.made_up import NEW_YEAR, change, frame, place, write_log_files
+from tests.support.made_up import NEW_YEAR, change, frame, log_rows, place, write_log_files
 from tests.support.spark import assert_same_rows, rows_of
 
 
@@ -99,6 +99,23 @@ def test_load_stopped_between_its_datasets(spark, tmp_path, output, places):
     assert (lake.clean.read().count(), lake.enriched.read().count()) == (1, 2)
 
 
+def test_a_load_a_merge_and_streams_of_both_formats_add_up(spark, tmp_path, output, places):
+    lake = Lake(spark, output)
+    load_searches(frame(spark, "search_log", log_rows({"areaids": [1]})), places, lake, mergeable=True)
+    raw = write_log_files(tmp_path / "raw", data1=["{'areaIDs': [1]}", "{'areaIDs': (2,)}", "cut"])
+    for _ in range(2):
+        merge_logs(places, lake, raw_lines=read_lines(spark, raw))
+    inboxes = {
+        True: ["{'areaIDs': [2]}", "{'areaIDs': [3]}"],
+        False: ['{"areaIDs": [3]}', '{"areaIDs": [4]}', "{'a': 1}"],
+    }
+    for is_raw, lines in inboxes.items():
+        inbox = write_log_files(tmp_path / f"inbox-{is_raw}", data2=lines)
+        load_continuously(stream_lines(spark, inbox), places, lake, raw=is_raw).awaitTermination()
+    assert rows_of(lake.enriched.read().select("areaid")) == [(1,), (2,), (3,), (4,)]
+    assert rows_of(lake.quarantine.read().drop("reason")) == [("data1", "cut", 1), ("data2", "{'a': 1}", 1)]
+
+
 def test_a_new_stream_refuses_a_filled_lake(spark, tmp_path, output, places):
     lake = Lake(spark, output)
     load_searches(frame(spark, "search_log", [visit(1, "10:00")]), places, lake)
@@ -123,8 +140,7 @@ def test_a_late_record_joins_two_sessions(spark, deliver, output):
     assert_same_rows(table.read(), expected)
 
 
-def test_sessions_from_many_batches_equal_the_report(spark, tmp_path, awkward_tables, output, monkeypatch):
-    monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 3)
+def test_sessions_from_many_batches_equal_the_report(spark, tmp_path, awkward_tables, output):
     search_log(spark, awkward_tables).repartition(6).write.parquet(str(tmp_path / "inbox"))
     table = Sessions(spark, output)
     table.follow(stream_table(spark, str(tmp_path / "inbox"), "search_log", files_per_batch=1)).awaitTermination()
@@ -132,15 +148,27 @@ def test_sessions_from_many_batches_equal_the_report(spark, tmp_path, awkward_ta
     assert rows_of(table.read()) == rows_of(search_sessions(spark, awkward_tables).select(*table.read().columns))
 
 
-def test_a_watermark_on_arrival_bounds_the_state_yet_counts_late_searches(spark, tmp_path, output):
-    table, inbox = Sessions(spark, output), tmp_path / "inbox"
-    for day, time in ((1, "10:00"), (9, "10:20"), (9, "10:20")):
-        row = visit(day, time, received_at=NEW_YEAR.replace(day=day))
-        frame(spark, "search_log", [row]).write.parquet(str(inbox), mode="append")
-        log = stream_table(spark, str(inbox), "search_log")
-        table.follow(log.withWatermark("received_at", "2 days")).awaitTermination()
-    assert rows_of(table.read()) == [(7, at("10:00"), at("10:20"), 2)]
-    assert rows_of(spark.read.format("statestore").load(f"{output}/checkpoint").select("key.record_id")) == [(9,)]
+def test_a_record_counts_however_long_ago_it_was_received(spark, deliver, output):
+    table = Sessions(spark, output)
+    deliveries = ([visit(day, f"10:{day:02}", received_at=NEW_YEAR.replace(day=day))] for day in (20, 21, 1))
+    deliver(table.follow, "search_log", *deliveries)
+    assert rows_of(table.read()) == [(7, at("10:01"), at("10:21"), 3)]
+
+
+def test_a_batch_opens_no_sessions_that_ended_long_before_it(spark, tmp_path, output):
+    table, inbox = Sessions(spark, output), str(tmp_path / "inbox")
+
+    def arrive(*dates):
+        rows = [visit(int(date[8:10]), "", date=date) for date in dates]
+        frame(spark, "search_log", rows).write.parquet(inbox, mode="append")
+        table.follow(stream_table(spark, inbox, "search_log")).awaitTermination()
+
+    arrive("1970-01-01 10:00:00", "1970-01-05 23:50:00")
+    (old,) = (tmp_path / "out").glob("data/*/part=0/*.parquet")
+    old.write_text("damaged on purpose")
+    arrive("1970-01-06 00:10:00")
+    over_midnight = (7, datetime(1970, 1, 5, 23, 50), datetime(1970, 1, 6, 0, 10), 2)
+    assert rows_of(table.read(lambda day: day > 0)) == [over_midnight]
 
 
 def test_an_older_search_never_replaces_a_newer_one(spark, deliver, output):
@@ -156,3 +184,26 @@ def test_countries_follow_renames_and_deletes(spark, deliver, output):
     deliveries = [change(1, 5, "delete", 3)], [change(2, 4, "update", 3, 1), change(3, 4, "update", 1, 0, "New")]
     deliver(lambda feed: live.follow(initial, feed), "geography_changes", *deliveries)
     assert rows_of(live.countries.read()) == [(1, 0, "New", "ok"), (2, 1, "New", "ok"), (4, 3, None, "orphan")]
+
+
+def test_the_lookup_is_whole_before_any_change_and_gets_only_rows_that_differ(spark, tmp_path, output):
+    live, inbox = LiveCountries(spark, output), write_log_files(tmp_path / "inbox")
+    roots = [place(1, 0, "A"), place(2, 0, "B")]
+    initial = frame(spark, "geography", [*roots, place(3, 1), place(4, 3), place(5, 1), place(6, 5), place(7, 9)])
+
+    def follow(*changes):
+        if changes:
+            frame(spark, "geography_changes", changes).write.parquet(inbox, mode="append")
+        live.follow(initial, stream_table(spark, inbox, "geography_changes")).awaitTermination()
+        return [row.country for row in live.countries.read().orderBy("geographyid").collect()]
+
+    assert follow() == [*"ABAAAA", None]
+    changes = change(1, 1, "update", 3, 2), change(2, 1, "update", 5, 1, "Renamed"), change(3, 1, "insert", 9, 4)
+    assert follow(*changes) == follow(*changes) == list("ABBBAABB")
+    (written,) = (tmp_path / "out" / "countries" / "data").glob("000000000001-*")
+    assert rows_of(spark.read.parquet(str(written)).select("geographyid")) == [(3,), (4,), (7,), (9,)]
+    assert live.countries.table.version() == 1
+
+    with stopping_at(CountryLookup, "update"):
+        follow(change(4, 2, "update", 3, 7))
+    assert follow() == ["A", "B", None, None, "A", "A", None, None]
