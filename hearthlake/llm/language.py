@@ -24,7 +24,8 @@ from hearthlake.llm.tasks import SLICE_BYTES, map_slices, per_slice
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
-MIN_SCORE = 0.3
+# A text is rejected if no language clearly holds half of its words.
+MIN_SCORE = 0.5
 
 GRAM_LENGTHS = (1, 2, 3, 4)
 # N-grams are hashed into this many counters. With the bound on languages, a model takes at most 64 MB.
@@ -186,7 +187,8 @@ def _majority(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For texts of the given numbers of words, none 0: the most frequent label and the confidence in it."""
     texts, n_states = np.arange(len(lengths)), scores.shape[1]
-    votes = np.bincount(texts.repeat(lengths) * n_states + labels, is_known, len(texts) * n_states).reshape(-1, n_states)
+    cells = texts.repeat(lengths) * n_states + labels
+    votes = np.bincount(cells, is_known, len(texts) * n_states).reshape(-1, n_states)
     winners = votes.argmax(axis=1)
     own_scores = np.where((labels == winners.repeat(lengths))[:, None], scores, 0)
     evidence = np.add.reduceat(own_scores, offsets_of(lengths)[:-1], dtype=float)

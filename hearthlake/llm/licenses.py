@@ -83,7 +83,7 @@ def _wording(text: str) -> list[bytes]:
 
 
 def _votes(docs: DataFrame, wordings: list[list[bytes]], sizes: list[int]) -> DataFrame:
-    """Each gram that a template has too: ``doc``, ``template``, ``diagonal``, and as ``vote`` its position and words."""
+    """Each gram that a template has too: ``doc``, ``template``, ``diagonal``, and its position and words."""
     positions = [
         (gram, template, at)
         for template, (words, size) in enumerate(zip(wordings, sizes))

@@ -68,11 +68,8 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
     )
     counted = docs.select("doc_id", document_key(), licenses.word_count("text").alias("n_words"))
-    return (
-        with_findings(counted, settle(found))
-        .fillna(0, ["n_base", "score"])
-        .select("doc_id", "n_words", "n_base", "first_word", "last_word", *map(listed, ["base_labels", "labels"]), "score")
-    )
+    columns = ["n_words", "n_base", "first_word", "last_word", listed("base_labels"), listed("labels"), "score"]
+    return with_findings(counted, settle(found)).fillna(0, ["n_base", "score"]).select("doc_id", *columns)
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,7 +135,7 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def words_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many words repeat an earlier passage of 20 words or more, and the digest of the others."""
-    kept = F.regexp_replace(F.coalesce("kept_text", whole_text("row.text")), r"\s{2,}|[\x09-\x0D]", " ")
+    kept = F.regexp_replace(F.coalesce("kept_text", whole_text("row.text")), r"\s(?:\s+|(?<! ))", " ")
     return substrings.cut_repeats(read_corpus_table(spark, sf_dir).select("doc_id", "text")).select(
         "row.doc_id",
         "n_words",

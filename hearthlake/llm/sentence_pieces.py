@@ -1,9 +1,9 @@
 """Encoding and decoding with a SentencePiece model of the merge (BPE) type.
 
-Merging joins, again and again, the two neighbours that make the best piece. Its result is the one sequence of pieces in
-which every two neighbours are *compatible*: merging the characters of just those two gives those two again. So it can be
-found from left to right. An Aho-Corasick automaton lists the pieces that start at each position. The longest that is
-compatible with the piece before is taken, and where none is, the search steps back and marks the position in a
+Merging joins, again and again, the two neighbours that make the best piece. Its result is the one sequence of pieces
+in which every two neighbours are *compatible*: merging the characters of just those two gives those two again. So it
+can be found from left to right. An Aho-Corasick automaton lists the pieces that start at each position. The longest
+that is compatible with the piece before is taken, and where none is, the search steps back and marks the position in a
 bitfield. A prefix has only one compatible sequence, so a marked position is never tried again and the time is linear.
 
 The sentencepiece library reads the model and normalises the text. It neither encodes nor decodes the documents.

@@ -44,18 +44,21 @@ def in_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
     count = -(-total // shard_bytes)
 
     # A document lies in the shard of its last byte. It is a border if it holds the first byte of any shard.
+    n_opened_before = f"(running - size + {shard_bytes - 1}) div {shard_bytes}"
     borders = running_sum(sizes.rows.withColumn("corpus", F.lit(0)), ["corpus"], ["doc"], "size").selectExpr(
         "doc",
         f"int((running - 1) div {shard_bytes}) AS shard",
-        f"int(least(shard + 1 - (running - size + {shard_bytes - 1}) div {shard_bytes}, 1 + n div {_MIN_COPIES})) AS width",
+        f"int(least(shard + 1 - {n_opened_before}, 1 + n div {_MIN_COPIES})) AS width",
     )
     listed = borders.where("width > 0").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("borders"))
     listed = settle(listed).rows.scalar()
 
+    # Each row finds the last border at or before it by binary search.
     rows = docs.select(document_key(), whole_text().alias("text"), F.lit(0).alias("at"))
     for bit in reversed(range(count.bit_length())):
         further = F.col("at") + (1 << bit)
-        rows = rows.withColumn("at", F.when(F.get(listed, further)["doc"] <= F.col("doc"), further).otherwise(F.col("at")))
+        is_passed = F.get(listed, further)["doc"] <= F.col("doc")
+        rows = rows.withColumn("at", F.when(is_passed, further).otherwise(F.col("at")))
     rows = rows.withColumns({"border": F.get(listed, "at"), "previous": F.get(listed, F.col("at") - 1)}).selectExpr(
         "doc",
         "text",

@@ -128,7 +128,8 @@ def _probes(members: DataFrame, rings: list[int], max_distance: int) -> DataFram
 
     of_ring = [F.array(*(literal(*probe) for probe in ring_chains(fixed, max_distance))) for fixed in rings]
     by_ring = F.map_from_arrays(F.lit(rings).cast("array<bigint>"), F.array(*of_ring))
-    return members.select("fingerprint", F.inline(by_ring[F.col("fixed")])).selectExpr("*", "fingerprint & fixed AS bits")
+    probes = members.select("fingerprint", F.inline(by_ring[F.col("fixed")]))
+    return probes.selectExpr("*", "fingerprint & fixed AS bits")
 
 
 def _viable_pairs(probes: DataFrame, max_distance: int) -> DataFrame:

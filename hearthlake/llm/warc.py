@@ -1,8 +1,8 @@
 """Web archives: writing pages, making monolithic files seekable, and reading records by their index.
 
-A ``.warc.gz`` that is one gzip stream can only be read from its start, by one task. ``normalise_archives`` inflates each
-such file once, writes every record as a gzip member of its own, and lists the members in a sidecar. From then on any
-record can be fetched alone, and one archive can be read by many tasks.
+A ``.warc.gz`` that is one gzip stream can only be read from its start, by one task. ``normalise_archives`` inflates
+each such file once, writes every record as a gzip member of its own, and lists the members in a sidecar. From then on
+any record can be fetched alone, and one archive can be read by many tasks.
 
 Tasks stream the files through PyArrow, which reaches mounted disks, HDFS and object stores.
 """
@@ -86,9 +86,9 @@ def write_archives(
 def normalise_archives(spark: SparkSession, source: str, folder: str, strict: bool = True, level: int = 4) -> DataFrame:
     """Rewrite the archives of ``source`` into a new folder with one member per record, each beside its sidecar index.
 
-    Headers and blocks are copied byte for byte. An archive may be one gzip stream or any number of members. Returns each
-    ``archive`` with its ``n_records`` and its ``damage``, null if it has none. The records before a damaged place are
-    kept, and if ``strict``, a ``DataError`` is raised when all archives are done.
+    Headers and blocks are copied byte for byte. An archive may be one gzip stream or any number of members. Returns
+    each ``archive`` with its ``n_records`` and its ``damage``, null if it has none. The records before a damaged place
+    are kept, and if ``strict``, a ``DataError`` is raised when all archives are done.
     """
     if not Location(spark, source).exists():
         raise SourceError(f"there are no archives at {source}")

@@ -88,7 +88,7 @@ def open_file(path: str) -> pa.NativeFile:
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name of its own, and give it its real name when it is whole.
 
-    An attempt of a task that dies leaves nothing that a reader lists, and a repeated one puts an equivalent file in place.
+    A task that dies leaves nothing that a reader lists, and one that is repeated puts an equivalent file in place.
     """
     system, name = _locate(path)
     draft = f"{os.path.dirname(name)}/.draft-{uuid.uuid4().hex}"

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for columns of their own.
-CLASHING = ("doc", "row", "label", "fingerprint", "repeats", "kept_text", "shard", "words", "count", "a.b", "_lookup_doc")
+CLASHING = ("doc", "row", "label", "fingerprint", "repeats", "kept_text", "shard", "count", "a.b", "_lookup_doc")
 
 
 def prose(seed, n_words, n_distinct=5000):

@@ -54,7 +54,8 @@ def test_viterbi_finds_the_best_of_all_labellings(texts):
     offsets = offsets_of([len(words) for words in texts])
     labels = language.viterbi(scores, offsets, 4)
     for words, start in zip(texts, offsets):
-        assert total(words, labels[start:][: len(words)]) == max(total(words, path) for path in product(range(3), repeat=len(words)))
+        best = max(total(words, path) for path in product(range(3), repeat=len(words)))
+        assert total(words, labels[start:][: len(words)]) == best
 
 
 def test_spans_of_a_mixed_text(spark, model):

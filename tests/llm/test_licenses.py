@@ -59,7 +59,8 @@ def test_an_edited_notice_is_one_span_across_its_diagonals(spark):
         (5, NOTICES[2].text.replace("GNU General", "GNU Lesser General")),
     ]
     n = len(words)
-    expected = [(1, "mit", 7, 7 + len(edited), 2 * (n - 3) / (n + len(edited))), (2, "mit", 0, n, 1.0), (2, "mit", n, 2 * n, 1.0)]
+    expected = [(1, "mit", 7, 7 + len(edited), 2 * (n - 3) / (n + len(edited)))]
+    expected += [(2, "mit", 0, n, 1.0), (2, "mit", n, 2 * n, 1.0)]
     found = licenses.find_licenses(documents(spark, rows), NOTICES)
     assert_same_rows(found.select("doc.id", "label", "start", "end", "score"), expected)
 

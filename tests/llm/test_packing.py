@@ -37,8 +37,8 @@ def encoder(path):
         return packing._Vocabulary(file.read()).encoder()
 
 
-def checksum(ids):
-    return zlib.crc32(np.array(ids, "<u4").tobytes())
+def is_piece_of(ids, piece):
+    return zlib.crc32(np.array(ids[piece.start : piece.start + piece.length], "<u4").tobytes()) == piece.ids_crc32
 
 
 def check_pieces(pieces, rows, ids_of):
@@ -58,7 +58,7 @@ def check_pieces(pieces, rows, ids_of):
         *starts, total = offsets_of([piece.length for piece in own])
         assert [(piece.start, piece.doc_tokens) for piece in own] == [(start, total) for start in starts]
         fitting = [(doc_id, ids) for doc_id, ids in waiting if doc_id == own[0].doc_id and len(ids) == total]
-        waiting.remove(next(row for row in fitting if all(checksum(row[1][p.start :][: p.length]) == p.ids_crc32 for p in own)))
+        waiting.remove(next(row for row in fitting if all(is_piece_of(row[1], piece) for piece in own)))
     assert waiting == []
     return lengths
 

@@ -10,6 +10,8 @@ from hearthlake.llm import pii, queries
 from tests.llm.corpus import documents, evaluate, odd_rows, sha256, write_documents
 from tests.support.spark import assert_same_rows
 
+FRAGMENTS = [*"a_@.-+ (0", "a@b.c", "1.2", "256", "007", "4111 1111", "11111111", "+1", " dot ", "one"]
+OVERLAPPING = "😀 a@b.c 4111111111111111@d.e +1.2.3.4 555 01"
 DISGUISES = [
     ("email", "jane.roe [at] example [dot] com"),
     ("email", "jane(AT)mail(.)example{dot}org"),
@@ -63,14 +65,14 @@ def test_the_sample(spark, portal_tables, sample):
     assert flagged and all(re.search("[0-9]", text) for doc_id, text in sample if doc_id in flagged)
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (12, "😀 a@b.c 4111111111111111@d.e +1.2.3.4 555 01")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), (12, OVERLAPPING)], []], ids=["odd", "empty"])
 def test_unusual_tables(spark, tmp_path, as_if_large, rows):
     found = queries.personal_data_spans(spark, write_documents(tmp_path, rows))
     assert_same_rows(found.drop("spans"), plain_digests(rows))
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.-+ (0", "a@b.c", "1.2", "256", "007", "4111 1111", "11111111", "+1", " dot ", "one"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_spans_are_those_of_the_standard_patterns(parts):
     text = "".join(parts)
     spans = pii.find_spans(text)
@@ -88,7 +90,7 @@ def test_disguises_are_traced_to_their_source_characters(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at example.com at noon.", "one or two, the dot com years", "version 1.2.3, 999.1.1.1", "4111 1111 1111 1112"],
+    ["Look at example.com at noon.", "one or two, the dot com years", "v1.2.3, 999.1.1.1", "4111 1111 1111 1112"],
 )
 def test_ordinary_text_is_not_flagged(text):
     assert pii.find_spans(text) == []

@@ -13,6 +13,8 @@ from hearthlake.llm import queries, sentence_pieces
 from tests.llm.corpus import documents, odd_rows, sha256, write_documents
 from tests.support.spark import assert_same_rows
 
+# The unknown and the control pieces, the bytes of a space and of its sign, and that sign as a piece.
+AWKWARD_IDS = [0, 1, 2, 35, 229, 153, 132, 28705]
 FRAGMENTS = [*"  ▁\n\tab-=.0é漢😀\x00�", "   ", "the", "ing", "tion", "<s>", "<0x41>", "<unk>", "----", "aaaa"]
 
 
@@ -65,7 +67,7 @@ def test_the_longest_match_is_given_up_where_merging_goes_another_way(model, lib
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 35, 229, 153, 132, 28705]) | st.integers(0, 31999), min_size=1))
+@given(st.lists(st.integers(0, 300) | st.sampled_from(AWKWARD_IDS) | st.integers(0, 31999), min_size=1))
 def test_any_ids_are_decoded_alike(model, library, ids):
     assert model.decode(pa.array([[272], ids, []], pa.list_(pa.int32()))[1:]).to_pylist() == [library.decode(ids), ""]
 

@@ -88,8 +88,8 @@ def test_chains_prune_what_an_equal_segment_lets_through():
 
 def test_exactly_one_row_of_each_class_stays(spark):
     long, other = prose(1, 3000), prose(2, 50)
-    rows = [(5, long), (3, f"{long} more"), (None, long), (7, other), (7, other), (8, other.upper()), (9, None), (10, "")]
-    docs = documents(spark, rows)
+    rows = [(5, long), (3, f"{long} more"), (None, long), (7, other), (7, other), (8, other.upper())]
+    docs = documents(spark, [*rows, (9, None), (10, "")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept) == rows_of(docs.where("doc_id IN (3, 9)").union(kept.where("doc_id = 7").limit(1)))

@@ -48,7 +48,7 @@ def test_repeats_that_the_first_occurrence_of_their_anchor_lacks(spark, window,
     """With two words in all, every anchor occurs everywhere and hardly any window matches its first occurrence."""
     rng = random.Random(window)
     texts = [[rng.choice(["a", "ab"]) for _ in range(rng.randrange(150))] for _ in range(60)]
-    texts += [rng.choice(texts)[5:40] + rng.choice(texts)[: window - 1] + rng.choice(texts)[-window:] for _ in range(40)]
+    texts += [a[5:40] + b[: window - 1] + c[-window:] for a, b, c in (rng.sample(texts, 3) for _ in range(40))]
     rows = [(rng.randrange(10**9), " ".join(words)) for words in texts]
     expected = plain_removals(rows, window)
     for found in substrings.cut_repeats(documents(spark, rows), window, seed_words).collect():
@@ -59,8 +59,8 @@ def test_repeats_that_the_first_occurrence_of_their_anchor_lacks(spark, window,
 
 def test_the_rest_of_a_row_is_left_alone(spark):
     passage = prose(1, 25)
-    rows = [(1, f" {passage}\n"), (2, f"Head\n\n{passage}\ttail  end"), (3, passage), (4, f"x {passage}"), (5, None), (6, "")]
-    docs = documents(spark, rows)
+    rows = [(1, f" {passage}\n"), (2, f"Head\n\n{passage}\ttail  end"), (3, passage), (4, f"x {passage}")]
+    docs = documents(spark, [*rows, (5, None), (6, "")])
     cleaned = substrings.remove_repeats(docs)
     assert cleaned.dtypes == docs.dtypes
     kept = [rows[0], (2, "Head\n\ntail  end"), (4, "x"), (5, None), (6, "")]

@@ -43,7 +43,8 @@ def plain_records(pages):
     for page_id, _, html in pages:
         payload, original = (html or "").encode(), largest[html or ""]
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("response", None) if page_id == original else ("revisit", original)), True
+        kind = ("response", None) if page_id == original else ("revisit", original)
+        yield page_id, len(payload), digest, *kind, True
 
 
 def pages_table(pages):
@@ -63,7 +64,8 @@ def test_unusual_tables(spark, tmp_path, as_if_large, pages):
 
 
 def test_small_payloads_need_not_be_revisits(spark, tmp_path):
-    pages = spark.createDataFrame(pages_table([(1, "a", "tiny"), (2, "b", "tiny"), (3, "c", "larger"), (4, "d", "larger")]))
+    rows = [(1, "a", "tiny"), (2, "b", "tiny"), (3, "c", "larger"), (4, "d", "larger")]
+    pages = spark.createDataFrame(pages_table(rows))
     warc.write_archives(pages, str(tmp_path), min_revisit_bytes=5)
     written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
     assert [written.count(part) for part in (b"tiny", b"larger", b"WARC-Type: revisit")] == [2, 1, 1]

@@ -62,6 +62,7 @@ def test_about_two_hashes_in_a_window_are_kept(spark):
 def test_likeness_follows_the_shared_part(spark):
     a, b, c = (prose(seed, 1000) for seed in range(3))
     pairs = [(a, a.upper().replace(" ", "\n ")), (a + b, a + c), (a, b), (None, " "), (None, a), ("tiny", "tinny")]
-    printed = spark.createDataFrame(pairs, "a string, b string").select(*(winnowing.fingerprint(x).alias(x) for x in "ab"))
+    texts = spark.createDataFrame(pairs, "a string, b string")
+    printed = texts.select(*(winnowing.fingerprint(name).alias(name) for name in texts.columns))
     same, half, *others = (row[0] for row in printed.select(winnowing.likeness(F.col("a"), F.col("b"))).collect())
     assert same == 1 and 0.28 < half < 0.38 and others == [0, 1, 0, 0]
