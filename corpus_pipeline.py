@@ -4,6 +4,8 @@ Each stage takes all that the one before has kept. Its result is written as Parq
 again, so a lost executor repeats part of one stage at most. Every stage but the last returns the columns that it got.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlake.llm import language, packing, pii, simhash, substrings
@@ -11,6 +13,7 @@ from hearthlake.llm.documents import read_corpus_table
 from hearthlake.llm.queries import PACKING_TOKENIZER, is_held_out, list_pieces
 from hearthlake.llm.vocabularies import tokenizer_path
 from hearthlake.scratch import output_folder, scratch_scope
+from hearthlake.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             result.write.parquet((folder / name).path)
         docs = spark.read.schema(result.schema).parquet((folder / name).path)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, redact and pack a table of documents.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
