@@ -10,23 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlake.operators.joins import join_matching_nulls
+from hearthlake.operators.joins import join_matching_nulls, lookup_side
 from hearthlake.scratch import store
 
+# A key with up to this many rows is left to one task.
+HOT_ROWS = 1_000_000
+
 
 def last_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add, as ``name``, the last non-null ``value`` among the earlier rows of the same key.
 
-    With a value that is never null this is ``lag``. Rows that have a value must not tie in ``order``.
+    With a value that is never null this is ``lag``. Rows that have a value must not tie in ``order``. Only the rows
+    of hot keys are cut into ranges; the others take a plain window.
     """
-    ranged = _in_ranges(df, keys, order)
-    tails = ranged.groupBy(*keys, "_range").agg(
-        F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_tail")
-    )
-    handed_on = F.last("_tail", ignorenulls=True).over(_earlier(keys, ["_range"]))
-    carried = tails.select(*keys, "_range", handed_on.alias("_carried")).where("_carried IS NOT NULL")
-    inside = ranged.withColumn(name, F.last(value, ignorenulls=True).over(_earlier([*keys, "_range"], order)))
-    return _with_carried(inside, carried, keys).withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
+
+    def plainly(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(keys, order)))
+
+    table = store(df)
+    if table.n_rows <= HOT_ROWS:
+        return plainly(table.rows)
+    hot_keys = store(table.rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(f"_n > {HOT_ROWS}").drop("_n"))
+    cool, hot = (join_matching_nulls(table.rows, lookup_side(hot_keys), keys, how) for how in ("anti", "semi"))
+    return plainly(cool).unionByName(_last_before_in_ranges(hot, keys, order, value, name))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -57,6 +63,19 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     )
 
 
+def _last_before_in_ranges(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    ranged = _in_ranges(df, keys, order)
+    tails = ranged.groupBy(*keys, "_range").agg(
+        F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("_tail")
+    )
+    handed_on = F.last("_tail", ignorenulls=True).over(_earlier(keys, ["_range"]))
+    carried = tails.select(*keys, "_range", handed_on.alias("_carried")).where("_carried IS NOT NULL")
+    inside = ranged.withColumn(name, F.last(value, ignorenulls=True).over(_earlier([*keys, "_range"], order)))
+    return _with_carried(inside, carried, keys).withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
+
+
 def _in_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``_range``. The borders come from a sample; writing the rows fixes them for all later passes."""
     return store(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())).rows

@@ -1,10 +1,18 @@
 """Weighted PageRank as repeated join and aggregation."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlake.operators.joins import lookup_side
-from hearthlake.scratch import store
+from hearthlake.operators.joins import can_broadcast, lookup_side
+from hearthlake.scratch import Stored, store
+
+# A node with more outgoing weight than this may have too many links for one task.
+HUB_WEIGHT = 1_000_000
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -18,7 +26,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     nodes = store(edges.selectExpr(ends).groupBy("node").agg(*(F.sum(n).alias(n) for n in ("n_in", "n_out"))))
     links = store(
         edges.join(lookup_side(nodes), F.expr("source = node")).selectExpr(
-            "node", "target", f"{damping}D * weight / n_out AS share"
+            "node", "target", f"{damping}D * weight / n_out AS share", f"n_out > {HUB_WEIGHT} AS from_hub"
         )
     ).rows
 
@@ -31,10 +39,28 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         joined = df.join(lookup_side(inflow), "node", "left")
         return joined.withColumn("score", F.expr(f"coalesce(inflow, 0D) + {even_part!r}D")).drop("inflow")
 
-    for _ in range(iterations if nodes.n_rows else 0):
-        flows = with_score(links).groupBy(F.expr("target AS node")).agg(F.expr("sum(score * share) AS inflow"))
-        previous, inflow = inflow, store(flows, total=F.sum("inflow"))
-        even_part = (1 - inflow.measures["total"]) / nodes.n_rows
-        if previous:
-            previous.discard()
+    with _ready_to_join(links, nodes) as parts:
+        for _ in range(iterations if nodes.n_rows else 0):
+            scored = reduce(DataFrame.union, map(with_score, parts))
+            flows = scored.groupBy(F.expr("target AS node")).agg(F.expr("sum(score * share) AS inflow"))
+            previous, inflow = inflow, store(flows, total=F.sum("inflow"))
+            even_part = (1 - inflow.measures["total"]) / nodes.n_rows
+            if previous:
+                previous.discard()
     return with_score(nodes.rows)
+
+
+@contextmanager
+def _ready_to_join(links: DataFrame, nodes: Stored) -> Iterator[list[DataFrame]]:
+    """The links in parts. If scores cannot be broadcast, they are shuffled by node once instead of in every iteration.
+
+    A lost block is made again from the stored table. The links of hubs stay apart, where Spark can split them.
+    """
+    if can_broadcast(nodes):
+        yield [links]
+        return
+    by_node = links.where("NOT from_hub").repartition("node").sortWithinPartitions("node")
+    try:
+        yield [by_node.persist(StorageLevel.DISK_ONLY), links.where("from_hub")]
+    finally:
+        by_node.unpersist()

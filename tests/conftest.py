@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
+from hearthlake.operators import ordered
 from hearthlake.session import build_session
 from tests.support import made_up
 from tests.support.plans import assert_scales
@@ -77,6 +78,7 @@ def as_if_large(spark, monkeypatch):
         assert_scales(df)
         return fetch(df)
 
+    monkeypatch.setattr(ordered, "HOT_ROWS", 20)
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
     monkeypatch.setattr(DataFrame, "toArrow", check_and_fetch)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -100,7 +100,8 @@ def test_connected_components(spark):
     assert_same_rows(result.select("node", "component", "component_size"), expected)
 
 
-def test_pagerank_with_a_hub_and_dead_ends(spark, as_if_large):
+def test_pagerank_with_a_hub_and_dead_ends(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("hearthlake.operators.pagerank.HUB_WEIGHT", 10)
     weights = {(1, 2): 3, (2, 1): 1, (2, 3): 1, (-4, 1): 2, (5, 6): 1} | {(1, leaf): 1 for leaf in range(10, 40)}
     edges = spark.createDataFrame([(*ends, n) for ends, n in weights.items()], "source long, target long, weight long")
     assert_same_rows(pagerank(edges, iterations=7), brute_force.pagerank(weights, iterations=7))
