@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
 # Odd multipliers, which have inverses modulo 2^64: the base of the rolling hash, and one that scrambles its bits.
 _BASE = 0x9E3779B97F4A7C15
@@ -39,11 +38,6 @@ def word_spans(utf8: bytes) -> tuple[np.ndarray, np.ndarray]:
     return changes[::2], changes[1::2]
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def rolling_hashes(symbols: np.ndarray, k: int) -> np.ndarray:
     """The signed 64-bit Karp-Rabin hash of every ``k`` consecutive symbols, at a cost that does not depend on ``k``."""
     return _span_hashes(symbols, slice(max(len(symbols) - k + 1, 0)), slice(k, None))

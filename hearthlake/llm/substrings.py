@@ -4,7 +4,8 @@ A window is ``min_words`` consecutive words. A word is removed if a window cover
 in a document with a smaller id, or further up in its own. All windows are judged on the input.
 
 1. *Seed.* Winnowing gives every window an anchor, its least gram of words. Equal windows have equal anchors, so
-   the windows of an anchor that occurs once are unique, and most of the text takes no further part.
+   the windows of an anchor that occurs once are unique, and most of the text takes no further part. Neither
+   does an anchor whose windows all stand further up in its own document, which is settled on the spot.
 2. *Extend.* Each other occurrence is joined with the anchor's first, and the match is extended word by word in both
    directions, as far as the anchor's windows reach. That is one pair per occurrence, however many there are.
 3. A window outside that match may still equal one at another occurrence, which then is outside its own match as well.
@@ -14,13 +15,13 @@ in a document with a smaller id, or further up in its own. All windows are judge
 Hashes only propose: every match is made on the words themselves.
 """
 
-import re
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.llm.arrays import lists_of_structs, offsets_of
@@ -31,20 +32,40 @@ from hearthlake.llm.documents import (
     once_each,
     repeated_documents,
     settle,
-    whole_text,
+    utf8_bytes,
     with_findings,
     with_text,
 )
-from hearthlake.llm.hashing import rolling_hashes, word_hashes
+from hearthlake.llm.hashing import ByteWords, word_spans
 from hearthlake.llm.tasks import map_slices, per_slice, per_value
 from hearthlake.llm.winnowing import winnow
-from hearthlake.operators.joins import join_lookup, lookup_side
+from hearthlake.operators.joins import join_lookup
 from hearthlake.scratch import Stored
 
 MIN_WORDS = 20
 SEED_WORDS = 8
 
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
+
+class Anchors(NamedTuple):
+    """A text's anchors, with the span of each one's windows and whether its words also stand further up."""
+
+    anchor: np.ndarray
+    position: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    is_echo: np.ndarray
+
+    @classmethod
+    def of(cls, utf8: bytes, min_words: int, seed_words: int) -> "Anchors":
+        grams = ByteWords.of(utf8).gram_hashes(seed_words)
+        positions, starts = winnow(grams, min_words - seed_words + 1)
+        ends = np.append(starts + min_words - 1, len(grams) + seed_words - 1)[1:]
+        hashes, is_echo = grams[positions], np.zeros(len(positions), bool)
+        if len(set(hashes.tolist())) < len(hashes):
+            words, seen = utf8.split(), {}
+            spans = zip(starts.tolist(), ends.tolist())
+            is_echo[:] = [seen.setdefault(b" ".join(words[start:end]), start) < start for start, end in spans]
+        return cls(hashes, positions, starts, ends, is_echo)
 
 
 def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -59,7 +80,7 @@ def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = S
     found = with_findings(keyed_rows(docs), _find_repeats(docs, min_words, min(seed_words, min_words)))
     found = found.withColumn("repeats", F.coalesce("repeats", F.array()))
     cut = per_value(lambda given: _cut(**given), "n_words bigint, kept_text string")
-    given = F.struct(whole_text("row.text").cast("binary").alias("utf8"), "repeats")
+    given = F.struct(utf8_bytes("row.text").alias("utf8"), "repeats")
     return found.withColumn("cut", cut(given)).select("row", "cut.n_words", "repeats", "cut.kept_text")
 
 
@@ -69,139 +90,127 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
 
 
 def _find_repeats(docs: DataFrame, min_words: int, seed_words: int) -> Stored:
-    """The ``repeats`` of each ``doc`` that has any."""
-    texts = docs.select(document_key(), whole_text().cast("binary").alias("utf8"))
-    anchored = settle(texts.select("doc", _anchors(F.col("utf8"), min_words, seed_words).alias("anchors")))
-    repeated = repeated_documents(anchored.rows)
-    seeds = _shared_anchors(once_each(anchored.rows, repeated).select("doc", F.inline("anchors")))
-    anchored.discard()
-    seeded = with_findings(once_each(texts, repeated), seeds, "inner")
-    surroundings = settle(_surroundings(seeded, min_words, seed_words))
+    """The ``repeats`` of each ``doc`` that has any. The tables on the way grow with the text, so none is broadcast."""
+    texts = docs.select(document_key(), utf8_bytes().alias("utf8"))
+    texts = once_each(texts, repeated_documents(texts))
+    firsts = settle(_first_occurrences(texts, min_words, seed_words))
+    seeded = texts.join(firsts.rows.hint("merge"), "doc", "left").where("is_unique IS NOT TRUE")
+    seeds = settle(_seeds(seeded, min_words, seed_words))
+    firsts.discard()
+    matches = settle(_extend(seeds.rows))
     seeds.discard()
-    matches = settle(_extend(surroundings.rows))
-    surroundings.discard()
     long_enough = matches.rows.where(f"end - start >= {min_words}").select("doc", "start", "end")
     repeats = settle(_merge(long_enough.union(_repeats_outside(matches.rows, min_words))))
     matches.discard()
     return repeats
 
 
-def _anchors(utf8: Column, min_words: int, seed_words: int) -> Column:
-    """The hash ``anchor`` and the ``position`` of each gram that is the least of some window."""
+def _first_occurrences(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Per ``doc`` in which any anchor first occurs: the positions of those that stay ``lone`` and of the ``firsts``.
 
-    def of_text(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        grams = rolling_hashes(word_hashes(text.split()), seed_words)
-        positions, _ = winnow(grams, min_words - seed_words + 1)
-        return grams[positions], positions
-
-    def compute(texts: pa.Array) -> pa.Array:
-        anchors, positions = zip(*map(of_text, texts.to_pylist()))
-        offsets = offsets_of([len(found) for found in anchors])
-        return lists_of_structs(offsets, anchor=np.concatenate(anchors), position=np.concatenate(positions, dtype="i4"))
-
-    return per_slice(compute, "array<struct<anchor: bigint, position: int>>")(utf8)
+    A document ``is_unique`` if all of its anchors are lone. Occurrences are only aggregated, so none is too frequent.
+    """
 
+    def compute(values: pa.Array) -> pa.Array:
+        found = [Anchors.of(utf8, min_words, seed_words) for utf8 in values.to_pylist()]
+        anchors, counts = Anchors(*map(np.concatenate, zip(*found))), [len(own.anchor) for own in found]
+        return lists_of_structs(offsets_of(counts), anchor=anchors.anchor, at=anchors.position, is_echo=anchors.is_echo)
 
-def _shared_anchors(anchors: DataFrame) -> Stored:
-    """Per ``doc``: the positions of its anchors that occur more than once, and of those that are the ``firsts``."""
-    shared = settle(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    places = settle(join_lookup(anchors, lookup_side(shared), ["anchor"], "semi"))
-    firsts = places.rows.groupBy("anchor").agg(F.min(F.struct("doc", "position")).alias("place"))
-    marks = places.rows.select("doc", "position").unionByName(
-        firsts.selectExpr("place.doc", "place.position AS first"), allowMissingColumns=True
-    )
-    seeds = settle(
-        marks.groupBy("doc").agg(F.collect_list("position").alias("seeds"), F.collect_list("first").alias("firsts"))
+    anchors = per_slice(compute, "array<struct<anchor: bigint, at: bigint, is_echo: boolean>>")(F.col("utf8"))
+    return (
+        texts.select("doc", anchors.alias("anchors"))
+        .selectExpr("doc.*", "size(anchors) AS n_anchors", "inline(anchors)")
+        .where("NOT is_echo")
+        .groupBy("anchor")
+        .agg(F.expr("min(struct(id, text_hash, at, n_anchors)) AS first"), F.expr("count(*) = 1 AS is_lone"))
+        .groupBy("first.id", "first.text_hash", "first.n_anchors")
+        .agg(
+            F.expr("collect_list(int(first.at)) FILTER (WHERE is_lone) AS lone"),
+            F.expr("collect_list(int(first.at)) FILTER (WHERE NOT is_lone) AS firsts"),
+        )
+        .withColumn("is_unique", F.expr("size(lone) = n_anchors"))
+        .selectExpr("struct(id, text_hash) AS doc", "is_unique", "if(is_unique, NULL, lone) AS lone", "firsts")
     )
-    shared.discard()
-    places.discard()
-    return seeds
 
 
-def _surroundings(seeded: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """Each seed with the words of the windows that chose it: those ``before`` its position and those ``onward``."""
+def _seeds(seeded: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """Each anchor that is not lone, with the words of its windows ``before`` its position and from there ``onward``."""
 
-    def of_text(utf8: bytes, seeds: list[int], firsts: list[int]) -> Iterator[tuple]:
-        words, seeds, firsts = utf8.split(), set(seeds), set(firsts)
-        grams = rolling_hashes(word_hashes(words), seed_words)
-        positions, starts = winnow(grams, min_words - seed_words + 1)
-        ends = [*(starts[1:] + min_words - 1).tolist(), len(words)]
-        for anchor, at, start, end in zip(grams[positions].tolist(), positions.tolist(), starts.tolist(), ends):
-            if at in seeds:
-                yield anchor, at, at in firsts, b" ".join(words[start:at]), b" ".join(words[at:end])
+    def of_text(utf8: bytes, lone: np.ndarray, firsts: np.ndarray) -> list[np.ndarray | list]:
+        anchors, text = Anchors.of(utf8, min_words, seed_words), b" ".join([*utf8.split(), b""])
+        offsets = np.append(word_spans(text)[0], len(text))
+        is_lone, is_first = np.zeros((2, len(offsets)), bool)
+        is_lone[lone] = is_first[firsts] = True
+        (shared,) = (~is_lone[anchors.position]).nonzero()
+        seeds = Anchors(*(field[shared] for field in anchors))
+        start, at, end = (offsets[np.array([seeds.start, seeds.position, seeds.end])] * ~seeds.is_echo).tolist()
+        before, onward = [text[a:b] for a, b in zip(start, at)], [text[a:b] for a, b in zip(at, end)]
+        return [*seeds, is_first[seeds.position], before, onward]
 
     def compute(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for part in parts:
-            found = [list(of_text(**row)) for row in part.drop_columns("doc").to_pylist()]
-            owners = np.repeat(np.arange(len(part)), [len(seeds) for seeds in found])
-            columns = zip(*(seed for seeds in found for seed in seeds))
-            names = ["anchor", "position", "is_first", "before", "onward"]
-            yield {"doc": part["doc"].take(owners), **dict(zip(names, columns))}
+            given = (part[name].to_numpy(zero_copy_only=False) for name in ("utf8", "lone", "firsts"))
+            *numbers, before, onward = zip(*map(of_text, *given))
+            yield {
+                "doc": part["doc"].take(np.arange(len(part)).repeat([len(own) for own in before])),
+                **dict(zip([*Anchors._fields, "is_first"], map(np.concatenate, numbers))),
+                "before": list(chain(*before)),
+                "onward": list(chain(*onward)),
+            }
 
-    columns = f"doc {KEY_TYPE}, anchor bigint, position int, is_first boolean, before string, onward string"
-    return map_slices(seeded, compute, columns)
+    columns = "anchor bigint, position int, start int, end int, is_echo boolean, is_first boolean"
+    seeded = seeded.withColumns({name: F.coalesce(name, F.array()) for name in ("lone", "firsts")})
+    return map_slices(seeded, compute, f"doc {KEY_TYPE}, {columns}, before string, onward string")
 
 
-def _extend(surroundings: DataFrame) -> DataFrame:
+def _extend(seeds: DataFrame) -> DataFrame:
     """Match each later occurrence with its anchor's first, from ``start`` to ``end``.
 
-    Where that leaves some of its surroundings out, those are passed on as ``words``, which begin at ``origin``.
+    Where that leaves some of its windows' words out, all of them are passed on as ``words``, which begin at ``origin``.
     """
-    firsts = surroundings.where("is_first").selectExpr("anchor", "before AS first_before", "onward AS first_onward")
-    # The size of the stored table says little about that of its texts, so Spark must not choose to broadcast it.
-    pairs = join_lookup(surroundings.where("NOT is_first"), firsts.hint("merge"), ["anchor"])
-
-    def n_words(side: str) -> str:
-        return f"if({side} = '', 0, octet_length({side}) - octet_length(replace({side}, ' ', '')) + 1)"
 
     def n_agreeing(side: str, outward: str) -> str:
-        own, other = (outward.format(f"split({text}, ' ')") for text in (side, f"first_{side}"))
-        agree = f"array_append(zip_with({own}, {other}, (a, b) -> a <=> b), false)"
-        return f"if({side} = first_{side}, {n_words(side)}, int(array_position({agree}, false)) - 1)"
+        own, other = (outward.format(f"array_remove(split({text}, ' '), '')") for text in (side, f"first_{side}"))
+        return f"int(array_position(array_append(zip_with({own}, {other}, (a, b) -> a <=> b), false), false) - 1)"
 
-    return pairs.selectExpr(
+    firsts = seeds.where("is_first").selectExpr("anchor", "before AS first_before", "onward AS first_onward")
+    extended = join_lookup(seeds.where("NOT is_first AND NOT is_echo"), firsts.hint("merge"), ["anchor"]).selectExpr(
         "doc",
-        f"position - {n_agreeing('before', 'reverse({})')} AS start",
-        f"position + {n_agreeing('onward', '{}')} AS end",
-        f"position - {n_words('before')} AS origin",
-        "if(before = first_before AND onward = first_onward, NULL, ltrim(concat(before, ' ', onward))) AS words",
+        f"if(before = first_before, start, position - {n_agreeing('before', 'reverse({})')}) AS start",
+        f"if(onward = first_onward, end, position + {n_agreeing('onward', '{}')}) AS end",
+        "start AS origin",
+        "if(before = first_before AND onward = first_onward, NULL, rtrim(before || onward)) AS words",
     )
+    return extended.unionByName(seeds.where("is_echo").select("doc", "start", "end"), allowMissingColumns=True)
 
 
 def _repeats_outside(matches: DataFrame, min_words: int) -> DataFrame:
     """Of the windows that their anchor's first occurrence lacks, those that also start at an earlier place."""
     partial = matches.where("words IS NOT NULL").withColumn("words", F.split("words", " "))
-    windows = (
+    windows = settle(
         partial.withColumn("at", F.expr(f"explode(sequence(origin, origin + size(words) - {min_words}))"))
         .where(f"at < start OR at + {min_words} > end")
         .selectExpr("struct(doc, at) AS place", f"array_join(slice(words, at - origin + 1, {min_words}), ' ') AS words")
-        .withColumn("seed", F.xxhash64("words"))
-    )
-    shared = settle(windows.groupBy("seed").count().where("count > 1").select("seed"))
-    seeded = settle(join_lookup(windows, lookup_side(shared), ["seed"], "semi").drop("seed")).rows
-    firsts = settle(seeded.groupBy("words").agg(F.min("place").alias("first")))
-    later = join_lookup(seeded, lookup_side(firsts), ["words"], condition="place > first")
+    ).rows
+    firsts = windows.groupBy("words").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = join_lookup(windows, settle(firsts).rows.hint("merge"), ["words"], condition="place > first")
     return later.selectExpr("place.doc", "place.at AS start", f"place.at + {min_words} AS end")
 
 
 def _merge(matches: DataFrame) -> DataFrame:
-    """Join each document's matches that overlap or touch."""
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        matches.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("repeat", F.count_if("opens").over(in_order))
-        .groupBy("doc", "repeat")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
-    )
+    """Join each document's matches that overlap or touch. There is a gap where the next start follows as many ends."""
+    borders = matches.groupBy("doc").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
+    return borders.selectExpr(
+        "doc",
+        "filter(start, (at, i) -> (at <= get(end, i - 1)) IS NOT TRUE) AS start",
+        "filter(end, (at, i) -> (get(start, i + 1) <= at) IS NOT TRUE) AS end",
+    ).select("doc", F.arrays_zip("start", "end").alias("repeats"))
 
 
 def _cut(utf8: bytes, repeats: list[dict]) -> tuple[int, bytes | None]:
+    starts, _ = word_spans(utf8)
     if not repeats:
-        return len(utf8.split()), None
-    words = _WORD_AND_SPACE.findall(utf8)
-    borders = [0, *(border for repeat in repeats for border in (repeat["start"], repeat["end"])), len(words)]
-    kept = b"".join(b"".join(words[start:end]) for start, end in batched(borders, 2))
-    return len(words), kept.rstrip() if borders[-2] == len(words) else kept
+        return len(starts), None
+    borders = [0, *(border for repeat in repeats for border in (repeat["start"], repeat["end"])), len(starts)]
+    kept = b"".join(utf8[start:end] for start, end in batched(np.append(starts, len(utf8))[borders], 2))
+    return len(starts), kept.rstrip() if borders[-2] == len(starts) else kept
