@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthlake.concurrency import together
 from hearthlake.errors import DataError, SourceError
 from hearthlake.functions.ids import list_length
 from hearthlake.functions.times import search_week
@@ -56,12 +57,10 @@ def load_logs(
     lines = _lines_for(lake, log_folder)
     with scratch_scope(spark):
         geography = read_geography(spark, geography_source, **database)
-        places, found = checked_places(geography), tally(line_contents(lines))
+        places, found = together(spark, lambda: checked_places(geography), lambda: tally(line_contents(lines)))
         with lake.full_load("load", mergeable) as run:
             run.stages |= found.stages
-            lake.quarantine.write(found.quarantined)
-            lake.place_names.write(geography.select("geographyid", "name"))
-            _write_datasets(found.searches, places, lake, run)
+            _write_all(found.searches, found.quarantined, geography, places, lake, run)
     return lake
 
 
@@ -90,9 +89,8 @@ def load_raw_logs(
             converted = logs.write(convert_records(lines), "overwrite")
             run.stages |= {"lines": converted["n_rows"], "records": converted["n_accepted"]}
             rejected = drop_blank_lines(logs.rejected_lines()).groupBy("source_file", "line", "reason")
-            lake.quarantine.write(rejected.agg(F.count("*").alias("n_copies")))
-            lake.place_names.write(geography.select("geographyid", "name"))
-            _write_datasets(private_searches(logs.records()), places, lake, run)
+            quarantined = rejected.agg(F.count("*").alias("n_copies"))
+            _write_all(private_searches(logs.records()), quarantined, geography, places, lake, run)
     return lake
 
 
@@ -169,6 +167,17 @@ def _lines_for(lake: Lake, folder: str) -> DataFrame:
     return lines
 
 
+def _write_all(
+    searches: DataFrame, quarantined: DataFrame, geography: DataFrame, places: Walks, lake: Lake, run: Run
+) -> None:
+    together(
+        lake.spark,
+        lambda: lake.quarantine.write(quarantined),
+        lambda: lake.place_names.write(geography.select("geographyid", "name")),
+        lambda: _write_datasets(searches, places, lake, run),
+    )
+
+
 def _write_datasets(searches: DataFrame, places: Walks, lake: Lake, run: Run) -> None:
     """Each dataset is made from the stored one before it, so the searches are computed only once."""
     if run.mergeable:

@@ -116,6 +116,15 @@ def test_a_load_a_merge_and_streams_of_both_formats_add_up(spark, tmp_path, outp
     assert rows_of(lake.quarantine.read().drop("reason")) == [("data1", "cut", 1), ("data2", "{'a': 1}", 1)]
 
 
+def test_a_stream_that_starts_afresh_does_not_mistake_its_batches_for_old_ones(spark, tmp_path, output, places):
+    lake = Lake(spark, output)
+    for area in (1, 2):
+        inbox = write_log_files(tmp_path / f"inbox{area}", data1=[f'{{"areaIDs": [{area}]}}'])
+        load_continuously(stream_lines(spark, inbox), places, lake).awaitTermination()
+        (tmp_path / "out" / "checkpoint").rename(tmp_path / f"progress{area}")
+    assert rows_of(lake.enriched.read().select("areaid")) == [(1,), (2,)]
+
+
 def test_a_new_stream_refuses_a_filled_lake(spark, tmp_path, output, places):
     lake = Lake(spark, output)
     load_searches(frame(spark, "search_log", [visit(1, "10:00")]), places, lake)
