@@ -34,7 +34,7 @@ SPACE = "▁"
 _REMEMBERED_PAIRS = 1 << 18
 _BYTE_BY_BYTE = "hearthlake.replace_each_byte"
 
-codecs.register_error(_BYTE_BY_BYTE, lambda error: ("�", error.start + 1))
+codecs.register_error(_BYTE_BY_BYTE, lambda error: ("\ufffd", error.start + 1))
 
 
 def encode(text: Column | str, model_path: str) -> Column:

@@ -1,6 +1,6 @@
 """Near duplicates by SimHash (Charikar, STOC 2002) and pigeonring filtering (Qin and Xiao, VLDB 2018).
 
-Lay the bits of two fingerprints that differ in at most ``d`` places round a ring of ``d + 1`` segments. Then some
+Lay the bits of two fingerprints that differ in at most ``d`` places on a ring of ``d + 1`` segments. Then some
 segment starts a chain in which the first ``n`` segments together differ in at most ``n - 1`` places, for every ``n``.
 So that segment is equal, and so is one half of the next. Fingerprints are joined on those bits, a candidate falls as
 soon as a chain exceeds its budget, and only the others get the full Hamming check.

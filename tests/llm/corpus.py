@@ -30,7 +30,7 @@ def odd_rows():
         (8, prose(3, 30)),
         (None, prose(4, 25)),
         (None, None),
-        (-(2**63), "İstanbul ẞ ǅ K é  x  y\x85z \x00\x1c 😀 漢字かな ▁ � <s> <|endoftext|>"),
+        (-(2**63), "İstanbul ẞ ǅ K e\u0301 \u00a0x\u2003 y\x85z \x00\x1c 😀 漢字かな ▁ \ufffd <s> <|endoftext|>"),
         (2**63 - 1, "  padded,  on both\n\nsides \n"),
         (9, prose(5, 40_000)),
         (10, "a" * 150_000),

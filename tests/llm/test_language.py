@@ -74,7 +74,7 @@ def test_one_foreign_word_switches_only_if_its_script_demands_it(spark, model):
 
 def test_odd_texts(spark, model):
     assert model.languages == tuple(sorted(SENTENCES))
-    texts = ["Καλημέρα", "12 + 3 = 15!", "́ा", "́a", *(text for _, text in odd_rows())]
+    texts = ["Καλημέρα", "12 + 3 = 15!", "\u0301\u093e", "\u0301a", *(text for _, text in odd_rows())]
     labels = evaluate(spark, language.identify("text", model), texts)
     for text, label in zip(texts, labels, strict=True):
         has_letter = any(map(str.isalpha, text or ""))

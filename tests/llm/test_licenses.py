@@ -15,7 +15,7 @@ MENTIONS = [
     (20, "cc by"),
     (20, "cc by"),
     (21, "CC-BY cc_by cc cc by; MIT\nLicense"),
-    (22, "ámit license, mit licensed, mit license, gnu general license, public license"),
+    (22, "ámit license, mit licensed, mit\u00a0license, gnu general license, public license"),
     (None, f"{prose(1, 9000)} the GNU General Public License / Apache License"),
 ]
 

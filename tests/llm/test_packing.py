@@ -19,6 +19,8 @@ from hearthlake.llm.shards import in_shards
 from tests.llm.corpus import documents, odd_rows, prose, write_documents
 from tests.support.spark import rows_of
 
+FRAGMENTS = [*" \n\r\t.,!'sa1é\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\x1c", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def path(tokenizers):
@@ -110,14 +112,7 @@ def test_the_queue_finds_the_least_cost(steps):
 
 
 @settings(max_examples=500, deadline=None)
-@given(
-    st.lists(
-        st.lists(
-            st.sampled_from([*" \n\r\t.,!'sa1é\x85\xa0     　\x1c", "<|endoftext|>"]) | st.text(max_size=2)
-        ).map("".join),
-        max_size=4,
-    )
-)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=4))
 def test_encoding_by_chunks_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert encoder(pa.array(texts, pa.string())).to_pylist() == [ids_of(text)[:-1] for text in texts]
 

@@ -20,12 +20,12 @@ DISGUISES = [
     ("email", "jane @ example.com"),
     ("email", "jаnе@ехаmрlе.соm"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
-    ("email", "ja​ne@exam­ple‍.oﬃce"),
+    ("email", "ja\u200bne@exam\u00adple\u200d.oﬃce"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "١٩٢.٠.٢.١٧"),
     ("card", "four one one one 1111 1111 ONE-ONE-ONE-ONE"),
-    ("card", "𝟒𝟏𝟏𝟏–1111 1111 1111"),
+    ("card", "𝟒𝟏𝟏𝟏–1111\u00a01111 1111"),
     ("phone", "plus one, two zero two, five five five, zero one four three"),
     ("phone", "＋１ (202) 555‑0143"),
 ]
@@ -81,7 +81,7 @@ def test_plain_spans_are_those_of_the_standard_patterns(parts):
 
 
 def test_disguises_are_traced_to_their_source_characters(spark):
-    before = "😀 ﬁrst​, two words: "
+    before = "😀 ﬁrst\u200b, two words: "
     texts = [f"{lead}{disguised} ends it" for lead in ("", before) for _, disguised in DISGUISES]
     found = evaluate(spark, pii.find_personal_data("text"), texts)
     for (kind, disguised), text, spans in zip(DISGUISES * 2, texts, found, strict=True):

@@ -15,7 +15,7 @@ from tests.support.spark import assert_same_rows
 
 # The unknown and the control pieces, the bytes of a space and of its sign, and that sign as a piece.
 AWKWARD_IDS = [0, 1, 2, 35, 229, 153, 132, 28705]
-FRAGMENTS = [*"  ▁\n\tab-=.0é漢😀\x00�", "   ", "the", "ing", "tion", "<s>", "<0x41>", "<unk>", "----", "aaaa"]
+FRAGMENTS = [*"  ▁\n\tab-=.0é漢😀\x00\ufffd", "   ", "the", "ing", "tion", "<s>", "<0x41>", "<unk>", "----", "aaaa"]
 
 
 @pytest.fixture(scope="module")
