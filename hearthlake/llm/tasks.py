@@ -19,6 +19,9 @@ from hearthlake.scratch import application_folder
 
 # Working arrays take many times the bytes of their texts, so Spark's batches are cut until they are this small.
 SLICE_BYTES = 4 << 20
+# A batch is held by the executor and by its Python worker, outside the heap. Spark's default is 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = SLICE_BYTES * 7 // 8
 
 type ColumnFunction = Callable[[Column], Column]
 
@@ -48,7 +51,7 @@ def per_slice(compute: Callable[[pa.Array], pa.Array], result_type: str, limit:
     """A column function that applies ``compute`` to each slice of the values."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices([values], limit)])
+        return pa.concat_arrays([compute(part) for part in _task_slices([values], limit)])
 
     return _column_function(apply, result_type)
 
@@ -57,7 +60,7 @@ def per_task(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result
     """A column function whose ``compute`` gets all slices of a task in turn, and so can keep what it has learned."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(slices(batches))
+        yield from compute(_task_slices(batches))
 
     return _column_function(apply, result_type)
 
@@ -69,10 +72,10 @@ def map_slices(
     schema = pa.schema(arrow_type(columns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in compute(slices(batches)):
+        for part in compute(_task_slices(batches)):
             yield (pa.RecordBatch.from_pydict if isinstance(part, dict) else pa.RecordBatch.from_pylist)(part, schema)
 
-    ship_package(df.sparkSession.sparkContext)
+    _prepare(df.sparkSession)
     return df.mapInArrow(apply, columns)
 
 
@@ -90,7 +93,20 @@ def ship_package(context: SparkContext) -> None:
     context.addPyFile((folder / name).qualified())
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and have the session send batches of about one slice unless it has set a size of its own."""
+    ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _task_slices[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], limit: int = SLICE_BYTES) -> Iterator[T]:
+    # Workers are reused. With one allocator for Arrow and NumPy, each can take what the other has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
+    return slices(batches, limit)
+
+
 def _column_function(apply: Callable, result_type: str) -> ColumnFunction:
-    ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     # The functions are deterministic. The mark keeps Catalyst from evaluating one anew for each use of its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
