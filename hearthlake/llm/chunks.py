@@ -8,8 +8,8 @@ import pyarrow as pa
 from hearthlake.llm.arrays import bytes_and_offsets, cut_at
 
 IDS_TYPE = pa.list_(pa.int32())
-# What is remembered is forgotten again at this size.
-MEMORY_BYTES = 32 << 20
+# What is remembered is forgotten again at this size. Looking it up takes several times as much memory.
+MEMORY_BYTES = 12 << 20
 _CALL_CHUNKS = 4096
 
 
@@ -28,7 +28,7 @@ class ChunkEncoder:
         """The ids of each text."""
         data, offsets = bytes_and_offsets(texts)
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_border[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         ids = self._ids_of(cut_at(data, borders))

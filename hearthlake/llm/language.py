@@ -77,7 +77,7 @@ def identify(text: Column | str, model: LanguageModel, switch_penalty: float = S
     letter is ``und`` with the score 0 and no spans, and so is any text if the model has no languages.
     """
     # Every word has a score and a back pointer for each language.
-    limit = min(SLICE_BYTES, 16 * SLICE_BYTES // max(len(model.languages), 1))
+    limit = min(SLICE_BYTES // 2, 4 * SLICE_BYTES // max(len(model.languages), 1))
     return per_slice(lambda texts: _label(texts, model, switch_penalty), _LABEL_TYPE, limit)(whole_text(text))
 
 
@@ -121,16 +121,16 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> n
     return labels[places]
 
 
-def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all forms, with a blank on each side of a form: their features and the numbers of their forms."""
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the n-grams of all forms with a blank on each side: their features and their forms' numbers."""
     lengths = np.diff(words.form_offsets)
     forms = np.arange(len(lengths))
     owners = forms.repeat(lengths + 2)
     padded = np.full(len(owners), ord(" "), np.uint32)
     padded[np.arange(len(words.letters)) + 2 * forms.repeat(lengths) + 1] = words.letters
-    starts = [np.flatnonzero(owners[n - 1 :] == owners[: max(len(owners) - n + 1, 0)]) for n in GRAM_LENGTHS]
-    hashes = np.concatenate([rolling_hashes(padded, n)[at] for n, at in zip(GRAM_LENGTHS, starts)])
-    return hashes >> 32 & N_FEATURES - 1, owners[np.concatenate(starts)]
+    for n in GRAM_LENGTHS:
+        is_inside = owners[n - 1 :] == owners[: max(len(owners) - n + 1, 0)]
+        yield rolling_hashes(padded, n)[is_inside] >> 32 & N_FEATURES - 1, owners[n - 1 :][is_inside]
 
 
 def _count_features(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -139,9 +139,10 @@ def _count_features(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for part in parts:
         for lang in part["lang"].unique():
             words = Words.of(part["text"].filter(pc.equal(part["lang"], lang)).to_pylist())
-            (features, owners), uses = _features(words), np.bincount(words.forms)
-            counts[lang.as_py()][:N_FEATURES] += np.bincount(features, uses[owners], N_FEATURES)
-            counts[lang.as_py()][N_FEATURES:] += np.bincount(words.form_scripts, uses, N_SCRIPTS)
+            own, uses = counts[lang.as_py()], np.bincount(words.forms)
+            for features, owners in _features(words):
+                own[:N_FEATURES] += np.bincount(features, uses[owners], N_FEATURES)
+            own[N_FEATURES:] += np.bincount(words.form_scripts, uses, N_SCRIPTS)
     for lang, own in counts.items():
         seen = np.flatnonzero(own)
         yield {"lang": [lang] * len(seen), "feature": seen, "n": own[seen].astype(np.int64)}
@@ -152,8 +153,10 @@ def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
     candidates = model.candidates[words.form_scripts]
     is_known = candidates.any(axis=1)
     states = np.flatnonzero(candidates.any(axis=0)) if is_known.any() else np.array([0])
-    features, owners = _features(words)
-    scores = np.column_stack([np.bincount(owners, model.log_shares[state].take(features)) for state in states])
+    scores = np.zeros((len(candidates), len(states)))
+    for features, owners in _features(words):
+        for column, state in enumerate(states):
+            scores[:, column] += np.bincount(owners, model.log_shares[state].take(features), len(scores))
     scores /= len(GRAM_LENGTHS)
     best = scores.max(axis=1, keepdims=True, where=candidates[:, states], initial=-np.inf)
     scores = np.where(candidates[:, states], np.maximum(scores - best, -MAX_EVIDENCE), -np.inf)

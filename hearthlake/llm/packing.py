@@ -14,7 +14,6 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +67,7 @@ def pack_documents(
     _require_byte_level(json.loads(content), tokenizer_path)
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        vocabulary, n_sequences = _load_vocabulary(content), 0
+        vocabulary, n_sequences = _Vocabulary(content), 0
         for shard, doc_ids, tokens in _blocks(parts, vocabulary.encoder(), rules.end_id):
             stream, doc_offsets = np.concatenate(tokens, dtype="<i4"), offsets_of([len(ids) for ids in tokens])
             cuts = best_cuts(*boundaries(doc_offsets, vocabulary.sentence_ends(stream), rules), rules.window)
@@ -167,11 +166,6 @@ def _safe_cuts(added_tokens: Iterable[bytes]) -> np.ndarray:
     return cuts
 
 
-@lru_cache(maxsize=2)
-def _load_vocabulary(content: bytes) -> _Vocabulary:
-    return _Vocabulary(content)
-
-
 def _require_byte_level(settings: dict, path: str) -> None:
     """Refuse a tokenizer whose ids for a word could depend on the words around it."""
     splitter = settings["pre_tokenizer"] or {}

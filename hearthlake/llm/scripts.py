@@ -60,8 +60,8 @@ class Words:
         """A text without a letter has no words, even if it has marks."""
         texts = [text if any(map(str.isalpha, text)) else "" for text in texts]
         text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
-        characters = lower_case().take(code_points(" ".join(["", *texts, ""])))
-        scripts = _script_numbers().take(characters)
+        characters = lower_case()[code_points(" ".join(["", *texts, ""]))]
+        scripts = _script_numbers()[characters]
         changes = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
         starts, ends = changes[scripts[changes] > 0], changes[scripts[changes - 1] > 0]
         numbered = cut_at(characters[scripts > 0], offsets_of(ends - starts)).dictionary_encode()
