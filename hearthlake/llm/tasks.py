@@ -103,9 +103,8 @@ def _prepare(spark: SparkSession) -> None:
 def _task_slices[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], limit: int = SLICE_BYTES) -> Iterator[T]:
     # Workers are reused. With one allocator for Arrow and NumPy, all that either has freed can be given back.
     pa.set_memory_pool(pa.system_memory_pool())
-    for part in slices(batches, limit):
-        yield part
-        pa.system_memory_pool().release_unused()
+    yield from slices(batches, limit)
+    pa.system_memory_pool().release_unused()
 
 
 def _column_function(apply: Callable, result_type: str) -> ColumnFunction:
