@@ -1,5 +1,6 @@
 """Backtracking gives the ids of the sentencepiece library, and decoding gives its texts."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,17 @@ from tests.support.spark import assert_same_rows
 # The unknown and the control pieces, the bytes of a space and of its sign, and that sign as a piece.
 AWKWARD_IDS = [0, 1, 2, 35, 229, 153, 132, 28705]
 FRAGMENTS = [*"  ▁\n\tab-=.0é漢😀\x00\ufffd", "   ", "the", "ing", "tion", "<s>", "<0x41>", "<unk>", "----", "aaaa"]
+# Fields that, appended to a model file, override remove_extra_whitespaces, add_dummy_prefix and byte_fallback.
+SQUEEZED_SPACES = b"\x1a\x02\x20\x01"
+NO_FIRST_SPACE = b"\x1a\x02\x18\x00"
+NO_BYTES = b"\x12\x03\x98\x02\x00"
+VARIANTS = {
+    "squeezed spaces": SQUEEZED_SPACES,
+    "no first space": NO_FIRST_SPACE,
+    "no bytes": NO_BYTES,
+    "all three": SQUEEZED_SPACES + NO_FIRST_SPACE + NO_BYTES,
+}
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join), min_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +45,14 @@ def model(path):
     return sentence_pieces.load_model(Path(path).read_bytes())
 
 
+@pytest.fixture(scope="module", params=VARIANTS.values(), ids=VARIANTS)
+def variant(path, request):
+    content = Path(path).read_bytes()
+    if NO_BYTES in request.param:
+        content = re.sub(rb"(?s)\n\x0f\n\x06<0x[0-9A-F]{2}>.{7}", b"", content)
+    return sentence_pieces.MergeModel(content + request.param)
+
+
 def library_digests(library, rows):
     for doc_id, text in rows:
         ids = library.encode(text or "")
@@ -49,7 +69,7 @@ def test_unusual_tables(spark, tmp_path, as_if_large, library, rows):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join), min_size=5))
+@given(TEXTS)
 def test_any_text_is_encoded_alike(model, library, texts):
     assert next(model.encode([pa.array(texts)])).to_pylist() == [library.encode(text) for text in texts]
 
@@ -72,6 +92,19 @@ def test_any_ids_are_decoded_alike(model, library, ids):
     assert model.decode(pa.array([[272], ids, []], pa.list_(pa.int32()))[1:]).to_pylist() == [library.decode(ids), ""]
 
 
+@settings(max_examples=100, deadline=None)
+@given(TEXTS)
+def test_models_with_other_settings_encode_alike(variant, texts):
+    assert next(variant.encode([pa.array(texts)])).to_pylist() == [variant.library.encode(text) for text in texts]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(["<unk>", "<s>", "<0x20>", "<0xE2>", "▁", "▁▁", "▁the", "ing"]), min_size=1))
+def test_models_with_other_settings_decode_alike(variant, pieces):
+    ids = variant.library.piece_to_id(pieces)
+    assert variant.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [variant.library.decode(ids)]
+
+
 def test_encoding_and_decoding_as_separate_steps(spark, path, library):
     docs = documents(spark, [(1, " Hello,  wörld 😀\n"), (2, None)])
     encoded = docs.select("doc_id", sentence_pieces.encode("text", path).alias("ids"))
