@@ -31,6 +31,8 @@ from hearthlake.llm.documents import settle, whole_text
 from hearthlake.llm.tasks import SLICE_BYTES, map_slices
 from hearthlake.llm.warc_format import (
     RECORD_END,
+    http_payload,
+    matches_digest,
     new_file,
     open_file,
     payload_digest,
@@ -152,10 +154,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = settle(records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint")).drop("payload")).rows
     inherited = ["payload_bytes", "payload_digest", "is_intact"]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = records.where(~is_revisit).selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
+    revisits, others = records.where(is_revisit).drop(*inherited), records.where(~is_revisit)
+    responses = others.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
     responses = settle(responses.dropDuplicates(["refers_to_record"]))
-    resolved = join_lookup(records.where(is_revisit).drop(*inherited), lookup_side(responses), ["refers_to_record"], "left")
-    return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+    resolved = join_lookup(revisits, lookup_side(responses), ["refers_to_record"], "left")
+    return others.unionByName(resolved, allowMissingColumns=True)
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
@@ -255,8 +258,7 @@ def _read_members(folder: str, archive: str, members: list[dict]) -> Iterator[di
             record["page_id"] = int(fields["page-id"])
         if record["record_type"] != "revisit":
             if fields.get("content-type", "").startswith("application/http"):
-                payload = payload.partition(b"\r\n\r\n")[2]
+                payload = http_payload(payload)
             record |= {"payload": payload, "payload_digest": payload_digest(payload)}
-            algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
-            record["is_intact"] = stated == record["payload_digest"] if algorithm == "SHA1" else None
+            record["is_intact"] = matches_digest(fields.get("warc-payload-digest", ""), record["payload_digest"])
         yield record

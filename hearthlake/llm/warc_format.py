@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ CHUNK_BYTES = 1 << 20
 # What goes on for longer without a blank line is no header.
 MAX_HEADER_BYTES = 64 << 20
 
+# Archives hold responses as they were sent, and some servers end their lines without a carriage return.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
+
 
 @dataclass(frozen=True)
 class Header:
@@ -38,6 +42,20 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def matches_digest(stated: str, digest: str) -> bool | None:
+    """Whether a record's ``sha1:`` value, in base32 or hexadecimal, is a ``payload_digest``. None for other values."""
+    algorithm, _, value = stated.upper().partition(":")
+    if algorithm != "SHA1":
+        return None
+    return value == digest or value == base64.b32decode(digest).hex().upper()
+
+
+def http_payload(block: bytes) -> bytes:
+    """What follows the first blank line of an HTTP message. A message without one is all header."""
+    end = _HTTP_HEADER_END.search(block)
+    return block[end.end() :] if end else b""
+
+
 def record_bytes(fields: dict[str, object], block: bytes) -> bytes:
     """A whole record. Fields that are ``None`` are left out."""
     lines = (f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)

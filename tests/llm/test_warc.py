@@ -89,6 +89,29 @@ def test_each_member_is_one_record_at_the_offset_in_the_sidecar(spark, tmp_path)
     assert_same_rows(warc.read_records(spark, str(target), wanted).select("payload"), [(BLOCKS[2],)] * 2)
 
 
+def test_responses_with_bare_line_feeds_and_hexadecimal_digests(spark, tmp_path):
+    # The responses are made up for the test, and the last digest is wrong on purpose.
+    body = b"\n<p>one</p>\r\n\r\n<p>two</p>\n\n"
+    sha1 = hashlib.sha1(body).digest()
+    headers = [b"HTTP/1.0 200 OK\r\nServer: a\r\n\r\n", b"HTTP/1.0 200 OK\nServer: a\n\n", b"HTTP/1.0 200 OK\n\r\n"]
+    digests = {
+        b"sha1:" + base64.b32encode(sha1): True,
+        b"sha1:" + sha1.hex().encode(): True,
+        b"sha256:" + hashlib.sha256(body).hexdigest().encode(): None,
+        b"sha1:" + b"0" * 40: False,
+    }
+    record = (
+        b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: %b\r\n"
+        b"Content-Length: %d\r\n\r\n%b\r\n\r\n"
+    )
+    records = [record % (digest, len(header + body), header + body) for header in headers for digest in digests]
+    (source := tmp_path / "source").mkdir()
+    (source / "other.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    warc.normalise_archives(spark, str(source), str(tmp_path / "target"))
+    found = warc.read_records(spark, str(tmp_path / "target")).select("payload", "is_intact")
+    assert_same_rows(found, [(body, is_intact) for is_intact in digests.values()] * len(headers))
+
+
 def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
     # These files are corrupted on purpose.
     (source := tmp_path / "source").mkdir()
