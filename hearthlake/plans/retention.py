@@ -14,12 +14,13 @@ from hearthlake.errors import SetupError
 from hearthlake.functions.times import search_day
 from hearthlake.operators.cleaning import distinct_searches, keep_private
 from hearthlake.operators.enrichment import explode_areas
-from hearthlake.operators.filling import fill_bounds
+from hearthlake.operators.filling import fill_bounds, filled_bounds
 from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
+from hearthlake.operators.sieve import Sieve, sieve_of
 from hearthlake.plans.load import seen_rows
-from hearthlake.schema import CLEAN_FIELDS, SEARCH_FIELDS
+from hearthlake.schema import CLEAN_FIELDS, FIELD_TYPES, SEARCH_FIELDS
 from hearthlake.scratch import Stored, scratch_scope, store
-from hearthlake.sinks.dataset import Dataset
+from hearthlake.sinks.dataset import Dataset, is_among
 from hearthlake.sinks.lake import Lake, StagedChange
 
 
@@ -53,12 +54,14 @@ def erase_visitors(lake: Lake, log: DataFrame, visitors: DataFrame) -> int:
     lake.finish_pending()
     lake.require_loaded()
     with scratch_scope(lake.spark), lake.change("erasure", repeatable=True) as change:
-        searches = _judged_searches(log, visitors)
+        listed = store(visitors.select("user_id").distinct().withColumn("is_listed", F.lit(True)))
+        alike = _stored_like_theirs(log, listed)
+        searches = _judged_searches(alike.narrow(log), listed)
         if lake.remembers_searches():
             erased = store(searches.where("is_erased"))
-            searches = join_matching_nulls(lake.seen.read(), lookup_side(erased), SEARCH_FIELDS, "left")
+            searches = join_matching_nulls(alike.narrow(lake.seen.read()), lookup_side(erased), SEARCH_FIELDS, "left")
             _subtract(change, lake.seen, store(seen_rows(erased.rows).selectExpr("*", "1L AS n_gone")), SEARCH_FIELDS)
-        gone = _surplus_rows(lake.clean.read(), searches)
+        gone = _surplus_rows(alike.narrow(lake.clean.read()), searches)
         areas = explode_areas(gone.rows)
         keys = [column for column in areas.columns if column != "n_gone"]
         _subtract(change, lake.clean, gone, CLEAN_FIELDS)
@@ -66,9 +69,15 @@ def erase_visitors(lake: Lake, log: DataFrame, visitors: DataFrame) -> int:
         return gone.measures["total"] or 0
 
 
-def _judged_searches(log: DataFrame, visitors: DataFrame) -> DataFrame:
+def _stored_like_theirs(log: DataFrame, listed: Stored) -> Sieve:
+    """A sieve for the searches that, once filled, equal one by a listed visitor. No other bears on the erasure."""
+    ids = listed.rows.select(F.col("user_id").try_cast(log.schema["user_id"].dataType).alias("user_id")).dropna()
+    theirs, fills = sieve_of(ids, ["user_id"]).narrow(keep_private(log)), filled_bounds()
+    return sieve_of(theirs, [fills.get(field, F.col(field)).cast(FIELD_TYPES[field]) for field in CLEAN_FIELDS])
+
+
+def _judged_searches(log: DataFrame, listed: Stored) -> DataFrame:
     """Each private search, and whether it ``is_erased``."""
-    listed = store(visitors.select("user_id").distinct().withColumn("is_listed", F.lit(True)))
     made = keep_private(log).select(*SEARCH_FIELDS, "user_id").distinct()
     marked = join_lookup(made, lookup_side(listed), ["user_id"], "left")
     return distinct_searches(marked, F.expr("bool_and(is_listed IS NOT NULL) AS is_erased"))
@@ -95,15 +104,21 @@ def _subtract(change: StagedChange, dataset: Dataset, gone: Stored, keys: Sequen
     if not gone.n_rows:
         return
     columns, lookup = dataset.read().columns, lookup_side(gone).select(*keys, "n_gone")
-    matches = join_matching_nulls(dataset.read(), lookup, keys).groupBy(*columns, "n_gone").count()
+    sieve = sieve_of(gone.rows, keys)
+    doubtful = store(sieve.narrow(dataset.read())).rows
+    matches = join_matching_nulls(doubtful, lookup, keys).groupBy(*columns, "n_gone").count()
     matched = store(matches, touched=_partitions_of(dataset))
     # Rows with equal keys can differ in their partition only.
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(*columns))
     n_left = F.least("count", so_far - F.col("n_gone")).cast("int")
     left = matched.rows.withColumn("n_left", n_left).selectExpr("*", "explode(array_repeat(0, n_left))")
-    touched = matched.measures["touched"]
-    others = join_matching_nulls(_rows_in(dataset, touched), lookup, keys, "anti")
-    _keep_only(change, dataset, others.unionByName(left.select(*columns)), touched)
+    touched = [row.value for row in matched.measures["touched"]]
+    is_rewritten = is_among(dataset.partition_by, touched) if dataset.partition_by else F.lit(True)
+    others = join_matching_nulls(doubtful.where(is_rewritten), lookup, keys, "anti")
+    spared = store(others.unionByName(left.select(*columns)))
+    # Stored rows lie together by partition already, so the unaffected ones go from file to file.
+    _, unaffected = sieve.split(dataset.read().where(is_rewritten))
+    change.replace(dataset, unaffected.unionByName(dataset.clustered(spared.rows, spared.n_rows)), touched)
 
 
 def _partitions_of(dataset: Dataset) -> Column:
