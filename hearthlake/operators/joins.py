@@ -16,11 +16,12 @@ BROADCAST_LIMIT_SETTING = "spark.hearthlake.broadcastLimitMb"
 BROADCAST_LIMIT_MB = 64
 
 
-def can_broadcast(table: Stored) -> bool:
-    """Whether the memory that the table's rows take is within the limit, and the session allows broadcasts at all."""
+def can_broadcast(table: Stored, times: int = 1) -> bool:
+    """Whether the table's rows, sent so many times, take memory within the limit, and the session allows broadcasts."""
     conf = table.rows.sparkSession.conf
     limit_mb = int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB)))
-    return table.n_bytes <= limit_mb << 20 and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and times * table.n_bytes <= limit_mb << 20
 
 
 def lookup_side(table: Stored) -> DataFrame:

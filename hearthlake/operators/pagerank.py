@@ -13,6 +13,7 @@ from hearthlake.scratch import Stored, store
 
 # A node with more outgoing weight than this may have too many links for one task.
 HUB_WEIGHT = 1_000_000
+LINKS_PER_TASK = 500_000
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -27,8 +28,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     links = store(
         edges.join(lookup_side(nodes), F.expr("source = node")).selectExpr(
             "node", "target", f"{damping}D * weight / n_out AS share", f"n_out > {HUB_WEIGHT} AS from_hub"
-        )
-    ).rows
+        ),
+        n_from_hubs=F.count_if("from_hub"),
+    )
+    # Every iteration has new scores, so the limit is for all of their broadcasts together.
+    strategy = "broadcast" if can_broadcast(nodes, times=iterations) else "merge"
 
     # A score is what flowed in along edges plus an even part of all the rest; only the first needs a table.
     inflow, even_part = None, 1 / max(nodes.n_rows, 1)
@@ -36,10 +40,10 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     def with_score(df: DataFrame) -> DataFrame:
         if inflow is None:
             return df.withColumn("score", F.lit(even_part))
-        joined = df.join(lookup_side(inflow), "node", "left")
+        joined = df.join(inflow.rows.hint(strategy), "node", "left")
         return joined.withColumn("score", F.expr(f"coalesce(inflow, 0D) + {even_part!r}D")).drop("inflow")
 
-    with _ready_to_join(links, nodes) as parts:
+    with _ready_to_join(links, strategy) as parts:
         for _ in range(iterations if nodes.n_rows else 0):
             scored = reduce(DataFrame.union, map(with_score, parts))
             flows = scored.groupBy(F.expr("target AS node")).agg(F.expr("sum(score * share) AS inflow"))
@@ -51,16 +55,18 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 
 @contextmanager
-def _ready_to_join(links: DataFrame, nodes: Stored) -> Iterator[list[DataFrame]]:
+def _ready_to_join(links: Stored, strategy: str) -> Iterator[list[DataFrame]]:
     """The links in parts. If scores cannot be broadcast, they are shuffled by node once instead of in every iteration.
 
     A lost block is made again from the stored table. The links of hubs stay apart, where Spark can split them.
     """
-    if can_broadcast(nodes):
-        yield [links]
+    if strategy == "broadcast":
+        yield [links.rows]
         return
-    by_node = links.where("NOT from_hub").repartition("node").sortWithinPartitions("node")
+    n_tasks = max(links.rows.sparkSession.sparkContext.defaultParallelism, links.n_rows // LINKS_PER_TASK)
+    by_node = links.rows.where("NOT from_hub").repartition(n_tasks, "node").sortWithinPartitions("node")
+    from_hubs = [links.rows.where("from_hub")] if links.measures["n_from_hubs"] else []
     try:
-        yield [by_node.persist(StorageLevel.DISK_ONLY), links.where("from_hub")]
+        yield [by_node.persist(StorageLevel.DISK_ONLY), *from_hubs]
     finally:
         by_node.unpersist()
