@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.files import Location
@@ -23,6 +26,13 @@ MAX_SALTS = 16
 # Neighbouring rows come from the same search and compress well together, so they are moved in blocks.
 _BLOCK_ROWS = 256
 
+# A task writes to this many partitions at once. Only if it meets more does it hold and sort the rest of its rows.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 16
+
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = Lock()
+
 
 def is_among(column: str, values: Collection) -> Column:
     """Whether the column has one of the values, which may include ``None``."""
@@ -78,7 +88,9 @@ class Dataset:
     def save(self, rows: DataFrame, mode: str, overwrite: str = "static", **measures: Column) -> dict[str, Any]:
         """Write the rows as they are spread over tasks."""
         observed, observation = measured(rows, **measures)
-        observed.write.option("partitionOverwriteMode", overwrite).parquet(self.location.path, mode, self.partition_by)
+        with _without_sorting(rows.sparkSession):
+            writer = observed.write.option("partitionOverwriteMode", overwrite)
+            writer.parquet(self.location.path, mode, self.partition_by)
         return observation.get
 
     def clustered(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
@@ -109,3 +121,26 @@ class Dataset:
         block = F.expr(f"hash(_metadata.file_name) + _metadata.row_index div {_BLOCK_ROWS}")
         task = by_partition(first_tasks) + F.pmod(block, by_partition(n_files))
         return self.read().withColumn("_task", task.cast("int")).repartitionById(n_tasks, "_task").drop("_task")
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let tasks stream rows into their files. By default each first sorts all of its rows, even of one partition.
+
+    Spark has only a session setting for this. One that the session has itself is kept, and ours ends with the last of
+    the writes that overlap.
+    """
+    with _writes_lock:
+        is_ours = spark in _writes_under_way or spark.conf.get(OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+            _writes_under_way[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _writes_lock:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(OPEN_FILES_SETTING)
