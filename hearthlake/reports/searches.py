@@ -10,9 +10,11 @@ from hearthlake.operators.cleaning import clean_searches, distinct_searches, kee
 from hearthlake.operators.enrichment import add_place, enrich, explode_areas
 from hearthlake.operators.filling import fill_bounds
 from hearthlake.operators.hierarchy import climb, trail
+from hearthlake.operators.joins import join_lookup, lookup_side
 from hearthlake.operators.places import enclosing, locate
 from hearthlake.operators.timeline import add_place_as_of
 from hearthlake.schema import BOUNDS
+from hearthlake.scratch import Stored, store
 from hearthlake.sources import tables
 
 
@@ -81,21 +83,31 @@ def search_covering_area(spark: SparkSession, folder: str) -> DataFrame:
     """How widely people look: the smallest place that contains all rooted areas of each private record.
 
     It is null if they lie under different roots. All paths from a root agree as far as the least and the greatest of
-    them do, so two paths per record suffice.
+    them do, so two paths per record suffice. Paths are numbered in their order, and records carry only the numbers.
     """
-    places = climb(tables.geography(spark, folder), path=trail("struct(geographyid AS id, kind)"))
+    places = climb(tables.geography(spark, folder), keep=["kind"], path=trail("geographyid"))
+    in_order = places.rooted.select("geographyid", "path").orderBy("path")
+    paths = store(in_order.withColumn("position", F.monotonically_increasing_id()))
+    positions = store(paths.rows.selectExpr("geographyid AS areaid", "position"))
     mentions = explode_areas(private_records(tables.search_log(spark, folder), id_set("areaids").alias("areaids")))
-    return (
-        add_place(mentions, places, "status", "path")
-        .where("status = 'ok'")
+    # The join scatters a record's areas, so grouping them before they are together again would only fill memory.
+    spans = store(
+        join_lookup(mentions, lookup_side(positions), ["areaid"])
+        .repartition("record_id")
         .groupBy("record_id")
-        .agg(F.expr("int(count(*)) AS n_areas"), F.expr("min(path) AS least"), F.expr("max(path.id) AS greatest"))
-        .withColumn("depth", F.expr("nullif(array_size(array_intersect(least.id, greatest)), 0) - 1"))
-        .selectExpr(
-            "record_id",
-            "n_areas",
-            "least[depth].id AS covering_id",
-            "depth AS covering_depth",
-            "least[depth].kind AS covering_kind",
-        )
+        .agg(F.expr("int(count(*)) AS n_areas"), F.expr("min(position) AS low"), F.expr("max(position) AS high"))
+    ).rows
+    kinds = places.lookup.selectExpr("geographyid AS covering_id", "kind AS covering_kind")
+    covers = store(join_lookup(_last_in_common(spans.select("low", "high").distinct(), paths), kinds, ["covering_id"]))
+    return join_lookup(spans, lookup_side(covers), ["low", "high"], "left").drop("low", "high")
+
+
+def _last_in_common(pairs: DataFrame, paths: Stored) -> DataFrame:
+    """For those positions ``low`` and ``high`` whose paths share a root, the id and depth of the last shared place."""
+    for end in ("low", "high"):
+        pairs = join_lookup(pairs, lookup_side(paths).selectExpr(f"position AS {end}", f"path AS {end}_path"), [end])
+    return (
+        pairs.where("low_path[0] = high_path[0]")
+        .withColumn("covering_depth", F.expr("array_size(array_intersect(low_path, high_path)) - 1"))
+        .selectExpr("low", "high", "get(low_path, covering_depth) AS covering_id", "covering_depth")
     )
