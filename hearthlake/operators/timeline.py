@@ -7,7 +7,7 @@ its version and go on from its parent.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlake.operators.hierarchy import GEOGRAPHY, Links, climb, topmost
@@ -40,17 +40,45 @@ def add_place_as_of(rows: DataFrame, instant: str, versions: DataFrame) -> DataF
     )
     calm_periods = join_lookup(periods, lookup_side(busy), ["geographyid"], "anti")
     calm = store(calm_periods.unionByName(stops, allowMissingColumns=True))
-    upwards = climb(calm.rows, _UP_TO_BUSY, country=COUNTRY, waits_at=topmost("if(is_busy, geographyid, NULL)")).lookup
+    walks = climb(calm.rows, _UP_TO_BUSY, country=COUNTRY, waits_at=topmost("if(is_busy, geographyid, NULL)"))
+    described = store(_with_names(walks.rows, lookup_side(calm)))
 
     timed = rows.withColumn("_time", F.unix_micros(instant))
-    named = _add_period(timed, "areaid", lookup_side(calm), "name AS area_name")
-    located = _add_period(named, "areaid", upwards, "country", "waits_at")
+    located = _add_period(timed, "areaid", lookup_side(described), "area_name", "country", "waits_at")
     if busy.n_rows:
         busy_periods = store(join_lookup(periods, lookup_side(busy), ["geographyid"], "semi"))
-        located = _pass_busy_places(located, busy_periods.rows, upwards)
+        located = _pass_busy_places(located, busy_periods.rows, walks.lookup)
     return located.select(*rows.columns, "area_name", "country")
 
 
+def _with_names(walks: DataFrame, periods: DataFrame) -> DataFrame:
+    """One lookup for a place's name and its way up, so that rows are joined once.
+
+    A walk has no period while an ancestor is missing. The place has a name even then, so those gaps become periods too.
+    """
+    in_order = Window.partitionBy("geographyid").orderBy("valid_from", "valid_to")
+    gaps = walks.select(
+        "geographyid",
+        F.max("valid_to").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_reached"),
+        F.lead("valid_from", default=_FOR_EVER).over(in_order).alias("_next"),
+        F.when(F.row_number().over(in_order) == 1, F.col("valid_from")).alias("_start"),
+    ).selectExpr(
+        "geographyid",
+        f"""inline(array(({_EVER_SINCE}L AS valid_from, _start AS valid_to),
+                         (_reached AS valid_from, _next AS valid_to)))""",
+    )
+    all_times = walks.unionByName(gaps.where("valid_from < valid_to"), allowMissingColumns=True)
+    names = periods.selectExpr("geographyid", "valid_from AS _from", "valid_to AS _to", "name AS area_name")
+    return join_lookup(all_times, names, ["geographyid"], "inner", "_from < valid_to AND valid_from < _to").selectExpr(
+        "geographyid",
+        "greatest(valid_from, _from) AS valid_from",
+        "least(valid_to, _to) AS valid_to",
+        "area_name",
+        "country",
+        "waits_at",
+    )
+
+
 def _add_period(rows: DataFrame, place: str, periods: DataFrame, *columns: str) -> DataFrame:
     """Append columns of the period that is in force at each row's time, for the place that the SQL ``place`` gives."""
     keyed = rows.withColumn("geographyid", F.expr(place))
@@ -67,8 +95,7 @@ def _pass_busy_places(located: DataFrame, busy_periods: DataFrame, upwards: Data
     starts = busy_periods.selectExpr(
         "geographyid AS waits_at", "valid_from AS _time", "false AS _asks", "struct(valid_to, parentid, name) AS _sets"
     )
-    started = located.withColumn("_passed", F.expr("cast(array() AS array<bigint>)"))
-    under_way, arrived = started.where("waits_at IS NOT NULL"), [started.where("waits_at IS NULL")]
+    under_way, arrived = located.withColumn("_passed", F.expr("cast(array() AS array<bigint>)")), []
     while True:
         table = store(under_way, n_waiting=F.count("waits_at"))
         arrived.append(table.rows.where("waits_at IS NULL"))
