@@ -17,10 +17,11 @@ from hearthlake.operators.cleaning import (
 from hearthlake.operators.enrichment import add_place, explode_areas, once_per
 from hearthlake.operators.filling import filled_bounds
 from hearthlake.operators.hierarchy import climb
-from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side, merge_copies_for
+from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
 from hearthlake.operators.parsing import convert_records, explode_keys
 from hearthlake.operators.places import locate
 from hearthlake.operators.quantiles import percentile, ranked_values
+from hearthlake.operators.sieve import sieve_of
 from hearthlake.reports import inputs
 from hearthlake.schema import FIELD_TYPES, LOG_KEY_TYPES, SEARCH_FIELDS
 from hearthlake.scratch import store
@@ -92,12 +93,17 @@ def duplicate_search_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of arrival, what deduplication keeps and why it removes the rest.
 
     A row is the first of its search, a redelivery of a record, a reload by the first record's visitor, or an equal
-    search by someone else that is collapsed into the first.
+    search by someone else that is collapsed into the first. A record that shares the hash of its search with no other
+    is a first one, so only the rest are shuffled with their fields and compared.
     """
     log = tables.search_log(spark, folder)
+    fingerprinted = log.withColumn("fingerprint", F.xxhash64(*SEARCH_FIELDS))
+    shared = fingerprinted.groupBy("fingerprint").agg(F.expr("min(record_id) < max(record_id) AS is_shared"))
+    alike, alone = sieve_of(shared.where("is_shared"), ["fingerprint"]).split(fingerprinted)
+    doubtful = store(alike.groupBy(*log.columns).agg(F.count("*").alias("n_copies"))).rows
     repeated = store(
         distinct_searches(
-            log,
+            doubtful,
             F.expr("min(struct(received_at, record_id, user_id)) AS first"),
             F.expr("min(record_id) < max(record_id) AS is_repeated"),
         ).where("is_repeated")
@@ -105,9 +111,11 @@ def duplicate_search_report(spark: SparkSession, folder: str) -> DataFrame:
     role = """CASE WHEN first IS NULL OR record_id = first.record_id THEN 'first'
                    WHEN user_id = first.user_id THEN 'reloaded'
                    ELSE 'collapsed' END AS role"""
+    compared = join_matching_nulls(doubtful, lookup_side(repeated), SEARCH_FIELDS, "left")
     return (
-        join_matching_nulls(merge_copies_for(repeated, log), lookup_side(repeated), SEARCH_FIELDS, "left")
-        .groupBy("record_id", utc_day("received_at").alias("received_day"), F.expr(role))
+        compared.selectExpr("record_id", "received_at", role, "n_copies")
+        .union(alone.selectExpr("record_id", "received_at", "'first'", "1L"))
+        .groupBy("record_id", utc_day("received_at").alias("received_day"), "role")
         .agg(F.sum("n_copies").alias("n_copies"))
         .groupBy("received_day")
         .agg(
