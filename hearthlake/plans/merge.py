@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlake.concurrency import together
 from hearthlake.errors import SetupError
 from hearthlake.functions.times import received_before, search_week, utc_month
 from hearthlake.operators.cleaning import private_searches
@@ -47,7 +48,7 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
     """
     require_mergeable(lake)
     with scratch_scope(lake.spark), lake.change("delivery", repeatable=True) as change:
-        return _stage_new_searches(delivery, places, lake, change)
+        return _stage_new_searches(delivery, private_searches(delivery), places, lake, change)
 
 
 def merge_logs(
@@ -68,8 +69,12 @@ def merge_contents(contents: DataFrame, places: Walks, lake: Lake, name: str | N
         if lake.has_applied(name):
             return Merged(found.stages["lines"], 0, 0)
         with lake.change(name) as change:
-            change.append(lake.quarantine, found.quarantined)
-            return replace(_stage_new_searches(found.searches, places, lake, change), n_input=found.stages["lines"])
+            _, merged = together(
+                lake.spark,
+                lambda: change.append(lake.quarantine, found.quarantined),
+                lambda: _stage_new_searches(found.searches, found.searches, places, lake, change),
+            )
+            return replace(merged, n_input=found.stages["lines"])
 
 
 def require_mergeable(lake: Lake) -> None:
@@ -110,9 +115,12 @@ def merge_deliveries(deliveries: dict[date, DataFrame], places: Walks, lake: Lak
     return lake.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT_SCHEMA))
 
 
-def _stage_new_searches(delivery: DataFrame, places: Walks, lake: Lake, change: StagedChange) -> Merged:
+def _stage_new_searches(
+    delivery: DataFrame, searches: DataFrame, places: Walks, lake: Lake, change: StagedChange
+) -> Merged:
+    """Stage those of the delivery's distinct private ``searches`` that the lake has not seen."""
     n_input, weeks = delivery.agg(F.count("*"), F.collect_set(search_week().cast("string"))).first()
-    new = private_searches(delivery)
+    new = searches
     if lake.seen.exists():
         history = lake.seen.read([*weeks, None])
         if history.count() > LONG_HISTORY * n_input:
@@ -121,8 +129,12 @@ def _stage_new_searches(delivery: DataFrame, places: Walks, lake: Lake, change:
     new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=n_input)
     if not n_new and lake.clean.exists():
         return Merged(n_input, 0, 0)
-    clean, n_clean = change.append(lake.clean, clean_rows(new))
-    _, n_enriched = change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_clean)
+    clean = clean_rows(new)
+    (_, n_clean), (_, n_enriched) = together(
+        lake.spark,
+        lambda: change.append(lake.clean, clean),
+        lambda: change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_new),
+    )
     return Merged(n_input, n_clean, n_enriched)
 
 
