@@ -99,7 +99,7 @@ class Walks:
     @property
     def lookup(self) -> DataFrame:
         """The rows as the lookup side of a join."""
-        return lookup_side(self.table).fillna({"status": "cycle"})
+        return lookup_side(self.table, even_keys=True).fillna({"status": "cycle"})
 
 
 def climb(
@@ -117,20 +117,20 @@ def climb(
     if links.timed:
         folds |= {"valid_from": largest("valid_from"), "valid_to": smallest("valid_to")}
     walks = nodes.selectExpr(links.node, *keep, *(f"{fold.start} AS {name}" for name, fold in folds.items()))
-    reach, previous = 1, None
+    # Stored for its measured size, which decides whether the first pass may broadcast it.
+    reach, previous = 1, store(walks)
     while True:
         table = store(
-            _extend(walks, links, folds),
+            _extend(previous, links, folds),
             n_open=F.expr("count_if(status IS NULL)"),
             deepest_end=F.expr("max(if(status IS NULL, 0, depth))"),
         )
-        if previous:
-            previous.discard()
+        previous.discard()
         reach *= HOPS + 1
         # Chains have no gaps: if no finished walk needed the whole reach, all that is left goes in circles.
         if not table.measures["n_open"] or (table.measures["deepest_end"] + 2 < reach and reach >= min_reach):
             return Walks(table)
-        walks, previous = table.rows, table
+        previous = table
 
 
 def loop_members(looping: Stored) -> DataFrame:
@@ -144,9 +144,10 @@ def loop_members(looping: Stored) -> DataFrame:
     return join_lookup(walks.rows.selectExpr("geographyid", "next_id AS on_loop"), from_the_loop, ["on_loop"])
 
 
-def _extend(walks: DataFrame, links: Links, folds: Mapping[str, Fold]) -> DataFrame:
+def _extend(table: Stored, links: Links, folds: Mapping[str, Fold]) -> DataFrame:
     """One pass: append to each open walk, ``HOPS`` times over, the stretch that starts at its ``next_id``."""
-    above = walks.selectExpr(f"{links.node} AS _up", *(f"{name} AS _up_{name}" for name in folds))
+    walks, lookup = table.rows, lookup_side(table, even_keys=True)
+    above = lookup.selectExpr(f"{links.node} AS _up", *(f"{name} AS _up_{name}" for name in folds))
     # A walk that ends within the pass is keyed by its own id, which spreads such rows where a null would not.
     joins = f"if(status IS NULL, next_id, {links.node}) = _up AND status IS NULL"
     if links.timed:

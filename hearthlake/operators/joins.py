@@ -6,7 +6,7 @@ splits the partition of a hot key over many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.scratch import Stored
@@ -18,15 +18,26 @@ BROADCAST_LIMIT_MB = 64
 
 def can_broadcast(table: Stored, times: int = 1) -> bool:
     """Whether the table's rows, sent so many times, take memory within the limit, and the session allows broadcasts."""
-    conf = table.rows.sparkSession.conf
-    limit_mb = int(conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB)))
-    is_allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return is_allowed and times * table.n_bytes <= limit_mb << 20
+    spark = table.rows.sparkSession
+    is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return is_allowed and times * table.n_bytes <= _limit_bytes(spark)
 
 
-def lookup_side(table: Stored) -> DataFrame:
-    """The table's rows, marked for broadcast if they can be."""
-    return F.broadcast(table.rows) if can_broadcast(table) else table.rows
+def lookup_side(table: Stored, even_keys: bool = False) -> DataFrame:
+    """The table's rows, marked for broadcast if they can be, and otherwise for a shuffled join.
+
+    Unmarked rows would be broadcast whenever their compressed files are small, whatever memory they take.
+
+    Hashing the table's partitions saves sorting the other side, but cannot spill. So it needs ``even_keys``, the
+    promise that no key is hot in this table, and a share per task that is within the limit.
+    """
+    if can_broadcast(table):
+        return F.broadcast(table.rows)
+    spark = table.rows.sparkSession
+    # Adaptive execution may merge small partitions down to one per core.
+    n_tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    can_hash = even_keys and table.n_bytes <= n_tasks * _limit_bytes(spark)
+    return table.rows.hint("shuffle_hash" if can_hash else "merge")
 
 
 def merge_copies_for(table: Stored, rows: DataFrame) -> DataFrame:
@@ -59,3 +70,7 @@ def join_matching_nulls(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
     key = f"struct({', '.join(keys)})"
     keyed = lookup.withColumn("_key", F.expr(key)).drop(*keys)
     return rows.join(keyed, F.expr(f"{key} = _key"), how).drop("_key")
+
+
+def _limit_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_MB))) << 20

@@ -7,7 +7,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One area can be in a third of all searches.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash a lookup's partitions, where they are measured to be small, instead of sorting the searches.
+    # In a join without a hint, hash the side whose partitions are measured to be small instead of sorting both.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterations and batches repeat their plans; the default of 100 classes would have them compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
