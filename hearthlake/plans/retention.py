Compare stored rows with the erased searches only once

Symptom: erase_visitor_searches scanned clean_data three times and matched the same candidate rows again and again.
Evidence: On a log of 2 million rows it read 39.6 million rows in 50 scans and 62 stages; candidates were joined three times for clean_data and twice for enriched, with a stored table after each join.
Fix: One grouping counts the copies of each clean row that go and stay, and clean_data is rewritten from it; enriched candidates go through one left join, and the log's copies are merged beforehand only if its join is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2507 -> 1603 s, shuffle 7.10 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.51 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11049 -> 8459 s, shuffle 55.07 -> 41.22 GB, spill 0.18 -> 0.18 GB, read 33.66 -> 28.78 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 975 -> 942 MB; with hot keys, at 1 GB of input CPU 4387 -> 2756 s, shuffle 22.13 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 5.30 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 634 -> 604 MB.

@@ -15,7 +15,7 @@ from hearthlake.functions.times import search_day
 from hearthlake.operators.cleaning import distinct_searches, keep_private
 from hearthlake.operators.enrichment import explode_areas
 from hearthlake.operators.filling import fill_bounds, filled_bounds
-from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
+from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side, merge_copies_for
 from hearthlake.operators.sieve import Sieve, sieve_of
 from hearthlake.plans.load import seen_rows
 from hearthlake.schema import CLEAN_FIELDS, FIELD_TYPES, SEARCH_FIELDS
@@ -61,12 +61,15 @@ def erase_visitors(lake: Lake, log: DataFrame, visitors: DataFrame) -> int:
             erased = store(searches.where("is_erased"))
             searches = join_matching_nulls(alike.narrow(lake.seen.read()), lookup_side(erased), SEARCH_FIELDS, "left")
             _subtract(change, lake.seen, store(seen_rows(erased.rows).selectExpr("*", "1L AS n_gone")), SEARCH_FIELDS)
-        gone = _surplus_rows(alike.narrow(lake.clean.read()), searches)
-        areas = explode_areas(gone.rows)
+        doubtful, unaffected = alike.split(lake.clean.read())
+        counted = _surplus_rows(doubtful, searches)
+        if not counted.measures["total"]:
+            return 0
+        change.replace(lake.clean, unaffected.unionByName(_copies_left(counted.rows, CLEAN_FIELDS)))
+        areas = explode_areas(counted.rows.where("n_gone > 0").drop("n_left"))
         keys = [column for column in areas.columns if column != "n_gone"]
-        _subtract(change, lake.clean, gone, CLEAN_FIELDS)
         _subtract(change, lake.enriched, store(areas.groupBy(*keys).agg(F.sum("n_gone").alias("n_gone"))), keys)
-        return gone.measures["total"] or 0
+        return counted.measures["total"]
 
 
 def _stored_like_theirs(log: DataFrame, listed: Stored) -> Sieve:
@@ -78,52 +81,62 @@ def _stored_like_theirs(log: DataFrame, listed: Stored) -> Sieve:
 
 def _judged_searches(log: DataFrame, listed: Stored) -> DataFrame:
     """Each private search, and whether it ``is_erased``."""
-    made = keep_private(log).select(*SEARCH_FIELDS, "user_id").distinct()
+    made = merge_copies_for(listed, keep_private(log).select(*SEARCH_FIELDS, "user_id"))
     marked = join_lookup(made, lookup_side(listed), ["user_id"], "left")
     return distinct_searches(marked, F.expr("bool_and(is_listed IS NOT NULL) AS is_erased"))
 
 
 def _surplus_rows(clean: DataFrame, searches: DataFrame) -> Stored:
-    """The stored rows that look like an erased search, with ``n_gone``: their copies beyond those of other searches."""
-    affected = store(
-        fill_bounds(searches)
-        .groupBy(*CLEAN_FIELDS)
-        .agg(F.count_if("is_erased").alias("n_erased"), F.count("*").alias("n_searches"))
-        .where("n_erased > 0")
-    )
-    surplus = (
-        join_matching_nulls(clean, lookup_side(affected), CLEAN_FIELDS)
+    """Each distinct stored row, with its copies divided into ``n_gone`` and ``n_left``.
+
+    A row that looks like an erased search loses its copies beyond those of other searches. Any other keeps them all.
+    """
+    made = fill_bounds(searches).selectExpr(*CLEAN_FIELDS, "if(is_erased, 'erased', 'kept') AS origin")
+    # The union must keep the stored types. Casting every field would make it very slow to plan.
+    casts = {field: F.col(field).cast(kind) for field, kind in clean.dtypes if (field, kind) not in made.dtypes}
+    counts = (
+        made.withColumns(casts)
+        .unionByName(clean.withColumn("origin", F.lit("stored")))
         .groupBy(*CLEAN_FIELDS)
-        .agg(F.expr("count(*) - min(n_searches - n_erased) AS n_gone"))
+        .agg(*(F.expr(f"count_if(origin = '{origin}') AS n_{origin}") for origin in ("stored", "erased", "kept")))
+        .where("n_stored > 0")
+        .withColumn("n_left", F.expr("if(n_erased > 0, least(n_stored, n_kept), n_stored)"))
     )
-    return store(surplus.where("n_gone > 0"), total=F.sum("n_gone"))
+    return store(counts.selectExpr(*CLEAN_FIELDS, "n_stored - n_left AS n_gone", "n_left"), total=F.sum("n_gone"))
 
 
 def _subtract(change: StagedChange, dataset: Dataset, gone: Stored, keys: Sequence[str]) -> None:
     """Stage the dataset with ``n_gone`` fewer rows for each of some distinct values of ``keys``."""
     if not gone.n_rows:
         return
-    columns, lookup = dataset.read().columns, lookup_side(gone).select(*keys, "n_gone")
-    sieve = sieve_of(gone.rows, keys)
-    doubtful = store(sieve.narrow(dataset.read())).rows
-    matches = join_matching_nulls(doubtful, lookup, keys).groupBy(*columns, "n_gone").count()
-    matched = store(matches, touched=_partitions_of(dataset))
-    # Rows with equal keys can differ in their partition only.
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(*columns))
-    n_left = F.least("count", so_far - F.col("n_gone")).cast("int")
-    left = matched.rows.withColumn("n_left", n_left).selectExpr("*", "explode(array_repeat(0, n_left))")
-    touched = [row.value for row in matched.measures["touched"]]
+    rows, lookup = dataset.read(), lookup_side(gone).select(*keys, "n_gone")
+    sieve, is_matched = sieve_of(gone.rows, keys), F.col("n_gone").isNotNull()
+    joined = join_matching_nulls(sieve.narrow(rows), lookup, keys, "left")
+    doubtful = store(joined, touched=_partitions_of(dataset, is_matched))
+    touched = [row.value for row in doubtful.measures["touched"]]
     is_rewritten = is_among(dataset.partition_by, touched) if dataset.partition_by else F.lit(True)
-    others = join_matching_nulls(doubtful.where(is_rewritten), lookup, keys, "anti")
-    spared = store(others.unionByName(left.select(*columns)))
+    matches = doubtful.rows.where(is_matched).groupBy(*rows.columns, "n_gone").count()
+    # Rows with equal keys can differ in their partition only.
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(*rows.columns))
+    left = _copies_left(matches.withColumn("n_left", F.least("count", so_far - F.col("n_gone"))), rows.columns)
+    spared = doubtful.rows.where(is_rewritten & ~is_matched).drop("n_gone").unionByName(left)
     # Stored rows lie together by partition already, so the unaffected ones go from file to file.
-    _, unaffected = sieve.split(dataset.read().where(is_rewritten))
-    change.replace(dataset, unaffected.unionByName(dataset.clustered(spared.rows, spared.n_rows)), touched)
+    _, unaffected = sieve.split(rows.where(is_rewritten))
+    change.replace(dataset, unaffected.unionByName(dataset.clustered(spared, doubtful.n_rows)), touched)
+
+
+def _copies_left(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns of each row, ``n_left`` times over."""
+    return counted.selectExpr("*", "explode(array_repeat(0, int(n_left)))").select(*columns)
 
 
-def _partitions_of(dataset: Dataset) -> Column:
-    """An aggregate for the partitions that rows lie in, each in a struct so that null counts. It is one per folder."""
-    return F.collect_set(F.struct(F.expr(dataset.partition_by or "0").alias("value")))
+def _partitions_of(dataset: Dataset, condition: Column | None = None) -> Column:
+    """An aggregate for the partitions that rows lie in, or those rows that meet a condition. It is one per folder.
+
+    Each is in a struct, so that null counts.
+    """
+    partition = F.struct(F.expr(dataset.partition_by or "0").alias("value"))
+    return F.collect_set(partition if condition is None else F.when(condition, partition))
 
 
 def _rows_in(dataset: Dataset, touched: list) -> DataFrame:

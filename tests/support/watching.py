@@ -1,6 +1,7 @@
 """Noting what a job does on its way to the result."""
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support.plans import plan_text
 
@@ -17,6 +18,27 @@ def written_plans(monkeypatch):
     return plans
 
 
+def executed_plans(monkeypatch):
+    """Like ``written_plans``, but also with the plan of everything that is counted or collected."""
+    plans = written_plans(monkeypatch)
+
+    def noting_plan(action):
+        def run(rows):
+            plans.append(plan_text(rows))
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(DataFrame, name, noting_plan(getattr(DataFrame, name)))
+    return plans
+
+
+def n_scans(plans, path):
+    """How often the plans read a file or folder."""
+    return sum("FileScan" in line and f"{path}]" in line for plan in plans for line in plan.splitlines())
+
+
 def rows_given_to(monkeypatch, module, name):
     """A list that gets, for each call of a function, the number of rows in its first argument."""
     function, counts = getattr(module, name), []
