@@ -15,6 +15,12 @@ from hearthlake.scratch import store
 # With ten million keys, about one in fifteen of the other rows passes.
 WORDS = 1 << 20
 
+# A sieve is worth having while there are eight of its bits for every key.
+USEFUL_KEYS = 8 * WORDS
+
+# What building one moves at most: a key's word and that word's number are shuffled once and stored once.
+BYTES_PER_KEY = 2 * (8 + 8)
+
 
 @dataclass(frozen=True)
 class Sieve:

@@ -7,8 +7,9 @@ A ``mergeable`` load also stores its searches as they arrived, so that later del
 """
 
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlake.concurrency import together
@@ -44,20 +45,28 @@ class Tally:
     quarantined: DataFrame
     stages: dict[str, int]
     digest: str
+    measures: dict[str, Any]
 
 
 def load_logs(
-    spark: SparkSession, log_folder: str, geography_source: str, output: str, mergeable: bool = False, **database: str
+    spark: SparkSession,
+    log_folder: str,
+    geography_source: str,
+    output: str,
+    mergeable: bool = False,
+    located: Walks | None = None,
+    **database: str,
 ) -> Lake:
     """Load a folder of JSON-lines logs. Lines that are no record go to the lake's quarantine.
 
-    ``database`` may name the geography's ``table`` and JDBC options, as for ``read_geography``.
+    ``database`` may name the geography's ``table`` and JDBC options, as for ``read_geography``. A caller that has
+    ``located`` this geography already can pass the result, and the tree is then checked but not resolved again.
     """
     lake = Lake(spark, output)
     lines = _lines_for(lake, log_folder)
     with scratch_scope(spark):
         geography = read_geography(spark, geography_source, **database)
-        places, found = together(spark, lambda: checked_places(geography), lambda: tally(line_contents(lines)))
+        places, found = together(spark, lambda: checked_places(geography, located), lambda: tally(line_contents(lines)))
         with lake.full_load("load", mergeable) as run:
             run.stages |= found.stages
             _write_all(found.searches, found.quarantined, geography, places, lake, run)
@@ -112,11 +121,14 @@ def load_clean_only(spark: SparkSession, log_folder: str, output: str) -> Lake:
     return lake
 
 
-def checked_places(geography: DataFrame) -> Walks:
-    """The country of every place, or an error if an id is repeated or a country could not be written."""
+def checked_places(geography: DataFrame, located: Walks | None = None) -> Walks:
+    """The country of every place, or an error if an id is repeated or a country could not be written.
+
+    ``located`` is the result of ``locate`` for this geography, if there is one already.
+    """
     require_unique_ids(geography)
     require_storable_countries(geography)
-    return locate(geography)
+    return located or locate(geography)
 
 
 def line_contents(lines: DataFrame, raw: bool = False) -> DataFrame:
@@ -125,8 +137,11 @@ def line_contents(lines: DataFrame, raw: bool = False) -> DataFrame:
     return (parse_raw_records if raw else parse_records)(lines).selectExpr(*SEARCH_FIELDS, rejected)
 
 
-def tally(contents: DataFrame) -> Tally:
-    """Deduplicate ``line_contents`` in one pass. Only the private searches and the bad lines are stored."""
+def tally(contents: DataFrame, **measures: Column) -> Tally:
+    """Deduplicate ``line_contents`` in one pass. Only the private searches and the bad lines are stored.
+
+    The aggregates in ``measures`` are evaluated over these in the same pass.
+    """
     is_record, not_empty = F.isnull("rejected"), ~is_empty()
     is_clean = not_empty & ~has_broker_mark()
     distinct, observation = measured(
@@ -138,10 +153,12 @@ def tally(contents: DataFrame) -> Tally:
         no_broker=F.count_if(not_empty & ~by_broker()),
         clean=F.count_if(is_clean),
     )
-    kept = store(distinct.where(is_clean | ~is_record), digest=F.hex(F.bit_xor(F.xxhash64(*distinct.columns))))
+    checksum = F.hex(F.bit_xor(F.xxhash64(*distinct.columns)))
+    kept = store(distinct.where(is_clean | ~is_record), checksum=checksum, **measures)
     stages = {stage: n_rows for stage, n_rows in observation.get.items() if stage != "n_rows"}
     quarantined = drop_blank_lines(kept.rows.select("rejected.*", "n_copies"))
-    return Tally(keep_private(kept.rows), quarantined, stages, f"{kept.n_rows}-{kept.measures['digest']}")
+    digest = f"{kept.n_rows}-{kept.measures['checksum']}"
+    return Tally(keep_private(kept.rows), quarantined, stages, digest, kept.measures)
 
 
 def seen_rows(searches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlake.concurrency import together
@@ -20,12 +20,14 @@ from hearthlake.operators.cleaning import private_searches
 from hearthlake.operators.hierarchy import Walks
 from hearthlake.operators.joins import join_lookup, join_matching_nulls, lookup_side
 from hearthlake.operators.parsing import convert_literals, parse_records
+from hearthlake.operators.sieve import BYTES_PER_KEY, USEFUL_KEYS, sieve_of
 from hearthlake.plans.load import clean_rows, enriched_rows, line_contents, seen_rows, tally
-from hearthlake.schema import SEARCH_FIELDS
+from hearthlake.schema import FIELD_TYPES, SEARCH_FIELDS
 from hearthlake.scratch import scratch_scope, store
+from hearthlake.sinks.dataset import Dataset
 from hearthlake.sinks.lake import Lake, StagedChange
 
-# A history of this many times a delivery's rows is first narrowed down by hash.
+# If a delivery is too large for a sieve, a history of this many times its rows is first narrowed down by hash.
 LONG_HISTORY = 4
 
 _REPORT_COUNTS = ("n_input", "n_clean_added", "n_enriched_added", "n_clean_total", "n_enriched_total")
@@ -41,6 +43,16 @@ class Merged:
     n_enriched_added: int
 
 
+@dataclass(frozen=True)
+class _Delivery:
+    """Delivered ``rows`` and their number, the distinct private ``searches`` among them, and the dated ``weeks``."""
+
+    rows: DataFrame
+    n_rows: int
+    searches: DataFrame
+    weeks: list[str]
+
+
 def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
     """Add the delivery's searches that the lake has not seen, to both datasets or to neither.
 
@@ -48,7 +60,8 @@ def merge_delivery(delivery: DataFrame, places: Walks, lake: Lake) -> Merged:
     """
     require_mergeable(lake)
     with scratch_scope(lake.spark), lake.change("delivery", repeatable=True) as change:
-        return _stage_new_searches(delivery, private_searches(delivery), places, lake, change)
+        n_rows, weeks = delivery.agg(F.count("*"), _weeks()).first()
+        return _stage_new_searches(_Delivery(delivery, n_rows, private_searches(delivery), weeks), places, lake, change)
 
 
 def merge_logs(
@@ -63,16 +76,17 @@ def merge_contents(contents: DataFrame, places: Walks, lake: Lake, name: str | N
     """Merge ``line_contents`` unless a delivery of this name, or else of this content, is in the lake already."""
     require_mergeable(lake)
     with scratch_scope(lake.spark):
-        found = tally(contents)
+        found = tally(contents, weeks=_weeks())
         # A full load replaces all earlier deliveries, which may then be merged anew.
         name = f"after-load-{lake.runs.last_number()}-{name or found.digest}"
         if lake.has_applied(name):
             return Merged(found.stages["lines"], 0, 0)
+        delivery = _Delivery(found.searches, found.stages["clean"], found.searches, found.measures["weeks"])
         with lake.change(name) as change:
             _, merged = together(
                 lake.spark,
                 lambda: change.append(lake.quarantine, found.quarantined),
-                lambda: _stage_new_searches(found.searches, found.searches, places, lake, change),
+                lambda: _stage_new_searches(delivery, places, lake, change),
             )
             return replace(merged, n_input=found.stages["lines"])
 
@@ -115,31 +129,43 @@ def merge_deliveries(deliveries: dict[date, DataFrame], places: Walks, lake: Lak
     return lake.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT_SCHEMA))
 
 
-def _stage_new_searches(
-    delivery: DataFrame, searches: DataFrame, places: Walks, lake: Lake, change: StagedChange
-) -> Merged:
-    """Stage those of the delivery's distinct private ``searches`` that the lake has not seen."""
-    n_input, weeks = delivery.agg(F.count("*"), F.collect_set(search_week().cast("string"))).first()
-    new = searches
+def _weeks() -> Column:
+    """An aggregate for the weeks of the valid dates, as the lake names them."""
+    return F.collect_set(search_week().cast("string"))
+
+
+def _stage_new_searches(delivery: _Delivery, places: Walks, lake: Lake, change: StagedChange) -> Merged:
+    """Stage those of the delivery's searches that the lake has not seen."""
+    new = delivery.searches
     if lake.seen.exists():
-        history = lake.seen.read([*weeks, None])
-        if history.count() > LONG_HISTORY * n_input:
-            history = _possible_repeats(history, delivery)
-        new = join_matching_nulls(new, history, SEARCH_FIELDS, "anti")
-    new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=n_input)
+        new = join_matching_nulls(new, _possible_repeats(lake.seen, delivery), SEARCH_FIELDS, "anti")
+    new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=delivery.n_rows)
     if not n_new and lake.clean.exists():
-        return Merged(n_input, 0, 0)
+        return Merged(delivery.n_rows, 0, 0)
     clean = clean_rows(new)
     (_, n_clean), (_, n_enriched) = together(
         lake.spark,
         lambda: change.append(lake.clean, clean),
         lambda: change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_new),
     )
-    return Merged(n_input, n_clean, n_enriched)
+    return Merged(delivery.n_rows, n_clean, n_enriched)
 
 
-def _possible_repeats(history: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The stored searches whose hash also occurs in the delivery. Of the others, only the hash is ever shuffled."""
+def _possible_repeats(seen: Dataset, delivery: _Delivery) -> DataFrame:
+    """The stored searches of the delivery's weeks, narrowed down by hash where that moves less than shuffling them.
+
+    A sieve does so in the scan that reads them. A delivery that would fill it is joined to their hashes first.
+    """
+    weeks = {*delivery.weeks, None}
+    history = seen.read(weeks)
+    if delivery.n_rows <= USEFUL_KEYS:
+        if seen.size(weeks) <= BYTES_PER_KEY * delivery.n_rows:
+            return history
+        typed = [F.col(field).cast(kind) for field, kind in FIELD_TYPES.items()]
+        return sieve_of(delivery.rows, typed).narrow(history)
+    if history.count() <= LONG_HISTORY * delivery.n_rows:
+        return history
     fingerprint = F.xxhash64(*SEARCH_FIELDS).alias("fingerprint")
-    shared = store(history.select(fingerprint).join(delivery.select(fingerprint).distinct(), "fingerprint", "semi"))
+    delivered = delivery.rows.select(fingerprint).distinct()
+    shared = store(history.select(fingerprint).join(delivered, "fingerprint", "semi"))
     return join_lookup(history.select(*SEARCH_FIELDS, fingerprint), lookup_side(shared), ["fingerprint"], "semi")

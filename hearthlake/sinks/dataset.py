@@ -63,6 +63,10 @@ class Dataset:
         """Each stored value of the partition column, with its folder."""
         return self.location.partitions(self.partition_by)
 
+    def size(self, partitions: Collection[str | None]) -> int:
+        """The bytes in the files of some partitions. No file is opened."""
+        return sum(folder.size() for value, folder in self.partitions().items() if value in partitions)
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Read all rows, or scan only the files of some partitions.
 

@@ -1,11 +1,25 @@
 """A merge of log lines does each step once."""
 
+import json
+
+import pytest
+
+from hearthlake.errors import DataError
 from hearthlake.operators.places import locate
-from hearthlake.plans import merge
+from hearthlake.plans import load, merge
 from hearthlake.sinks.lake import Lake
 from hearthlake.sources.log_files import read_lines
-from tests.support.made_up import frame, place, write_log_files
-from tests.support.watching import written_plans
+from tests.support import brute_force
+from tests.support.made_up import frame, place, write_log_files, write_tables
+from tests.support.spark import assert_same_rows
+from tests.support.watching import executed_plans, n_scans, written_plans
+
+GEOGRAPHY = [place(1, 0, "North")]
+
+
+@pytest.fixture(scope="module")
+def places(spark):
+    return locate(frame(spark, "geography", GEOGRAPHY))
 
 
 def test_log_lines_are_deduplicated_once(spark, tmp_path, monkeypatch):
@@ -16,3 +30,45 @@ def test_log_lines_are_deduplicated_once(spark, tmp_path, monkeypatch):
     assert merge.merge_logs(places, lake, read_lines(spark, logs)) == merge.Merged(4, 1, 2)
     assert [dataset.read().count() for dataset in (lake.clean, lake.enriched, lake.quarantine)] == [1, 2, 1]
     assert sum("Aggregate(" in plan for plan in plans) == 1
+
+
+def test_a_long_history_is_read_once_and_the_delivery_is_measured_as_it_is_stored(spark, tmp_path, places, monkeypatch):
+    # The lines are made up for the test.
+    lines = [json.dumps({"date": "2024-01-01 10:00:00", "priceLow": price}) for price in range(50)]
+    lake = Lake(spark, str(tmp_path / "lake"))
+    merge.merge_logs(places, lake, read_lines(spark, write_log_files(tmp_path / "old", data1=lines[1:])))
+    delivery = read_lines(spark, write_log_files(tmp_path / "new", data2=lines[:2]))
+    plans = executed_plans(monkeypatch)
+    assert merge.merge_logs(places, lake, delivery) == merge.Merged(2, 1, 0)
+    assert n_scans(plans, lake.seen.location.path) == 1
+    assert not any("partial_collect_set" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(("limit", "value"), [("BYTES_PER_KEY", 0), ("BYTES_PER_KEY", 10**9), ("USEFUL_KEYS", 0)])
+def test_repeats_among_nulls_and_odd_rows_are_found_on_every_route(spark, tmp_path, places, monkeypatch, limit, value):
+    # The lines are made up for the test, and one is broken on purpose.
+    repeated = [{"garage": True}, {"date": "never"}, {"date": "2024-01-07 23:59:59", "areaIDs": [1, 1, None]}, {}]
+    fresh = [{"balcony": True}, {"areaIDs": []}, {"date": "2024-01-08 00:00:00", "areaIDs": [1, 1, None]}]
+    old = [*map(json.dumps, [*repeated, *({"priceLow": price} for price in range(10 * merge.LONG_HISTORY))])]
+    new = [*map(json.dumps, (repeated + fresh) * 2), "", '{"date": "2024-03-04 10:00:00", "areaI']
+    lake = Lake(spark, str(tmp_path / "lake"))
+    monkeypatch.setattr(merge, limit, value)
+    for name, lines in {"old": old, "new": new, "blank": [""]}.items():
+        merge.merge_logs(places, lake, read_lines(spark, write_log_files(tmp_path / name, data1=lines)))
+    searches = [brute_force.record(line) for line in old + new]
+    assert_same_rows(lake.clean.read(), [row.values() for row in brute_force.clean_data(searches)])
+    assert_same_rows(lake.enriched.read(), brute_force.enriched(searches, GEOGRAPHY))
+    assert lake.quarantine.read().count() == 1
+
+
+def test_a_load_checks_located_places_but_does_not_resolve_them_again(spark, tmp_path, places, monkeypatch):
+    # The line is made up for the test.
+    logs, output = write_log_files(tmp_path / "logs", data1=['{"areaIDs": [1, 2]}']), str(tmp_path / "lake")
+    geography = f"{write_tables(tmp_path, geography=GEOGRAPHY)}/geography.parquet"
+    plans = written_plans(monkeypatch)
+    lake = load.load_logs(spark, logs, geography, output, located=places)
+    assert sum("Join" in plan for plan in plans) == 1
+    assert_same_rows(lake.enriched.read().select("areaid", "country"), [(1, "North"), (2, None)])
+    write_tables(tmp_path, geography=GEOGRAPHY * 2)
+    with pytest.raises(DataError, match="repeated"):
+        load.load_logs(spark, logs, geography, output, located=places)
