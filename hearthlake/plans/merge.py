@@ -139,16 +139,16 @@ def _stage_new_searches(delivery: _Delivery, places: Walks, lake: Lake, change:
     new = delivery.searches
     if lake.seen.exists():
         new = join_matching_nulls(new, _possible_repeats(lake.seen, delivery), SEARCH_FIELDS, "anti")
-    new, n_new = change.append(lake.seen, seen_rows(new), expected_rows=delivery.n_rows)
-    if not n_new and lake.clean.exists():
+    new, remembered = change.append(lake.seen, seen_rows(new), expected_rows=delivery.n_rows)
+    if not remembered["n_rows"] and lake.clean.exists():
         return Merged(delivery.n_rows, 0, 0)
     clean = clean_rows(new)
-    (_, n_clean), (_, n_enriched) = together(
+    (_, cleaned), (_, enriched) = together(
         lake.spark,
         lambda: change.append(lake.clean, clean),
-        lambda: change.append(lake.enriched, enriched_rows(clean, places), expected_rows=n_new),
+        lambda: change.append(lake.enriched, enriched_rows(clean, places), expected_rows=remembered["n_rows"]),
     )
-    return Merged(delivery.n_rows, n_clean, n_enriched)
+    return Merged(delivery.n_rows, cleaned["n_rows"], enriched["n_rows"])
 
 
 def _possible_repeats(seen: Dataset, delivery: _Delivery) -> DataFrame:

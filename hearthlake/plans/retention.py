@@ -36,12 +36,13 @@ def archive_searches(lake: Lake, archive_folder: str, before: date) -> Lake:
     lake.require_loaded()
     with lake.change("archiving", repeatable=True) as change:
         additions = archive.join(change)
+        # The clean rows are counted as they are written, and tell about how many enriched ones to expect.
+        n_old = n_kept = None
         for live, archived in ((lake.clean, archive.clean), (lake.enriched, archive.enriched)):
-            old = live.read().where(is_old)
-            n_old, touched = old.agg(F.count("*"), _partitions_of(live)).first()
-            additions.append(archived, old, n_old)
+            _, written = additions.append(archived, live.read().where(is_old), n_old, touched=_partitions_of(live))
+            n_old, touched = written["n_rows"], written["touched"]
             if n_old:
-                _keep_only(change, live, _rows_in(live, touched).where(~is_old), touched)
+                n_kept = _keep_only(change, live, _rows_in(live, touched).where(~is_old), touched, n_kept)
     return archive
 
 
@@ -143,6 +144,5 @@ def _rows_in(dataset: Dataset, touched: list) -> DataFrame:
     return dataset.read([row.value for row in touched] if dataset.partition_by else None)
 
 
-def _keep_only(change: StagedChange, dataset: Dataset, rows: DataFrame, touched: list) -> None:
-    clustered = dataset.clustered(rows, _rows_in(dataset, touched).count())
-    change.replace(dataset, clustered, [row.value for row in touched])
+def _keep_only(change: StagedChange, dataset: Dataset, rows: DataFrame, touched: list, n_expected: int | None) -> int:
+    return change.replace(dataset, dataset.clustered(rows, n_expected), [row.value for row in touched])

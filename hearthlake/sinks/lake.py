@@ -25,7 +25,7 @@ from contextlib import AbstractContextManager, contextmanager
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthlake.errors import SourceError
 from hearthlake.files import Location, OwnFolder
@@ -160,22 +160,28 @@ class StagedChange:
             part.discard()
         self._folder.remove()
 
-    def append(self, dataset: Dataset, rows: DataFrame, expected_rows: int | None = None) -> tuple[DataFrame, int]:
-        """Stage rows to be added. Return them as staged, to be read within the block, and their number."""
+    def append(
+        self, dataset: Dataset, rows: DataFrame, expected_rows: int | None = None, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Stage rows to be added.
+
+        Return them as staged, to be read within the block, and ``n_rows`` with the given aggregates over them.
+        """
         staged = dataset.under(self._folder)
-        n_rows = staged.write(rows, expected_rows)["n_rows"]
+        written = staged.write(rows, expected_rows, **measures)
         self.plan["appends"].append(dataset.location.name)
-        return staged.read(), n_rows
+        return staged.read(), written
 
     def replace(
         self, dataset: Dataset, rows: DataFrame, partitions: Collection[str | None] = (), file_bytes: int | None = None
-    ) -> None:
+    ) -> int:
         """Stage the new content of some partitions, or of a dataset that has none. It may be computed from the old.
 
-        It is stored in files of about ``file_bytes``, or else as it is spread over tasks.
+        It is stored in files of about ``file_bytes``, or else as it is spread over tasks. Return its number of rows.
         """
-        dataset.under(self._folder).save(rows, "overwrite")
+        n_rows = dataset.under(self._folder).save(rows, "overwrite")["n_rows"]
         self.plan["replacements"][dataset.location.name] = {"partitions": list(partitions), "file_bytes": file_bytes}
+        return n_rows
 
 
 def _move_files(staged: Dataset, live: Dataset) -> None:

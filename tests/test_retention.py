@@ -1,5 +1,7 @@
 """Taking searches out of the lake reads it no more often than it must, and leaves every other row as it is."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,32 @@ def test_a_log_of_wider_types_leaves_the_stored_types_alone(spark, places, lake)
     records = log(spark, searches).withColumn("livingarealow", F.col("livingarealow").cast("decimal(38, 0)"))
     assert retention.erase_visitors(lake, records, records.where("user_id = 7")) == 1
     assert_holds(lake, searches[1:])
+
+
+def test_archiving_reads_a_dataset_once_for_what_goes_and_once_for_the_rest(spark, tmp_path, places, lake, monkeypatch):
+    searches = [{"date": f"2024-0{month}-01 10:00:00", "areaids": [1]} for month in (1, 2)]
+    load.load_searches(log(spark, searches), places, lake)
+    plans = executed_plans(monkeypatch)
+    retention.archive_searches(lake, str(tmp_path / "archive"), date(2024, 2, 1))
+    assert [n_scans(plans, dataset.location.path) for dataset in (lake.clean, lake.enriched)] == [2, 2]
+
+
+def test_archiving_among_nulls_copies_and_invalid_dates(spark, tmp_path, places, lake):
+    last_moment = {"date": "2024-01-31 23:59:59", "areaids": [1, 1, None]}
+    old = [last_moment, last_moment | {"livingarealow": 3}, last_moment | {"areaids": []}]
+    dates = [None, "", "2024-01-15", "2023-02-30 10:00:00", "2024-02-01 00:00:00"]
+    staying = [{"date": text, "areaids": [1, 2]} for text in dates]
+    load.load_searches(log(spark, [*old, *staying, {}] * 2), places, lake)
+    other_country = tmp_path / "lake" / "enriched" / "country=South"
+    before = data_files(other_country)
+    for _ in range(2):
+        archive = retention.archive_searches(lake, str(tmp_path / "archive"), date(2024, 2, 1))
+        assert_holds(archive, old)
+        assert_holds(lake, staying)
+    assert data_files(other_country) == before
+
+
+def test_archiving_an_empty_lake(spark, tmp_path, places, lake):
+    load.load_searches(log(spark, []), places, lake)
+    assert_holds(retention.archive_searches(lake, str(tmp_path / "archive"), date(2024, 2, 1)), [])
+    assert_holds(lake, [])
